@@ -1,0 +1,100 @@
+"""Small file operations on whichever file system Spark itself is configured for."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def unique_token() -> str:
+    """A short name that no other run or attempt uses."""
+    return uuid.uuid4().hex[:12]
+
+
+class Storage:
+    """File operations for one run. The only things it can remove are the folders that it named itself."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
+        self._own_folders: set[str] = set()
+
+    def new_folder(self, parent: str, label: str) -> str:
+        """Name a folder that does not exist yet and that :meth:`discard` may later remove."""
+        folder = f"{parent}/{label}-{unique_token()}"
+        self._own_folders.add(folder)
+        return folder
+
+    def discard(self, folder: str) -> bool:
+        """Remove a folder from :meth:`new_folder`. Any other path is left alone and gives False."""
+        if folder not in self._own_folders:
+            return False
+        file_system, path = self._open(folder)
+        file_system.delete(path, True)
+        self._own_folders.discard(folder)
+        return True
+
+    def qualified(self, location: str) -> str:
+        """The location as an absolute path with its scheme, which means the same on every machine."""
+        file_system, path = self._open(location)
+        return file_system.makeQualified(path).toString()
+
+    def exists(self, location: str) -> bool:
+        """Whether there is a file or folder at the location."""
+        file_system, path = self._open(location)
+        return file_system.exists(path)
+
+    def make_folder(self, folder: str) -> None:
+        """Create the folder and its parents if they are absent."""
+        file_system, path = self._open(folder)
+        file_system.mkdirs(path)
+
+    def names(self, folder: str) -> list[str]:
+        """The names of the folder's entries, in order; none if the folder is absent."""
+        file_system, path = self._open(folder)
+        if not file_system.exists(path):
+            return []
+        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+
+    def move_if_free(self, source: str, destination: str) -> bool:
+        """Rename a file or folder, unless something is at the destination already."""
+        file_system, target = self._open(destination)
+        if file_system.exists(target):
+            return False
+        file_system.mkdirs(target.getParent())
+        if not file_system.rename(self._path(source), target):
+            raise OSError(f"Could not move {source} to {destination}")
+        return True
+
+    def read_text(self, location: str) -> str:
+        """The content of a small UTF-8 file."""
+        file_system, path = self._open(location)
+        stream = file_system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, location: str, text: str) -> None:
+        """Make ``text`` the content of a small UTF-8 file."""
+        file_system, path = self._open(location)
+        stream = file_system.create(path, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def create_text(self, location: str, text: str) -> bool:
+        """Create a small file so that it appears whole or not at all. Gives False if it exists."""
+        parent, _, name = location.rpartition("/")
+        pending = self.new_folder(parent, "_pending")
+        try:
+            self.write_text(f"{pending}/{name}", text)
+            return self.move_if_free(f"{pending}/{name}", location)
+        finally:
+            self.discard(pending)
+
+    def _open(self, location: str):
+        path = self._path(location)
+        return path.getFileSystem(self._conf), path
