@@ -9,9 +9,10 @@ MICROS_PER_SECOND = 1_000_000
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def epoch_micros(wall_time: Column | str) -> Column:
-    """The microseconds from 1970 to a UTC wall time."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), wall_time)
+def epoch_micros(wall_time: Column) -> Column:
+    """The microseconds from 1970 to a UTC wall time. ``timestampdiff`` would go through the session's zone."""
+    seconds = (wall_time - F.expr(_EPOCH)).cast("decimal(18,6)")
+    return (seconds * MICROS_PER_SECOND).cast("bigint")
 
 
 def utc_wall_time(instant: Column) -> Column:

@@ -17,7 +17,7 @@ def deliveries(uploads: DataFrame, max_pause_seconds: int) -> DataFrame:
     720 for a folder and day, however many uploads there are.
     """
     max_pause = max_pause_seconds * times.MICROS_PER_SECOND
-    slotted = uploads.withColumn("micros", times.epoch_micros("received_at")).selectExpr(
+    slotted = uploads.withColumn("micros", times.epoch_micros(F.col("received_at"))).selectExpr(
         "*", f"micros - pmod(micros, {max_pause}) AS slot"
     )
     in_order = Window.partitionBy("head_path").orderBy("slot")

@@ -11,7 +11,7 @@ MIN_FILES = 5
 MIN_LIMIT = 0.1
 
 _LOG_SIZE = "log1p(size_bytes)"
-_DAYS = "timestampdiff(MICROSECOND, origin, last_modified) / 86400e6"
+_DAYS = "double(CAST(last_modified - origin AS DECIMAL(18, 6))) / 86400"
 
 
 def fit_size_trends(files: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def _replay(lake: Lake, data_dir: str, n_lots: int) -> tuple[FolderQueue, Iterat
     """A new queue, and an iterator that delivers the next lot of notifications to it at each step."""
     queue = FolderQueue(lake.spark, lake.state_path("replay", "queue"))
     messages = read_table(lake.spark, data_dir, "notifications")
-    return queue, queue.replay(messages, times.epoch_micros("received_at"), n_lots)
+    return queue, queue.replay(messages, times.epoch_micros(F.col("received_at")), n_lots)
 
 
 def stream_etag_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

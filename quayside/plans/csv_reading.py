@@ -15,7 +15,8 @@ from quayside.operators.pinning import checkpoint, evaluate_once
 from quayside.plans import feed_schemas
 from quayside.sinks.lake import Lake
 from quayside.sources.store import TableStore, landed, landed_csv
-from quayside.sources.tables import read_table
+from quayside.sources.tables import read_table, stream_table
+from quayside.streaming.folder_append import FolderAppend
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,3 +179,11 @@ def folder_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("_metadata.file_name").alias("n_files"),
         )
     )
+
+
+def stream_folder_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append each arriving file of the sensor feed to one typed table, once and whole, and return the table."""
+    store = TableStore.open(spark, data_dir)
+    appender = FolderAppend(Lake.of_session(spark), store, feed_schemas.READINGS_FEED, feed_schemas.READINGS)
+    appender.run(stream_table(spark, data_dir, "store_objects"))
+    return appender.table.read()

@@ -65,7 +65,7 @@ class UploadVolume(Consumer):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         happened_at = F.coalesce("event_time", "received_at")
-        delay = F.timestamp_diff("MICROSECOND", happened_at, "received_at")
+        delay = times.epoch_micros(F.col("received_at")) - times.epoch_micros(happened_at)
         volumes = (
             notifications.decode(stream)
             .where("status = 'ok'")
