@@ -14,7 +14,7 @@ from quayside.operators.pinning import checkpoint
 from quayside.sinks.lake import Lake, checked_location
 from quayside.sinks.storage import unique_token
 from quayside.sinks.typed_files import describe_typed_files, write_typed_files
-from quayside.sources.store import ObjectStore
+from quayside.sources.store import ADDRESS, ObjectStore
 
 ROWS_PER_COMPACTED_FILE = 1_000_000
 
@@ -38,7 +38,7 @@ def convert_objects(lake: Lake, store: ObjectStore, objects: DataFrame, destinat
     refusal = F.when(~F.col("object_key").rlike(r"(?i)\.csv\z"), "not_csv").when(
         ~paths.has_valid_folders("object_key"), "bad_path"
     )
-    checked = objects.select("object_id", refusal.alias("refusal"))
+    checked = objects.select("object_id", *ADDRESS, refusal.alias("refusal"))
     converted = convert_records(lake, store.records(checked.where("refusal IS NULL")), destination)
     status = F.expr("coalesce(refusal, IF(folder IS NULL, 'bad_csv', 'converted'))")
     return checked.join(converted, "object_id", "left").withColumn("status", status).drop("refusal")

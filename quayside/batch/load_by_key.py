@@ -36,13 +36,13 @@ def load_requests(lake: Lake, store: ObjectStore, requests: DataFrame) -> DataFr
             "debug AS keep_staging",
         )
     )
-    sources = loads.inspect_sources(store, routes.where("status = 'ok'"))
-    attempts = loads.with_source(routes.rows, sources)
+    sources = loads.Sources(store, routes.where("status = 'ok'"))
+    attempts = sources.attach(routes.rows)
     winners = loads.first_wins_and_deletes(attempts, lake.receipts().selectExpr("name AS slot"))
     planned = checkpoint(loads.with_outcome(attempts, winners, any_deletes=True))
 
     to_stage = planned.withColumn("publishes", F.expr("status = 'loaded'")).where("publishes OR status = 'exists' AND debug")
-    refused = StagedLoader(lake, f"{_JOB}-{unique_token()}").load(*loads.read_sources(store, sources, to_stage))
+    refused = StagedLoader(lake, f"{_JOB}-{unique_token()}").load(*sources.read(to_stage))
     outcomes = planned.withColumn("status", F.when(F.col("load_no").isin(refused), "exists").otherwise(F.col("status")))
     store.delete(outcomes.where("status = 'loaded' AND ingest_delete"))
     return outcomes.selectExpr(

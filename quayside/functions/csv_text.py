@@ -2,7 +2,7 @@
 
 Spark's CSV reader takes one dialect per scan and repairs stray quotes silently. These expressions take the
 delimiter as a column, so that one scan reads files of all dialects, and they refuse what does not parse.
-All repetition in the patterns is possessive: matching takes linear time and no stack on fields of any size.
+Groups in the patterns repeat possessively, so matching takes linear time and no stack on fields of any size.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ DELIMITERS = {"comma": ",", "semicolon": ";", "bar": "|", "tab": "\t"}
 
 # A field is wholly quoted, with inner quotes doubled, or free of quotes and line breaks.
 # "@" stands for the delimiter.
-_FIELD = r'"(?:[^"]++|"")*+"|[^"\r\n@]*+'
+_FIELD = r'"(?:[^"]+|"")*+"|[^"\r\n@]*'
 _RECORD = rf"\A(?:{_FIELD})(?:@(?:{_FIELD}))*+\z"
 _DELIMITED_FIELD = rf"({_FIELD})@"
 

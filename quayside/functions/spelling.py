@@ -17,15 +17,13 @@ TYPE_BITS = {"boolean": 1, "bigint": 2, "double": 4, "date": 8, "timestamp_ntz":
 # The mask of null, and so of a column without values. No text fits every type.
 FITS_ALL = sum(TYPE_BITS.values())
 
-_SHORT_INTEGER = r"-?(?:0|[1-9][0-9]{0,14}+)"
-_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
+_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
 _SPELLINGS = {
-    "boolean": r"(?i:true|false)",
-    "bigint": r"-?(?:0|[1-9][0-9]{0,18}+)",
-    "double": rf"{_SHORT_INTEGER}(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?",
+    "boolean": r"(?i)true|false",
+    "bigint": r"-?(?:0|[1-9]\d{0,18})",
+    "double": r"-?(?:0|[1-9]\d{0,14})(?:\.\d+)?(?:[eE][+-]?\d+)?",
     "date": _DATE,
-    "timestamp_ntz": rf"{_DATE}(?:[ T]{_TIME})?",
+    "timestamp_ntz": rf"{_DATE}(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{{1,6}})?)?",
 }
 
 
@@ -49,27 +47,31 @@ def mask_of(*sql_types: str) -> int:
     return sum(TYPE_BITS[sql_type] for sql_type in {*sql_types, "string"})
 
 
-def fit_mask(text: Column) -> Column:
-    """The mask of the types that the text fits. The common spellings are tested first and need no cast."""
-
-    def fits(sql_type: str) -> Column:
-        return cast_if_fits(text, sql_type).isNotNull()
-
-    is_real_day = F.substring(text, 1, 10).try_cast("date").isNotNull()
-    time_mask = F.when(F.octet_length(text) == 10, mask_of("date", "timestamp_ntz")).otherwise(mask_of("timestamp_ntz"))
-    number_or_time_mask = (
-        F.when(spelled(text, _SHORT_INTEGER), mask_of("bigint", "double"))
-        .when(spelled(text, rf"{_SHORT_INTEGER}\.[0-9]++"), mask_of("double"))
-        .when(spelled(text, _SPELLINGS["timestamp_ntz"]) & is_real_day, time_mask)
-        .when(fits("bigint"), mask_of("bigint"))
-        .when(fits("double"), mask_of("double"))
-        .otherwise(mask_of())
-    )
-    return (
-        F.when(text.isNull(), FITS_ALL)
-        .when(text.between("-", ":"), number_or_time_mask)
-        .when(F.octet_length(text).between(4, 5) & spelled(text, _SPELLINGS["boolean"]), mask_of("boolean"))
-        .otherwise(mask_of())
+def fit_mask(text: str) -> Column:
+    """The mask of the types that the values of the column named ``text`` fit.
+
+    This runs for every cell, so cheap tests first pick the one pattern that a value is likely to match.
+    """
+
+    def is_spelled(sql_type: str) -> str:
+        return rf"{text} RLIKE r'\A(?:{_SPELLINGS[sql_type]})\z'"
+
+    return F.expr(
+        rf"""CASE
+        WHEN {text} IS NULL THEN {FITS_ALL}
+        WHEN {text} NOT BETWEEN '-' AND ':' THEN CASE
+            WHEN octet_length({text}) IN (4, 5) AND {is_spelled("boolean")} THEN {mask_of("boolean")}
+            ELSE {mask_of()} END
+        WHEN octet_length({text}) >= 10 AND substr({text}, 5, 1) = '-' AND {is_spelled("timestamp_ntz")} THEN CASE
+            WHEN try_cast(substr({text}, 1, 10) AS DATE) IS NULL THEN {mask_of()}
+            WHEN octet_length({text}) = 10 THEN {mask_of("date", "timestamp_ntz")}
+            ELSE {mask_of("timestamp_ntz")} END
+        WHEN NOT contains({text}, '.') AND {is_spelled("bigint")} THEN CASE
+            WHEN octet_length({text}) <= IF(startswith({text}, '-'), 16, 15) THEN {mask_of("bigint", "double")}
+            WHEN try_cast({text} AS BIGINT) IS NOT NULL THEN {mask_of("bigint")}
+            ELSE {mask_of()} END
+        WHEN {is_spelled("double")} AND abs(try_cast({text} AS DOUBLE)) < double('Infinity') THEN {mask_of("double")}
+        ELSE {mask_of()} END"""
     )
 
 

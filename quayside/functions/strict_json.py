@@ -1,38 +1,36 @@
-"""JSON access that tells types apart.
+"""JSON parsing that tells types apart.
 
-``from_json`` reads the number ``7`` into a string field and overlooks text after the document. Messages
-and settings like that are broken, so they are parsed as variants and every field's own type is checked.
+Plain ``from_json`` reads the number ``7`` into a string field and overlooks text after the document. Messages
+and settings like that are broken, so here every leaf is read as a variant whose own type can be checked.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_ENVELOPE_KEY = "quayside_end_of_text"
+from quayside.functions.evaluation import evaluate_once
 
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "odd"}
 
-def parse(text: Column | str) -> Column:
-    """Parse JSON text into an envelope for :func:`document`, which proves that the whole text was read."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_ENVELOPE_KEY}":true}}]')))
 
+def with_parsed(rows: DataFrame, text: str, shape: str, name: str) -> DataFrame:
+    """Add the JSON ``text`` column as the struct ``name``; null unless the text is exactly one JSON object.
 
-def document(envelope: Column | str) -> Column:
-    """The parsed value; null unless the text was exactly one JSON value."""
-    return F.when(F.try_variant_get(envelope, f"$[1].{_ENVELOPE_KEY}", "boolean"), field(envelope, "$[0]"))
+    ``shape`` is a struct type whose leaves are ``VARIANT``. A part that is absent or has another shape is null,
+    while a leaf that is a JSON ``null`` is not.
+    """
+    # The flag at the end of this envelope is only reached if nothing follows the document.
+    envelope = F.concat(F.lit('{"documents":['), text, F.lit('],"is_whole":true}'))
+    fields = f"documents: ARRAY<{shape}>, is_whole: BOOLEAN, odd: STRING"
+    # from_json skips unwanted fields quickly but gives up on unexpected shapes. Those few are parsed in full.
+    quick = evaluate_once(rows, _quick=F.from_json(envelope, f"STRUCT<{fields}>", _STANDARD_JSON))
+    in_full = F.try_variant_get(F.try_parse_json(envelope), "$", f"STRUCT<{fields}>")
+    parsed = evaluate_once(quick, _parsed=F.when(F.isnull("_quick.odd"), F.col("_quick")).otherwise(in_full))
+    document = "CASE WHEN _parsed.is_whole AND size(_parsed.documents) = 1 THEN get(_parsed.documents, 0) END"
+    return evaluate_once(parsed, **{name: F.expr(document)}).drop("_quick", "_parsed")
 
 
-def field(value: Column | str, path: str) -> Column:
-    """The field at ``path`` as a variant. It is SQL null only if absent; a JSON ``null`` is present."""
-    return F.try_variant_get(value, path, "variant")
-
-
-def typed_field(value: Column | str, path: str, sql_type: str) -> Column:
-    """The field at ``path`` if it is a JSON ``string``, ``boolean`` or ``bigint`` as asked; else null."""
-    has_type = F.schema_of_variant(field(value, path)) == sql_type.upper()
-    return F.when(has_type, F.try_variant_get(value, path, sql_type))
-
-
-def string_field(value: Column | str, path: str) -> Column:
-    """The JSON string at ``path``; null if the field is absent or of another type."""
-    return typed_field(value, path, "string")
+def leaf(path: str, sql_type: str = "string") -> Column:
+    """The parsed leaf at ``path`` if it is a JSON ``string``, ``boolean`` or ``bigint`` as asked; else null."""
+    return F.expr(f"CASE schema_of_variant({path}) WHEN '{sql_type.upper()}' THEN CAST({path} AS {sql_type}) END")

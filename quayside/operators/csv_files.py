@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import csv_text, names
+from quayside.functions.evaluation import evaluate_once
 from quayside.operators.joins import lookup
-from quayside.operators.pinning import Pinned, evaluate_once, pin
+from quayside.operators.pinning import Pinned, pin
 
 # What must be known about a file in order to split its records.
 DIALECT_COLUMNS = ["object_id", "header_no", "delimiter", "n_columns"]

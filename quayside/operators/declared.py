@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import csv_text, names, spelling
+from quayside.functions.evaluation import evaluate_once
 from quayside.operators.csv_files import declared_headers, split_records
-from quayside.operators.pinning import Pinned, evaluate_once
+from quayside.operators.pinning import Pinned
 
 # Turns text into a typed value, and into null if the text breaks the format.
 ValueFormat = Callable[[Column], Column]

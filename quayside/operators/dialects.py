@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import csv_text, spelling
+from quayside.functions.evaluation import evaluate_once
 from quayside.operators.joins import lookup
-from quayside.operators.pinning import Pinned, evaluate_once, pin
+from quayside.operators.pinning import Pinned, pin
 
 # Texts that stand for null in a column whose other values have a type.
 NULL_MARKERS = ["NULL", "null", "NA", "N/A", "\\N"]
@@ -166,7 +167,7 @@ def guess_dialects(records: DataFrame) -> Pinned:
     cells = _with_fields(lines, structures).selectExpr(
         "object_id", "record_no - first_no AS offset", "posexplode_outer(IF(record_no < first_no, NULL, fields))"
     )
-    masks = evaluate_once(cells, standard_mask=spelling.fit_mask(F.col("col")))
+    masks = evaluate_once(cells, standard_mask=spelling.fit_mask("col"))
     columns = (
         evaluate_once(masks, mask=_format_mask(F.col("col"), F.col("standard_mask")))
         .groupBy("object_id", "pos")

@@ -12,7 +12,7 @@ from quayside.operators.joins import lookup
 from quayside.operators.ordering import OrderedRows
 from quayside.operators.pinning import Pinned, checkpoint, pin
 from quayside.operators.routing import DEFAULT_VERSION
-from quayside.sources.store import ObjectStore, landed
+from quayside.sources.store import ADDRESS, ObjectStore, landed
 
 ARRIVAL_ORDER = ["last_modified", "object_id"]
 
@@ -31,6 +31,7 @@ def feed_files(listing: DataFrame, feed: str | None = None) -> DataFrame:
         .where(is_valid)
         .select(
             *ARRIVAL_ORDER,
+            *ADDRESS,
             "etag",
             "size_bytes",
             F.lower(F.concat_ws(".", dataset, stem)).alias("feed"),

@@ -32,7 +32,7 @@ def column_statistics(rows: DataFrame, headers: Pinned, **statistics: Column) ->
     marked_cells = rows.selectExpr("*", "posexplode_outer(CASE WHEN status = 'good' THEN tokens END)")
     per_column = (
         marked_cells.withColumn("value", csv_text.unquote(F.col("col")))
-        .withColumn("mask", spelling.fit_mask(F.col("value")))
+        .withColumn("mask", spelling.fit_mask("value"))
         .groupBy("object_id", "pos")
         .agg(*(statistic.alias(name) for name, statistic in statistics.items()))
     )
@@ -117,7 +117,7 @@ def check_sample_schemas(records: DataFrame, headers: Pinned, n_records: int = S
     # A column has only a handful of different masks. Tallying them lets one pass serve whichever type wins.
     tallies = (
         cells(good, "object_id", "record_no", "sample_end")
-        .groupBy("object_id", "column_no", spelling.fit_mask(F.col("value")).alias("mask"))
+        .groupBy("object_id", "column_no", spelling.fit_mask("value").alias("mask"))
         .agg(
             F.expr("count_if(record_no <= sample_end) AS n_sampled"),
             F.expr("count(1) AS n_cells"),

@@ -25,7 +25,8 @@ def lookup(facts: DataFrame, table: DataFrame | Pinned, on: str | Sequence[str],
     table = pin(table)
     if table.can_broadcast:
         return facts.join(F.broadcast(table.rows), keys, how)
-    return _salted_join(facts, table.rows, keys, how)
+    rows = table.rows.select(*keys).distinct() if how in ("semi", "anti") else table.rows
+    return _salted_join(facts, rows, keys, how)
 
 
 def absent_from(candidates: DataFrame | Pinned, history: DataFrame, key: str) -> DataFrame:

@@ -16,29 +16,29 @@ from quayside.operators.csv_files import read_headers, sound_files
 from quayside.operators.inference import infer_schemas
 from quayside.operators.joins import lookup
 from quayside.operators.pinning import Pinned, checkpoint, pin
-from quayside.sources.store import ADDRESS, ObjectStore
+from quayside.sources.store import ADDRESS, ObjectStore, records_of
 
 
-def inspect_sources(store: ObjectStore, attempts: Pinned) -> Pinned:
-    """The ``ADDRESS`` and ``object_id`` of each source that exists, and the header row of each sound one."""
-    found = store.find(attempts)
-    records = store.records(found)
-    sound = sound_files(records, read_headers(records)).drop("header_line")
-    return pin(found.rows.join(sound, "object_id", "left").withColumn("is_sound", F.isnotnull("header")))
+class Sources:
+    """The stored objects that some attempts ask for, each checked once however often it is wanted."""
 
+    def __init__(self, store: ObjectStore, attempts: Pinned) -> None:
+        found = store.find(attempts)
+        self._records = store.records(found)
+        sound = sound_files(self._records, read_headers(self._records)).drop("header_line")
+        self._files = pin(found.rows.join(sound, "object_id", "left").withColumn("is_sound", F.isnotnull("header")))
 
-def with_source(attempts: DataFrame, sources: Pinned) -> DataFrame:
-    """Add ``object_id`` and ``is_sound``, which are null where the source is missing."""
-    return lookup(attempts, sources.select(*ADDRESS, "object_id", "is_sound"), ADDRESS, "left")
+    def attach(self, attempts: DataFrame) -> DataFrame:
+        """Add ``object_id`` and ``is_sound``, which are null where the source is missing."""
+        return lookup(attempts, self._files.select(*ADDRESS, "object_id", "is_sound"), ADDRESS, "left")
 
-
-def read_sources(store: ObjectStore, sources: Pinned, loads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The records of the sound sources of some ``loads``, and those loads with their source's inferred schema."""
-    loads = pin(loads)
-    files = pin(lookup(sources.rows, loads.select("object_id"), "object_id", "semi"))
-    records = store.records(files)
-    schemas = infer_schemas(records, files).drop(*ADDRESS, "is_sound")
-    return records, checkpoint(loads.rows.join(schemas, "object_id"))
+    def read(self, loads: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The records of the sound sources of some loads, and those loads with their source's inferred schema."""
+        loads = pin(loads)
+        files = self._files.narrowed(lambda rows: lookup(rows, loads.select("object_id"), "object_id", "semi"))
+        records = records_of(self._records, loads)
+        schemas = infer_schemas(records, files).drop(*ADDRESS, "is_sound")
+        return records, checkpoint(lookup(schemas, loads, "object_id"))
 
 
 def _claims(attempts: DataFrame) -> DataFrame:

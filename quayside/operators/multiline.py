@@ -6,7 +6,7 @@ close a record, so a running count of those tells every line which record it bel
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import csv_text
@@ -14,13 +14,18 @@ from quayside.operators.joins import lookup
 from quayside.operators.ordering import OrderedRows
 
 
+def quote_flips() -> Column:
+    """1 if the ``line`` leads into or out of a quoted field, else 0."""
+    return F.when(F.col("line").contains('"'), csv_text.occurrences("line", F.lit('"')) % 2).otherwise(0)
+
+
 def assemble_records(lines: OrderedRows) -> DataFrame:
     """Join physical lines, given as ``line_no`` and ``line`` per file, into records.
 
     Returns the file's keys with ``first_line_no``, ``n_lines``, ``is_closed`` and the record as ``line``.
     A record in which the file ends can be most of the file and never parses, so it shows its first line only.
     """
-    flips = csv_text.occurrences("line", F.lit('"')) % 2
+    flips = quote_flips()
     counted = lines.with_running_sum(flips, "_flips_so_far", "_flips_in_file").rows
     flips_before = F.col("_flips_so_far") - flips
     is_whole = (flips == 0) & (flips_before % 2 == 0)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import names, paths, spelling, strict_json
-from quayside.operators.pinning import evaluate_once
+from quayside.functions.evaluation import evaluate_once
 
 UPLOAD_FIELDS = [
     "user",
@@ -24,6 +24,13 @@ UPLOAD_FIELDS = [
 ]
 CREATED_EVENT = "s3:ObjectCreated:Put"
 
+# The parts of a message that are read.
+_MESSAGE_SHAPE = """STRUCT<Key: VARIANT, Records: ARRAY<STRUCT<
+    eventName: VARIANT,
+    eventTime: VARIANT,
+    userIdentity: STRUCT<principalId: VARIANT>,
+    s3: STRUCT<bucket: STRUCT<name: VARIANT>,
+               object: STRUCT<key: VARIANT, eTag: VARIANT, size: VARIANT, sequencer: VARIANT>>>>>"""
 _EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
@@ -31,12 +38,8 @@ class RejectedMessageError(Exception):
     """A message was rejected in strict mode."""
 
 
-def _with_document(messages: DataFrame) -> DataFrame:
-    parsed = evaluate_once(messages, _envelope=strict_json.parse("body"))
-    return evaluate_once(parsed, _document=strict_json.document("_envelope"))
-
-
-def _event_time(text: Column) -> Column:
+def _event_time() -> Column:
+    text = F.col("_record.eventTime").try_cast("string")
     is_utc_millis = spelling.spelled(text, r".{10}T.{8}\.[0-9]{3}Z")
     return F.when(is_utc_millis, spelling.cast_if_fits(F.substring(text, 1, 23), "timestamp_ntz"))
 
@@ -48,13 +51,14 @@ def decode(messages: DataFrame) -> DataFrame:
     The status is the first of ``malformed``, ``not_csv``, ``bad_path`` and ``bad_identifier`` that applies,
     else ``ok``. Copies are kept, so this also works on a stream without state.
     """
-    first_record = evaluate_once(_with_document(messages), _record=strict_json.field("_document", "$.Records[0]"))
+    parsed = strict_json.with_parsed(messages, "body", _MESSAGE_SHAPE, "_message")
+    first_record = parsed.selectExpr("*", "get(_message.Records, 0) AS _record")
     required = {
-        "full_file_path": strict_json.string_field("_document", "$.Key"),
-        "user": strict_json.string_field("_record", "$.userIdentity.principalId"),
-        "bucket": strict_json.string_field("_record", "$.s3.bucket.name"),
-        "etag": strict_json.string_field("_record", "$.s3.object.eTag"),
-        "_key": strict_json.string_field("_record", "$.s3.object.key"),
+        "full_file_path": strict_json.leaf("_message.Key"),
+        "user": strict_json.leaf("_record.userIdentity.principalId"),
+        "bucket": strict_json.leaf("_record.s3.bucket.name"),
+        "etag": strict_json.leaf("_record.s3.object.eTag"),
+        "_key": strict_json.leaf("_record.s3.object.key"),
     }
     path = paths.decode_slashes("_key")
     dir_name, filename = paths.first_segment(path), paths.stem("full_file_path")
@@ -77,8 +81,8 @@ def decode(messages: DataFrame) -> DataFrame:
         "full_file_path",
         paths.parent("full_file_path").alias("head_path"),
         filename.alias("filename"),
-        _event_time(F.try_variant_get("_record", "$.eventTime", "string")).alias("event_time"),
-        strict_json.typed_field("_record", "$.s3.object.size", "bigint").alias("size_bytes"),
+        _event_time().alias("event_time"),
+        strict_json.leaf("_record.s3.object.size", "bigint").alias("size_bytes"),
         paths.decode_key(F.col("_key")).alias("object_key"),
     )
 
@@ -124,25 +128,25 @@ def raise_on_rejection(checked: DataFrame) -> None:
 
 def event_log(messages: DataFrame) -> DataFrame:
     """One typed row for every record of every row, whatever the event, bucket or file type. Copies are kept."""
-    records = F.try_variant_get("_document", "$.Records", "array<variant>")
-    exploded = _with_document(messages).select("message_id", F.posexplode(records).alias("_index", "_record"))
+    parsed = strict_json.with_parsed(messages, "body", _MESSAGE_SHAPE, "_message")
+    exploded = parsed.selectExpr("message_id", "posexplode(_message.Records) AS (_index, _record)")
     fields = evaluate_once(
         exploded,
-        event_name=strict_json.string_field("_record", "$.eventName"),
-        bucket_name=strict_json.string_field("_record", "$.s3.bucket.name"),
-        object_key=paths.decode_key(strict_json.string_field("_record", "$.s3.object.key")),
-        sequencer=strict_json.string_field("_record", "$.s3.object.sequencer"),
+        event_name=strict_json.leaf("_record.eventName"),
+        bucket_name=strict_json.leaf("_record.s3.bucket.name"),
+        object_key=paths.decode_key(strict_json.leaf("_record.s3.object.key")),
+        sequencer=strict_json.leaf("_record.s3.object.sequencer"),
     )
     return fields.select(
         "message_id",
         (F.col("_index") + 1).alias("record_no"),
         "event_name",
-        _event_time(F.try_variant_get("_record", "$.eventTime", "string")).alias("event_time"),
-        strict_json.string_field("_record", "$.userIdentity.principalId").alias("principal"),
+        _event_time().alias("event_time"),
+        strict_json.leaf("_record.userIdentity.principalId").alias("principal"),
         "bucket_name",
         "object_key",
-        strict_json.string_field("_record", "$.s3.object.eTag").alias("etag"),
-        strict_json.typed_field("_record", "$.s3.object.size", "bigint").alias("size_bytes"),
+        strict_json.leaf("_record.s3.object.eTag").alias("etag"),
+        strict_json.leaf("_record.s3.object.size", "bigint").alias("size_bytes"),
         "sequencer",
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -33,6 +34,11 @@ class Pinned:
         """Keep some rows, which cannot break the bounds."""
         return replace(self, rows=self.rows.where(condition))
 
+    def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> Pinned:
+        """Apply a step that only removes rows. The result is measured anew only if that may allow a broadcast."""
+        rows = narrow(self.rows)
+        return replace(self, rows=rows) if self.can_broadcast else pin(rows)
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared checkpoint folder."""
@@ -50,12 +56,3 @@ def pin(rows: DataFrame | Pinned) -> Pinned:
     kept = checkpoint(rows.observe(measured, *metrics))
     n_rows, n_bytes = measured.get["n_rows"], measured.get["n_bytes"] or 0
     return Pinned(kept, n_rows, n_bytes + n_rows * len(rows.columns) * _FIELD_OVERHEAD_BYTES)
-
-
-def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns in a way that keeps later filters from being rewritten to compute them again.
-
-    Catalyst pushes a filter below a projection by copying the projected expressions into it, once per use.
-    It does not do that to the output of a generator, so the columns are produced by one of a single row.
-    """
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))

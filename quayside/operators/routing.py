@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import names, paths, strict_json
-from quayside.operators.pinning import evaluate_once
 
 DEFAULT_VERSION = "20"
 DEFAULT_DATASET = "none"
@@ -151,12 +150,12 @@ def route_requests(requests: DataFrame) -> DataFrame:
     else ``ok``. All other columns but ``request_id`` are null unless it is ``ok``.
     """
     types = {"ingest_key": "string", "dataset": "string", "debug": "boolean", "ingest_delete": "boolean"}
-    settings = evaluate_once(requests, _conf=strict_json.document(strict_json.parse("conf"))).withColumns(
-        {name: strict_json.typed_field("_conf", f"$.{name}", sql_type) for name, sql_type in types.items()}
+    shape = f"STRUCT<{', '.join(f'{name}: VARIANT' for name in types)}>"
+    settings = strict_json.with_parsed(requests, "conf", shape, "_conf").withColumns(
+        {name: strict_json.leaf(f"_conf.{name}", sql_type) for name, sql_type in types.items()}
     )
-    is_broken = F.isnull("ingest_key")
-    for name in types:
-        is_broken |= F.isnull(name) & strict_json.field("_conf", f"$.{name}").isNotNull()
+    mistyped = " OR ".join(f"_conf.{name} IS NOT NULL AND {name} IS NULL" for name in types)
+    is_broken = F.expr(f"ingest_key IS NULL OR {mistyped}")
     dataset = names.sanitise(F.coalesce("dataset", paths.parent("ingest_key")))
     status = (
         F.when(is_broken, "bad_settings")

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from quayside.batch.convert import compact, convert_objects, convert_records
 from quayside.functions import csv_text, paths
+from quayside.functions.evaluation import evaluate_once
 from quayside.operators import csv_files, declared, dialects, inference
 from quayside.operators.feeds import Deliveries
 from quayside.operators.multiline import assemble_records, without_headers
 from quayside.operators.ordering import OrderedRows
-from quayside.operators.pinning import checkpoint, evaluate_once
+from quayside.operators.pinning import checkpoint
 from quayside.plans import feed_schemas
 from quayside.sinks.lake import Lake
 from quayside.sources.store import TableStore, landed, landed_csv

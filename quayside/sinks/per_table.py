@@ -35,15 +35,24 @@ def for_each_table(tables: DataFrame, action: Callable[[Row], None]) -> None:
             list(pool.map(action, page))
 
 
-def _cells(lake: Lake, name: str) -> DataFrame:
-    """Every cell of a table as text, plus one of weight 0 per column so that an empty table shows too."""
-    columns = lake.table(name).dtypes
-    # Adding zero makes -0.0 print as 0.0, which it equals.
-    texts = ", ".join(f"CAST(`{column}`{' + 0' if kind == 'double' else ''} AS STRING)" for column, kind in columns)
-    headings = ", ".join(f"'{column} {kind}'" for column, kind in columns)
+def _describe_page(lake: Lake, names: list[str]) -> DataFrame:
+    """Describe the columns of some tables with one query over all their cells."""
+    scans, columns = [], []
+    for name in names:
+        types = lake.table(name).dtypes
+        # Adding zero makes -0.0 print as 0.0, which it equals.
+        texts = ", ".join(f"CAST(`{column}`{' + 0' if kind == 'double' else ''} AS STRING)" for column, kind in types)
+        scans.append(f"SELECT '{name}' AS name, posexplode(array({texts})) FROM {lake.sql_name(name)}")
+        columns += [f"('{name}', {index}, '{column}', '{kind}')" for index, (column, kind) in enumerate(types)]
     return lake.spark.sql(
-        f"""SELECT '{name}' AS name, posexplode(array({texts})), 1 AS weight FROM {lake.sql_name(name)}
-            UNION ALL SELECT '{name}', posexplode(array({headings})), 0"""
+        f"""WITH counts AS (SELECT name, pos, col, count(1) AS n FROM ({" UNION ALL ".join(scans)}) GROUP BY ALL),
+                 totals AS (SELECT name, pos, sum(n) AS n_rows, sum(IF(col IS NULL, n, 0)) AS n_nulls,
+                                   count(col) AS n_distinct
+                            FROM counts GROUP BY ALL)
+            SELECT name, pos + 1 AS column_no, column_name, column_type, zeroifnull(n_rows) AS n_rows,
+                   zeroifnull(n_nulls) AS n_nulls, zeroifnull(n_distinct) AS n_distinct
+            FROM (VALUES {", ".join(columns)}) AS columns(name, pos, column_name, column_type)
+            LEFT JOIN totals USING (name, pos)"""
     )
 
 
@@ -52,34 +61,31 @@ def describe_columns(lake: Lake, tables: DataFrame) -> DataFrame:
 
     Gives ``name``, ``column_no``, ``column_name``, ``column_type``, ``n_rows``, ``n_nulls`` and ``n_distinct``.
     """
+    nothing = "SELECT '' name, 0 column_no, '' column_name, '' column_type, 0L n_rows, 0L n_nulls, 0L n_distinct LIMIT 0"
+    return _page_by_page(lake, tables, _describe_page, nothing)
 
-    def describe(cells: DataFrame) -> DataFrame:
-        return (
-            cells.groupBy("name", "pos", "col", "weight")
-            .agg(F.sum("weight").alias("n"))
-            .groupBy("name", F.expr("pos + 1 AS column_no"))
-            .agg(
-                F.expr("substring_index(max(col) FILTER (WHERE n = 0), ' ', 1) AS column_name"),
-                F.expr("substring_index(max(col) FILTER (WHERE n = 0), ' ', -1) AS column_type"),
-                F.expr("sum(n) AS n_rows"),
-                F.expr("sum(IF(col IS NULL, n, 0)) AS n_nulls"),
-                F.expr("count(col) FILTER (WHERE n > 0) AS n_distinct"),
-            )
-        )
-
-    no_cells = lake.spark.sql("SELECT '' AS name, 0 AS pos, '' AS col, 0 AS weight LIMIT 0")
-    pages = (reduce(DataFrame.union, (_cells(lake, row.name) for row in page)) for page in _pages(tables.select("name")))
-    return reduce(DataFrame.union, (checkpoint(describe(cells)) for cells in pages), describe(no_cells))
+
+def _count_page(lake: Lake, names: list[str]) -> DataFrame:
+    """Count the rows of some tables with one query, which reads no column."""
+    scans = " UNION ALL ".join(f"SELECT '{name}' AS name FROM {lake.sql_name(name)}" for name in names)
+    schemas = []
+    for name in names:
+        columns, kinds = ("', '".join(texts) for texts in zip(*lake.table(name).dtypes))
+        schemas.append(f"('{name}', array('{columns}'), array('{kinds}'))")
+    return lake.spark.sql(
+        f"""SELECT schemas.*, zeroifnull(n_rows) AS n_rows
+            FROM (VALUES {", ".join(schemas)}) AS schemas(name, column_names, column_types)
+            LEFT JOIN (SELECT name, count(1) AS n_rows FROM ({scans}) GROUP BY name) USING (name)"""
+    )
 
 
 def describe_tables(lake: Lake, tables: DataFrame) -> DataFrame:
     """Like :func:`describe_columns` with one row per table: ``column_names``, ``column_types`` and ``n_rows``."""
-    return (
-        describe_columns(lake, tables)
-        .groupBy("name")
-        .agg(
-            F.expr("sort_array(collect_list(struct(column_no, column_name, column_type))) AS columns"),
-            F.expr("max(n_rows) AS n_rows"),
-        )
-        .selectExpr("name", "columns.column_name AS column_names", "columns.column_type AS column_types", "n_rows")
-    )
+    nothing = "SELECT '' name, array('') column_names, array('') column_types, 0L n_rows LIMIT 0"
+    return _page_by_page(lake, tables, _count_page, nothing)
+
+
+def _page_by_page(lake: Lake, tables: DataFrame, report: Callable[[Lake, list[str]], DataFrame], nothing: str) -> DataFrame:
+    """Join up the reports on all pages of tables. Each is computed at once, so that no plan grows large."""
+    reports = (checkpoint(report(lake, [row.name for row in page])) for page in _pages(tables.select("name")))
+    return reduce(DataFrame.union, reports, lake.spark.sql(nothing))

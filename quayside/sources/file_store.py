@@ -3,24 +3,25 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions import paths, times
 from quayside.operators.joins import lookup
-from quayside.operators.multiline import assemble_records
+from quayside.operators.multiline import assemble_records, quote_flips
 from quayside.operators.ordering import OrderedRows
-from quayside.operators.pinning import Pinned, pin
+from quayside.operators.pinning import Pinned, checkpoint, pin
 from quayside.sinks.storage import Storage
 from quayside.sources.store import ADDRESS, ObjectStore
 from quayside.sources.tables import escape_glob
 
 _PART_FILE = r"(?<=\.csv)/part-[^/]*\z"
-_FILE_SCHEMA = "path STRING, uri STRING, length BIGINT, modificationTime TIMESTAMP_LTZ"
-# A record number holds the number of its part above these bits and its line in that part within them.
-_LINE_BITS = 40
+# An empty, "." or ".." segment, or a scheme.
+_LEAVES_THE_STORE = re.compile(r"(\A|/)\.{0,2}(/|\Z)|:")
+# A record number holds the rank of its split in the object above these bits, and its line in that split within.
+_LINE_BITS = 33
 
 # With these options, Spark writes CSV that reads back without a changed value.
 _LOSSLESS_CSV = {
@@ -51,75 +52,81 @@ class FileStore(ObjectStore):
         rows.write.options(**_LOSSLESS_CSV).csv(f"{self._root}/{bucket}/{key}")
 
     def listing(self) -> DataFrame:
-        return self._objects([self._root]).drop("parts")
+        return _objects(self._files([self._root]))
 
-    def listing_at(self, addresses: DataFrame | Pinned) -> DataFrame:
-        addresses = pin(addresses.select(*ADDRESS))
-        return lookup(self._objects_near(addresses.rows).drop("parts"), addresses, ADDRESS, "semi")
+    def listing_near(self, addresses: DataFrame) -> DataFrame:
+        return _objects(self._files_near(addresses))
 
     def records(self, objects: DataFrame | Pinned) -> DataFrame:
-        objects = pin(objects)
-        wanted = lookup(self._objects_near(objects.rows), objects.select("object_id"), "object_id", "semi")
-        parts = pin(wanted.selectExpr("object_id", "posexplode(parts)").select("object_id", "pos", "col.*"))
-        if not parts.max_rows:
+        """Read the objects once, in splits, into a checkpoint that later uploads cannot change."""
+        objects = pin(objects.select("object_id", *ADDRESS))
+        files = pin(lookup(self._files_near(objects.rows), objects, ADDRESS).select("object_id", "path", "uri"))
+        if not files.max_rows:
             return self._spark.sql("SELECT 0L AS object_id, 0L AS record_no, '' AS line LIMIT 0")
-        # Spark's readers are given their paths by the application. The content is read in splits.
-        files = [escape_glob(part.path) for part in parts.rows.select("path").toLocalIterator()]
-        lines = self._spark.read.text(files, lineSep="\n").selectExpr(
-            "_metadata.file_path AS uri",
+        text = self._spark.read.text([escape_glob(file.path) for file in files.rows.toLocalIterator()], lineSep="\n")
+        lines = text.selectExpr(
+            "xxhash64(_metadata.file_path) AS file_id",
             "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS place_in_split",
+            "monotonically_increasing_id() AS place",
             "value AS line",
         )
-        placed = lookup(lines, parts.select("uri", "object_id", "pos"), "uri").drop("uri")
-        numbered = OrderedRows.of(placed, ["object_id", "pos"], ["split_start", "place_in_split"])
-        return (
-            assemble_records(numbered.with_row_number("line_no"))
-            .where("pos = 0 OR first_line_no > 1")
-            .selectExpr(
-                "object_id",
-                f"shiftleft(bigint(pos), {_LINE_BITS}) + first_line_no AS record_no",
-                "IF(endswith(line, chr(13)), left(line, length(line) - 1), line) AS line",
-            )
-        )
+        return _records(checkpoint(lines), files.rows.withColumn("file_id", F.xxhash64("uri")))
 
-    def _objects_near(self, objects: DataFrame) -> DataFrame:
-        """The objects in the folders of the given ones, or in the whole store if they come without addresses."""
-        if not set(ADDRESS) <= set(objects.columns):
-            return self._objects([self._root])
-        folders = objects.select(paths.parent(paths.join(*ADDRESS)).alias("folder")).distinct()
-        # Addresses come from messages, so one that would lead out of the store is ignored.
-        inside = (row.folder for row in folders.toLocalIterator() if not re.search(r"(\A|/)\.{0,2}(/|\Z)|:", row.folder))
-        return self._objects([f"{self._root}/{folder}" for folder in inside])
-
-    def _objects(self, folders: Sequence[str]) -> DataFrame:
-        """The listing of all that lies below the folders, with the ``parts`` of each object in order."""
+    def _files_near(self, addresses: DataFrame) -> DataFrame:
+        """The files in the folders of the addresses. Those come from messages, and cannot be trusted."""
+        folders = addresses.select(paths.parent(paths.join(*ADDRESS))).distinct().toLocalIterator()
+        return self._files(f"{self._root}/{folder}" for (folder,) in folders if not _LEAVES_THE_STORE.search(folder))
+
+    def _files(self, folders: Iterable[str]) -> DataFrame:
+        """The files below the folders, each with the ``ADDRESS`` of the object that it is, or is a part of."""
+        present = [escape_glob(folder) for folder in folders if self._storage.exists(folder)]
         address = F.regexp_replace(F.substr("path", F.lit(len(self._root) + 2)), _PART_FILE, "")
-        identity = F.concat_ws("/", "address", "size_bytes", "last_modified")
         return (
-            self._files([folder for folder in folders if self._storage.exists(folder)])
-            .distinct()
-            .groupBy(address.alias("address"))
-            .agg(
-                F.sum("length").alias("size_bytes"),
-                times.utc_wall_time(F.max("modificationTime")).alias("last_modified"),
-                F.sort_array(F.collect_list(F.struct("path", "uri"))).alias("parts"),
-            )
-            .where(F.col("address").contains("/"))
-            .select(
-                F.xxhash64(identity).alias("object_id"),
-                paths.first_segment("address").alias("bucket_name"),
-                F.expr("substr(address, instr(address, '/') + 1) AS object_key"),
-                F.md5(identity).alias("etag"),
-                "size_bytes",
-                "last_modified",
-                "parts",
+            self._spark.read.load(present, "binaryFile", recursiveFileLookup=True)
+            .select("path", "_metadata.file_path", "length", "modificationTime", address.alias("address"))
+            .where("contains(address, '/')")
+            .selectExpr(
+                "* EXCEPT (file_path, address)",
+                "file_path AS uri",
+                "substring_index(address, '/', 1) AS bucket_name",
+                "substr(address, instr(address, '/') + 1) AS object_key",
             )
+            .distinct()
         )
 
-    def _files(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return self._spark.createDataFrame([], _FILE_SCHEMA)
-        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = reader.load([escape_glob(folder) for folder in folders])
-        return files.selectExpr("path", "_metadata.file_path AS uri", "length", "modificationTime")
+
+def _objects(files: DataFrame) -> DataFrame:
+    identity = F.concat_ws("/", *ADDRESS, "size_bytes", "last_modified")
+    return (
+        files.groupBy(*ADDRESS)
+        .agg(F.sum("length").alias("size_bytes"), times.utc_wall_time(F.max("modificationTime")).alias("last_modified"))
+        .withColumns({"object_id": F.xxhash64(identity), "etag": F.md5(identity)})
+    )
+
+
+def _records(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Number the lines of each object from a summary of its splits, and join those that belong to one record.
+
+    Only the lines of a file in which some quoted field spans lines are shuffled.
+    """
+    split, same_file = ["file_id", "split_start"], Window.partitionBy("object_id", "file_id")
+    rank = F.row_number().over(Window.partitionBy("object_id").orderBy("path", "split_start")).cast("bigint")
+    splits = pin(
+        lines.groupBy(*split)
+        .agg(F.min("place").alias("first_place"), F.max(quote_flips()).alias("flips"))
+        .join(files, "file_id")
+        .withColumn("first_no", F.shiftleft(rank - 1, _LINE_BITS))
+        .withColumn("header_no", F.min("first_no").over(same_file))
+        .withColumn("is_multiline", F.max("flips").over(same_file) == 1)
+        .drop("path", "uri", "flips")
+    )
+    numbered = lookup(lines, splits, split).withColumn("line_no", F.expr("first_no + (place - first_place)"))
+    columns = ["object_id", "header_no", "line_no", "line"]
+    records = numbered.where("NOT is_multiline").select(*columns)
+    if not splits.rows.where("is_multiline").isEmpty():
+        ordered = OrderedRows.of(numbered.where("is_multiline").select(*columns), columns[:2], ["line_no"])
+        assembled = assemble_records(ordered).withColumnRenamed("first_line_no", "line_no")
+        records = records.union(checkpoint(assembled.select(*columns)))
+    return records.where("header_no = 0 OR line_no > header_no").selectExpr(
+        "object_id", "line_no AS record_no", "IF(endswith(line, chr(13)), left(line, length(line) - 1), line) AS line"
+    )

@@ -31,6 +31,15 @@ def landed_csv(listing: DataFrame) -> DataFrame:
     return landed(listing).where(paths.is_csv("object_key"))
 
 
+def records_of(records: DataFrame, objects: DataFrame | Pinned) -> DataFrame:
+    """Those of the records that belong to the objects."""
+    ids = pin(objects.select("object_id"))
+    if ids.max_rows > _MAX_PUSHED_IDS:
+        return lookup(records, ids, "object_id", "semi")
+    id_list = ", ".join(f"{row.object_id}L" for row in ids.rows.collect()) or "NULL"
+    return records.where(f"object_id IN ({id_list})")
+
+
 class ObjectStore(ABC):
     """What the jobs need from a store."""
 
@@ -40,16 +49,17 @@ class ObjectStore(ABC):
 
     @abstractmethod
     def records(self, objects: DataFrame | Pinned) -> DataFrame:
-        """Per record of the objects with these ``object_id`` values: that id, ``record_no`` and ``line``."""
+        """Per record of the objects, given by id and ``ADDRESS``: its ``object_id``, ``record_no`` and ``line``."""
 
-    def listing_at(self, addresses: DataFrame | Pinned) -> DataFrame:
-        """The part of the listing that lies at the given ``ADDRESS`` rows."""
-        return lookup(self.listing(), addresses.select(*ADDRESS), ADDRESS, "semi")
+    def listing_near(self, addresses: DataFrame) -> DataFrame:
+        """A part of the listing that holds at least the folders of the ``ADDRESS`` rows."""
+        return self.listing()
 
-    def find(self, addresses: DataFrame | Pinned) -> Pinned:
+    def find(self, addresses: Pinned) -> Pinned:
         """Each of the addresses that holds an object, with the ``object_id`` of the newest one there."""
+        objects = lookup(self.listing_near(addresses.rows), addresses.select(*ADDRESS), ADDRESS, "semi")
         newest = F.expr("max_by(object_id, struct(last_modified, object_id)) AS object_id")
-        return pin(self.listing_at(addresses).groupBy(*ADDRESS).agg(newest))
+        return pin(objects.groupBy(*ADDRESS).agg(newest))
 
 
 class TableStore(ObjectStore):
@@ -68,11 +78,7 @@ class TableStore(ObjectStore):
         return self._listing
 
     def records(self, objects: DataFrame | Pinned) -> DataFrame:
-        ids = pin(objects.select("object_id"))
-        if ids.max_rows > _MAX_PUSHED_IDS:
-            return self._spread(lookup(self._records, ids, "object_id", "semi"))
-        id_list = ", ".join(f"{row.object_id}L" for row in ids.rows.collect()) or "NULL"
-        return self._spread(self._records.where(f"object_id IN ({id_list})"))
+        return self._spread(records_of(self._records, objects))
 
     def all_records(self) -> DataFrame:
         """The records of all objects, listed or not."""
@@ -104,8 +110,8 @@ class PrivateStore(ObjectStore):
     def listing(self) -> DataFrame:
         return self._base.listing().join(self._markers(), "object_id", "anti")
 
-    def listing_at(self, addresses: DataFrame | Pinned) -> DataFrame:
-        return self._base.listing_at(addresses).join(self._markers(), "object_id", "anti")
+    def listing_near(self, addresses: DataFrame) -> DataFrame:
+        return self._base.listing_near(addresses).join(self._markers(), "object_id", "anti")
 
     def records(self, objects: DataFrame | Pinned) -> DataFrame:
         return self._base.records(objects)

@@ -119,14 +119,14 @@ class Ingest(Consumer):
     def _load(self, messages: Pinned, batch_id: int) -> DataFrame:
         """Publish the batch's winning attempts and return the ledger rows of all."""
         options = self.options
-        sources = loads.inspect_sources(self.store, messages.where("status = 'ok'"))
-        attempts = loads.with_source(messages.rows, sources)
+        sources = loads.Sources(self.store, messages.where("status = 'ok'"))
+        attempts = sources.attach(messages.rows)
         filled = self.ledger.read_before(batch_id).where("status = 'loaded'").selectExpr("slot", "message_id AS load_no")
         first_wins = loads.first_wins_and_deletes if options.delete_source else loads.first_wins
         winners = (loads.last_wins if options.overwrite else first_wins)(attempts, filled)
 
         routes = messages.rows.join(winners.select("load_no", "object_id"), "load_no")
-        published = self._publish(*loads.read_sources(self.store, sources, routes))
+        published = self._publish(*sources.read(routes))
 
         outcomes = loads.with_outcome(
             attempts,

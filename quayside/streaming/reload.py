@@ -110,8 +110,9 @@ class FolderReload(Consumer):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         requests = pin(_requests(batch))
-        listing = self.store.listing().select("object_id", *ADDRESS, paths.parent("object_key").alias("folder"))
-        members = pin(lookup(listing, requests.rows.select(*_FOLDER).distinct(), _FOLDER, "semi"))
+        listing = self.store.listing_near(requests.rows).select("object_id", *ADDRESS)
+        listing = listing.withColumn("folder", paths.parent("object_key"))
+        members = pin(lookup(listing, requests.select(*_FOLDER), _FOLDER, "semi"))
         records = self.store.records(members)
         files = checkpoint(members.rows.join(_file_masks(records), "object_id"))
         judged = checkpoint(_judge(requests.rows, files))
