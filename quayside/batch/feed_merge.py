@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.declared import Schema, bind_by_name, cast_strictly
-from quayside.operators.feeds import ARRIVAL_ORDER, Deliveries, feed_files
+from quayside.operators.feeds import Deliveries, feed_files
 from quayside.operators.joins import lookup
 from quayside.operators.merges import latest_per_key, upsert
 from quayside.operators.pinning import Pinned, pin
 from quayside.operators.rules import validate_files
 from quayside.sinks.lake import Lake
-from quayside.sources.store import ObjectStore
+from quayside.sources.store import ARRIVAL_ORDER, ObjectStore
 
 
 def typed_union(deliveries: Deliveries, sound: Pinned, schema: Schema) -> DataFrame:

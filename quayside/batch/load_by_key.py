@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from quayside.operators import loads
@@ -12,10 +14,27 @@ from quayside.sinks.lake import Lake
 from quayside.sinks.staged_load import StagedLoader
 from quayside.sinks.storage import unique_token
 from quayside.sources.store import LANDING_BUCKET, ObjectStore, PrivateStore
+from quayside.sources.tables import SCHEMAS
 
 _JOB = "load-by-key"
 
 
+def load_key(
+    lake: Lake,
+    store: ObjectStore,
+    ingest_key: str,
+    dataset: str | None = None,
+    ingest_delete: bool = False,
+    debug: bool = False,
+) -> Row:
+    """Load one file of the landing bucket as a run of its own, and return its row of :func:`load_requests`."""
+    conf = {"ingest_key": ingest_key, "ingest_delete": ingest_delete, "debug": debug}
+    if dataset is not None:
+        conf["dataset"] = dataset
+    request = (1, _JOB, unique_token(), "load", 1, json.dumps(conf))
+    return load_requests(lake, store, lake.spark.createDataFrame([request], SCHEMAS["ingest_requests"])).first()
+
+
 def load_requests(lake: Lake, store: ObjectStore, requests: DataFrame) -> DataFrame:
     """Carry out load requests with the outcome of handling them in ``request_id`` order.
 

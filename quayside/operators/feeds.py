@@ -12,9 +12,7 @@ from quayside.operators.joins import lookup
 from quayside.operators.ordering import OrderedRows
 from quayside.operators.pinning import Pinned, checkpoint, pin
 from quayside.operators.routing import DEFAULT_VERSION
-from quayside.sources.store import ADDRESS, ObjectStore, landed
-
-ARRIVAL_ORDER = ["last_modified", "object_id"]
+from quayside.sources.store import ADDRESS, ARRIVAL_ORDER, ObjectStore, landed
 
 
 def feed_files(listing: DataFrame, feed: str | None = None) -> DataFrame:

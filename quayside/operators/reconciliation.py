@@ -12,7 +12,7 @@ from quayside.operators.merges import latest_per_key
 from quayside.operators.ordering import OrderedRows
 from quayside.operators.pinning import checkpoint
 from quayside.operators.routing import STAGING_BUCKET, STAGING_NAMESPACE, STAGING_PREFIX
-from quayside.sources.store import ADDRESS, landed, landed_csv
+from quayside.sources.store import ADDRESS, ARRIVAL_ORDER, landed, landed_csv
 
 # An MD5 digest, followed by the number of pieces if the object was uploaded in several.
 _CANONICAL_ETAG = "[0-9a-f]{32}(?:-[0-9]+)?"
@@ -64,7 +64,7 @@ def outages(listing: DataFrame, messages: DataFrame, min_objects: int = 2) -> Da
         .join(announced, identity, "left")
         .selectExpr("object_id", "last_modified", "size_bytes", "coalesce(announced, 0) AS announced")
     )
-    timeline = OrderedRows.of(objects, [], ["last_modified", "object_id"])
+    timeline = OrderedRows.of(objects, [], ARRIVAL_ORDER)
     # The number of announced objects before a row is the same for a run and for the object that ends it.
     return (
         timeline.with_running_sum(F.col("announced"), "n_announced")
@@ -107,7 +107,7 @@ def disagreements(listing: DataFrame, states: DataFrame) -> DataFrame:
                       WHEN NOT is_present THEN 'announced_removed'
                       WHEN event_etag IS DISTINCT FROM listed_etag THEN 'etag_differs' END AS finding"""
     return (
-        latest_per_key(listed, ["object_key"], F.struct("last_modified", "object_id"))
+        latest_per_key(listed, ["object_key"], F.struct(*ARRIVAL_ORDER))
         .join(implied, "object_key", "full")
         .selectExpr("object_key", finding, "object_id", "listed_etag", "message_id", "event_etag")
         .where("finding IS NOT NULL")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quayside import settings
 from quayside.functions.paths import FOLDERS_PATTERN
+from quayside.operators.column_types import normalise_types
 from quayside.sinks.parquet_parts import ROWS_PER_GROUP
 from quayside.sinks.storage import Storage, unique_token
 
@@ -165,6 +166,13 @@ class Lake:
         rows.select(*self.table(name).columns).write.options(**_PARQUET_OPTIONS).insertInto(self.sql_name(name))
         self.spark.catalog.refreshTable(self.sql_name(name))
 
+    def export(self, name: str, target: str, provider: str) -> None:
+        """Copy a table into a new table of any configured catalog, such as one in a format with snapshots.
+
+        ``provider`` names the format, for example ``iceberg`` or ``delta``. Its connector must be installed.
+        """
+        normalise_types(self.table(name)).writeTo(target).using(provider).create()
+
     def mount(self, name: str, path: str, columns: str | None = None) -> None:
         """Register Parquet files as a table where they lie. Without ``columns``, their footers give the schema."""
         namespace = checked_name(name).split(".")[0]

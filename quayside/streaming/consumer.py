@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from itertools import count
+from time import sleep
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -71,7 +71,7 @@ def with_restarts(
             if n_restarts == max_restarts:
                 raise
             logger.warning("Restarting in %s seconds after: %r", delay_seconds, error)
-            time.sleep(delay_seconds)
+            sleep(delay_seconds)
 
 
 def first_sightings(stream: DataFrame, key: str) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from quayside.operators.csv_files import read_headers
 from quayside.operators.declared import read_positional
-from quayside.operators.feeds import ARRIVAL_ORDER, Deliveries, feed_files
+from quayside.operators.feeds import Deliveries, feed_files
 from quayside.operators.joins import lookup
 from quayside.operators.pinning import checkpoint, pin
 from quayside.sinks.batch_log import BatchLog
 from quayside.sinks.lake import Lake
-from quayside.sources.store import ObjectStore
+from quayside.sources.store import ARRIVAL_ORDER, ObjectStore
 from quayside.streaming.consumer import Consumer
 
 

@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from quayside.functions import times
 from quayside.operators import notifications
+from quayside.operators.ordering import OrderedRows
 from quayside.operators.pinning import checkpoint
 from quayside.operators.reconciliation import unregistered_objects
 from quayside.sinks.batch_log import BatchLog
 from quayside.sinks.lake import Lake
 from quayside.sinks.register import Register, fits_register
 from quayside.sources.queue import FolderQueue
+from quayside.sources.store import ARRIVAL_ORDER
 from quayside.streaming.consumer import Consumer
 
 SWEEP_PRINCIPAL = "sweep"
 
+_FIRST_SWEEP_ID = -(2**62)
 _QUARANTINE_SCHEMA = "message_id BIGINT, received_at TIMESTAMP_NTZ, reason STRING, body STRING"
 
 
@@ -42,14 +45,21 @@ class Registration(Consumer):
 def sweep(listing: DataFrame, register: Register, queue: FolderQueue) -> DataFrame:
     """Send a fresh upload message for each landed CSV object that the register lacks, and return them.
 
-    The messages get negative ids, which keep clear of the queue's own numbering.
+    The messages are numbered in the objects' order of arrival. Their ids are negative and continue those of
+    earlier sweeps, which keeps them clear of the store's own numbering.
     """
-    missed = unregistered_objects(listing, register.read()).where(fits_register())
+    last_id = queue.read().where("message_id < 0").agg(F.max("message_id")).first()[0] or _FIRST_SWEEP_ID
+    missed = OrderedRows.of(unregistered_objects(listing, register.read()).where(fits_register()), [], ARRIVAL_ORDER)
     messages = checkpoint(
-        notifications.with_upload_body(missed, SWEEP_PRINCIPAL)
-        .withColumn("received_at", times.utc_wall_time(F.current_timestamp()))
-        .withColumn("message_id", F.xxhash64("object_id", "received_at").bitwiseOR(-(2**63)))
-        .select("message_id", "received_at", "object_id", "full_file_path", "etag", "size_bytes", "body")
+        notifications.with_upload_body(missed.with_row_number("turn").rows, SWEEP_PRINCIPAL).select(
+            (F.col("turn") + last_id).alias("message_id"),
+            times.utc_wall_time(F.current_timestamp()).alias("received_at"),
+            "object_id",
+            "full_file_path",
+            "etag",
+            "size_bytes",
+            "body",
+        )
     )
     queue.send(messages.select("message_id", "received_at", "body"))
     return messages
