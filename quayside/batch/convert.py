@@ -12,9 +12,9 @@ from quayside.operators.inference import infer_schemas
 from quayside.operators.joins import lookup
 from quayside.operators.pinning import checkpoint
 from quayside.sinks.lake import Lake, checked_location
-from quayside.sinks.storage import unique_token
 from quayside.sinks.typed_files import describe_typed_files, write_typed_files
 from quayside.sources.store import ADDRESS, ObjectStore
+from quayside.storage import unique_token
 
 ROWS_PER_COMPACTED_FILE = 1_000_000
 

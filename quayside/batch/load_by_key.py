@@ -12,9 +12,9 @@ from quayside.operators.pinning import checkpoint, pin
 from quayside.operators.routing import route_requests
 from quayside.sinks.lake import Lake
 from quayside.sinks.staged_load import StagedLoader
-from quayside.sinks.storage import unique_token
 from quayside.sources.store import LANDING_BUCKET, ObjectStore, PrivateStore
 from quayside.sources.tables import SCHEMAS
+from quayside.storage import unique_token
 
 _JOB = "load-by-key"
 

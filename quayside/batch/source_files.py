@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from quayside.operators.pinning import checkpoint
 from quayside.sinks.lake import Lake, checked_location
-from quayside.sinks.per_table import describe_tables, for_each_table
+from quayside.sinks.per_table import for_each_table
+from quayside.sinks.read_back import describe_tables
 
 # Names are quoted so that ones like "no" and "2025" stay strings. They hold nothing that needs escaping.
 _DOCUMENT = 'sources:\n  - name: "%s"\n    tables:\n%s'

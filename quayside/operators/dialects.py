@@ -97,7 +97,7 @@ def _choose(index: Column, options: list[Column]) -> Column:
 
 def _lines(records: DataFrame) -> DataFrame:
     line = F.col("line")
-    text = F.when(line.startswith("﻿"), csv_text.without_byte_order_mark(line)).otherwise(line)
+    text = F.when(line.startswith("\ufeff"), csv_text.without_byte_order_mark(line)).otherwise(line)
     return evaluate_once(records.where(line != ""), text=text).drop("line")
 
 

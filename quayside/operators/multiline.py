@@ -1,7 +1,7 @@
 """Rebuilding CSV records whose quoted fields span lines, without reading a file in a single task.
 
-Spark's ``multiLine`` option gives up splitting files. But only lines with an odd number of quotes open or
-close a record, so a running count of those tells every line which record it belongs to.
+Spark's ``multiLine`` option gives up splitting files. But only lines with an odd number of quotes lead into or
+out of a span of lines, so a running count of those tells every line which record it belongs to.
 """
 
 from __future__ import annotations
@@ -19,36 +19,57 @@ def quote_flips() -> Column:
     return F.when(F.col("line").contains('"'), csv_text.occurrences("line", F.lit('"')) % 2).otherwise(0)
 
 
-def assemble_records(lines: OrderedRows) -> DataFrame:
+def _with_span_no(lines: OrderedRows) -> DataFrame:
+    """Add whether each line starts and ends inside quotes, and the ``span_no`` of those that do either."""
+    return lines.with_running_sum(F.col("flips"), "n_flips").rows.selectExpr(
+        "*",
+        "(n_flips - flips) % 2 = 1 AS starts_inside",
+        "n_flips % 2 = 1 AS ends_inside",
+        "IF(flips = 1 OR n_flips % 2 = 1, (n_flips - flips) DIV 2, NULL) AS span_no",
+    )
+
+
+def _broken_spans(lines: OrderedRows) -> DataFrame:
+    """The spans that cannot be a record because they are never closed or have a quote in mid-field."""
+    completed = F.expr("""concat(IF(starts_inside, '"', ''), line, IF(ends_inside, '"', ''))""")
+    return (
+        _with_span_no(lines.where(F.col("line").contains('"')))
+        .where("span_no IS NOT NULL")
+        .groupBy(*lines.keys, "span_no")
+        .agg((F.sum("flips") == 2).alias("is_closed"), F.bool_and(csv_text.has_tidy_quotes(completed)).alias("is_tidy"))
+        .where("NOT (is_closed AND is_tidy)")
+        .drop("is_tidy")
+    )
+
+
+def assemble_records(lines: DataFrame, file_keys: list[str]) -> DataFrame:
     """Join physical lines, given as ``line_no`` and ``line`` per file, into records.
 
     Returns the file's keys with ``first_line_no``, ``n_lines``, ``is_closed`` and the record as ``line``.
-    A record in which the file ends can be most of the file and never parses, so it shows its first line only.
+    One stray quote can turn most of a file into a record. So broken ones are found first, and are represented
+    by their first line, which does not parse either. Only real fields are ever gathered in one task.
     """
-    flips = quote_flips()
-    counted = lines.with_running_sum(flips, "_flips_so_far", "_flips_in_file").rows
-    flips_before = F.col("_flips_so_far") - flips
-    is_whole = (flips == 0) & (flips_before % 2 == 0)
-
-    whole = counted.where(is_whole).selectExpr(
-        *lines.keys, "line_no AS first_line_no", "1L AS n_lines", "true AS is_closed", "line"
+    ordered = OrderedRows.of(lines.withColumn("flips", quote_flips()), file_keys, ["line_no"])
+    placed, span = _with_span_no(ordered), [*file_keys, "span_no"]
+    single = placed.where("span_no IS NULL").selectExpr(
+        *file_keys, "line_no AS first_line_no", "1L AS n_lines", "true AS is_closed", "line"
     )
-    span_no = F.floor(flips_before / 2)
-    is_closed = span_no * 2 + 2 <= F.col("_flips_in_file")
-    kept_line = F.when(is_closed | (flips == 1), F.struct("line_no", "line"))
+    kept_lines = "collect_list(struct(line_no, line)) FILTER (WHERE is_closed IS NULL OR NOT starts_inside)"
     joined = (
-        counted.where(~is_whole)
-        .groupBy(*lines.keys, span_no.alias("_span_no"), is_closed.alias("is_closed"))
+        lookup(placed.where("span_no IS NOT NULL"), _broken_spans(ordered), span, "left")
+        .groupBy(*span)
         .agg(
-            F.min("line_no").alias("first_line_no"),
-            F.count("*").alias("n_lines"),
-            F.array_join(F.sort_array(F.collect_list(kept_line)).line, "\n").alias("line"),
+            F.expr("min(line_no) AS first_line_no"),
+            F.expr("count(1) AS n_lines"),
+            F.expr("bool_and(is_closed IS NOT FALSE) AS is_closed"),
+            F.expr(f"array_join(sort_array({kept_lines}).line, chr(10)) AS line"),
         )
     )
-    return whole.unionByName(joined.drop("_span_no"))
+    return single.unionByName(joined.drop("span_no"))
 
 
-def without_headers(records: DataFrame, lines: DataFrame, file_key: str) -> DataFrame:
-    """The assembled records that hold data: not the empty ones, nor the one on a file's first non-empty line."""
+def data_records(lines: DataFrame, file_key: str) -> DataFrame:
+    """The assembled records that hold data: neither the empty ones nor each file's header."""
     headers = lines.where("line <> ''").groupBy(file_key).agg(F.min("line_no").alias("_header_no"))
-    return lookup(records, headers, file_key).where("first_line_no > _header_no AND line <> ''").drop("_header_no")
+    records = lookup(assemble_records(lines, [file_key]), headers, file_key)
+    return records.where("first_line_no > _header_no AND line <> ''").drop("_header_no")

@@ -2,33 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quayside import settings
 
-_FIELD_OVERHEAD_BYTES = 16
+# What any field may take in a row, besides the content of a string or a nested value.
+_FIELD_BYTES = 16
 
 
 @dataclass(frozen=True)
 class Pinned:
-    """Checkpointed rows with measured upper bounds on their number and size."""
+    """Checkpointed rows with measured upper bounds on their number and on the size of each column."""
 
     rows: DataFrame
     max_rows: int
-    max_bytes: int
+    max_bytes: Mapping[str, int]
 
     @property
     def can_broadcast(self) -> bool:
         """Whether the measured size is within the broadcast limit."""
-        return self.max_bytes <= settings.broadcast_limit(self.rows.sparkSession)
+        return sum(self.max_bytes.values()) <= settings.broadcast_limit(self.rows.sparkSession)
 
     def select(self, *columns: str) -> Pinned:
-        """Keep some columns, which cannot break the bounds."""
-        return replace(self, rows=self.rows.select(*columns))
+        """Keep some columns."""
+        return Pinned(self.rows.select(*columns), self.max_rows, {name: self.max_bytes[name] for name in columns})
 
     def where(self, condition: Column | str) -> Pinned:
         """Keep some rows, which cannot break the bounds."""
@@ -46,13 +49,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _content_bytes(field: T.StructField) -> str:
+    if isinstance(field.dataType, T.NumericType | T.BooleanType | T.DatetimeType):
+        return "0L"
+    return f"zeroifnull(sum(octet_length(CAST(`{field.name}` AS STRING))))"
+
+
 def pin(rows: DataFrame | Pinned) -> Pinned:
     """Checkpoint the rows and measure them in the same job, unless that has been done."""
     if isinstance(rows, Pinned):
         return rows
-    measured = Observation()
-    as_text = f"CAST(struct(`{'`, `'.join(rows.columns)}`) AS STRING)"
-    metrics = F.expr("count(1) AS n_rows"), F.expr(f"sum(octet_length({as_text})) AS n_bytes")
-    kept = checkpoint(rows.observe(measured, *metrics))
-    n_rows, n_bytes = measured.get["n_rows"], measured.get["n_bytes"] or 0
-    return Pinned(kept, n_rows, n_bytes + n_rows * len(rows.columns) * _FIELD_OVERHEAD_BYTES)
+    observation = Observation()
+    measures = F.expr(f"to_json(array(count(1), {', '.join(map(_content_bytes, rows.schema))})) AS measures")
+    kept = checkpoint(rows.observe(observation, measures))
+    n_rows, *sizes = json.loads(observation.get["measures"])
+    return Pinned(kept, n_rows, {name: size + n_rows * _FIELD_BYTES for name, size in zip(rows.columns, sizes)})

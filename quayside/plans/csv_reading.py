@@ -10,8 +10,7 @@ from quayside.functions import csv_text, paths
 from quayside.functions.evaluation import evaluate_once
 from quayside.operators import csv_files, declared, dialects, inference
 from quayside.operators.feeds import Deliveries
-from quayside.operators.multiline import assemble_records, without_headers
-from quayside.operators.ordering import OrderedRows
+from quayside.operators.multiline import data_records
 from quayside.operators.pinning import checkpoint
 from quayside.plans import feed_schemas
 from quayside.sinks.lake import Lake
@@ -116,8 +115,7 @@ def csv_declared_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_multiline_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the free-text exports, rebuilt from physical lines and split into their four fields."""
     columns = feed_schemas.NOTE_COLUMNS
-    lines = read_table(spark, data_dir, "export_lines")
-    data = without_headers(assemble_records(OrderedRows.of(lines, ["export_id"], ["line_no"])), lines, "export_id")
+    data = data_records(read_table(spark, data_dir, "export_lines"), "export_id")
     status = f"CASE WHEN NOT is_closed THEN 'unclosed' WHEN size(_tokens) = {len(columns)} THEN 'good' ELSE 'bad' END"
     rows = (
         evaluate_once(data, _tokens=csv_text.tokens(F.col("line"), F.lit(",")))

@@ -10,7 +10,8 @@ from quayside.batch.source_files import export_sources
 from quayside.operators.joins import lookup
 from quayside.operators.routing import Layout
 from quayside.sinks.lake import Lake
-from quayside.sinks.per_table import describe_columns, describe_tables, for_each_table
+from quayside.sinks.per_table import for_each_table
+from quayside.sinks.read_back import describe_columns, describe_tables
 from quayside.sinks.typed_files import describe_typed_files
 from quayside.sources.store import TableStore
 from quayside.sources.tables import read_table, stream_table
@@ -96,11 +97,14 @@ def stream_table_announcements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: ingest, lose the tables' catalog entries, and restore them from storage alone."""
-    ingest = _drained_ingest(spark, data_dir)
-    for_each_table(ingest.tables(), lambda table: ingest.lake.unmount(table.name))
+    """A recovery drill in a scratch lake: ingest, lose the catalog, and restore it from storage alone."""
+    lake = Lake.scratch(spark)
+    ingest = Ingest(lake, TableStore.open(spark, data_dir))
+    ingest.run(stream_table(spark, data_dir, "notifications"))
+    for_each_table(ingest.loaded(), lambda load: lake.unmount(load.target_table))
 
-    restarted = Lake(spark, ingest.lake.root, ingest.lake.prefix)
+    # Under another prefix, the catalog knows neither the lake's namespaces nor its staging tables.
+    restarted = Lake(spark, lake.root, f"{lake.prefix}restarted_")
     tables = restarted.recover()
     restored = tables.join(describe_tables(restarted, tables), "name")
     return restored.selectExpr("name AS target_table", "location", "column_names", "column_types", "n_rows")

@@ -23,7 +23,6 @@ _SAMPLE_VALUES = ["site_code", "analyte", "reading", "fee"]
 def parquet_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the staged samples' files as ``par.labs_samples`` where they lie, and summarise each delivery."""
     lake, name = Lake.of_session(spark), f"{STAGING_NAMESPACE}.labs_samples"
-    lake.unmount(name)
     lake.mount(name, table_path(data_dir, "staged_samples"))
     return (
         lake.table(name)

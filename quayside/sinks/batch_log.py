@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.sinks.storage import Storage
+from quayside.storage import Storage
 
 
 class BatchLog:

@@ -8,6 +8,7 @@ Each table has one writer at a time.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 from collections.abc import Iterator, Mapping, Sequence
@@ -20,8 +21,12 @@ from pyspark.sql import functions as F
 from quayside import settings
 from quayside.functions.paths import FOLDERS_PATTERN
 from quayside.operators.column_types import normalise_types
+from quayside.operators.pinning import checkpoint
 from quayside.sinks.parquet_parts import ROWS_PER_GROUP
-from quayside.sinks.storage import Storage, unique_token
+from quayside.sinks.per_table import for_each_table
+from quayside.storage import Storage, unique_token
+
+MAX_FOLDER_NAME = 200
 
 # Dataset names cannot hold a hyphen, so these folders never clash with a dataset's bucket.
 _RECEIPTS = "table-receipts"
@@ -66,6 +71,11 @@ def checked_location(location: str) -> str:
     return location
 
 
+def _storable(folder: str) -> str:
+    """The folder's name, or a digest of it if it is too long for a file system."""
+    return folder if len(folder) <= MAX_FOLDER_NAME else hashlib.sha1(folder.encode()).hexdigest()
+
+
 def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -98,7 +108,7 @@ class Lake:
 
     def path(self, location: str) -> str:
         """The full path of a location."""
-        return f"{self.root}/{location}"
+        return "/".join([self.root, *map(_storable, location.split("/"))])
 
     def location_of(self, path: str) -> str:
         """The location of a full path inside the lake."""
@@ -174,7 +184,14 @@ class Lake:
         normalise_types(self.table(name)).writeTo(target).using(provider).create()
 
     def mount(self, name: str, path: str, columns: str | None = None) -> None:
-        """Register Parquet files as a table where they lie. Without ``columns``, their footers give the schema."""
+        """Register Parquet files as a table where they lie, in place of any earlier mount of that name.
+
+        Without ``columns``, their footers give the schema. Raises TableExistsError for a published table's name.
+        """
+        if self.in_catalog(name):
+            if self.receipt(name):
+                raise TableExistsError(name)
+            self.unmount(name)
         namespace = checked_name(name).split(".")[0]
         if namespace not in self._known_namespaces and not self.spark.catalog.databaseExists(self.prefix + namespace):
             self._create_namespace(namespace, f"{_JOB_STATE}/namespaces/{namespace}-{unique_token()}")
@@ -225,9 +242,8 @@ class Lake:
 
     def recover(self) -> DataFrame:
         """Enter every published table in the catalog again, from storage alone, and return their receipts."""
-        receipts = self.receipts()
-        for row in receipts.toLocalIterator():
-            self.register(Receipt(**row.asDict()))
+        receipts = checkpoint(self.receipts())
+        for_each_table(receipts, lambda row: self.register(Receipt(**row.asDict())))
         return receipts
 
     def register(self, receipt: Receipt) -> None:

@@ -4,88 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-from itertools import islice
+from itertools import batched
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
-from quayside.operators.pinning import checkpoint
-from quayside.sinks.lake import Lake
-
-_CONCURRENT_TABLES = 8
+_CONCURRENT_TABLES = 16
 _TABLES_PER_PAGE = 64
 
 
-def _pages(tables: DataFrame) -> Iterator[list[Row]]:
-    rows = tables.toLocalIterator(prefetchPartitions=True)
-    while page := list(islice(rows, _TABLES_PER_PAGE)):
-        yield page
-
+def pages(tables: DataFrame) -> Iterator[tuple[Row, ...]]:
+    """Fetch rows that describe tables, and hold names and paths only, a bounded number at a time."""
+    return batched(tables.toLocalIterator(prefetchPartitions=True), _TABLES_PER_PAGE)
 
-def for_each_table(tables: DataFrame, action: Callable[[Row], None]) -> None:
-    """Call ``action`` for each row that describes a table, several at a time, and pass on the first error.
 
-    The rows hold names and paths only, and are fetched page by page.
-    """
-    action = inheritable_thread_target(tables.sparkSession)(action)
+def for_each_table(tables: DataFrame, action: Callable[[Row], object]) -> None:
+    """Call ``action`` for each row that describes a table, several at a time, and pass on the first error."""
     with ThreadPoolExecutor(_CONCURRENT_TABLES) as pool:
-        for page in _pages(tables):
-            list(pool.map(action, page))
-
-
-def _describe_page(lake: Lake, names: list[str]) -> DataFrame:
-    """Describe the columns of some tables with one query over all their cells."""
-    scans, columns = [], []
-    for name in names:
-        types = lake.table(name).dtypes
-        # Adding zero makes -0.0 print as 0.0, which it equals.
-        texts = ", ".join(f"CAST(`{column}`{' + 0' if kind == 'double' else ''} AS STRING)" for column, kind in types)
-        scans.append(f"SELECT '{name}' AS name, posexplode(array({texts})) FROM {lake.sql_name(name)}")
-        columns += [f"('{name}', {index}, '{column}', '{kind}')" for index, (column, kind) in enumerate(types)]
-    return lake.spark.sql(
-        f"""WITH counts AS (SELECT name, pos, col, count(1) AS n FROM ({" UNION ALL ".join(scans)}) GROUP BY ALL),
-                 totals AS (SELECT name, pos, sum(n) AS n_rows, sum(IF(col IS NULL, n, 0)) AS n_nulls,
-                                   count(col) AS n_distinct
-                            FROM counts GROUP BY ALL)
-            SELECT name, pos + 1 AS column_no, column_name, column_type, zeroifnull(n_rows) AS n_rows,
-                   zeroifnull(n_nulls) AS n_nulls, zeroifnull(n_distinct) AS n_distinct
-            FROM (VALUES {", ".join(columns)}) AS columns(name, pos, column_name, column_type)
-            LEFT JOIN totals USING (name, pos)"""
-    )
-
-
-def describe_columns(lake: Lake, tables: DataFrame) -> DataFrame:
-    """Read the loaded tables with these ``name`` values back and describe each of their columns.
-
-    Gives ``name``, ``column_no``, ``column_name``, ``column_type``, ``n_rows``, ``n_nulls`` and ``n_distinct``.
-    """
-    nothing = "SELECT '' name, 0 column_no, '' column_name, '' column_type, 0L n_rows, 0L n_nulls, 0L n_distinct LIMIT 0"
-    return _page_by_page(lake, tables, _describe_page, nothing)
-
-
-def _count_page(lake: Lake, names: list[str]) -> DataFrame:
-    """Count the rows of some tables with one query, which reads no column."""
-    scans = " UNION ALL ".join(f"SELECT '{name}' AS name FROM {lake.sql_name(name)}" for name in names)
-    schemas = []
-    for name in names:
-        columns, kinds = ("', '".join(texts) for texts in zip(*lake.table(name).dtypes))
-        schemas.append(f"('{name}', array('{columns}'), array('{kinds}'))")
-    return lake.spark.sql(
-        f"""SELECT schemas.*, zeroifnull(n_rows) AS n_rows
-            FROM (VALUES {", ".join(schemas)}) AS schemas(name, column_names, column_types)
-            LEFT JOIN (SELECT name, count(1) AS n_rows FROM ({scans}) GROUP BY name) USING (name)"""
-    )
-
-
-def describe_tables(lake: Lake, tables: DataFrame) -> DataFrame:
-    """Like :func:`describe_columns` with one row per table: ``column_names``, ``column_types`` and ``n_rows``."""
-    nothing = "SELECT '' name, array('') column_names, array('') column_types, 0L n_rows LIMIT 0"
-    return _page_by_page(lake, tables, _count_page, nothing)
-
-
-def _page_by_page(lake: Lake, tables: DataFrame, report: Callable[[Lake, list[str]], DataFrame], nothing: str) -> DataFrame:
-    """Join up the reports on all pages of tables. Each is computed at once, so that no plan grows large."""
-    reports = (checkpoint(report(lake, [row.name for row in page])) for page in _pages(tables.select("name")))
-    return reduce(DataFrame.union, reports, lake.spark.sql(nothing))
+        for page in pages(tables):
+            # Each call gets its own copy of the caller's job properties, so stopping a stream cancels it too.
+            calls = [pool.submit(inheritable_thread_target(tables.sparkSession)(action), row) for row in page]
+            for call in calls:
+                call.result()

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from quayside.operators.routing import STAGING_BUCKET, STAGING_NAMESPACE, STAGING_PREFIX
 from quayside.sinks.lake import Lake, TableExistsError
 from quayside.sinks.per_table import for_each_table
-from quayside.sinks.storage import unique_token
 from quayside.sinks.typed_files import write_typed_files
+from quayside.storage import unique_token
 
 logger = logging.getLogger(__name__)
 
-# The longest table name that catalogs commonly accept; file systems allow a little more.
+# The longest table name that catalogs commonly accept.
 _MAX_NAME_LENGTH = 128
 
 
@@ -30,13 +30,15 @@ def _clean_up(step: Callable[[str], object], subject: str) -> None:
 
 
 class StagedLoader:
-    """Loads files into the tables of a lake on behalf of one job."""
+    """Loads one batch of files into the tables of a lake on behalf of a job."""
 
     def __init__(self, lake: Lake, job: str, overwrite: bool = False) -> None:
         self._lake = lake
         self._job = job
-        self._overwrite = overwrite
-        self._staging_names = Lock()
+        self._write = lake.replace if overwrite else lake.publish
+        self._refused: list[int] = []
+        self._staging_tables: set[str] = set()
+        self._naming = Lock()
 
     def load(self, records: DataFrame, loads: DataFrame) -> list[int]:
         """Carry out the loads and return the ``load_no`` of those whose table name turned out to be taken.
@@ -45,51 +47,46 @@ class StagedLoader:
         ``staging_table``, ``staging_folder``, ``keep_staging`` and ``publishes``. All files are converted in
         one job. A load that an interrupted run has published already counts as done.
         """
-        lake, refused = self._lake, []
+        lake = self._lake
         workspace = lake.storage.new_folder(lake.path(f"{STAGING_BUCKET}/{STAGING_PREFIX}"), "converting")
-
-        def load_one(load: Row) -> None:
-            staging_table = self._mount(load, f"{workspace}/{load.load_no}")
-            try:
-                if load.publishes:
-                    self._publish(load, lake.table(staging_table))
-            except TableExistsError:
-                refused.append(load.load_no)
-            finally:
-                if not load.keep_staging:
-                    _clean_up(lake.unmount, staging_table)
-
         try:
             folder = F.concat(F.lit(f"{lake.location_of(workspace)}/"), "load_no")
             write_typed_files(lake, records, loads.withColumn("folder", folder))
-            for_each_table(loads, load_one)
+            for_each_table(loads, lambda load: self._load_one(load, f"{workspace}/{load.load_no}"))
         finally:
             _clean_up(lake.storage.discard, workspace)
             _clean_up(lake.drop_namespace_if_empty, STAGING_NAMESPACE)
-        return refused
+        return self._refused
+
+    def _load_one(self, load: Row, converted: str) -> None:
+        lake, origin = self._lake, {"job": self._job, "load_no": str(load.load_no)}
+        staging_table = self._stage(load, converted)
+        try:
+            receipt = lake.receipt(load.target_table)
+            if receipt and receipt.properties == origin:
+                lake.register(receipt)
+            elif load.publishes:
+                self._write(lake.table(staging_table), load.target_table, load.location, properties=origin)
+        except TableExistsError:
+            self._refused.append(load.load_no)
+        finally:
+            if not load.keep_staging:
+                _clean_up(lake.unmount, staging_table)
 
-    def _mount(self, load: Row, converted: str) -> str:
+    def _stage(self, load: Row, converted: str) -> str:
         """Register a converted file as a staging table, moving it to its staging folder if it is to be kept.
 
-        Load ids are short and may repeat. If the routed name is taken, the load gets a name of its own.
+        Load ids are short and may repeat, so a load whose routed name is in use gets one of its own. A table
+        of that name without a staging folder was left by a run that was killed, and is dropped.
         """
-        lake = self._lake
-        table, folder = load.staging_table, load.staging_folder
-        columns = ", ".join(f"`{name}` {kind}" for name, kind in zip(load.column_names, load.column_types))
-        with self._staging_names:
-            if len(table) > _MAX_NAME_LENGTH or lake.in_catalog(table) or lake.storage.exists(lake.path(folder)):
+        lake, table, folder = self._lake, load.staging_table, load.staging_folder
+        with self._naming:
+            if len(table) > _MAX_NAME_LENGTH or table in self._staging_tables or lake.storage.exists(lake.path(folder)):
                 token = unique_token()
                 table, folder = f"{STAGING_NAMESPACE}.{load.dataset}_{token}", f"{folder.rpartition('/')[0]}/{token}"
-            if load.keep_staging:
-                lake.storage.move_if_free(converted, lake.path(folder))
-            lake.mount(table, lake.path(folder) if load.keep_staging else converted, columns)
+            self._staging_tables.add(table)
+        if load.keep_staging:
+            lake.storage.move_if_free(converted, lake.path(folder))
+        columns = ", ".join(f"`{name}` {kind}" for name, kind in zip(load.column_names, load.column_types))
+        lake.mount(table, lake.path(folder) if load.keep_staging else converted, columns)
         return table
-
-    def _publish(self, load: Row, staged: DataFrame) -> None:
-        origin = {"job": self._job, "load_no": str(load.load_no)}
-        receipt = self._lake.receipt(load.target_table)
-        if receipt and receipt.properties == origin:
-            self._lake.register(receipt)
-            return
-        write = self._lake.replace if self._overwrite else self._lake.publish
-        write(staged, load.target_table, load.location, properties=origin)

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from quayside.functions import paths, times
 from quayside.operators.joins import lookup
 from quayside.operators.multiline import assemble_records, quote_flips
-from quayside.operators.ordering import OrderedRows
 from quayside.operators.pinning import Pinned, checkpoint, pin
-from quayside.sinks.storage import Storage
 from quayside.sources.store import ADDRESS, ObjectStore
 from quayside.sources.tables import escape_glob
+from quayside.storage import Storage
 
 _PART_FILE = r"(?<=\.csv)/part-[^/]*\z"
 # An empty, "." or ".." segment, or a scheme.
@@ -124,9 +123,8 @@ def _records(lines: DataFrame, files: DataFrame) -> DataFrame:
     columns = ["object_id", "header_no", "line_no", "line"]
     records = numbered.where("NOT is_multiline").select(*columns)
     if not splits.rows.where("is_multiline").isEmpty():
-        ordered = OrderedRows.of(numbered.where("is_multiline").select(*columns), columns[:2], ["line_no"])
-        assembled = assemble_records(ordered).withColumnRenamed("first_line_no", "line_no")
-        records = records.union(checkpoint(assembled.select(*columns)))
+        assembled = assemble_records(numbered.where("is_multiline").select(*columns), ["object_id", "header_no"])
+        records = records.union(checkpoint(assembled.withColumnRenamed("first_line_no", "line_no").select(*columns)))
     return records.where("header_no = 0 OR line_no > header_no").selectExpr(
         "object_id", "line_no AS record_no", "IF(endswith(line, chr(13)), left(line, length(line) - 1), line) AS line"
     )

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.sinks.storage import Storage, unique_token
 from quayside.sources.tables import SCHEMAS
+from quayside.storage import Storage, unique_token
 
 
 class FolderQueue:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from quayside.functions import paths
 from quayside.operators.joins import lookup
 from quayside.operators.pinning import Pinned, checkpoint, pin
-from quayside.sinks.storage import Storage
 from quayside.sources.tables import read_table
+from quayside.storage import Storage
 
 LANDING_BUCKET = "ingest"
 ADDRESS = ["bucket_name", "object_key"]

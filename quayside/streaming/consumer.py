@@ -78,9 +78,9 @@ def first_sightings(stream: DataFrame, key: str) -> DataFrame:
     """Pass on one row per key, remembering every key for good.
 
     Streaming de-duplication has no map-side step, so all rows of a hot key would meet in one task. A first
-    step by key and input partition thins them out to one per lane.
+    step spreads them over lanes, by their content and input partition, and thins them out to one per lane.
     """
-    lanes = stream.withColumn("_lane", F.spark_partition_id() % _DEDUPLICATION_LANES)
+    lanes = stream.withColumn("_lane", F.pmod(F.hash("*", F.spark_partition_id()), _DEDUPLICATION_LANES))
     return lanes.dropDuplicates([key, "_lane"]).drop("_lane").dropDuplicates([key])
 
 

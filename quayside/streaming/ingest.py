@@ -18,11 +18,11 @@ from quayside.operators.merges import latest_per_key
 from quayside.operators.pinning import Pinned, checkpoint, pin
 from quayside.operators.routing import ROUTING_FIELDS, Layout, route_uploads
 from quayside.sinks.batch_log import BatchLog
-from quayside.sinks.lake import Lake
+from quayside.sinks.lake import MAX_FOLDER_NAME, Lake
 from quayside.sinks.staged_load import StagedLoader
-from quayside.sinks.storage import unique_token
 from quayside.sinks.typed_files import write_typed_files
 from quayside.sources.store import ObjectStore, PrivateStore
+from quayside.storage import unique_token
 from quayside.streaming.consumer import Archive, Consumer
 
 LEDGER_SCHEMA = (
@@ -178,6 +178,7 @@ class VersionedIngest(Ingest):
         return paths.join("dataset", F.lower("filename"), "version")
 
     def _publish(self, records: DataFrame, files: DataFrame) -> DataFrame:
-        placed = files.withColumn("folder", F.concat("location", F.lit(f"/data-{unique_token()}")))
+        location = F.regexp_replace("location", f"([^/]{{{MAX_FOLDER_NAME}}})[^/]+", "$1")
+        placed = files.withColumn("folder", F.concat(location, F.lit(f"/data-{unique_token()}-"), "load_no"))
         write_typed_files(self.lake, records, placed)
         return placed

@@ -54,6 +54,7 @@ OTHER_KEYS = [
     *["root{n}.csv", "/x/lead{n}.csv", "x//gap{n}.csv", "x/v1.0/t{n}.csv", "a--b/d{n}/t.csv", "a_/d{n}/t.csv"],
     *["2025/d{n}/t.csv", "%%/d{n}/t.csv", "x/d{n}/2025.csv", "x/d{n}/é +%.csv", "x/d{n}/t.CSV", "x/d{n}/t.csv\n"],
     *["x/d{n}/.csv", "Transport/inbox/deeper/calls.{n}.csv", "par/d{n}/t.csv", "loading/d{n}/t.csv"],
+    "/".join(["long" * 70] * 3) + ".{n}.csv",
 ]
 ETAGS = ["", " ", '"quoted"', "ABC", "abc", "e" * 50, "é" * 50, "f" * 51, "9" * 300, "0" * 32 + "-12", "0" * 32 + "\n"]
 
@@ -144,10 +145,10 @@ class OddTables:
             rows[-1][self.random.randrange(len(columns))] = self._pick(*MISFITS)
         lines = [self._line(row, delimiter) for row in [[name for name, _ in columns], *rows, *rows[:1]]]
         if self._sometimes(0.3):
-            damage = self._pick("", "", "", "short", delimiter * 12, 'stray"quote', '"open', '"a"b', "bare\rreturn", "﻿")
+            damage = self._pick("", "", "", "short", delimiter * 12, 'stray"quote', '"open', '"a"b', "bare\rreturn", "\ufeff")
             lines.insert(self.random.randint(0, len(lines)), damage)
         if self._sometimes(0.1):
-            lines[0] = "﻿" + lines[0]
+            lines[0] = "\ufeff" + lines[0]
         return lines
 
     def _store(self) -> tuple[list[tuple], list[tuple]]:
