@@ -21,7 +21,8 @@ def typed_union(deliveries: Deliveries, sound: Pinned, schema: Schema) -> DataFr
     A value that does not fit its type becomes null and is counted in ``n_misfits``.
     """
     strings = bind_by_name(deliveries.records, sound.rows, list(schema), carry=["last_modified"])
-    return cast_strictly(strings, schema).withColumn("n_misfits", F.size("failed_columns")).drop("failed_columns", "raw")
+    typed = cast_strictly(strings, schema)
+    return typed.withColumn("n_misfits", F.size("failed_columns")).drop("failed_columns", "raw")
 
 
 def _verdicts(deliveries: Deliveries, sound: Pinned, rules: DataFrame) -> DataFrame:

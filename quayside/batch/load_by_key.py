@@ -60,7 +60,9 @@ def load_requests(lake: Lake, store: ObjectStore, requests: DataFrame) -> DataFr
     winners = loads.first_wins_and_deletes(attempts, lake.receipts().selectExpr("name AS slot"))
     planned = checkpoint(loads.with_outcome(attempts, winners, any_deletes=True))
 
-    to_stage = planned.withColumn("publishes", F.expr("status = 'loaded'")).where("publishes OR status = 'exists' AND debug")
+    # A load whose table exists is staged only if its staging copy is to be kept.
+    staged = planned.where("status = 'loaded' OR status = 'exists' AND debug")
+    to_stage = staged.withColumn("publishes", F.col("status") == "loaded")
     refused = StagedLoader(lake, f"{_JOB}-{unique_token()}").load(*sources.read(to_stage))
     outcomes = planned.withColumn("status", F.when(F.col("load_no").isin(refused), "exists").otherwise(F.col("status")))
     store.delete(outcomes.where("status = 'loaded' AND ingest_delete"))

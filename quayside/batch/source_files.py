@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quayside.operators.pinning import checkpoint
@@ -38,7 +38,11 @@ def source_documents(tables: DataFrame) -> DataFrame:
 
 def export_sources(lake: Lake, tables: DataFrame, location: str = "source-files") -> DataFrame:
     """Write ``<dataset>.yml`` for the tables with these ``name`` values, and return the documents."""
-    folder = lake.path(checked_location(location))
+    checked_location(location)
+
+    def write(source: Row) -> None:
+        lake.storage.write_text(lake.path(f"{location}/{source.dataset}") + ".yml", source.document)
+
     documents = checkpoint(source_documents(describe_tables(lake, tables)))
-    for_each_table(documents, lambda row: lake.storage.write_text(f"{folder}/{row.dataset}.yml", row.document))
+    for_each_table(documents, write)
     return documents

@@ -134,7 +134,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--debug", action="store_true", help="keep the staged Parquet copy and its table")
 
     def command(run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.lstrip("_"), parents=parents, help=run.__doc__, description=run.__doc__)
+        name = run.__name__.lstrip("_")
+        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
         added.add_argument("--lake", required=True, help="root folder of the tables and of the jobs' progress")
         added.set_defaults(run=run)
         return added

@@ -11,7 +11,8 @@ from quayside.functions import spelling
 def decimal_comma(text: Column, precision: int = 10, scale: int = 2) -> Column:
     """A number such as ``-12,5`` that fits the decimal type without losing a digit."""
     pattern = rf"-?[0-9]{{1,{precision - scale}}}(?:,[0-9]{{1,{scale}}})?"
-    return F.when(spelling.spelled(text, pattern), F.translate(text, ",", ".").try_cast(f"decimal({precision},{scale})"))
+    number = F.replace(text, F.lit(","), F.lit(".")).try_cast(f"decimal({precision},{scale})")
+    return F.when(spelling.spelled(text, pattern), number)
 
 
 def day_first_date(text: Column) -> Column:

@@ -20,7 +20,8 @@ _MIN_WORDS = 1024
 
 def _with_bits(rows: DataFrame, column: str, n_words: int) -> DataFrame:
     bits = " | ".join(f"shiftleft(1L, int(shiftright(_bit_hash, {6 * n}) & 63))" for n in range(_BITS_PER_VALUE))
-    hashed = rows.withColumns({"word_no": F.pmod(F.xxhash64(column), n_words), "_bit_hash": F.xxhash64(F.lit(1), column)})
+    word_no = F.pmod(F.xxhash64(column), n_words)
+    hashed = rows.withColumns({"word_no": word_no, "_bit_hash": F.xxhash64(F.lit(1), column)})
     return hashed.withColumn("_bits", F.expr(bits))
 
 

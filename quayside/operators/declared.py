@@ -57,7 +57,8 @@ def bind_by_name(records: DataFrame, files: DataFrame, columns: Sequence[str], c
     check_column_names(columns)
     indexes = ", ".join(f"int(array_position(column_names, '{name.lower()}')) - 1" for name in columns)
     rows = split_records(records, files.selectExpr("*", f"array({indexes}) AS _indexes"), carry=["_indexes", *carry])
-    bound = (csv_text.unquote(F.expr(f"get(tokens, _indexes[{index}])")).alias(name) for index, name in enumerate(columns))
+    tokens = (F.expr(f"get(tokens, _indexes[{index}])") for index in range(len(columns)))
+    bound = (csv_text.unquote(token).alias(name) for token, name in zip(tokens, columns))
     return rows.select("object_id", "record_no", *carry, *bound)
 
 
@@ -107,7 +108,9 @@ def read_formatted(records: DataFrame, csv_format: CsvFormat) -> DataFrame:
     texts = bind_by_position(rows, columns)
     if csv_format.null_marker is not None:
         texts = texts.withColumns({name: F.nullif(name, F.lit(csv_format.null_marker)) for name in columns})
-    status = "CASE WHEN status <> 'good' THEN 'bad_record' WHEN size(failed_columns) > 0 THEN 'bad_value' ELSE 'good' END"
+    status = """CASE WHEN status <> 'good' THEN 'bad_record'
+                     WHEN size(failed_columns) > 0 THEN 'bad_value'
+                     ELSE 'good' END"""
     return (
         cast_strictly(texts, csv_format.schema)
         .withColumn("status", F.expr(status))

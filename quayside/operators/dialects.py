@@ -30,15 +30,14 @@ class _Quoting:
     @property
     def _quoted_field(self) -> str:
         q = self.quote
-        content = f"[^{q}]++|{q}{q}" if self.escape == q else rf"[^{q}\\]++|\\(?s:.)"
+        content = f"[^{q}]+|{q}{q}" if self.escape == q else rf"[^{q}\\]+|\\(?s:.)"
         return f"{q}(?:{content})*+{q}"
 
-    def shape(self, line: Column) -> Column:
-        """The delimiter counts outside quoted fields, and whether there are any such fields."""
+    def outside_quotes(self, line: Column) -> Column:
+        """The line less its quoted fields; null if it holds no quote at all."""
         edge = f"[^{''.join(csv_text.DELIMITERS.values())}]"
-        unquoted = F.regexp_replace(line, f"(?<!{edge}){self._quoted_field}(?!{edge})", "")
-        bare = F.when(line.contains(self.quote), unquoted).otherwise(line)
-        return F.struct(csv_text.delimiter_counts(bare).alias("counts"), (bare != line).alias("is_quoted"))
+        unquoted = F.regexp_replace(line, f"(?={self.quote})(?<!{edge}){self._quoted_field}(?!{edge})", "")
+        return F.when(line.contains(self.quote), unquoted)
 
     def values(self, line: Column, delimiter: Column) -> Column:
         """The values of the line's fields. A quote that does not enclose a whole field is an ordinary character."""
@@ -101,14 +100,28 @@ def _lines(records: DataFrame) -> DataFrame:
     return evaluate_once(records.where(line != ""), text=text).drop("line")
 
 
+def _with_shapes(lines: DataFrame) -> DataFrame:
+    """Add ``shapes``: under each quoting, the line's delimiter ``counts`` and whether any field ``is_quoted``."""
+
+    def shape(bare: Column) -> Column:
+        is_quoted = F.coalesce(bare != F.col("text"), F.lit(False))
+        counts = F.when(is_quoted, csv_text.delimiter_counts(bare)).otherwise(F.col("plain_counts"))
+        return F.struct(counts.alias("counts"), is_quoted.alias("is_quoted"))
+
+    bare = {f"bare_{number}": quoting.outside_quotes(F.col("text")) for number, quoting in enumerate(_QUOTINGS)}
+    stripped = evaluate_once(lines, plain_counts=csv_text.delimiter_counts("text"), **bare)
+    return stripped.withColumn("shapes", F.array(*(shape(F.col(name)) for name in bare)))
+
+
 def _vote_on_structure(lines: DataFrame) -> DataFrame:
     """Per file, the quoting, delimiter and column count that its lines bear out best, and where they begin.
 
     Lines with quoted fields count double for their quoting, and more columns are worth more than fewer.
     """
-    shapes = lines.groupBy("object_id", F.array(*(quoting.shape(F.col("text")) for quoting in _QUOTINGS)).alias("shapes"))
     votes = (
-        shapes.agg(F.expr("count(1) AS n_lines"), F.expr("min(record_no) AS first_no"))
+        _with_shapes(lines)
+        .groupBy("object_id", "shapes")
+        .agg(F.expr("count(1) AS n_lines"), F.expr("min(record_no) AS first_no"))
         .selectExpr("object_id", "n_lines", "first_no", "posexplode(shapes) AS (quoting, shape)")
         .selectExpr("*", "posexplode(shape.counts) AS (candidate, n_delimiters)")
         .where("n_delimiters > 0 OR array_max(shape.counts) = 0")
@@ -206,13 +219,15 @@ def standardise(records: DataFrame, dialects: Pinned) -> DataFrame:
     """The records as plain CSV. Titles go, a missing header is added, and a ragged record stays a broken one."""
 
     def standard_field(value: Column, format_name: Column) -> Column:
-        field = F.when(format_name == "string", F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"')))
-        field = field.when(value.isin(NULL_MARKERS), "")
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        field = F.when(format_name == "string", quoted).when(value.isin(NULL_MARKERS), "")
         for local in _FORMATS:
             field = field.when(format_name == local.name, local.standardised(value))
         return field.otherwise(value)
 
-    files = dialects.select("object_id", "delimiter", "quoting", "n_columns", "first_no", "has_header", "column_formats")
+    files = dialects.select(
+        "object_id", "delimiter", "quoting", "n_columns", "first_no", "has_header", "column_formats"
+    )
     formats = F.expr("IF(has_header AND record_no = first_no, array_repeat('string', n_columns), column_formats)")
     line = F.coalesce(F.array_join(F.zip_with("fields", formats, standard_field), ","), F.lit('"'))
     rewritten = evaluate_once(_with_fields(_lines(records), files).where("record_no >= first_no"), line=line)

@@ -71,8 +71,8 @@ def linked_folders(objects: DataFrame) -> DataFrame:
     """
     objects = objects.where(F.col("object_key").contains("/")).withColumn("folder", paths.parent("object_key"))
     contents = objects.where("size_bytes > 0").select("etag", "folder")
-    hubs = contents.groupBy("etag").agg(F.min("folder").alias("hub"), F.max("folder").alias("last")).where("hub <> last")
-    links = lookup(contents, hubs.drop("last"), "etag").select("folder", "hub")
+    hubs = contents.groupBy("etag").agg(F.min("folder").alias("hub"), F.max("folder").alias("last"))
+    links = lookup(contents, hubs.where("hub <> last").drop("last"), "etag").select("folder", "hub")
     folders = checkpoint(label_components(objects.groupBy("folder").count(), links, "folder"))
     groups = folders.groupBy("component").agg(
         F.min("folder").alias("group_folder"), F.count("*").alias("n_folders"), F.sum("count").alias("n_objects")

@@ -74,7 +74,8 @@ class Deliveries:
     def values(self, sound: Pinned) -> DataFrame:
         """``feed``, ``column_name`` and ``value`` for every cell of the :meth:`sound` files."""
         rows = split_records(self.records, sound, carry=["feed", "column_names"])
-        return cells(rows, "feed", "column_names").selectExpr("feed", "column_names[column_no - 1] AS column_name", "value")
+        column_name = F.element_at("column_names", F.col("column_no")).alias("column_name")
+        return cells(rows, "feed", "column_names").select("feed", column_name, "value")
 
     def columns(self) -> DataFrame:
         """The inferred columns of the sound files, with their file's feed and time and lower-cased names."""
@@ -111,7 +112,9 @@ def schema_changes(columns: DataFrame) -> DataFrame:
         .rows.where("previous_id IS NOT NULL")
         .selectExpr("feed", "object_id", "previous_id", "explode(array(object_id, previous_id)) AS side_id")
     )
-    described = columns.selectExpr("object_id AS side_id", "column_name", "struct(column_no, column_type, n_values) AS col")
+    described = columns.selectExpr(
+        "object_id AS side_id", "column_name", "struct(column_no, column_type, n_values) AS col"
+    )
     change = """CASE WHEN old IS NULL THEN 'added'
                      WHEN new IS NULL THEN 'dropped'
                      WHEN old.column_type <> new.column_type AND old.n_values > 0 AND new.n_values > 0 THEN 'retyped'
@@ -157,7 +160,11 @@ def version_differences(deliveries: Deliveries) -> DataFrame:
         .groupBy("version_id", "line")
         .agg(F.expr("sum(is_new) AS n_new"), F.expr("sum(is_old) AS n_old"))
         .groupBy("version_id")
-        .agg(F.expr("sum(n_new) AS n_rows"), F.expr("sum(n_old) AS n_before"), F.expr("sum(least(n_new, n_old)) AS n_kept"))
+        .agg(
+            F.expr("sum(n_new) AS n_rows"),
+            F.expr("sum(n_old) AS n_before"),
+            F.expr("sum(least(n_new, n_old)) AS n_kept"),
+        )
     )
     return (
         versions.rows.where("previous_version IS NOT NULL")

@@ -92,7 +92,9 @@ def _with_deletion(attempts: DataFrame, loads: DataFrame) -> DataFrame:
     return marked.withColumn("is_deleted", F.expr("(_deleted_by < load_no) IS TRUE")).drop("_deleted_by")
 
 
-def with_outcome(attempts: DataFrame, winners: DataFrame, *, any_deletes: bool, beaten: str = "exists") -> DataFrame:
+def with_outcome(
+    attempts: DataFrame, winners: DataFrame, *, any_deletes: bool = False, beaten: str = "exists"
+) -> DataFrame:
     """Turn the ``status`` of accepted attempts from ``ok`` into ``missing``, ``bad_csv``, ``loaded`` or ``beaten``."""
     if any_deletes:
         attempts = _with_deletion(attempts, winners)

@@ -46,7 +46,7 @@ def column_features(records: DataFrame) -> DataFrame:
         "length": F.expr("int(log2(n_value_bytes / nullif(n_values, 0)))"),
         # The share of the 64 hash bits that are set, against the share that all-different values would set.
         "variety": F.expr("least(int(3 * bit_count(seen) / (64 * (1 - pow(63 / 64, nullif(n_values, 0))))), 2)"),
-        **{share: F.expr(f"2 * n_{share} > n_values") for share in ("digit_first", "spaced", "fractions", "time_marks")},
+        **{mark: F.expr(f"2 * n_{mark} > n_values") for mark in ("digit_first", "spaced", "fractions", "time_marks")},
     }
     looks = F.array(*(F.concat_ws("=", F.lit(name), trait) for name, trait in traits.items()))
     words = F.array_distinct(F.split(F.lower(names.sanitise("header")), "_"))

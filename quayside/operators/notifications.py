@@ -154,6 +154,7 @@ def event_log(messages: DataFrame) -> DataFrame:
 def with_upload_body(objects: DataFrame, principal: str) -> DataFrame:
     """Add to listing rows the ``full_file_path`` and ``body`` with which the store would have announced them."""
     full_file_path = paths.join("bucket_name", "object_key")
+    bucket = F.struct(F.col("bucket_name").alias("name"))
     stored_object = F.struct(
         F.url_encode("object_key").alias("key"), F.col("size_bytes").alias("size"), F.col("etag").alias("eTag")
     )
@@ -162,7 +163,7 @@ def with_upload_body(objects: DataFrame, principal: str) -> DataFrame:
         F.col("last_modified").alias("eventTime"),
         F.lit(CREATED_EVENT).alias("eventName"),
         F.struct(F.lit(principal).alias("principalId")).alias("userIdentity"),
-        F.struct(F.struct(F.col("bucket_name").alias("name")).alias("bucket"), stored_object.alias("object")).alias("s3"),
+        F.struct(bucket.alias("bucket"), stored_object.alias("object")).alias("s3"),
     )
     message = F.struct(
         F.lit(CREATED_EVENT).alias("EventName"), full_file_path.alias("Key"), F.array(record).alias("Records")

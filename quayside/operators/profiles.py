@@ -1,4 +1,4 @@
-"""Exact and estimated summaries of the columns of feeds, from the rows of ``Deliveries.values``."""
+"""Exact and estimated summaries of uploads, and of the columns in the rows of ``Deliveries.values``."""
 
 from __future__ import annotations
 
@@ -21,6 +21,19 @@ def distinct_sketch(value: Column | str) -> Column:
     return F.hll_sketch_agg(F.xxhash64(value), SKETCH_PRECISION)
 
 
+def monthly_sketches(uploads: DataFrame) -> DataFrame:
+    """Per dataset and month of arrival, the number of uploads and a summary of their eTags."""
+    months = uploads.groupBy(F.expr("lower(dir_name) AS dataset"), F.expr("left(string(received_at), 7) AS month"))
+    return months.agg(F.count("*").alias("n_uploads"), distinct_sketch("etag").alias("sketch"))
+
+
+def estimate_contents(sketches: DataFrame) -> DataFrame:
+    """The estimated number of different eTags in each month of the :func:`monthly_sketches`, and in ``all``."""
+    periods = sketches.selectExpr("*", "explode(array(month, 'all')) AS period").groupBy("dataset", "period")
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return periods.agg(F.sum("n_uploads").alias("n_uploads"), estimate.alias("approx_etags"))
+
+
 def profile_columns(values: DataFrame, sound_files: DataFrame) -> DataFrame:
     """The exact profile of each column, including those that only files without records have.
 

@@ -27,13 +27,14 @@ def unregistered_objects(listing: DataFrame, register: DataFrame) -> DataFrame:
 def missed_objects(listing: DataFrame, register: DataFrame, messages: DataFrame) -> DataFrame:
     """The unregistered objects, each ``queued`` under its eTag, ``stale`` under its key, or ``unannounced``."""
     uploads = notifications.decode(messages).where(notifications.is_upload())
-    announced = checkpoint(uploads.selectExpr("bucket AS bucket_name", "src_file_path AS object_key", "etag").distinct())
+    announced = checkpoint(uploads.select("bucket", "src_file_path", "etag").distinct().toDF(*ADDRESS, "etag"))
     queued = announced.selectExpr("etag", "'queued' AS by_etag").distinct()
     stale = announced.selectExpr(*ADDRESS, "'stale' AS by_key").distinct()
     return (
         lookup(unregistered_objects(listing, register), queued, "etag", "left")
         .join(stale, ADDRESS, "left")
-        .selectExpr("object_id", "object_key", "etag", "last_modified", "coalesce(by_etag, by_key, 'unannounced') AS state")
+        .withColumn("state", F.coalesce("by_etag", "by_key", F.lit("unannounced")))
+        .select("object_id", "object_key", "etag", "last_modified", "state")
     )
 
 

@@ -32,7 +32,11 @@ def validate_files(records: DataFrame, sound_files: DataFrame, rules: DataFrame)
     rules = pin(rules.withColumn("is_known", F.col("kind").isin(RULE_KINDS)))
     checks = checkpoint(
         lookup(sound_files, rules, "feed").selectExpr(
-            *DIALECT_COLUMNS, "n_records", "rule_id", "is_known", "int(array_position(column_names, field_name)) AS column_no"
+            *DIALECT_COLUMNS,
+            "n_records",
+            "rule_id",
+            "is_known",
+            "int(array_position(column_names, field_name)) AS column_no",
         )
     )
     files = (

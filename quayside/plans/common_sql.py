@@ -48,12 +48,13 @@ def fields(line: str, delimiter: str) -> str:
 def cast_if_fits(text: str, sql_type: str) -> str:
     """The text as a value of the type; null if it does not fit."""
     day = r"\d{4}-\d\d-\d\d"
+    time = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
     pattern, target, condition = {
         "boolean": ("[tT][rR][uU][eE]|[fF][aA][lL][sS][eE]", "BOOLEAN", "true"),
         "bigint": (r"-?(0|[1-9]\d*)", "BIGINT", "true"),
         "double": (r"-?(0|[1-9]\d{0,14})(\.\d+)?([eE][-+]?\d+)?", "DOUBLE", f"isfinite(try_cast({text} AS DOUBLE))"),
         "date": (day, "DATE", f"{text} >= '0001'"),
-        "timestamp_ntz": (day + r"([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)?", "TIMESTAMP", f"{text} >= '0001'"),
+        "timestamp_ntz": (f"{day}([ T]{time})?", "TIMESTAMP", f"{text} >= '0001'"),
         "string": ("(?s).*", "VARCHAR", "true"),
     }[sql_type]
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND {condition} THEN try_cast({text} AS {target}) END"
@@ -190,14 +191,16 @@ sound AS (
     FROM headers LEFT JOIN records USING (object_id)
     WHERE header IS NOT NULL GROUP BY object_id HAVING count(*) FILTER (WHERE status <> 'good') = 0),
 header_columns AS (
-    SELECT object_id, generate_subscripts(header, 1) AS column_no, unnest(header) AS header, unnest(names) AS column_name
+    SELECT object_id, generate_subscripts(header, 1) AS column_no, unnest(header) AS header,
+           unnest(names) AS column_name
     FROM headers),
 cells AS (
     SELECT *, {", ".join(f"{cast_if_fits('value', sql_type)} AS v_{sql_type}" for sql_type in TYPES)}
     FROM (SELECT object_id, record_no, data_no, generate_subscripts(fields, 1) AS column_no, unnest(fields) AS value
           FROM records WHERE status = 'good')),
 file_columns AS (
-    SELECT object_id, column_no, header, column_name, n_rows, {narrowest_type()} AS column_type, count(value) AS n_values
+    SELECT object_id, column_no, header, column_name, n_rows, {narrowest_type()} AS column_type,
+           count(value) AS n_values
     FROM header_columns JOIN sound USING (object_id) LEFT JOIN cells USING (object_id, column_no)
     GROUP BY object_id, column_no, header, column_name, n_rows),
 file_schemas AS (

@@ -18,6 +18,8 @@ from quayside.sources.store import TableStore, landed, landed_csv
 from quayside.sources.tables import read_table, stream_table
 from quayside.streaming.folder_append import FolderAppend
 
+_RECORD = ["object_id", "record_no"]
+
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableStore.open(spark, data_dir).all_records()
@@ -30,9 +32,9 @@ def csv_split_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = _records(spark, data_dir)
     rows = csv_files.split_records(records, csv_files.read_headers(records))
-    broken = rows.where("status <> 'good'").selectExpr("object_id", "record_no", "status AS reason", "line")
+    broken = rows.where("status <> 'good'").selectExpr(*_RECORD, "status AS reason", "line")
     Lake.of_session(spark).replace(broken, "quarantine.csv_records")
-    return rows.select("object_id", "record_no", "status", csv_text.values("tokens").alias("fields"))
+    return rows.select(*_RECORD, "status", csv_text.values("tokens").alias("fields"))
 
 
 def csv_delimiter_detection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +96,7 @@ def cast_to_schema(spark: SparkSession, data_dir: str, strict: bool = False) ->
     if strict:
         declared.raise_on_misfit(rows)
     lake, fits = Lake.of_session(spark), F.size("failed_columns") == 0
-    lake.replace(rows.where(~fits).select("object_id", "record_no", "failed_columns", "raw.*"), "quarantine.transport_calls")
+    lake.replace(rows.where(~fits).select(*_RECORD, "failed_columns", "raw.*"), "quarantine.transport_calls")
     lake.replace(rows.where(fits).drop("failed_columns", "raw"), "transport.calls")
     return rows.drop("raw")
 
@@ -107,7 +109,7 @@ def csv_declared_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = Deliveries.of(TableStore.open(spark, data_dir), feed_schemas.DISPENSED_FEED)
     rows = checkpoint(declared.read_formatted(deliveries.records, feed_schemas.DISPENSED))
     lake, is_good = Lake.of_session(spark), F.col("status") == "good"
-    lake.replace(rows.where(~is_good).select("object_id", "record_no", "status", "line"), "quarantine.pharmacy_dispensed")
+    lake.replace(rows.where(~is_good).select(*_RECORD, "status", "line"), "quarantine.pharmacy_dispensed")
     lake.replace(rows.where(is_good).drop("status", "line"), feed_schemas.DISPENSED_FEED)
     return rows.drop("line")
 
@@ -164,7 +166,7 @@ def folder_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     records = Deliveries.of(TableStore.open(spark, data_dir), feed_schemas.READINGS_FEED).records
     rows = checkpoint(declared.read_positional(records, csv_files.read_headers(records), feed_schemas.READINGS))
     lake, is_usable = Lake.of_session(spark), F.isnull("reason")
-    lake.replace(rows.where(~is_usable).select("object_id", "record_no", "reason", "line"), "quarantine.sensor_readings")
+    lake.replace(rows.where(~is_usable).select(*_RECORD, "reason", "line"), "quarantine.sensor_readings")
     readings = rows.where(is_usable).drop("reason", "line").withColumn("day", F.col("measured_at").cast("date"))
     return (
         compact(lake, readings, feed_schemas.READINGS_FEED, partition="day")

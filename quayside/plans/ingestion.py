@@ -86,7 +86,9 @@ def event_ingest_versioned(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of the ingest: who sent each message, what became of it, and why a load failed."""
     ledger = _drained_ingest(spark, data_dir).ledger.read()
-    return ledger.select("message_id", "received_at", "status", "principal", "etag", "target_table", "object_id", "n_rows")
+    return ledger.select(
+        "message_id", "received_at", "status", "principal", "etag", "target_table", "object_id", "n_rows"
+    )
 
 
 def stream_table_announcements(spark: SparkSession, data_dir: str) -> DataFrame:

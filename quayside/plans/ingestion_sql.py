@@ -62,7 +62,8 @@ EVENT_INGEST_WITH_CLEANUP = statement(
 EVENT_INGEST_VERSIONED = statement(
     _LOADS,
     """versions AS (
-        SELECT dataset, lower(filename) AS table_name, coalesce(string_split(src_file_path, '/')[:-2][2], '20') AS version,
+        SELECT dataset, lower(filename) AS table_name,
+               coalesce(string_split(src_file_path, '/')[:-2][2], '20') AS version,
                min(message_id) AS message_id, arg_min(object_id, message_id) AS object_id
         FROM loadable GROUP BY ALL)""",
     """SELECT versions.*, n_rows, n_nulls, column_types,

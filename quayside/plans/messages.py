@@ -104,13 +104,5 @@ def approx_distinct_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     One sketch per dataset and month is stored in ``monitoring.upload_sketches``; the totals merge those.
     """
     uploads = notifications.routable(read_table(spark, data_dir, "notifications"), "received_at", "dir_name", "etag")
-    monthly = uploads.groupBy(F.expr("lower(dir_name) AS dataset"), F.expr("left(string(received_at), 7) AS month")).agg(
-        F.count("*").alias("n_uploads"), profiles.distinct_sketch("etag").alias("sketch")
-    )
-    return (
-        Lake.of_session(spark)
-        .replace(monthly, "monitoring.upload_sketches")
-        .selectExpr("*", "explode(array(month, 'all')) AS period")
-        .groupBy("dataset", "period")
-        .agg(F.expr("sum(n_uploads) AS n_uploads"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS approx_etags"))
-    )
+    sketches = Lake.of_session(spark).replace(profiles.monthly_sketches(uploads), "monitoring.upload_sketches")
+    return profiles.estimate_contents(sketches)

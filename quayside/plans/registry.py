@@ -83,7 +83,8 @@ def register_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.of_session(spark)
     store_prefilter(lake, BloomTable.build(read_table(spark, data_dir, "etag_register"), "etag"))
     uploads = notifications.uploads(read_table(spark, data_dir, "notifications"), "etag")
-    return load_prefilter(lake).probe(uploads.groupBy("etag").agg(F.count("*").alias("n_uploads")), "etag", "maybe_seen")
+    etags = uploads.groupBy("etag").agg(F.count("*").alias("n_uploads"))
+    return load_prefilter(lake).probe(etags, "etag", "maybe_seen")
 
 
 def notification_outages(spark: SparkSession, data_dir: str) -> DataFrame:

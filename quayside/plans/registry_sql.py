@@ -80,7 +80,8 @@ STAGING_LEFTOVER_CLEANUP = """
 SELECT split_part(object_key, '/', 2) AS dataset, split_part(object_key, '/', 3) AS load_id,
        'par.' || dataset || '_' || load_id AS staging_table,
        count(*) AS n_files, sum(size_bytes)::BIGINT AS total_bytes, max(last_modified) AS last_written,
-       IF(last_written + INTERVAL 168 HOURS < (SELECT max(last_modified) FROM store_objects), 'delete', 'keep') AS action
+       IF(last_written + INTERVAL 168 HOURS < (SELECT max(last_modified) FROM store_objects), 'delete', 'keep')
+           AS action
 FROM store_objects
 WHERE bucket_name = 'loading' AND regexp_full_match(object_key, 'ingest/[^/]+/[^/]+/[^/]+')
 GROUP BY dataset, load_id"""

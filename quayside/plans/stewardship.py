@@ -52,7 +52,8 @@ def feed_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def holding_table_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish ``stewardship.validation``: how each sound file fares against each rule of its feed."""
     deliveries = _deliveries(spark, data_dir)
-    results = rules.validate_files(deliveries.records, deliveries.sound().rows, read_table(spark, data_dir, "column_rules"))
+    column_rules = read_table(spark, data_dir, "column_rules")
+    results = rules.validate_files(deliveries.records, deliveries.sound().rows, column_rules)
     return Lake.of_session(spark).replace(results, "stewardship.validation")
 
 

@@ -69,7 +69,7 @@ _EPISODE_VALUES = ", ".join(
     f"max({cast_if_fits('value', sql_type)}) FILTER (WHERE column_name = '{name}') AS {name}"
     for name, sql_type in EPISODES.items()
 )
-_EPISODE_MISFITS = " OR ".join(f"column_name = '{name}' AND v_{sql_type} IS NULL" for name, sql_type in EPISODES.items())
+_EPISODE_MISFITS = " OR ".join(f"column_name = '{name}' AND v_{kind} IS NULL" for name, kind in EPISODES.items())
 _EPISODES = f"""
 episodes AS (
     SELECT object_id, record_no, {_EPISODE_VALUES}, count(value) FILTER (WHERE {_EPISODE_MISFITS}) AS n_misfits
@@ -83,7 +83,8 @@ checks AS (
            CASE kind WHEN 'not_null' THEN count(record_no) - count(value)
                      WHEN 'unique' THEN count(value) - count(DISTINCT value)
                      WHEN 'between' THEN count(value) FILTER (
-                         WHERE v_double IS NULL OR NOT isnan(low) AND v_double < low OR NOT isnan(high) AND v_double > high)
+                         WHERE v_double IS NULL OR NOT isnan(low) AND v_double < low
+                            OR NOT isnan(high) AND v_double > high)
                      WHEN 'one_of' THEN count(value) FILTER (WHERE NOT coalesce(list_contains(allowed, value), false))
            END AS n_failed
     FROM feed_files f JOIN sound USING (object_id) JOIN column_rules USING (feed)

@@ -2,67 +2,83 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.operators.pinning import checkpoint
 from quayside.sinks.lake import Lake
 from quayside.sinks.per_table import pages
 
+_COLUMNS = "name STRING, column_no INT, column_name STRING, column_type STRING"
+_SCHEMAS = "name STRING, column_names ARRAY<STRING>, column_types ARRAY<STRING>"
 
-def _describe_page(lake: Lake, names: list[str]) -> DataFrame:
-    """Describe the columns of some tables with one query over all their cells."""
-    scans, columns = [], []
-    for name in names:
-        types = lake.table(name).dtypes
-        # Adding zero makes -0.0 print as 0.0, which it equals.
-        texts = ", ".join(f"CAST(`{column}`{' + 0' if kind == 'double' else ''} AS STRING)" for column, kind in types)
-        scans.append(f"SELECT '{name}' AS name, posexplode(array({texts})) FROM {lake.sql_name(name)}")
-        columns += [f"('{name}', {index}, '{column}', '{kind}')" for index, (column, kind) in enumerate(types)]
-    return lake.spark.sql(
-        f"""WITH counts AS (SELECT name, pos, col, count(1) AS n FROM ({" UNION ALL ".join(scans)}) GROUP BY ALL),
-                 totals AS (SELECT name, pos, sum(n) AS n_rows, sum(IF(col IS NULL, n, 0)) AS n_nulls,
-                                   count(col) AS n_distinct
-                            FROM counts GROUP BY ALL)
-            SELECT name, pos + 1 AS column_no, column_name, column_type, zeroifnull(n_rows) AS n_rows,
-                   zeroifnull(n_nulls) AS n_nulls, zeroifnull(n_distinct) AS n_distinct
-            FROM (VALUES {", ".join(columns)}) AS columns(name, pos, column_name, column_type)
-            LEFT JOIN totals USING (name, pos)"""
-    )
+# Reports on some tables, given by name, in one query.
+_Report = Callable[[SparkSession, dict[str, DataFrame]], DataFrame]
 
 
-def describe_columns(lake: Lake, tables: DataFrame) -> DataFrame:
-    """Read the loaded tables with these ``name`` values back and describe each of their columns.
-
-    Gives ``name``, ``column_no``, ``column_name``, ``column_type``, ``n_rows``, ``n_nulls`` and ``n_distinct``.
-    """
-    nothing = "SELECT '' name, 0 column_no, '' column_name, '' column_type, 0L n_rows, 0L n_nulls, 0L n_distinct LIMIT 0"
-    return _page_by_page(lake, tables, _describe_page, nothing)
-
-
-def _count_page(lake: Lake, names: list[str]) -> DataFrame:
-    """Count the rows of some tables with one query, which reads no column."""
-    scans = " UNION ALL ".join(f"SELECT '{name}' AS name FROM {lake.sql_name(name)}" for name in names)
-    schemas = []
-    for name in names:
-        columns, kinds = ("', '".join(texts) for texts in zip(*lake.table(name).dtypes))
-        schemas.append(f"('{name}', array('{columns}'), array('{kinds}'))")
-    return lake.spark.sql(
-        f"""SELECT schemas.*, zeroifnull(n_rows) AS n_rows
-            FROM (VALUES {", ".join(schemas)}) AS schemas(name, column_names, column_types)
-            LEFT JOIN (SELECT name, count(1) AS n_rows FROM ({scans}) GROUP BY name) USING (name)"""
-    )
+def describe_tables(lake: Lake, tables: DataFrame) -> DataFrame:
+    """The ``column_names``, ``column_types`` and ``n_rows`` of the tables with these ``name`` values."""
+    return _page_by_page(lake, tables, _table_report, f"{_SCHEMAS}, n_rows BIGINT")
 
 
-def describe_tables(lake: Lake, tables: DataFrame) -> DataFrame:
-    """Like :func:`describe_columns` with one row per table: ``column_names``, ``column_types`` and ``n_rows``."""
-    nothing = "SELECT '' name, array('') column_names, array('') column_types, 0L n_rows LIMIT 0"
-    return _page_by_page(lake, tables, _count_page, nothing)
+def describe_columns(lake: Lake, tables: DataFrame) -> DataFrame:
+    """Each column of the tables with these ``name`` values, with its ``n_rows``, ``n_nulls`` and ``n_distinct``."""
+    return _page_by_page(lake, tables, _column_report, f"{_COLUMNS}, n_rows BIGINT, n_nulls BIGINT, n_distinct BIGINT")
 
 
-def _page_by_page(lake: Lake, tables: DataFrame, report: Callable[[Lake, list[str]], DataFrame], nothing: str) -> DataFrame:
+def _page_by_page(lake: Lake, tables: DataFrame, report: _Report, schema: str) -> DataFrame:
     """Join up the reports on all pages of tables. Each is computed at once, so that no plan grows large."""
-    reports = (checkpoint(report(lake, [row.name for row in page])) for page in pages(tables.select("name")))
-    return reduce(DataFrame.union, reports, lake.spark.sql(nothing))
+    reports = [
+        checkpoint(report(lake.spark, {name: lake.table(name) for (name,) in page}))
+        for page in pages(tables.select("name"))
+    ]
+    return _union(reports) if reports else _literal_rows(lake.spark, [], schema)
+
+
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, parts)
+
+
+def _literal_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A few rows as a literal in the plan, which unlike ``createDataFrame`` needs no Python worker."""
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"ARRAY<STRUCT<{schema}>>")))
+
+
+def _table_report(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    schemas = [
+        {"name": name, "column_names": rows.columns, "column_types": [kind for _, kind in rows.dtypes]}
+        for name, rows in tables.items()
+    ]
+    counts = _union(rows.select(F.lit(name).alias("name")) for name, rows in tables.items()).groupBy("name").count()
+    described = _literal_rows(spark, schemas, _SCHEMAS).join(counts, "name", "left")
+    return described.fillna(0).withColumnRenamed("count", "n_rows")
+
+
+def _cells(name: str, rows: DataFrame) -> DataFrame:
+    # Adding zero makes -0.0 print as 0.0, which it equals.
+    texts = (f"string(`{column}`{' + 0' if kind == 'double' else ''})" for column, kind in rows.dtypes)
+    return rows.selectExpr(f"'{name}' AS name", f"posexplode(array({', '.join(texts)}))")
+
+
+def _column_report(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    columns = [
+        {"name": name, "column_no": column_no, "column_name": column, "column_type": kind}
+        for name, rows in tables.items()
+        for column_no, (column, kind) in enumerate(rows.dtypes, 1)
+    ]
+    counts = (
+        _union(_cells(name, rows) for name, rows in tables.items())
+        .groupBy("name", F.expr("pos + 1 AS column_no"), "col")
+        .count()
+        .groupBy("name", "column_no")
+        .agg(
+            F.expr("sum(count) AS n_rows"),
+            F.expr("sum(count) FILTER (WHERE col IS NULL) AS n_nulls"),
+            F.expr("count(col) AS n_distinct"),
+        )
+    )
+    return _literal_rows(spark, columns, _COLUMNS).join(counts, ["name", "column_no"], "left").fillna(0)

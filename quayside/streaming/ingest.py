@@ -118,25 +118,28 @@ class Ingest(Consumer):
 
     def _load(self, messages: Pinned, batch_id: int) -> DataFrame:
         """Publish the batch's winning attempts and return the ledger rows of all."""
-        options = self.options
         sources = loads.Sources(self.store, messages.where("status = 'ok'"))
         attempts = sources.attach(messages.rows)
-        filled = self.ledger.read_before(batch_id).where("status = 'loaded'").selectExpr("slot", "message_id AS load_no")
-        first_wins = loads.first_wins_and_deletes if options.delete_source else loads.first_wins
-        winners = (loads.last_wins if options.overwrite else first_wins)(attempts, filled)
-
-        routes = messages.rows.join(winners.select("load_no", "object_id"), "load_no")
-        published = self._publish(*sources.read(routes))
-
-        outcomes = loads.with_outcome(
-            attempts,
-            published,
-            any_deletes=options.delete_source and not options.overwrite,
-            beaten="superseded" if options.overwrite else "exists",
-        )
+        winners = messages.rows.join(self._winners(attempts, batch_id).select("load_no", "object_id"), "load_no")
+        published = self._publish(*sources.read(winners))
+
+        if self.options.overwrite:
+            outcomes = loads.with_outcome(attempts, published, beaten="superseded")
+        else:
+            outcomes = loads.with_outcome(attempts, published, any_deletes=self.options.delete_source)
         details = published.selectExpr("load_no", "folder", "n_records AS n_rows", "column_names")
         return outcomes.join(details, "load_no", "left")
 
+    def _winners(self, attempts: DataFrame, batch_id: int) -> DataFrame:
+        """The attempts to carry out, given what the earlier batches have published."""
+        earlier = self.ledger.read_before(batch_id).where("status = 'loaded'")
+        filled = earlier.selectExpr("slot", "message_id AS load_no")
+        if self.options.overwrite:
+            return loads.last_wins(attempts, filled)
+        if self.options.delete_source:
+            return loads.first_wins_and_deletes(attempts, filled)
+        return loads.first_wins(attempts, filled)
+
     def _slot(self) -> Column:
         """What only one load can fill."""
         return F.col("target_table")

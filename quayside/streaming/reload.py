@@ -13,6 +13,7 @@ from quayside.functions import csv_text, names, paths, spelling
 from quayside.operators import inference, notifications
 from quayside.operators.csv_files import DIALECT_COLUMNS, read_headers, split_records
 from quayside.operators.joins import lookup
+from quayside.operators.merges import latest_per_key
 from quayside.operators.pinning import Pinned, checkpoint, pin
 from quayside.operators.routing import SHARED_BUCKET, STAGING_BUCKET
 from quayside.sinks.batch_log import BatchLog
@@ -116,8 +117,8 @@ class FolderReload(Consumer):
         records = self.store.records(members)
         files = checkpoint(members.rows.join(_file_masks(records), "object_id"))
         judged = checkpoint(_judge(requests.rows, files))
-        last = F.expr("max_by(struct(*), message_id) AS reload")
-        self._rebuild(pin(judged.where("failure IS NULL").groupBy("table_name").agg(last).select("reload.*")), files, records)
+        reloads = latest_per_key(judged.where("failure IS NULL"), ["table_name"], F.col("message_id"))
+        self._rebuild(pin(reloads), files, records)
         self.failures.append(judged.where("failure IS NOT NULL"), batch_id)
 
     def _rebuild(self, reloads: Pinned, files: DataFrame, records: DataFrame) -> None:

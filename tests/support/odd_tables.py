@@ -35,11 +35,17 @@ VALUES = {
     "yes_no": ["Y", "N", "NULL", "y"],
 }
 MISFITS = [
-    *["007", "+1", "1.", ".5", "1e", "1e999", "NaN", "3d", " 1", "1\n", "١٢", "9223372036854775808", "1234567890123456.5"],
+    *["007", "+1", "1.", ".5", "1e", "1e999", "NaN", "3d", " 1", "1\n", "١٢"],
+    *["9223372036854775808", "1234567890123456.5"],
     *["2023-02-29", "0000-01-01", "2024-1-1", "2024-01-01 24:00:00", "2024-01-01 10:00", "2024-01-01T10:00:00Z"],
     *["2024-01-01 10:00:00.1234567", "2024-01-01 23:59:60", "t", "falſe", "yes", "-", "NULL"],
 ]
-HEADERS = ["a b", "A-B", "a_b_2", "%%", "", "col_3", "select", "no", "2025", "naïve", "ok🙂too", "x,y", "__x__y", "ID", "id"]
+HEADERS = [
+    *["a b", "A-B", "a_b_2", "%%", "", "col_3", "select", "no", "2025"],
+    *["naïve", "ok🙂too", "x,y", "__x__y", "ID", "id"],
+]
+DISPENSED = dict(zip("abcdef", ["bigint", "bigint", "price", "day_first", "yes_no", "string"]))
+DAMAGED_LINES = ["", "", "", "short", ",;|\t" * 12, 'stray"quote', '"open', '"a"b', "bare\rreturn", "\ufeff"]
 FEED_KEYS = {
     "SENSORS/current/readings.{n}.csv": READINGS,
     "sensors/v{v}/Readings.{n}.csv": READINGS,
@@ -47,10 +53,11 @@ FEED_KEYS = {
     "Transport/inbox/calls.{n}.txt": CALLS,
     "WARDS/d{v}/Episodes.{n}.csv": EPISODES,
     "wards/episodes.{n}.csv": EPISODES,
-    "PHARMACY/d{v}/dispensed.{n}.csv": dict(zip("abcdef", ["bigint", "bigint", "price", "day_first", "yes_no", "string"])),
+    "PHARMACY/d{v}/dispensed.{n}.csv": DISPENSED,
 }
 OTHER_KEYS = [
-    *["x/d{n}/t.csv", "X/D{v}/deep/T.{n}.csv", "no/v-{n}/on_.csv", "x/d{n}/t_1.csv.csv", "select/d{n}/from.a b*[1].csv"],
+    *["x/d{n}/t.csv", "X/D{v}/deep/T.{n}.csv", "no/v-{n}/on_.csv", "x/d{n}/t_1.csv.csv"],
+    "select/d{n}/from.a b*[1].csv",
     *["root{n}.csv", "/x/lead{n}.csv", "x//gap{n}.csv", "x/v1.0/t{n}.csv", "a--b/d{n}/t.csv", "a_/d{n}/t.csv"],
     *["2025/d{n}/t.csv", "%%/d{n}/t.csv", "x/d{n}/2025.csv", "x/d{n}/é +%.csv", "x/d{n}/t.CSV", "x/d{n}/t.csv\n"],
     *["x/d{n}/.csv", "Transport/inbox/deeper/calls.{n}.csv", "par/d{n}/t.csv", "loading/d{n}/t.csv"],
@@ -98,7 +105,9 @@ class OddTables:
             "ingest_requests": self._requests(objects),
             "parquet_footers": self._footers(),
             "staged_samples": self._staged_samples(),
-            "published_samples": [(n, self._pick(None, self._time(4)), *self._sample_values()) for n in range(0, 30, 2)],
+            "published_samples": [
+                (n, self._pick(None, self._time(4)), *self._sample_values()) for n in range(0, 30, 2)
+            ],
             "column_rules": self._rules(),
             "column_labels": [
                 (self.random.choice(objects)[0], self._pick(1, 2, 99), self._pick("time", "Time", None), fold)
@@ -145,12 +154,16 @@ class OddTables:
             rows[-1][self.random.randrange(len(columns))] = self._pick(*MISFITS)
         lines = [self._line(row, delimiter) for row in [[name for name, _ in columns], *rows, *rows[:1]]]
         if self._sometimes(0.3):
-            damage = self._pick("", "", "", "short", delimiter * 12, 'stray"quote', '"open', '"a"b', "bare\rreturn", "\ufeff")
+            damage = self._pick(*DAMAGED_LINES)
             lines.insert(self.random.randint(0, len(lines)), damage)
         if self._sometimes(0.1):
             lines[0] = "\ufeff" + lines[0]
         return lines
 
+    def _tag(self) -> dict:
+        key = self._pick("dataset", "version", "Dataset", None)
+        return {"tag_key": key, "tag_value": self._pick("Lab", "3", "", "a_", None)}
+
     def _store(self) -> tuple[list[tuple], list[tuple]]:
         objects, records, earlier = [], [], {}
         for n, template in enumerate([*FEED_KEYS] * 8 + OTHER_KEYS * 3):
@@ -162,10 +175,7 @@ class OddTables:
             elif self._sometimes(0.2):
                 etag = self._pick(*ETAGS)
             earlier[template] = etag, lines
-            tags = [
-                {"tag_key": self._pick("dataset", "version", "Dataset", None), "tag_value": self._pick("Lab", "3", "", "a_", None)}
-                for _ in range(3)
-            ]
+            tags = [self._tag() for _ in range(3)]
             bucket, size = self._pick(*["ingest"] * 15, "other"), self._pick(0, -1, 10**12, *range(900, 912))
             objects.append((object_id, bucket, key, etag, size, self._time(), None, self._pick(None, [], [None], tags)))
             lines = self._pick(*[lines] * 20, [], [""])
@@ -181,11 +191,13 @@ class OddTables:
         size, sequencer = self._pick(5, 5, -1, "5", 5.0, None, 2**63), self._pick("0A", "0a", "1", "", None, 7)
         message = json.loads(upload_body(bucket, key, etag, size=size, sequencer=sequencer))
         record = message["Records"][0]
-        record["eventName"] = self._pick(*["s3:ObjectCreated:Put"] * 3, "s3:ObjectRemoved:Delete", "s3:ObjectAccessed:Get", 1)
+        event_names = [*["s3:ObjectCreated:Put"] * 3, "s3:ObjectRemoved:Delete", "s3:ObjectAccessed:Get", 1]
+        record["eventName"] = self._pick(*event_names)
         record["userIdentity"]["principalId"] = self._pick("sender", "Sender", "")
         record["eventTime"] = self._pick(
             *[self._time().isoformat(timespec="milliseconds") + "Z"] * 6,
-            *["2025-02-30T00:00:00.000Z", "2025-03-09T02:00:00Z", "2025-03-09 02:00:00.000Z", "1969-12-31T23:59:59.999Z", 5],
+            *["2025-02-30T00:00:00.000Z", "2025-03-09T02:00:00Z", "2025-03-09 02:00:00.000Z"],
+            *["1969-12-31T23:59:59.999Z", 5],
         )
         stored = record["s3"]["object"]
         if self._sometimes(0.35):
@@ -193,12 +205,13 @@ class OddTables:
                 (stored, "eTag", self._pick(None, 5, ["a"], *ETAGS)),
                 (stored, "key", stored["key"].replace("%2F", self._pick("%2f", "/", "%", "%+1", "%FF", "%E2%82%2F"))),
                 (message, "Key", self._pick(None, 7, "", "plain", f"{bucket}/x/Other.csv", f"{bucket}/x/t.csv")),
-                (message, "Records", self._pick([], None, record, [record, record], [None, record], [record, 5, "x", []])),
+                (message, "Records", self._pick([], None, record, [record] * 2, [None, record], [record, 5, "x", []])),
                 (record, self._pick("s3", "userIdentity"), self._pick(None, "text", [])),
             )
             container[name] = value
         text = json.dumps(message, ensure_ascii=self._sometimes(0.5))
-        broken = [None, "", "null", "ping", text[:-1], f"{text} x", f"{text},{text}", f"[{text}]", text.replace('"', "'")]
+        broken = [None, "", "null", "ping", text[:-1], f"{text} x", f"{text},{text}", f"[{text}]"]
+        broken.append(text.replace('"', "'"))
         return self._pick(*broken, f" {text}\n", text.replace('"Key"', '"key"')) if self._sometimes(0.1) else text
 
     def _notifications(self, objects: list[tuple]) -> list[tuple]:
@@ -221,10 +234,14 @@ class OddTables:
     def _requests(self, objects: list[tuple]) -> list[tuple]:
         rows = []
         keys = [row[2] for row in objects[:9]] * 3 + ["gone/a.csv", "a.csv", "a/b.CSV", "../a/b.csv", None, 5]
+        options = {
+            "dataset": ["a", "A", "a b", "A-b"] * 3 + ["", "1a", None, 5],
+            "debug": [True, False] * 6 + ["true", None],
+            "ingest_delete": [True, False] * 6 + [1],
+        }
         for request_id in self._numbers(45):
             settings = {"ingest_key": self.random.choice(keys)}
-            options = {"dataset": ["a", "A", "a b", "A-b"] * 3 + ["", "1a", None, 5], "debug": [True, False] * 6 + ["true", None]}
-            for name, values in (options | {"ingest_delete": [True, False] * 6 + [1]}).items():
+            for name, values in options.items():
                 if self._sometimes(0.6):
                     settings[name] = self.random.choice(values)
             conf = self._pick(*[json.dumps(settings)] * 30, None, "[]", "{", json.dumps(settings) + "}")
@@ -232,8 +249,8 @@ class OddTables:
         return rows
 
     def _footers(self) -> list[tuple]:
-        logical = ["int64", "Int(8)", "Interval", "Float16", "String", "Object", "Boolean", "Timestamp(us)", "Date", "None"]
-        logical += ["Time", "Decimal(5)", "", " None", "int64 ", "string", "Objects"]
+        logical = ["int64", "Int(8)", "Interval", "Float16", "String", "Object", "Boolean", "Timestamp(us)", "Date"]
+        logical += ["None", "Time", "Decimal(5)", "", " None", "int64 ", "string", "Objects"]
         return [
             (object_id, column_no, self._pick(*HEADERS), self._pick("INT64", "INT32", "DOUBLE"), self._pick(*logical))
             for object_id in range(6)
@@ -251,9 +268,11 @@ class OddTables:
             arrived_at = datetime(2025, 11, 2, self._pick(5, 6), 30, 0, 1, tzinfo=timezone.utc)
             flags = self._pick(None, [], [None, 'see "note"', "é\n"])
             device = self._pick(None, {"model": None, "slot": None}, {"model": "m", "slot": 1})
-            others = self._pick(None, -128), 32767, self._pick(None, 0.1), None, date(2025, 1, 2), arrived_at, flags, device
+            urgency, volume = self._pick(None, -128), self._pick(None, 0.1)
+            others = urgency, 32767, volume, None, date(2025, 1, 2), arrived_at, flags, device
             updated_at = self._pick(None, *[self._time(4)] * 9)
-            rows += [(row_id, self._pick(1, 2), sample_id, updated_at, *self._sample_values(), *others)] * self._pick(1, 1, 2)
+            row = (row_id, self._pick(1, 2), sample_id, updated_at, *self._sample_values(), *others)
+            rows += [row] * self._pick(1, 1, 2)
         return rows
 
     def _rules(self) -> list[tuple]:

@@ -112,7 +112,8 @@ def test_each_file_is_appended_once_and_whole(spark, lake, monkeypatch):
     good = ["n", "1", "1"]
     files = [good, ["n", "2", "x"], good, ["n,m"], [], ["n", "3"]]
     store = store_of(spark, {f"lab/in/counts.{n}.csv": lines for n, lines in enumerate(files)})
-    queue, appender = new_queue(lake, SCHEMAS["store_objects"]), FolderAppend(lake, store, "lab.counts", {"n": "bigint"})
+    queue = new_queue(lake, SCHEMAS["store_objects"])
+    appender = FolderAppend(lake, store, "lab.counts", {"n": "bigint"})
     queue.send(store.listing().where("object_id <= 2"))
     fail_once(monkeypatch, appender.files, "append")
     with pytest.raises(InterruptedError):

@@ -132,7 +132,8 @@ def guessed_files(spark):
 @pytest.mark.parametrize("case", DIALECT_CASES)
 def test_a_file_loads_without_options(guessed_files, case):
     (file, rows), (_, guesses, expected_rows) = guessed_files[case], DIALECT_CASES[case]
-    assert (file.delimiter, file.quote, file.escape, file.n_title_lines, file.has_header, file.column_formats) == guesses
+    guessed = (file.delimiter, file.quote, file.escape, file.n_title_lines, file.has_header, file.column_formats)
+    assert guessed == guesses
     assert (rows and sorted(rows, key=repr)) == expected_rows
 
 

@@ -5,7 +5,7 @@ import io
 import re
 from datetime import date, datetime, timezone
 
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -13,7 +13,13 @@ from quayside.functions import csv_text, names, paths, spelling, strict_json, ti
 from quayside.operators.column_types import normalise_types
 from tests.support.builders import frame
 
-few_large_examples = settings(max_examples=5, deadline=None, database=None, derandomize=True)
+# Every example costs a Spark job, so each one holds many cases.
+few_large_examples = settings(
+    max_examples=5, deadline=None, database=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow]
+)
+near_numbers = st.from_regex(r"-?[0-9]{1,20}(\.[0-9]{0,3})?(e-?[0-9]{1,3})?", fullmatch=True)
+near_times = st.from_regex(r"[0-2]024-[01][0-9]-[0-3][0-9]( 2[34]:00:00)?", fullmatch=True)
+clashing_fields = st.sampled_from(["a", "A", "a_2", "a 3", "a_2_2", "", "%", "col_2", None])
 
 
 def evaluate(spark, expression, inputs, input_type="STRING"):
@@ -42,7 +48,7 @@ def test_narrowest_type_loses_nothing(spark):
 
 
 @few_large_examples
-@given(st.lists(st.from_regex(r"-?[0-9]{1,20}(\.[0-9]{0,3})?(e-?[0-9]{1,3})?|[0-2]024-[01][0-9]-[0-3][0-9]( 2[34]:00:00)?", fullmatch=True), min_size=60))
+@given(st.lists(near_numbers | near_times, min_size=60))
 def test_fit_mask_agrees_with_the_strict_casts(spark, texts):
     fitting = (
         F.when(spelling.cast_if_fits(F.col("x"), sql_type).isNotNull(), bit).otherwise(0)
@@ -95,7 +101,7 @@ def test_sanitising_rules(spark):
 
 
 @few_large_examples
-@given(st.lists(st.lists(st.sampled_from(["a", "A", "a_2", "a 3", "a_2_2", "", "%", "col_2", None]), min_size=1), min_size=30))
+@given(st.lists(st.lists(clashing_fields, min_size=1), min_size=30))
 def test_column_names_are_unique_and_stable(spark, headers):
     def brute_force(header):
         taken = []
@@ -129,7 +135,8 @@ def test_json_is_read_strictly(spark):
 
 
 def test_time_arithmetic_ignores_the_session_zone(strained_spark):
-    moments = [datetime(2025, 3, 9, 2, 30, 0, 1), datetime(2025, 11, 2, 6, 30), datetime(1969, 12, 31, 23, 59), datetime.max]
+    clock_changes = [datetime(2025, 3, 9, 2, 30, 0, 1), datetime(2025, 11, 2, 6, 30)]
+    moments = [*clock_changes, datetime(1969, 12, 31, 23, 59), datetime.max]
     micros = [(moment - datetime(1970, 1, 1)) // datetime.resolution for moment in moments]
     assert evaluate(strained_spark, times.epoch_micros(F.col("x")), moments, "TIMESTAMP_NTZ") == micros
     assert evaluate(strained_spark, times.utc_wall_time(F.timestamp_micros("x")), micros, "BIGINT") == moments

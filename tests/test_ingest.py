@@ -143,7 +143,9 @@ def test_each_version_is_read_alone_with_its_own_schema(lake, store, queue):
 
 def test_competing_loads_settle_as_if_taken_in_turn(spark):
     choose = random.Random(7)
-    attempts = [(n, f"t{choose.randrange(40)}", choose.randrange(25), choose.random() < 0.7, n % 9 > 0) for n in range(150)]
+    attempts = [
+        (n, f"t{choose.randrange(40)}", choose.randrange(25), choose.random() < 0.7, n % 9 > 0) for n in range(150)
+    ]
     filled, deleted, expected = {"t0"}, set(), []
     for load_no, slot, object_id, deletes, is_sound in attempts:
         if is_sound and slot not in filled and object_id not in deleted:
@@ -175,5 +177,6 @@ def test_a_failed_reload_keeps_the_old_table(spark, lake, queue, monkeypatch):
     assert table.dtypes == [("n", "bigint"), ("price__GBP", "double")]
     assert rows_of(table) == [(1, 2.5), (2, 3.0)]
     assert lake.receipt("reloaded.my_data").generation == 1
-    assert rows_of(reload.failures.read(), "message_id", "failure") == [(2, "bad_value"), (3, "bad_folder"), (4, "missing")]
+    failures = rows_of(reload.failures.read(), "message_id", "failure")
+    assert failures == [(2, "bad_value"), (3, "bad_folder"), (4, "missing")]
     assert list(local_path(lake, "loading").iterdir()) == []

@@ -84,12 +84,14 @@ def test_commands_take_landed_files_to_queryable_tables(spark, tmp_path, capsys)
     assert "Sent 0 " in run("sweep", *store, *queue)
     assert "loaded" in run("ingest", *store, *queue, "--version", "v1")
     assert "200" in run("recover", "--sql", "SELECT sum(tons) FROM harbour.ships_v1")
-    assert "loaded ingest.fleet_" in run("load", "Harbour/jan/ships.csv", "--dataset", "fleet", "--delete-source", *store)
-    assert "missing" in run("load", "Harbour/jan/ships.csv", *store, status=1)
+    load = ["load", "Harbour/jan/ships.csv", *store]
+    assert "loaded ingest.fleet_" in run(*load, "--dataset", "fleet", "--delete-source")
+    assert "missing" in run(*load, status=1)
     assert landed.exists()
 
 
 def test_the_job_command_publishes_a_report(spark, tmp_path, sample_dir):
     assert cli.main(["job", "register_audit", "--data-dir", sample_dir, "--lake", str(tmp_path)]) == 0
-    assert rows_of(Lake(spark, str(tmp_path)).receipts(), "name") == [("registry.compacted",), ("reports.register_audit",)]
+    published = rows_of(Lake(spark, str(tmp_path)).receipts(), "name")
+    assert published == [("registry.compacted",), ("reports.register_audit",)]
     assert spark.conf.get(settings.LAKE_ROOT, None) is None

@@ -12,7 +12,7 @@ from tests.support.builders import fail_once, frame, local_path, parquet_files,
 
 
 def failing_rows(spark):
-    return spark.range(0, 100, 1, 4).select(F.when(F.col("id") == 99, F.raise_error("boom")).otherwise(F.col("id")).alias("id"))
+    return spark.range(0, 100, 1, 4).selectExpr("IF(id = 99, raise_error('boom'), id) AS id")
 
 
 def restarted(lake):
@@ -31,7 +31,10 @@ def test_a_name_is_published_once_in_any_case(spark, lake):
 
 @pytest.mark.parametrize(
     ("name", "location"),
-    [("plain", None), ("a.b.c", None), ("1a.b", None), ("a.b_", None), ("a.b`", None), ("a.b", "../a"), ("a.b", "a//b"), ("a.b", "a\n")],
+    [
+        *((name, None) for name in ["plain", "a.b.c", "1a.b", "a.b_", "a.b`"]),
+        *(("a.b", location) for location in ["../a", "a//b", "a\n"]),
+    ],
 )
 def test_unsafe_names_and_locations_are_refused(spark, lake, name, location):
     with pytest.raises(ValueError):
@@ -120,7 +123,8 @@ def test_register_takes_each_etag_once_whatever_the_batches(spark, lake):
 def test_a_failed_merge_keeps_the_table_and_a_repeated_one_changes_nothing(spark, lake, monkeypatch):
     lake.publish(frame(spark, [(1, 5, "first"), (2, 5, "first")], "id INT, at INT, text STRING"), "a.t")
     table = KeyedTable(lake, "a.t", key="id", changed_at="at")
-    staged = frame(spark, [(1, 5, "tie", 10), (2, 6, None, 11), (None, 9, "no key", 12)], "id INT, at INT, text STRING, row_id BIGINT")
+    changes = [(1, 5, "tie", 10), (2, 6, None, 11), (None, 9, "no key", 12)]
+    staged = frame(spark, changes, "id INT, at INT, text STRING, row_id BIGINT")
     fail_once(monkeypatch, lake.storage, "create_text")
     with pytest.raises(InterruptedError):
         table.merge(staged)

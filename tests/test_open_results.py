@@ -98,7 +98,8 @@ def test_each_etag_is_passed_on_once_with_one_of_its_uploads(spark, data_dir):
 
 def test_scheduled_runs_archive_every_row_once_in_order_of_arrival(spark, data_dir):
     archive = consumers.stream_drain_and_resume(spark, data_dir, max_files_per_batch=1)
-    select = "SELECT message_id, n.received_at, full_file_path, etag FROM notifications n LEFT JOIN uploads USING (message_id)"
+    select = """SELECT message_id, n.received_at, full_file_path, etag
+                FROM notifications n LEFT JOIN uploads USING (message_id)"""
     assert_same_rows(archive.drop("run_no").toArrow(), run_sql(statement(MESSAGES, select), data_dir))
     runs = [row.run_no for row in archive.orderBy("received_at").collect()]
     assert runs == sorted(runs)
@@ -158,7 +159,8 @@ def test_classifier_does_as_well_on_held_out_labels_as_a_header_lookup(spark, sa
     assert set(predicted) == set(sql_rows(sample_dir, FILES, "SELECT object_id, column_no FROM file_columns"))
     assert all(0 <= row.confidence <= 1 for row in result)
     assert len(held_out) >= 100
-    assert sum(predicted[object_id, column_no] == meaning for object_id, column_no, _, meaning, _ in held_out) >= by_header
+    by_model = sum(predicted[object_id, column_no] == meaning for object_id, column_no, _, meaning, _ in held_out)
+    assert by_model >= by_header
 
 
 def test_classifier_reads_cryptic_columns_by_their_values(spark):
@@ -166,10 +168,13 @@ def test_classifier_reads_cryptic_columns_by_their_values(spark):
         return [header, *(template.format(n=n + 10, flag=n % 2 == 0) for n in range(15))]
 
     known = lines("seen_on,is_open,remark", "2025-01-{n},{flag},remark number {n} in words")
-    features = meanings.column_features(records_of(spark, known, known, lines("F1,F2,F3", "note {n} in other words,2024-03-{n},{flag}"), ["F1"]))
-    labels = [(object_id, n, meaning) for object_id in (1, 2) for n, meaning in enumerate(["time", "flag", "free_text"], 1)]
-    model = meanings.train(features, frame(spark, [*labels, (1, 1, None), (9, 9, "stray")], "object_id BIGINT, column_no INT, meaning STRING"))
+    cryptic = lines("F1,F2,F3", "note {n} in other words,2024-03-{n},{flag}")
+    features = meanings.column_features(records_of(spark, known, known, cryptic, ["F1"]))
+    labels = [(file, n, meaning) for file in (1, 2) for n, meaning in enumerate(["time", "flag", "free_text"], 1)]
+    labels += [(1, 1, None), (9, 9, "stray")]
+    model = meanings.train(features, frame(spark, labels, "object_id BIGINT, column_no INT, meaning STRING"))
     predictions = meanings.predict(features, model)
-    assert rows_of(predictions.where("object_id = 3"), "column_no", "predicted") == [(1, "free_text"), (2, "time"), (3, "flag")]
+    guessed = rows_of(predictions.where("object_id = 3"), "column_no", "predicted")
+    assert guessed == [(1, "free_text"), (2, "time"), (3, "flag")]
     assert predictions.where("predicted IS NULL OR predicted = 'stray'").isEmpty()
     assert set(rows_of(meanings.predict(features, model.limit(0)), "predicted", "confidence")) == {(None, None)}

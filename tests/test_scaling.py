@@ -75,7 +75,8 @@ def test_ordered_rows_equal_plain_windows(spark, keys):
     )
     window = Window.partitionBy(*keys).orderBy("place")
     expected = (
-        rows.withColumns({"so_far": F.sum("value").over(window), "total": F.sum("value").over(Window.partitionBy(*keys))})
+        rows.withColumn("so_far", F.sum("value").over(window))
+        .withColumn("total", F.sum("value").over(Window.partitionBy(*keys)))
         .where(is_kept)
         .withColumns({"before": F.lag("place").over(window), "after": F.lead("place").over(window)})
     )
