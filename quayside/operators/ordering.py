@@ -74,6 +74,7 @@ class OrderedRows:
 
     @property
     def _across_blocks(self) -> WindowSpec:
+        """A window over summaries, which has one row per block of a group even if there are no keys."""
         return Window.partitionBy(*self.keys).orderBy(_BLOCK)
 
     def _with_neighbour(self, value: Column, name: str, step: Callable, at_edge: Callable) -> OrderedRows:

@@ -27,6 +27,7 @@ from quayside.sinks.per_table import for_each_table
 from quayside.storage import Storage, unique_token
 
 MAX_FOLDER_NAME = 200
+PARQUET_OPTIONS = {"compression": "snappy", "parquet.block.row.count.limit": str(ROWS_PER_GROUP)}
 
 # Dataset names cannot hold a hyphen, so these folders never clash with a dataset's bucket.
 _RECEIPTS = "table-receipts"
@@ -36,7 +37,6 @@ _RECEIPT_SCHEMA = (
     "name STRING, generation BIGINT, location STRING, folder STRING, columns STRING, "
     "partition_by ARRAY<STRING>, properties MAP<STRING, STRING>"
 )
-_PARQUET_OPTIONS = {"compression": "snappy", "parquet.block.row.count.limit": str(ROWS_PER_GROUP)}
 _NAME_PART = r"[A-Za-z0-9](?:[A-Za-z0-9_]*[A-Za-z0-9])?"
 
 
@@ -173,7 +173,7 @@ class Lake:
 
     def append(self, rows: DataFrame, name: str) -> None:
         """Add rows, matched by column name, to a published table."""
-        rows.select(*self.table(name).columns).write.options(**_PARQUET_OPTIONS).insertInto(self.sql_name(name))
+        rows.select(*self.table(name).columns).write.options(**PARQUET_OPTIONS).insertInto(self.sql_name(name))
         self.spark.catalog.refreshTable(self.sql_name(name))
 
     def export(self, name: str, target: str, provider: str) -> None:
@@ -275,7 +275,7 @@ class Lake:
             properties=dict(properties or {}),
         )
         try:
-            rows.write.options(**_PARQUET_OPTIONS).parquet(folder, partitionBy=receipt.partition_by or None)
+            rows.write.options(**PARQUET_OPTIONS).parquet(folder, partitionBy=receipt.partition_by or None)
         except Exception:
             self.storage.discard(folder)
             raise

@@ -1,0 +1,96 @@
+"""Publishing a table as whole snapshots in the open Delta Lake format, for sessions without its connector.
+
+Spark writes the rows as Parquet. One commit file, which appears atomically, then lists them as the public
+protocol prescribes. That is all that publishing needs; for anything more, use a connector and ``Lake.export``.
+"""
+
+from __future__ import annotations
+
+import json
+import time
+import uuid
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quayside.operators.column_types import normalise_types
+from quayside.sinks.lake import PARQUET_OPTIONS, Lake, checked_location
+
+# The protocol versions and the feature that timestamps without a zone require.
+_PROTOCOL = {
+    "minReaderVersion": 3,
+    "minWriterVersion": 7,
+    "readerFeatures": ["timestampNtz"],
+    "writerFeatures": ["timestampNtz"],
+}
+
+
+class SnapshotTable:
+    """A table that only this class writes, and whose earlier snapshots stay readable."""
+
+    def __init__(self, lake: Lake, location: str) -> None:
+        self._spark = lake.spark
+        self._storage = lake.storage
+        self.path = lake.path(checked_location(location))
+
+    def latest(self) -> int:
+        """The number of the newest snapshot, counted from 0; -1 if there is none."""
+        commits = [name for name in self._storage.names(f"{self.path}/_delta_log") if name.endswith(".json")]
+        return int(commits[-1].removesuffix(".json")) if commits else -1
+
+    def publish(self, rows: DataFrame) -> int:
+        """Make the rows, with normalised types, the table's whole content, and return the snapshot's number."""
+        number, rows = self.latest() + 1, normalise_types(rows)
+        data, pending = self._storage.new_folder(self.path, "data"), self._storage.new_folder(self.path, "_pending")
+        try:
+            rows.write.options(**PARQUET_OPTIONS).parquet(data)
+            self._actions(number, data, rows.schema.toNullable().json()).repartition(1).write.text(pending)
+            (commit,) = (name for name in self._storage.names(pending) if name.startswith("part-"))
+        except Exception:
+            self._storage.discard(data)
+            raise
+        else:
+            if not self._storage.move_if_free(f"{pending}/{commit}", self._commit_file(number)):
+                self._storage.discard(data)
+                raise FileExistsError(f"Another writer published snapshot {number} of {self.path}")
+        finally:
+            self._storage.discard(pending)
+        return number
+
+    def read(self, number: int | None = None) -> DataFrame:
+        """The rows of a snapshot; by default those of the newest."""
+        a_file = self._files(self.latest() if number is None else number).first().path
+        return self._spark.read.parquet(f"{self.path}/{a_file.rpartition('/')[0]}")
+
+    def _actions(self, number: int, data: str, schema: str) -> DataFrame:
+        """The lines of a commit: two that describe the table, and one for each file that comes or goes."""
+        metadata = {
+            "id": str(uuid.uuid5(uuid.NAMESPACE_URL, self.path)),
+            "format": {"provider": "parquet", "options": {}},
+            "schemaString": schema,
+            "partitionColumns": [],
+            "configuration": {},
+        }
+        table = F.explode(F.lit([json.dumps({"protocol": _PROTOCOL}), json.dumps({"metaData": metadata})]))
+        added = self._spark.read.load(data, "binaryFile").selectExpr(
+            "substring_index(path, '/', -2) AS path",
+            "CAST(map() AS MAP<STRING, STRING>) AS partitionValues",
+            "length AS size",
+            "unix_millis(modificationTime) AS modificationTime",
+        )
+        lines = self._spark.range(1).select(table).union(_file_actions("add", added))
+        if number == 0:
+            return lines
+        removed = self._files(number - 1).withColumn("deletionTimestamp", F.lit(time.time_ns() // 1_000_000))
+        return lines.union(_file_actions("remove", removed))
+
+    def _files(self, number: int) -> DataFrame:
+        actions = self._spark.read.schema("add STRUCT<path: STRING>").json(self._commit_file(number))
+        return actions.select("add.path").dropna()
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self.path}/_delta_log/{number:020d}.json"
+
+
+def _file_actions(action: str, files: DataFrame) -> DataFrame:
+    return files.select(F.to_json(F.struct(F.struct("*", F.lit(True).alias("dataChange")).alias(action))))

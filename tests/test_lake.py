@@ -1,5 +1,7 @@
 """Tables are published whole or not at all, and nothing is removed that this run did not make."""
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from quayside.sinks.batch_log import BatchLog, RunningTable
 from quayside.sinks.keyed_table import KeyedTable
 from quayside.sinks.lake import Lake, TableExistsError
 from quayside.sinks.register import Register
+from quayside.sinks.snapshots import SnapshotTable
 from tests.support.builders import fail_once, frame, local_path, parquet_files, rows_of
 
 
@@ -51,7 +54,7 @@ def test_a_failed_publish_leaves_nothing(spark, lake):
 
 def test_replacing_changes_the_schema_and_a_failure_changes_nothing(spark, lake):
     lake.replace(spark.range(3), "a.t")
-    lake.replace(lake.table("a.t").selectExpr("string(id) AS text").limit(1), "a.t")
+    lake.replace(lake.table("a.t").where("id = 0").selectExpr("string(id) AS text"), "a.t")
     with pytest.raises(Exception, match="boom"):
         lake.replace(failing_rows(spark), "a.t")
     assert rows_of(lake.table("a.t")) == [("0",)]
@@ -108,6 +111,30 @@ def test_export_copies_a_table_with_normalised_types(spark, lake):
     assert rows_of(lake.table("a.copy")) == [("[0]",), ("[1]",)]
 
 
+def test_snapshots_can_be_read_from_their_log_alone(spark, lake):
+    table = SnapshotTable(lake, "a/t")
+    assert table.publish(spark.range(5)) == 0
+    with pytest.raises(Exception, match="boom"):
+        table.publish(failing_rows(spark))
+    assert table.publish(spark.range(2).selectExpr("string(id) AS text")) == 1
+    assert (table.read(0).count(), rows_of(table.read())) == (5, [("0",), ("1",)])
+
+    folder, sizes = local_path(lake, "a/t"), {}
+    for commit in sorted(folder.glob("_delta_log/*.json")):
+        for action in map(json.loads, commit.read_text().splitlines()):
+            match action:
+                case {"add": {"path": path, "size": size, "partitionValues": {}, "modificationTime": int()}}:
+                    sizes[path] = size
+                case {"remove": {"path": path}}:
+                    del sizes[path]
+                case {"metaData": {"schemaString": schema}}:
+                    columns = [(field["name"], field["type"]) for field in json.loads(schema)["fields"]]
+    assert columns == [("text", "string")]
+    assert sorted(pq.read_table([folder / path for path in sizes])["text"].to_pylist()) == ["0", "1"]
+    assert sizes == {path: (folder / path).stat().st_size for path in sizes}
+    assert len(list(folder.iterdir())) == 3
+
+
 def test_register_takes_each_etag_once_whatever_the_batches(spark, lake):
     def etags(*values):
         return frame(spark, [(value,) for value in values], "etag STRING")
