@@ -58,15 +58,20 @@ def declared_headers(records: DataFrame, delimiter: str, n_columns: int) -> Data
     return first_record_numbers(records).withColumns({"delimiter": F.lit(delimiter), "n_columns": F.lit(n_columns)})
 
 
+def data_lines(records: DataFrame, files: DataFrame | Pinned, carry: Sequence[str] = ()) -> DataFrame:
+    """The data records of ``files``, each with its file's ``DIALECT_COLUMNS`` and ``carry`` columns."""
+    lines = lookup(records, files.select(*DIALECT_COLUMNS, *carry), "object_id")
+    return lines.where("record_no > header_no AND line <> ''")
+
+
 def split_records(records: DataFrame, files: DataFrame | Pinned, carry: Sequence[str] = ()) -> DataFrame:
-    """The data records of ``files``, each with its ``tokens``, its ``status`` and its file's ``carry`` columns.
+    """The :func:`data_lines`, each with its ``tokens`` and its ``status``.
 
     The status is the first of ``bad_header``, ``bad_quotes``, ``too_few`` and ``too_many`` that applies, else
     ``good``. The tokens are null for the first two.
     """
-    data = lookup(records, files.select(*DIALECT_COLUMNS, *carry), "object_id")
     tokens = F.when(F.isnotnull("n_columns"), csv_text.tokens(F.col("line"), F.col("delimiter")))
-    return evaluate_once(data.where("record_no > header_no AND line <> ''"), tokens=tokens).selectExpr(
+    return evaluate_once(data_lines(records, files, carry), tokens=tokens).selectExpr(
         "*",
         """CASE WHEN n_columns IS NULL THEN 'bad_header'
                 WHEN tokens IS NULL THEN 'bad_quotes'

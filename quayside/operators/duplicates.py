@@ -11,10 +11,6 @@ from quayside.operators.joins import lookup
 from quayside.operators.ordering import OrderedRows
 from quayside.operators.pinning import checkpoint
 
-# A SHA-256 digest is added up in four lanes of 15 hex digits, each of which fits a bigint.
-_LANES = 4
-_LANE_DIGITS = 15
-
 
 def resent_objects(objects: DataFrame) -> DataFrame:
     """The non-empty objects whose eTag an earlier object has, each with that original."""
@@ -37,23 +33,19 @@ def _sharing_a_fingerprint(files: DataFrame) -> DataFrame:
 def identical_files(listing: DataFrame, records: DataFrame) -> DataFrame:
     """The objects whose sequence of lines another object has too, with their group.
 
-    Fingerprints are sums over lines, so no file is ever gathered. A cheap one that ignores line order rules
-    out most files without a shuffle. Only the lines of the rest are numbered, for a sum of the SHA-256
-    digests of each line with its position.
+    Fingerprints are aggregates over lines, so no file is ever gathered. A cheap one that ignores line order rules
+    out most files without a shuffle. Only the lines of the rest are numbered, for a fingerprint of 192 bits
+    from the hashes of each line with its position.
     """
-    unordered = F.expr("struct(count(1) AS n_lines, sum(CAST(xxhash64(line) AS DECIMAL(19))) AS hashes) AS fingerprint")
+    unordered = F.expr("struct(count(1) AS n_lines, bit_xor(xxhash64(line)) AS hashes) AS fingerprint")
     suspects = _sharing_a_fingerprint(checkpoint(records.groupBy("object_id").agg(unordered))).select("object_id")
 
-    lanes = ", ".join(
-        f"sum(CAST(conv(substr(digest, {1 + lane * _LANE_DIGITS}, {_LANE_DIGITS}), 16, 10) AS DECIMAL(19)))"
-        for lane in range(_LANES)
-    )
+    lanes = (F.bit_xor(F.xxhash64(F.lit(seed), "position", "line")) for seed in range(3))
     files = checkpoint(
         OrderedRows.of(lookup(records, suspects, "object_id", "semi"), ["object_id"], ["record_no"])
         .with_row_number("position")
-        .rows.selectExpr("object_id", "sha2(concat(position, ':', line), 256) AS digest")
-        .groupBy("object_id")
-        .agg(F.expr("count(1) AS n_lines"), F.expr(f"concat_ws(':', {lanes}) AS fingerprint"))
+        .rows.groupBy("object_id")
+        .agg(F.count("*").alias("n_lines"), F.concat_ws(":", *lanes).alias("fingerprint"))
         .join(listing.select("object_id", "etag"), "object_id")
     )
     groups = files.groupBy("fingerprint").agg(

@@ -7,6 +7,7 @@ import sys
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs as pafs
@@ -26,6 +27,7 @@ _ARROW_TYPES = {
     "string": pa.string(),
 }
 _SQL_TYPES = {arrow_type: sql_type for sql_type, arrow_type in _ARROW_TYPES.items()}
+_EMPTY, _NULL = pa.scalar(""), pa.scalar(None, pa.string())
 _connections: dict[str, tuple[pafs.FileSystem, str]] = {}
 
 
@@ -38,16 +40,22 @@ def _connect(root: str) -> tuple[pafs.FileSystem, str]:
     return _connections[root]
 
 
+def _typed_columns(records: pa.Table, delimiter: str, sql_types: list[str]) -> list[pa.Array]:
+    """The columns of good records, each of which has either a ``plain_line`` or its ``quoted_fields``."""
+    plain, quoted = pc.split_pattern(records["plain_line"], delimiter), records["quoted_fields"]
+    cells = pa.chunked_array([*pc.list_flatten(plain).chunks, *pc.list_flatten(quoted).chunks], pa.string())
+    cells = pc.if_else(pc.equal(cells, _EMPTY), _NULL, cells).combine_chunks()
+    row_starts = np.arange(0, len(cells), len(sql_types))
+    return [cells.take(row_starts + index).cast(_ARROW_TYPES[sql_type]) for index, sql_type in enumerate(sql_types)]
+
+
 def write_part(root: str, records: pa.Table, part: pa.Table) -> pa.Table:
-    """Write the ``fields`` of some records as the Parquet file that the single row of ``part`` describes.
+    """Write some records as the Parquet file that the single row of ``part`` describes.
 
     The file gets its fixed name only when complete, so a task that runs twice leaves one copy of it.
     """
     (spec,) = part.to_pylist()
-    columns = [
-        pc.list_element(records["fields"], index).cast(_ARROW_TYPES[sql_type])
-        for index, sql_type in enumerate(spec["column_types"])
-    ]
+    columns = _typed_columns(records, spec["delimiter"], spec["column_types"])
     file_system, base = _connect(root)
     folder = f"{base}/{spec['folder']}"
     unfinished = f"{folder}/_{uuid.uuid4().hex}"

@@ -1,7 +1,7 @@
 """Converting any number of CSV files to Parquet in one job, each with a schema of its own.
 
 Spark's writer takes one schema per job, which would mean one job and one scan for every file layout.
-So Spark splits the records and shuffles them into parts of bounded size, and Arrow writes each part.
+So Spark shuffles the checked records into parts of bounded size, and Arrow writes each part.
 """
 
 from __future__ import annotations
@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from quayside import settings
 from quayside.functions import csv_text
-from quayside.operators.csv_files import DIALECT_COLUMNS, split_records
+from quayside.operators.csv_files import DIALECT_COLUMNS, data_lines
 from quayside.operators.pinning import pin
 from quayside.sinks import parquet_parts
 from quayside.sinks.lake import Lake
 
 _MIN_PART_BYTES = 2 * 1024 * 1024
 _MAX_PART_BYTES = 128 * 1024 * 1024
+# Parts reach tasks by a hash, so it takes several per task to even out the work on one large file.
+_PARTS_PER_TASK = 4
 
 
 def write_typed_files(lake: Lake, records: DataFrame, files: DataFrame) -> None:
@@ -26,24 +28,30 @@ def write_typed_files(lake: Lake, records: DataFrame, files: DataFrame) -> None:
     ``files`` holds rows of ``infer_schemas`` with that folder added; an object may be sent to several.
     A large file becomes many parts, and a header alone one empty part.
     """
-    even_share = F.col("n_bytes") / settings.task_count(lake.spark)
+    even_share = F.col("n_bytes") / (_PARTS_PER_TASK * settings.task_count(lake.spark))
     part_bytes = F.least(F.greatest(even_share, F.lit(_MIN_PART_BYTES)), F.lit(_MAX_PART_BYTES))
     n_parts = F.ceil(F.col("n_bytes") / part_bytes).alias("n_parts")
-    planned = pin(files.select(*DIALECT_COLUMNS, "folder", "column_names", "column_types", n_parts))
+    file_no = F.monotonically_increasing_id().alias("file_no")
+    planned = pin(files.select(*DIALECT_COLUMNS, "folder", "column_names", "column_types", n_parts, file_no))
 
-    rows = split_records(records, planned, carry=["folder", "n_parts"]).select(
-        "folder",
+    # A line without quotes is half the size of its fields, so it is shuffled as it is and cut up afterwards.
+    # Its fields are an empty array: Spark's Arrow writer takes quadratic time over a run of null arrays.
+    line, has_quotes = F.col("line"), F.col("line").contains('"')
+    fields = F.when(has_quotes, csv_text.values(csv_text.tokens(line, F.col("delimiter")))).otherwise(F.array())
+    rows = data_lines(records, planned, carry=["file_no", "n_parts"]).select(
+        "file_no",
         F.pmod(F.xxhash64("record_no"), "n_parts").alias("part_no"),
-        csv_text.values("tokens").alias("fields"),
-    )
-    parts = planned.rows.selectExpr(
-        "folder AS folder", "explode(sequence(0, n_parts - 1)) AS part_no", "column_names", "column_types"
+        F.when(~has_quotes, line).alias("plain_line"),
+        fields.alias("quoted_fields"),
     )
+    # The alias makes the key a new column; Spark refuses to cogroup two sides on the very same one.
+    part_key = "file_no AS file_no", "explode(sequence(0, n_parts - 1)) AS part_no"
+    parts = planned.rows.selectExpr(*part_key, "folder", "delimiter", "column_names", "column_types")
     root, write_part = lake.root, parquet_parts.write_part
     written = (
-        rows.groupBy("folder", "part_no")
-        .cogroup(parts.groupBy("folder", "part_no"))
-        .applyInArrow(lambda fields, part: write_part(root, fields, part), "folder STRING, n_written BIGINT")
+        rows.groupBy("file_no", "part_no")
+        .cogroup(parts.groupBy("file_no", "part_no"))
+        .applyInArrow(lambda lines, part: write_part(root, lines, part), "folder STRING, n_written BIGINT")
     )
     written.write.format("noop").mode("append").save()
 
