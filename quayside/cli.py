@@ -48,11 +48,13 @@ def _ingest(lake: Lake, args: argparse.Namespace) -> None:
         strict=args.strict,
     )
     ingest = Ingest(lake, FileStore(lake.spark, args.store), options)
-    if args.follow is not None:
+    if args.follow is None:
+        _consume(lake, args, ingest.run)
+        ingest.announcer().run()
+        ingest.ledger.read().groupBy("status").count().show()
+    else:
         ingest.announcer().start(args.follow)
-    _consume(lake, args, ingest.run)
-    ingest.announcer().run()
-    ingest.ledger.read().groupBy("status").count().show()
+        _consume(lake, args, ingest.run)
 
 
 def _versions(lake: Lake, args: argparse.Namespace) -> None:

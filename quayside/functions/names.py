@@ -32,6 +32,11 @@ def is_identifier(name: Column) -> Column:
     return is_identifier_prefix(name) & ~name.endswith("_")
 
 
+def lower_all(names: Column) -> Column:
+    """An array of names in lower case."""
+    return F.transform(names, lambda name: F.lower(name))
+
+
 def column_names(header: Column | str, rule: Callable[[Column], Column] = sanitise) -> Column:
     """Turn an array of header fields into SQL column names that differ even when case is ignored.
 
@@ -43,13 +48,15 @@ def column_names(header: Column | str, rule: Callable[[Column], Column] = saniti
         return F.coalesce(F.nullif(rule(field), F.lit("")), F.concat(F.lit("col_"), index + 1))
 
     def append_free_name(taken: Column, name: Column) -> Column:
-        taken_lower = F.transform(taken, lambda earlier: F.lower(earlier))
+        taken_lower = lower_all(taken)
         suffixed = F.transform(F.sequence(F.lit(2), F.size(taken) + 2), lambda n: F.concat_ws("_", F.lower(name), n))
         suffix = F.substring_index(F.array_except(suffixed, taken_lower)[0], "_", -1)
         free = F.when(F.array_contains(taken_lower, F.lower(name)), F.concat_ws("_", name, suffix)).otherwise(name)
         return F.array_append(taken, free)
 
-    return F.aggregate(F.transform(header, wanted_name), F.array().cast("array<string>"), append_free_name)
+    wanted = F.transform(header, wanted_name)
+    all_differ = F.size(F.array_distinct(lower_all(wanted))) == F.size(header)
+    return F.when(all_differ, wanted).otherwise(F.aggregate(wanted, F.array().cast("array<string>"), append_free_name))
 
 
 def load_id(etag: Column | str, path: Column | str) -> Column:

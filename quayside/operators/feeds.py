@@ -68,7 +68,7 @@ class Deliveries:
     def sound(self) -> Pinned:
         """The sound files with their header row and their lower-cased ``column_names``."""
         sound = sound_files(self.records, read_headers(self.records)).drop("header_line")
-        column_names = F.transform(names.column_names("header"), lambda name: F.lower(name))
+        column_names = names.lower_all(names.column_names("header"))
         return pin(sound.join(self.files.rows, "object_id").withColumn("column_names", column_names))
 
     def values(self, sound: Pinned) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quayside.operators.pinning import checkpoint
 
 _BLOCK = "_block"
+_FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
 
 @dataclass(frozen=True)
@@ -43,17 +44,16 @@ class OrderedRows:
 
     def with_running_sum(self, value: Column, name: str, total: str | None = None) -> OrderedRows:
         """Add the sum of ``value`` up to and including each row as ``name``, and its group's as ``total``."""
-        first, last = Window.unboundedPreceding, Window.unboundedFollowing
         carried = self._with_carries(
             F.sum(value),
             lambda block_sum: {
-                "_earlier": F.sum(block_sum).over(self._across_blocks.rowsBetween(first, -1)),
-                "_total": F.sum(block_sum).over(self._across_blocks.rowsBetween(first, last)),
+                "_earlier": F.sum(block_sum).over(self._across_blocks.rowsBetween(_FIRST, -1)),
+                "_total": F.sum(block_sum).over(self._across_blocks.rowsBetween(_FIRST, _LAST)),
             },
         )
-        sums = {name: F.zeroifnull("_earlier") + F.sum(value).over(self._inside_block.rowsBetween(first, 0))}
+        sums = {name: F.zeroifnull("_earlier") + F.sum(value).over(self._inside_block.rowsBetween(_FIRST, 0))}
         if total:
-            sums[total] = F.coalesce("_total", F.sum(value).over(self._inside_block.rowsBetween(first, last)))
+            sums[total] = F.coalesce("_total", F.sum(value).over(self._inside_block.rowsBetween(_FIRST, _LAST)))
         return replace(self, blocks=carried.withColumns(sums).drop("_earlier", "_total"))
 
     def with_row_number(self, name: str, total: str | None = None) -> OrderedRows:
@@ -74,8 +74,8 @@ class OrderedRows:
 
     @property
     def _across_blocks(self) -> WindowSpec:
-        """A window over summaries, which has one row per block of a group even if there are no keys."""
-        return Window.partitionBy(*self.keys).orderBy(_BLOCK)
+        """The window over a group's summaries. Without keys, the summaries of all blocks form the one group."""
+        return Window.partitionBy(*self.keys or [F.col(_BLOCK) >= 0]).orderBy(_BLOCK)
 
     def _with_neighbour(self, value: Column, name: str, step: Callable, at_edge: Callable) -> OrderedRows:
         carried = self._with_carries(
@@ -91,7 +91,7 @@ class OrderedRows:
         Only groups that span blocks need any, and only the first and last group of a block can. So the
         broadcast holds at most two rows per block, however many rows and groups there are.
         """
-        n_blocks = F.count("*").over(Window.partitionBy(*self.keys))
+        n_blocks = F.count("*").over(self._across_blocks.rowsBetween(_FIRST, _LAST))
         spanning = (
             self.blocks.groupBy(*self.keys, _BLOCK)
             .agg(summary.alias("_summary"))

@@ -42,7 +42,9 @@ class Layout:
 
 
 def _table_name(namespace: Column | str, *parts: Column | str) -> Column:
-    return F.lower(F.concat_ws(".", namespace, F.concat_ws("_", *parts)))
+    """The parts as a valid table name, even if one is a folder with hyphens or the last ends in ``_``."""
+    table = F.rtrim(F.replace(F.concat_ws("_", *parts), F.lit("-"), F.lit("_")), F.lit("_"))
+    return F.lower(F.concat_ws(".", namespace, table))
 
 
 def _staging_columns() -> dict[str, Column]:

@@ -23,12 +23,9 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch. If it is there already, as in a replay, the log keeps what it has."""
-        pending = self._storage.new_folder(self.folder, "_pending")
-        try:
+        with self._storage.workspace(self.folder) as pending:
             rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema)).write.parquet(pending)
             self._storage.move_if_free(pending, self._batch_folder(batch_id))
-        finally:
-            self._storage.discard(pending)
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch has been appended."""

@@ -41,20 +41,13 @@ class SnapshotTable:
     def publish(self, rows: DataFrame) -> int:
         """Make the rows, with normalised types, the table's whole content, and return the snapshot's number."""
         number, rows = self.latest() + 1, normalise_types(rows)
-        data, pending = self._storage.new_folder(self.path, "data"), self._storage.new_folder(self.path, "_pending")
+        data = self._storage.new_folder(self.path, "data")
         try:
             rows.write.options(**PARQUET_OPTIONS).parquet(data)
-            self._actions(number, data, rows.schema.toNullable().json()).repartition(1).write.text(pending)
-            (commit,) = (name for name in self._storage.names(pending) if name.startswith("part-"))
         except Exception:
             self._storage.discard(data)
             raise
-        else:
-            if not self._storage.move_if_free(f"{pending}/{commit}", self._commit_file(number)):
-                self._storage.discard(data)
-                raise FileExistsError(f"Another writer published snapshot {number} of {self.path}")
-        finally:
-            self._storage.discard(pending)
+        self._commit(number, self._actions(number, data, rows.schema.toNullable().json()))
         return number
 
     def read(self, number: int | None = None) -> DataFrame:
@@ -84,6 +77,14 @@ class SnapshotTable:
         removed = self._files(number - 1).withColumn("deletionTimestamp", F.lit(time.time_ns() // 1_000_000))
         return lines.union(_file_actions("remove", removed))
 
+    def _commit(self, number: int, actions: DataFrame) -> None:
+        """Put the commit in place. The format wants a single file, which holds file names and no data."""
+        with self._storage.workspace(self.path) as pending:
+            actions.repartition(1).write.text(pending)
+            (written,) = (name for name in self._storage.names(pending) if name.startswith("part-"))
+            if not self._storage.move_if_free(f"{pending}/{written}", self._commit_file(number)):
+                raise FileExistsError(f"Another writer published snapshot {number} of {self.path}")
+
     def _files(self, number: int) -> DataFrame:
         actions = self._spark.read.schema("add STRUCT<path: STRING>").json(self._commit_file(number))
         return actions.select("add.path").dropna()

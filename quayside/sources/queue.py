@@ -39,12 +39,9 @@ class FolderQueue:
 
     def send(self, rows: DataFrame) -> None:
         """Deliver rows to all consumers."""
-        pending = self._storage.new_folder(self._folder, "_pending")
-        try:
+        with self._storage.workspace(self._folder) as pending:
             rows.write.parquet(pending)
             self._deliver(pending)
-        finally:
-            self._storage.discard(pending)
 
     def replay(self, rows: DataFrame, position: Column, n_lots: int) -> Iterator[int]:
         """Deliver a table unchanged in lots of ascending numeric ``position``, pausing after each.
@@ -56,15 +53,12 @@ class FolderQueue:
         positions = rows.select(position.alias("position")).distinct()
         cuts = positions.agg(F.percentile_approx("position", shares)).first()[0] or []
         lot_no = sum(((position > cut).cast("int") for cut in cuts), F.lit(1))
-        pending = self._storage.new_folder(self._folder, "_pending")
-        try:
+        with self._storage.workspace(self._folder) as pending:
             rows.withColumn("lot", lot_no).write.partitionBy("lot").parquet(pending)
             for lot in range(1, n_lots + 1):
                 if self._storage.exists(f"{pending}/lot={lot}"):
                     self._deliver(f"{pending}/lot={lot}")
                 yield lot
-        finally:
-            self._storage.discard(pending)
 
     def _deliver(self, written: str) -> None:
         self._storage.move_if_free(written, f"{self._folder}/delivery-{unique_token()}")

@@ -86,9 +86,11 @@ class TableStore(ObjectStore):
         return self._spread(self._records)
 
     def _spread(self, records: DataFrame) -> DataFrame:
-        """Use all cores for parsing even if the table is so small that it has fewer splits than that."""
+        """Use all cores for parsing even if the table is so small that its splits would leave most of them idle."""
         cores = records.sparkSession.sparkContext.defaultParallelism
-        return checkpoint(records.repartition(cores, "object_id", "record_no")) if self._n_splits < cores else records
+        if 2 * self._n_splits > cores:
+            return records
+        return checkpoint(records.repartition(cores, "object_id", "record_no"))
 
     @cached_property
     def _n_splits(self) -> int:

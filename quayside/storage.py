@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +37,15 @@ class Storage:
         self._own_folders.discard(folder)
         return True
 
+    @contextmanager
+    def workspace(self, parent: str) -> Iterator[str]:
+        """A new folder that readers of ``parent`` do not see. What is left of it after the block is removed."""
+        folder = self.new_folder(parent, "_pending")
+        try:
+            yield folder
+        finally:
+            self.discard(folder)
+
     def qualified(self, location: str) -> str:
         """The location as an absolute path with its scheme, which means the same on every machine."""
         file_system, path = self._open(location)
@@ -88,12 +99,9 @@ class Storage:
     def create_text(self, location: str, text: str) -> bool:
         """Create a small file so that it appears whole or not at all. Gives False if it exists."""
         parent, _, name = location.rpartition("/")
-        pending = self.new_folder(parent, "_pending")
-        try:
+        with self.workspace(parent) as pending:
             self.write_text(f"{pending}/{name}", text)
             return self.move_if_free(f"{pending}/{name}", location)
-        finally:
-            self.discard(pending)
 
     def _open(self, location: str):
         path = self._path(location)

@@ -125,13 +125,10 @@ class FolderReload(Consumer):
         """Read the folders of all reloads as strings in one scan, then replace each table from its share."""
         chosen = lookup(files, reloads.select(*_FOLDER, "message_id"), _FOLDER)
         strings = split_records(records, chosen, carry=["message_id"])
-        workspace = self.lake.storage.new_folder(self.lake.path(STAGING_BUCKET), "strings")
-        try:
-            fields = strings.select("message_id", csv_text.values("tokens").alias("fields"))
+        fields = strings.select("message_id", csv_text.values("tokens").alias("fields"))
+        with self.lake.storage.workspace(self.lake.path(STAGING_BUCKET)) as workspace:
             fields.write.partitionBy("message_id").parquet(workspace)
             for_each_table(reloads.rows, lambda reload: self._replace(reload, workspace))
-        finally:
-            self.lake.storage.discard(workspace)
 
     def _replace(self, reload: Row, workspace: str) -> None:
         lake, name = self.lake, f"{self.namespace}.{reload.table_name}"
