@@ -17,7 +17,7 @@ from quayside.sinks.lake import Lake
 from quayside.sinks.register import Register
 from quayside.sources.file_store import FileStore
 from quayside.sources.queue import FolderQueue
-from quayside.sources.store import landed
+from quayside.sources.store import GuessingStore, ObjectStore, landed
 from quayside.streaming.consumer import RESTART_DELAY_SECONDS, with_restarts
 from quayside.streaming.ingest import Ingest, IngestOptions, VersionedIngest
 from quayside.streaming.monitors import message_archive
@@ -32,6 +32,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
+def _store(lake: Lake, args: argparse.Namespace) -> ObjectStore:
+    files = FileStore(lake.spark, args.store)
+    return GuessingStore(files) if args.guess_dialects else files
+
+
 def _consume(lake: Lake, args: argparse.Namespace, run: Callable[[DataFrame, float | None], None]) -> None:
     """Drain the queue, or with ``--follow`` keep consuming it and restart after every error."""
     stream = FolderQueue(lake.spark, args.queue).stream(args.max_files_per_batch)
@@ -47,7 +52,7 @@ def _ingest(lake: Lake, args: argparse.Namespace) -> None:
         overwrite=args.overwrite,
         strict=args.strict,
     )
-    ingest = Ingest(lake, FileStore(lake.spark, args.store), options)
+    ingest = Ingest(lake, _store(lake, args), options)
     if args.follow is None:
         _consume(lake, args, ingest.run)
         ingest.announcer().run()
@@ -59,7 +64,7 @@ def _ingest(lake: Lake, args: argparse.Namespace) -> None:
 
 def _versions(lake: Lake, args: argparse.Namespace) -> None:
     """Publish each notified CSV file as a version of its table, named after its delivery folder."""
-    _consume(lake, args, VersionedIngest(lake, FileStore(lake.spark, args.store), args.shared_bucket).run)
+    _consume(lake, args, VersionedIngest(lake, _store(lake, args), args.shared_bucket).run)
 
 
 def _register(lake: Lake, args: argparse.Namespace) -> None:
@@ -69,7 +74,7 @@ def _register(lake: Lake, args: argparse.Namespace) -> None:
 
 def _reload(lake: Lake, args: argparse.Namespace) -> None:
     """On each upload, rebuild the dataset's table from the whole notified folder."""
-    _consume(lake, args, FolderReload(lake, FileStore(lake.spark, args.store), args.namespace).run)
+    _consume(lake, args, FolderReload(lake, _store(lake, args), args.namespace).run)
 
 
 def _archive(lake: Lake, args: argparse.Namespace) -> None:
@@ -79,20 +84,20 @@ def _archive(lake: Lake, args: argparse.Namespace) -> None:
 
 def _sweep(lake: Lake, args: argparse.Namespace) -> None:
     """Send an upload message for each landed CSV file that the register lacks."""
-    sent = sweep(FileStore(lake.spark, args.store).listing(), Register(lake), FolderQueue(lake.spark, args.queue))
+    sent = sweep(_store(lake, args).listing(), Register(lake), FolderQueue(lake.spark, args.queue))
     print(f"Sent {sent.count()} messages")
 
 
 def _load(lake: Lake, args: argparse.Namespace) -> int:
     """Load one landed CSV file by its key into a new table."""
-    outcome = load_key(lake, FileStore(lake.spark, args.store), args.key, args.dataset, args.delete_source, args.debug)
+    outcome = load_key(lake, _store(lake, args), args.key, args.dataset, args.delete_source, args.debug)
     print(outcome.status, outcome.target_table or "")
     return int(outcome.status != "loaded")
 
 
 def _convert(lake: Lake, args: argparse.Namespace) -> None:
     """Convert all landed CSV files to typed Parquet, and list them in the table conversions.latest."""
-    store = FileStore(lake.spark, args.store)
+    store = _store(lake, args)
     converted = convert_objects(lake, store, landed(store.listing()), args.destination)
     lake.replace(converted, "conversions.latest").groupBy("status").count().show()
 
@@ -123,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
 
     store = argparse.ArgumentParser(add_help=False)
     store.add_argument("--store", required=True, help="folder whose top-level folders are the store's buckets")
+    store.add_argument("--guess-dialects", action="store_true", help="also guess titles, quoting and date formats")
     queue = argparse.ArgumentParser(add_help=False)
     queue.add_argument("--queue", required=True, help="folder in which notifications arrive as Parquet files")
     stream = argparse.ArgumentParser(add_help=False, parents=[queue])

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions import times
+from quayside.operators.joins import lookup
 
 _ALLOWED = (T.LongType, T.IntegerType, T.DoubleType, T.StringType, T.BooleanType, T.DateType, T.TimestampNTZType)
 _WIDENED = {T.ByteType: "int", T.ShortType: "int", T.FloatType: "double"}
@@ -58,11 +59,14 @@ def normalise_types(rows: DataFrame) -> DataFrame:
     return rows.select(*(_normalised(quoted[field.name], field.dataType).alias(field.name) for field in rows.schema))
 
 
+def _with_sql_type(footers: DataFrame) -> DataFrame:
+    mapped = footers.withColumn("mapped", F.expr(_FOOTER_TYPE))
+    return mapped.withColumn("sql_type", F.coalesce("mapped", F.lit(_FALLBACK_TYPE)))
+
+
 def column_lists(footers: DataFrame) -> DataFrame:
     """Per Parquet file, the SQL types of its footer's columns and the column list that declares them."""
-    columns = footers.withColumn("mapped", F.expr(_FOOTER_TYPE)).withColumn(
-        "sql_type", F.coalesce("mapped", F.lit(_FALLBACK_TYPE))
-    )
+    columns = _with_sql_type(footers)
     entry = F.struct("column_no", "sql_type", F.concat_ws(" ", "field_name", "sql_type").alias("declaration"))
     files = columns.groupBy("object_id").agg(
         F.count("*").alias("n_columns"),
@@ -76,3 +80,17 @@ def column_lists(footers: DataFrame) -> DataFrame:
         F.col("entries.sql_type").alias("sql_types"),
         F.array_join("entries.declaration", ",\n").alias("column_list"),
     )
+
+
+def type_conflicts(footers: DataFrame, files: DataFrame) -> DataFrame:
+    """The columns that the ``files`` of one ``feed`` declare with different SQL types, and how often with each."""
+    counts = (
+        lookup(_with_sql_type(footers), files.select("object_id", "feed"), "object_id")
+        .groupBy("feed", "field_name", "sql_type")
+        .agg(F.count_distinct("object_id").alias("n_files"), F.min("object_id").alias("example_id"))
+    )
+    # This window sees one row per type, however many files there are.
+    types_of_column = Window.partitionBy("feed", "field_name")
+    is_commonest = F.row_number().over(types_of_column.orderBy(F.desc("n_files"), "sql_type")) == 1
+    marked = counts.withColumns({"is_commonest": is_commonest, "n_types": F.count("*").over(types_of_column)})
+    return marked.where("n_types > 1").drop("n_types")

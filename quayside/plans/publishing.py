@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators import column_types, merges
+from quayside.functions import paths
+from quayside.operators import column_types, merges, reconciliation
 from quayside.operators.routing import STAGING_NAMESPACE
 from quayside.sinks.keyed_table import KeyedTable
 from quayside.sinks.lake import Lake, TableExistsError
@@ -43,6 +44,13 @@ def footer_type_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_types.column_lists(read_table(spark, data_dir, "parquet_footers"))
 
 
+def staged_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns whose SQL type differs between the staged files of a feed, so that no one table fits them all."""
+    staged = reconciliation.staging_files(read_table(spark, data_dir, "store_objects"))
+    files = staged.withColumn("feed", F.lower(F.concat_ws(".", "dataset", paths.stem("object_key"))))
+    return column_types.type_conflicts(read_table(spark, data_dir, "parquet_footers"), files)
+
+
 def type_normalisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged samples with every column converted to one of the seven types that published tables allow."""
     return column_types.normalise_types(read_table(spark, data_dir, "staged_samples"))

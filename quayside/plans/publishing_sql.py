@@ -1,28 +1,41 @@
 """The results of the jobs in ``publishing``, stated in DuckDB SQL."""
 
-from quayside.plans.common_sql import statement
+from quayside.plans.common_sql import statement, stem
 
 PARQUET_EXTERNAL_TABLE = """
 SELECT version_no, count(*) AS n_rows, count(DISTINCT sample_id) AS n_samples, sum(fee)::DECIMAL(20, 2) AS fee_total,
        min(taken_on) AS first_taken_on, max(updated_at) AS last_updated_at
 FROM staged_samples GROUP BY version_no"""
 
+_MAPPED = """
+mapped AS (
+    SELECT *, CASE regexp_extract(logical_type, '^(int64$|Object$|None$|Interval|Int|Float|String|Bool|Timestamp|Date)')
+              WHEN 'int64' THEN 'BIGINT' WHEN 'Int' THEN IF(physical_type = 'INT64', 'BIGINT', 'INTEGER')
+              WHEN 'Float' THEN 'DOUBLE' WHEN 'String' THEN 'VARCHAR' WHEN 'Object' THEN 'VARCHAR'
+              WHEN 'Bool' THEN 'BOOLEAN' WHEN 'Timestamp' THEN 'TIMESTAMP' WHEN 'Date' THEN 'DATE'
+              WHEN 'None' THEN physical_type END AS matched,
+           coalesce(matched, 'VARCHAR') AS sql_type
+    FROM parquet_footers)"""
+
 FOOTER_TYPE_MAPPING = statement(
-    """mapped AS (
-        SELECT *, CASE regexp_extract(logical_type,
-                                      '^(int64$|Object$|None$|Interval|Int|Float|String|Bool|Timestamp|Date)')
-                  WHEN 'int64' THEN 'BIGINT' WHEN 'Int' THEN IF(physical_type = 'INT64', 'BIGINT', 'INTEGER')
-                  WHEN 'Float' THEN 'DOUBLE' WHEN 'String' THEN 'VARCHAR' WHEN 'Object' THEN 'VARCHAR'
-                  WHEN 'Bool' THEN 'BOOLEAN' WHEN 'Timestamp' THEN 'TIMESTAMP' WHEN 'Date' THEN 'DATE'
-                  WHEN 'None' THEN physical_type END AS matched,
-               coalesce(matched, 'VARCHAR') AS sql_type
-        FROM parquet_footers)""",
+    _MAPPED,
     """SELECT object_id, count(*) AS n_columns, count(*) - count(matched) AS n_fallbacks,
               list(sql_type ORDER BY column_no) AS sql_types,
               string_agg(field_name || ' ' || sql_type, ',' || chr(10) ORDER BY column_no) AS column_list
        FROM mapped GROUP BY object_id""",
 )
 
+STAGED_TYPE_CONFLICTS = statement(
+    _MAPPED,
+    f"""staged AS (
+        SELECT object_id, lower(split_part(object_key, '/', 2) || '.' || {stem("object_key")}) AS feed
+        FROM store_objects WHERE bucket_name = 'loading' AND regexp_full_match(object_key, 'ingest(/[^/]+){{3}}'))""",
+    """SELECT feed, field_name, sql_type, count(DISTINCT object_id) AS n_files, min(object_id) AS example_id,
+              row_number() OVER (PARTITION BY feed, field_name ORDER BY n_files DESC, sql_type) = 1 AS is_commonest
+       FROM mapped JOIN staged USING (object_id) GROUP BY feed, field_name, sql_type
+       QUALIFY count(*) OVER (PARTITION BY feed, field_name) > 1""",
+)
+
 TYPE_NORMALISATION = """
 SELECT * REPLACE (fee::TEXT AS fee, urgency::INT AS urgency, rack::INT AS rack, volume_ml::DOUBLE AS volume_ml,
                   make_timestamp(epoch_us(arrived_at)) AS arrived_at,

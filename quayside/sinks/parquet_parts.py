@@ -43,7 +43,7 @@ def _connect(root: str) -> tuple[pafs.FileSystem, str]:
 def _typed_columns(records: pa.Table, delimiter: str, sql_types: list[str]) -> list[pa.Array]:
     """The columns of good records, each of which has either a ``plain_line`` or its ``quoted_fields``."""
     plain, quoted = pc.split_pattern(records["plain_line"], delimiter), records["quoted_fields"]
-    cells = pa.chunked_array([*pc.list_flatten(plain).chunks, *pc.list_flatten(quoted).chunks], pa.string())
+    cells = pa.chunked_array([*pc.list_flatten(plain).chunks, *pc.list_flatten(quoted).chunks], plain.type.value_type)
     cells = pc.if_else(pc.equal(cells, _EMPTY), _NULL, cells).combine_chunks()
     row_starts = np.arange(0, len(cells), len(sql_types))
     return [cells.take(row_starts + index).cast(_ARROW_TYPES[sql_type]) for index, sql_type in enumerate(sql_types)]

@@ -22,6 +22,11 @@ _LEAVES_THE_STORE = re.compile(r"(\A|/)\.{0,2}(/|\Z)|:")
 # A record number holds the rank of its split in the object above these bits, and its line in that split within.
 _LINE_BITS = 33
 
+# A record loses the CR of a CRLF. One in another encoding is made unparsable, so that it is reported and not garbled.
+_CLEAN_LINE = """CASE WHEN NOT is_valid_utf8(line) THEN concat('(not "UTF-8") ', make_valid_utf8(line))
+                      WHEN endswith(line, chr(13)) THEN left(line, length(line) - 1)
+                      ELSE line END"""
+
 # With these options, Spark writes CSV that reads back without a changed value.
 _LOSSLESS_CSV = {
     "header": "true",
@@ -36,9 +41,9 @@ class FileStore(ObjectStore):
     """The files under ``root``, in which each top-level folder is a bucket.
 
     A folder ``<name>.csv`` of ``part-*`` files, each with the header, counts as one object; that is how Spark
-    writes one too large for a single task. As for all of Spark's readers, files that are empty or whose name
-    starts with ``_`` or ``.`` do not exist. Plain file systems keep no eTags, so an object's id and eTag come
-    from its address, size and time: a new upload under an old key is a new object.
+    writes one too large for a single task. Files that Spark cannot read count as absent: empty ones, those
+    whose name starts with ``_`` or ``.`` and those with a colon in it. Plain file systems keep no eTags, so an
+    object's id and eTag come from its address, size and time: a new upload under an old key is a new object.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -83,7 +88,7 @@ class FileStore(ObjectStore):
         return (
             self._spark.read.load(present, "binaryFile", recursiveFileLookup=True)
             .select("path", "_metadata.file_path", "length", "modificationTime", address.alias("address"))
-            .where("contains(address, '/')")
+            .where("contains(address, '/') AND NOT contains(address, ':')")
             .selectExpr(
                 "* EXCEPT (file_path, address)",
                 "file_path AS uri",
@@ -125,6 +130,5 @@ def _records(lines: DataFrame, files: DataFrame) -> DataFrame:
     if not splits.rows.where("is_multiline").isEmpty():
         assembled = assemble_records(numbered.where("is_multiline").select(*columns), ["object_id", "header_no"])
         records = records.union(checkpoint(assembled.withColumnRenamed("first_line_no", "line_no").select(*columns)))
-    return records.where("header_no = 0 OR line_no > header_no").selectExpr(
-        "object_id", "line_no AS record_no", "IF(endswith(line, chr(13)), left(line, length(line) - 1), line) AS line"
-    )
+    kept = records.where("header_no = 0 OR line_no > header_no")
+    return kept.selectExpr("object_id", "line_no AS record_no", f"{_CLEAN_LINE} AS line")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions import paths
+from quayside.operators import dialects
 from quayside.operators.joins import lookup
 from quayside.operators.pinning import Pinned, checkpoint, pin
 from quayside.sources.tables import read_table
@@ -97,6 +98,23 @@ class TableStore(ObjectStore):
         return self._records.rdd.getNumPartitions()
 
 
+class GuessingStore(ObjectStore):
+    """Another store with its files rewritten as plain CSV, after guessing their titles, quoting and formats."""
+
+    def __init__(self, base: ObjectStore) -> None:
+        self._base = base
+
+    def listing(self) -> DataFrame:
+        return self._base.listing()
+
+    def listing_near(self, addresses: DataFrame) -> DataFrame:
+        return self._base.listing_near(addresses)
+
+    def records(self, objects: DataFrame | Pinned) -> DataFrame:
+        records = self._base.records(objects)
+        return checkpoint(dialects.standardise(records, dialects.guess_dialects(records)))
+
+
 class PrivateStore(ObjectStore):
     """A copy-on-write copy of a store, from which a job may delete objects.
 

@@ -114,7 +114,13 @@ class Ingest(Consumer):
         )
         if self.options.strict:
             notifications.raise_on_rejection(attempts.rows)
-        return pin(absent_from(attempts, self.ledger.read_before(batch_id), "message_id")) if batch_id else attempts
+        return self._unrecorded(attempts, batch_id) if batch_id else attempts
+
+    def _unrecorded(self, messages: Pinned, batch_id: int) -> Pinned:
+        """Drop repeats of earlier batches. Ids mostly ascend, so the bound lets the scan skip most of the ledger."""
+        lowest_id = messages.rows.agg(F.min("message_id")).first()[0]
+        recent = self.ledger.read_before(batch_id).where(F.col("message_id") >= lowest_id)
+        return pin(absent_from(messages, recent, "message_id"))
 
     def _load(self, messages: Pinned, batch_id: int) -> DataFrame:
         """Publish the batch's winning attempts and return the ledger rows of all."""

@@ -181,7 +181,7 @@ class OddTables:
             lines = self._pick(*[lines] * 20, [], [""])
             records += [(object_id, number, line) for number, line in zip(self._numbers(len(lines)), lines)]
         for n in range(12):
-            key = f"ingest/{self._pick('a', 'A', '')}/{self._pick('1', '2', '2/3')}/part{n}"
+            key = f"ingest/{self._pick('a', 'A', '')}/{self._pick('1', '2', '2/3')}/part.{n}"
             age = timedelta(hours=168, microseconds=self._pick(-1, 0, 1, 1))
             newest = max(row[5] for row in objects)
             objects.append((5000 + n, "loading", key, "e", n, newest - age, None, None))
@@ -253,7 +253,7 @@ class OddTables:
         logical += ["None", "Time", "Decimal(5)", "", " None", "int64 ", "string", "Objects"]
         return [
             (object_id, column_no, self._pick(*HEADERS), self._pick("INT64", "INT32", "DOUBLE"), self._pick(*logical))
-            for object_id in range(6)
+            for object_id in range(4999, 5012)
             for column_no in self.random.sample(range(1, 30), 12)
         ]
 

@@ -1,19 +1,26 @@
-"""Reading real files, guessing their dialects and converting them to Parquet."""
+"""Reading real files, guessing their dialects and converting them to Parquet.
+
+The files are made up for the tests, and some are corrupted on purpose.
+"""
 
 import csv
 from datetime import date, datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from quayside.batch.convert import convert_objects, convert_records
+from quayside.batch.load_by_key import load_key
 from quayside.operators import dialects
 from quayside.operators.pinning import pin
 from quayside.plans import csv_reading
 from quayside.plans.common_sql import FILES, statement
 from quayside.plans.csv_reading_sql import CSV_TYPED_SCAN
 from quayside.sinks.lake import Lake
+from quayside.sinks.parquet_parts import write_part
 from quayside.sources.file_store import FileStore
+from quayside.sources.store import GuessingStore
 from quayside.sources.tables import read_table
 from tests.support.builders import frame, local_path, parquet_files, records_of, rows_of
 from tests.support.compare import run_sql
@@ -39,12 +46,14 @@ def test_files_that_are_read_in_many_splits_come_back_whole(spark, tmp_path):
     put(tmp_path, "ingest/a/plain.csv", "\ufeffn\r\n\r\n" + "".join(f"{n}\r\n" for n in range(900)) + "900")
     put(tmp_path, "ingest/a/cut.csv", 'n,note\n1,"never closed\n2,x\n')
     put(tmp_path, "ingest/a/readme.txt", "n\n1\n")
+    put(tmp_path, "ingest/a/latin.csv", "").write_bytes("town\nGenève\n".encode("latin-1"))
 
     lake, store = Lake.scratch(session), FileStore(session, str(tmp_path))
     converted = {row.object_key: row for row in convert_objects(lake, store, store.listing(), "out").collect()}
     assert sorted(read_back(lake, converted["a/notes [1] é%.csv"].folder)) == notes
     assert sorted(read_back(lake, converted["a/plain.csv"].folder)) == [(n,) for n in range(901)]
     assert (converted["a/cut.csv"].status, converted["a/readme.txt"].status) == ("bad_csv", "not_csv")
+    assert converted["a/latin.csv"].status == "bad_csv"
     assert len(parquet_files(lake, "out")) == 2
 
 
@@ -62,6 +71,11 @@ def test_a_large_object_is_stored_and_converted_in_parts(spark, lake, tmp_path):
     assert pq.read_metadata(files[0]).row_group(0).column(0).compression == "SNAPPY"
 
 
+def test_a_file_that_spark_cannot_open_is_missing_instead_of_failing_the_batch(spark, lake, tmp_path):
+    put(tmp_path, "ingest/a/sales.10:30.csv", "n\n1\n")
+    assert load_key(lake, FileStore(spark, str(tmp_path)), "a/sales.10:30.csv").status == "missing"
+
+
 def test_addresses_cannot_lead_out_of_the_store(spark, tmp_path):
     put(tmp_path, "secret/a/x.csv", "n\n1\n")
     put(tmp_path, "store/ingest/a/x.csv", "n\n1\n")
@@ -137,6 +151,23 @@ def test_a_file_loads_without_options(guessed_files, case):
     assert (rows and sorted(rows, key=repr)) == expected_rows
 
 
+def test_a_guessing_store_lets_any_job_load_a_local_file(spark, lake, tmp_path):
+    put(tmp_path, "ingest/a/sales.csv", "Weekly extract\r\nsold on;price\r\n31/01/2025;2,5\r\n")
+    outcome = load_key(lake, GuessingStore(FileStore(spark, str(tmp_path))), "a/sales.csv", debug=True)
+    assert rows_of(lake.table(outcome.target_table), "sold_on", "price") == [(date(2025, 1, 31), 2.5)]
+    assert outcome.staging_kept
+    assert len(parquet_files(lake, "loading/ingest/a")) == 1
+
+
+def test_a_part_that_is_written_twice_exists_once(tmp_path):
+    records = pa.table({"plain_line": ["1,a", None], "quoted_fields": [[], ["2", "b,c"]]})
+    schema = {"column_names": ["n", "t"], "column_types": ["bigint", "string"]}
+    part = {"folder": "f", "part_no": 0, "delimiter": ",", **schema}
+    for _ in range(2):
+        write_part(f"file:{tmp_path}", records, pa.Table.from_pylist([part]))
+    assert pq.read_table(tmp_path / "f").to_pylist() == [{"n": 1, "t": "a"}, {"n": 2, "t": "b,c"}]
+
+
 def test_guessing_agrees_with_the_plain_reading_of_sound_files(spark, sample_dir):
     select = "SELECT object_id, delimiter, len(header), n_rows FROM sound JOIN headers USING (object_id)"
     sound = {tuple(row.values()) for row in run_sql(statement(FILES, select), sample_dir).to_pylist()}

@@ -73,6 +73,7 @@ def test_written_records_split_back_into_their_values(spark, delimiter, records)
 
 
 def test_broken_records_do_not_split(spark):
+    # The records are made up for the test and corrupted on purpose.
     broken = ['a"b,c', '"a"b,c', '"open,c', "a\nb,c", "a,b\r", ' "a",b', '"a" ,b', '"""']
     assert_cases(spark, csv_text.tokens(F.col("x"), F.lit(",")), dict.fromkeys(broken))
 

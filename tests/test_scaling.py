@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 from quayside import settings
 from quayside.batch.convert import compact
+from quayside.operators import inference
 from quayside.operators.components import label_components
+from quayside.operators.csv_files import read_headers
 from quayside.operators.joins import absent_from, lookup
+from quayside.operators.multiline import assemble_records
 from quayside.operators.ordering import OrderedRows
 from quayside.operators.pinning import pin
+from quayside.sources.store import records_of
+from quayside.sources.tables import read_table
 from tests.support.builders import frame, parquet_files, rows_of
 
 
@@ -83,6 +88,29 @@ def test_ordered_rows_equal_plain_windows(spark, keys):
     assert rows_of(actual.rows, *expected.columns) == rows_of(expected)
 
 
+def test_lines_between_stray_quotes_are_counted_but_never_gathered(strained_spark):
+    # Made up for the test: two inch marks far apart, a real field over two lines, and a quote that stays open.
+    lines = ['1,5" disk', *["2,plain"] * 300, '3,8" disk', '4,"real', 'field"', '5,"cut', *["off"] * 300]
+    rows = frame(strained_spark, [(1, n, line) for n, line in enumerate(lines)], "file INT, line_no INT, line STRING")
+    assert sorted(rows_of(assemble_records(rows, ["file"]), "line", "n_lines", "is_closed")) == [
+        ('1,5" disk', 302, True),
+        ('4,"real\nfield"', 2, True),
+        ('5,"cut', 301, False),
+    ]
+
+
+def test_the_start_of_each_file_is_cut_off_before_the_shuffle(spark, sample_dir, capsys, monkeypatch):
+    records = read_table(spark, sample_dir, "csv_records")
+    monkeypatch.setattr(inference, "pin", lambda rows: rows)
+    assert "101, Partial" in physical_plan(inference.with_sample_end(records, read_headers(records)), capsys)
+
+
+def test_a_few_wanted_objects_become_a_filter_of_the_scan(spark, sample_dir, capsys):
+    wanted = spark.range(3, 5).toDF("object_id")
+    plan = physical_plan(records_of(read_table(spark, sample_dir, "csv_records"), wanted), capsys)
+    assert "PushedFilters: [In(object_id, [3,4])]" in plan
+
+
 def test_components_of_a_long_chain_a_star_and_loners(spark):
     chain = random.Random(1).sample(range(500), 500)
     links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(500, 700)), (700, 700)]
