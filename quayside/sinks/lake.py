@@ -128,8 +128,9 @@ class Lake:
         return self.spark.catalog.tableExists(self.sql_name(name))
 
     def table(self, name: str) -> DataFrame:
-        """Read a table by its name. One that an earlier run published is entered in the catalog first."""
-        if not self.in_catalog(name) and (receipt := self.receipt(name)):
+        """Read a table by its name, first correcting a catalog that has lost or missed its current generation."""
+        receipt = self.receipt(name)
+        if receipt and not self._is_registered(receipt):
             self.register(receipt)
         return self.spark.table(self.sql_name(name))
 
@@ -253,6 +254,11 @@ class Lake:
         self.unmount(receipt.name)
         self._create_table(receipt.name, self.path(receipt.folder), receipt.columns, receipt.partition_by)
 
+    def _is_registered(self, receipt: Receipt) -> bool:
+        if not self.in_catalog(receipt.name):
+            return False
+        return self.spark.catalog.getTable(self.sql_name(receipt.name)).description == self.path(receipt.folder)
+
     def _write(
         self,
         rows: DataFrame,
@@ -296,7 +302,9 @@ class Lake:
         table = self.sql_name(name)
         column_list = f"({columns})" if columns else ""
         partitions = f"PARTITIONED BY (`{'`, `'.join(partition_by)}`)" if partition_by else ""
-        self.spark.sql(f"CREATE TABLE {table} {column_list} USING parquet {partitions} LOCATION {_sql_string(path)}")
+        # The comment repeats the location, because it is the one detail that every catalog gives back verbatim.
+        place = f"LOCATION {_sql_string(path)} COMMENT {_sql_string(path)}"
+        self.spark.sql(f"CREATE TABLE {table} {column_list} USING parquet {partitions} {place}")
         if partition_by:
             self.spark.catalog.recoverPartitions(table)
 

@@ -151,10 +151,13 @@ class Ingest(Consumer):
         return F.col("target_table")
 
     def _publish(self, records: DataFrame, files: DataFrame) -> DataFrame:
-        """Publish the routed, typed files and return those for which that succeeded, with their ``folder``."""
+        """Publish the routed, typed files and return those for which that succeeded.
+
+        They get a ``folder`` for the ledger, which is null where the catalog tells where the data lies.
+        """
         planned = files.withColumns({"keep_staging": F.lit(self.options.keep_staging), "publishes": F.lit(True)})
         refused = StagedLoader(self.lake, self.name, self.options.overwrite).load(records, planned)
-        return files.where(~F.col("load_no").isin(refused)).withColumn("folder", F.col("location"))
+        return files.where(~F.col("load_no").isin(refused)).withColumn("folder", F.lit(None))
 
 
 class VersionedIngest(Ingest):

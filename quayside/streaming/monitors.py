@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import times
@@ -85,11 +85,23 @@ class UploadVolume(Consumer):
         self.table.update(batch.drop("message_id"), batch_id)
 
 
+def _net_revisions(revisions: DataFrame) -> DataFrame:
+    """Cancel each delivery that was entered with a ``weight`` of 1 against its withdrawal with -1."""
+    delivery = revisions.drop("weight").columns
+    return revisions.groupBy(*delivery).agg(F.sum("weight").alias("weight")).where("weight <> 0")
+
+
+def _time_of(rows: DataFrame, aggregate: Column) -> Column:
+    """An aggregate over times as a literal, so that a filter by it reaches the scan. Null if there are no rows."""
+    return F.lit(rows.agg(aggregate.cast("string")).first()[0]).cast("timestamp_ntz")
+
+
 class DeliveryTracker(Consumer):
     """Groups each folder's uploads into deliveries and sends one reload request for each to ``requests``.
 
     A request goes out once the queue's own clock has passed the delivery by more than the longest pause.
-    Deliveries are kept in a table, so open ones survive a restart and a late upload corrects its own.
+    Deliveries are kept in a table, so open ones survive a restart. A batch revises only those that its uploads
+    can reach, which are the latest few unless an upload comes late.
     """
 
     def __init__(self, lake: Lake, max_pause_seconds: int = MAX_PAUSE_SECONDS, name: str = "deliveries") -> None:
@@ -97,33 +109,35 @@ class DeliveryTracker(Consumer):
         self.requests = FolderQueue(lake.spark, self.state_path("requests"), _DELIVERY_SCHEMA)
         self._max_pause_seconds = max_pause_seconds
         self._uploads = BatchLog(lake.spark, self.state_path("uploads"), _UPLOAD_SCHEMA)
-        self._table = f"monitoring.{name}"
+        revisions = BatchLog(lake.spark, self.state_path("table"), f"{_DELIVERY_SCHEMA}, weight BIGINT")
+        self._table = RunningTable(revisions, _net_revisions)
 
     def deliveries(self) -> DataFrame:
         """All deliveries so far, including the open ones."""
-        return self.lake.table(self._table) if self.lake.receipt(self._table) else self.requests.read().limit(0)
+        return self._table.read().drop("weight")
 
     def flush(self) -> None:
         """Request the reload of the deliveries that are still open, for when the input has ended."""
-        self._request(self.deliveries())
+        self._request(F.lit(True))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         self._uploads.append(notifications.decode(batch).where(notifications.is_upload()), batch_id)
-        span = self._uploads.read_batch(batch_id).selectExpr("string(min(received_at))", "string(max(received_at))")
-        earliest, latest = span.first()
-        if earliest is None:
-            return
-        pause = f"INTERVAL {self._max_pause_seconds:d} SECONDS"
-        self._regroup(earliest, f"ended_at >= TIMESTAMP_NTZ '{earliest}' - {pause}")
-        self._request(self.deliveries().where(f"ended_at < TIMESTAMP_NTZ '{latest}' - {pause}"))
-
-    def _regroup(self, earliest: str, is_affected: str) -> None:
-        """Group anew only the uploads of the deliveries that an upload at ``earliest`` or later can affect."""
-        known = self.deliveries()
-        since = known.where(is_affected).selectExpr(f"string(least(min(started_at), TIMESTAMP_NTZ '{earliest}'))")
-        recent = self._uploads.read().where(f"received_at >= TIMESTAMP_NTZ '{since.first()[0]}'").distinct()
-        regrouped = sessions.deliveries(recent, self._max_pause_seconds).where(is_affected)
-        self.lake.replace(known.where(f"NOT ({is_affected})").unionByName(regrouped), self._table)
-
-    def _request(self, deliveries: DataFrame) -> None:
-        self.requests.send(deliveries.join(self.requests.read(), "last_message_id", "anti"))
+        arrived = self._uploads.read_batch(batch_id)
+        earliest, latest = _time_of(arrived, F.min("received_at")), _time_of(arrived, F.max("received_at"))
+        ended_at, pause = F.col("ended_at"), F.expr(f"INTERVAL {self._max_pause_seconds:d} SECONDS")
+
+        is_reached = ended_at >= earliest - pause
+        withdrawn = self.deliveries().where(is_reached)
+        since = F.least(earliest, _time_of(withdrawn, F.min("started_at")))
+        recent = self._uploads.read().where(F.col("received_at") >= since).distinct()
+        entered = sessions.deliveries(recent, self._max_pause_seconds).where(is_reached)
+        revisions = entered.withColumn("weight", F.lit(1)).unionByName(withdrawn.withColumn("weight", F.lit(-1)))
+        self._table.update(revisions, batch_id)
+
+        last_requested = _time_of(self.requests.read(), F.max("ended_at"))
+        may_be_unrequested = is_reached | last_requested.isNull() | (ended_at >= last_requested)
+        self._request(may_be_unrequested & (ended_at < latest - pause))
+
+    def _request(self, is_due: Column) -> None:
+        due, requested = self.deliveries().where(is_due), self.requests.read().where(is_due)
+        self.requests.send(due.join(requested, "last_message_id", "anti"))

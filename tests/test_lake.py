@@ -61,6 +61,16 @@ def test_replacing_changes_the_schema_and_a_failure_changes_nothing(spark, lake)
     assert list(local_path(lake, "a/t").iterdir()) == [local_path(lake, lake.receipt("a.t").folder)]
 
 
+def test_a_replacement_that_stopped_before_the_catalog_switch_is_completed(spark, lake, monkeypatch):
+    lake.publish(spark.range(3), "a.t")
+    fail_once(monkeypatch, lake, "register")
+    with pytest.raises(InterruptedError):
+        lake.replace(spark.range(1), "a.t")
+    assert rows_of(lake.table("a.t")) == [(0,)]
+    fail_once(monkeypatch, lake, "register")
+    assert rows_of(lake.table("a.t")) == [(0,)]
+
+
 def test_data_of_an_earlier_run_is_listed_and_not_removed(spark, lake):
     lake.publish(spark.range(3), "a.t")
     old_folder, later = lake.receipt("a.t").folder, restarted(lake)
