@@ -17,6 +17,7 @@ from quayside.sources.tables import escape_glob
 from quayside.storage import Storage
 
 _PART_FILE = r"(?<=\.csv)/part-[^/]*\z"
+_FILE_ID = "xxhash64(_metadata.file_path)"
 # An empty, "." or ".." segment, or a scheme.
 _LEAVES_THE_STORE = re.compile(r"(\A|/)\.{0,2}(/|\Z)|:")
 # A record number holds the rank of its split in the object above these bits, and its line in that split within.
@@ -56,46 +57,52 @@ class FileStore(ObjectStore):
         rows.write.options(**_LOSSLESS_CSV).csv(f"{self._root}/{bucket}/{key}")
 
     def listing(self) -> DataFrame:
-        return _objects(self._files([self._root]))
+        return _objects(self._files(self._present([self._root])))
 
     def listing_near(self, addresses: DataFrame) -> DataFrame:
-        return _objects(self._files_near(addresses))
+        return _objects(self._files(self._folders_of(addresses)))
 
     def records(self, objects: DataFrame | Pinned) -> DataFrame:
         """Read the objects once, in splits, into a checkpoint that later uploads cannot change."""
         objects = pin(objects.select("object_id", *ADDRESS))
-        files = pin(lookup(self._files_near(objects.rows), objects, ADDRESS).select("object_id", "path", "uri"))
+        folders = self._folders_of(objects.rows)
+        files = pin(lookup(self._files(folders), objects, ADDRESS).select("object_id", "path", "file_id"))
         if not files.max_rows:
             return self._spark.sql("SELECT 0L AS object_id, 0L AS record_no, '' AS line LIMIT 0")
-        text = self._spark.read.text([escape_glob(file.path) for file in files.rows.toLocalIterator()], lineSep="\n")
-        lines = text.selectExpr(
-            "xxhash64(_metadata.file_path) AS file_id",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS place",
-            "value AS line",
+        # Spark applies a filter on file metadata to its listing. That is far cheaper than giving it each path.
+        file_ids = ", ".join(f"{file_id}L" for (file_id,) in files.rows.select("file_id").toLocalIterator())
+        lines = (
+            self._spark.read.text(folders, lineSep="\n", recursiveFileLookup=True)
+            .where(f"{_FILE_ID} IN ({file_ids})")
+            .selectExpr(
+                f"{_FILE_ID} AS file_id",
+                "_metadata.file_block_start AS split_start",
+                "monotonically_increasing_id() AS place",
+                "value AS line",
+            )
         )
-        return _records(checkpoint(lines), files.rows.withColumn("file_id", F.xxhash64("uri")))
+        return _records(checkpoint(lines), files.rows)
 
-    def _files_near(self, addresses: DataFrame) -> DataFrame:
-        """The files in the folders of the addresses. Those come from messages, and cannot be trusted."""
+    def _folders_of(self, addresses: DataFrame) -> list[str]:
+        """The folders in which the addresses lie. Those come from messages, and cannot be trusted."""
         folders = addresses.select(paths.parent(paths.join(*ADDRESS))).distinct().toLocalIterator()
-        return self._files(f"{self._root}/{folder}" for (folder,) in folders if not _LEAVES_THE_STORE.search(folder))
+        return self._present(f"{self._root}/{folder}" for (folder,) in folders if not _LEAVES_THE_STORE.search(folder))
+
+    def _present(self, folders: Iterable[str]) -> list[str]:
+        return [escape_glob(folder) for folder in folders if self._storage.exists(folder)]
 
-    def _files(self, folders: Iterable[str]) -> DataFrame:
+    def _files(self, folders: list[str]) -> DataFrame:
         """The files below the folders, each with the ``ADDRESS`` of the object that it is, or is a part of."""
-        present = [escape_glob(folder) for folder in folders if self._storage.exists(folder)]
         address = F.regexp_replace(F.substr("path", F.lit(len(self._root) + 2)), _PART_FILE, "")
         return (
-            self._spark.read.load(present, "binaryFile", recursiveFileLookup=True)
-            .select("path", "_metadata.file_path", "length", "modificationTime", address.alias("address"))
+            self._spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+            .select("path", F.expr(f"{_FILE_ID} AS file_id"), "length", "modificationTime", address.alias("address"))
             .where("contains(address, '/') AND NOT contains(address, ':')")
             .selectExpr(
-                "* EXCEPT (file_path, address)",
-                "file_path AS uri",
+                "* EXCEPT (address)",
                 "substring_index(address, '/', 1) AS bucket_name",
                 "substr(address, instr(address, '/') + 1) AS object_key",
             )
-            .distinct()
         )
 
 
@@ -122,7 +129,7 @@ def _records(lines: DataFrame, files: DataFrame) -> DataFrame:
         .withColumn("first_no", F.shiftleft(rank - 1, _LINE_BITS))
         .withColumn("header_no", F.min("first_no").over(same_file))
         .withColumn("is_multiline", F.max("flips").over(same_file) == 1)
-        .drop("path", "uri", "flips")
+        .drop("path", "flips")
     )
     numbered = lookup(lines, splits, split).withColumn("line_no", F.expr("first_no + (place - first_place)"))
     columns = ["object_id", "header_no", "line_no", "line"]

@@ -80,7 +80,10 @@ class TableStore(ObjectStore):
         return self._listing
 
     def records(self, objects: DataFrame | Pinned) -> DataFrame:
-        return self._spread(records_of(self._records, objects))
+        ids = pin(objects.select("object_id"))
+        records = records_of(self._records, ids)
+        # Picking out very many objects takes a shuffle, which is not to be repeated for every pass.
+        return self._spread(records) if ids.can_broadcast else checkpoint(records)
 
     def all_records(self) -> DataFrame:
         """The records of all objects, listed or not."""

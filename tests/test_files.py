@@ -43,15 +43,16 @@ def test_files_that_are_read_in_many_splits_come_back_whole(spark, tmp_path):
     notes = [(n, f'line\r\n{n},"looks, like",a record\n\n' * (n % 5) + "end") for n in range(60)]
     with put(tmp_path, "ingest/a/notes [1] é%.csv", "").open("w", newline="") as file:
         csv.writer(file).writerows([("id", "note"), *notes])
-    put(tmp_path, "ingest/a/plain.csv", "\ufeffn\r\n\r\n" + "".join(f"{n}\r\n" for n in range(900)) + "900")
+    put(tmp_path, "ingest/a/nested/plain.csv", "\ufeffn\r\n\r\n" + "".join(f"{n}\r\n" for n in range(900)) + "900")
     put(tmp_path, "ingest/a/cut.csv", 'n,note\n1,"never closed\n2,x\n')
+    put(tmp_path, "ingest/a/unreadable.gz", "not compressed")
     put(tmp_path, "ingest/a/readme.txt", "n\n1\n")
     put(tmp_path, "ingest/a/latin.csv", "").write_bytes("town\nGenève\n".encode("latin-1"))
 
     lake, store = Lake.scratch(session), FileStore(session, str(tmp_path))
     converted = {row.object_key: row for row in convert_objects(lake, store, store.listing(), "out").collect()}
     assert sorted(read_back(lake, converted["a/notes [1] é%.csv"].folder)) == notes
-    assert sorted(read_back(lake, converted["a/plain.csv"].folder)) == [(n,) for n in range(901)]
+    assert sorted(read_back(lake, converted["a/nested/plain.csv"].folder)) == [(n,) for n in range(901)]
     assert (converted["a/cut.csv"].status, converted["a/readme.txt"].status) == ("bad_csv", "not_csv")
     assert converted["a/latin.csv"].status == "bad_csv"
     assert len(parquet_files(lake, "out")) == 2
