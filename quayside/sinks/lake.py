@@ -189,10 +189,9 @@ class Lake:
 
         Without ``columns``, their footers give the schema. Raises TableExistsError for a published table's name.
         """
-        if self.in_catalog(name):
-            if self.receipt(name):
-                raise TableExistsError(name)
-            self.unmount(name)
+        if self.receipt(name):
+            raise TableExistsError(name)
+        self.unmount(name)
         namespace = checked_name(name).split(".")[0]
         if namespace not in self._known_namespaces and not self.spark.catalog.databaseExists(self.prefix + namespace):
             self._create_namespace(namespace, f"{_JOB_STATE}/namespaces/{namespace}-{unique_token()}")
@@ -200,8 +199,15 @@ class Lake:
         self._create_table(name, self.storage.qualified(path), columns)
 
     def unmount(self, name: str) -> None:
-        """Drop a table from the catalog. Its files stay."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(name)}")
+        """Drop a table from the catalog and leave its files.
+
+        Raises TableExistsError for a table that the catalog manages, since dropping that would delete them.
+        """
+        if not self.in_catalog(name):
+            return
+        if self.spark.catalog.getTable(self.sql_name(name)).tableType != "EXTERNAL":
+            raise TableExistsError(name)
+        self.spark.sql(f"DROP TABLE {self.sql_name(name)}")
 
     @contextmanager
     def view(self, name: str, rows: DataFrame) -> Iterator[str]:

@@ -108,6 +108,15 @@ def test_dropping_a_mounted_table_leaves_its_files(spark, lake, tmp_path):
     assert spark.read.parquet(folder).count() == 3
 
 
+def test_a_mount_displaces_neither_a_published_nor_a_managed_table(spark, lake, tmp_path):
+    lake.publish(spark.range(1), "a.published")
+    spark.range(1).write.saveAsTable(lake.sql_name("a.managed"))
+    for name in ("a.published", "a.managed"):
+        with pytest.raises(TableExistsError):
+            lake.mount(name, str(tmp_path), "id BIGINT")
+        assert rows_of(lake.table(name)) == [(0,)]
+
+
 def test_tables_are_snappy_with_bounded_row_groups(spark, lake):
     lake.publish(spark.range(0, 250_000, 1, 1), "a.t")
     footer = pq.read_metadata(*parquet_files(lake, "a"))
