@@ -18,6 +18,8 @@ from quayside.operators.pinning import Pinned, pin
 
 # Texts that stand for null in a column whose other values have a type.
 NULL_MARKERS = ["NULL", "null", "NA", "N/A", "\\N"]
+# More lines than this before the first regular one are no title but data of another shape.
+MAX_TITLE_LINES = 20
 
 
 @dataclass(frozen=True)
@@ -142,7 +144,7 @@ def _vote_on_structure(lines: DataFrame) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame, files: Pinned) -> DataFrame:
-    """Add to each line its file's columns and its ``fields``, which are null unless there are enough of them."""
+    """Add to each line its file's columns and its ``fields``, which are null unless their number is right."""
     text, delimiter = F.col("text"), F.col("delimiter")
     quoted = _choose(F.col("quoting"), [quoting.values(text, delimiter) for quoting in _QUOTINGS])
     fields = F.when(text.contains('"') | text.contains("'"), quoted).otherwise(
@@ -153,6 +155,8 @@ def _with_fields(lines: DataFrame, files: Pinned) -> DataFrame:
 
 
 def _format_mask(value: Column, standard_mask: Column) -> Column:
+    """The formats that a value fits. An integer also fits a decimal comma, and a full time one without seconds."""
+
     def bits(*names: str) -> int:
         return sum(_FORMAT_BITS[name] for name in names)
 
@@ -225,12 +229,10 @@ def standardise(records: DataFrame, dialects: Pinned) -> DataFrame:
             field = field.when(format_name == local.name, local.standardised(value))
         return field.otherwise(value)
 
-    files = dialects.select(
-        "object_id", "delimiter", "quoting", "n_columns", "first_no", "has_header", "column_formats"
-    )
     formats = F.expr("IF(has_header AND record_no = first_no, array_repeat('string', n_columns), column_formats)")
-    line = F.coalesce(F.array_join(F.zip_with("fields", formats, standard_field), ","), F.lit('"'))
-    rewritten = evaluate_once(_with_fields(_lines(records), files).where("record_no >= first_no"), line=line)
+    is_usable = F.isnotnull("fields") & (F.col("n_title_lines") <= MAX_TITLE_LINES)
+    line = F.when(is_usable, F.array_join(F.zip_with("fields", formats, standard_field), ",")).otherwise('"')
+    rewritten = evaluate_once(_with_fields(_lines(records), dialects).where("record_no >= first_no"), line=line)
     added_headers = dialects.rows.where("NOT has_header").selectExpr(
         "object_id", "first_no - 1", "repeat(',', n_columns - 1)"
     )

@@ -26,12 +26,13 @@ class OrderedRows:
     blocks: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    n_blocks: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
         """Cut the rows into blocks. Range bounds are sampled, so the cut is checkpointed to hold it still."""
-        blocks = rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
-        return cls(checkpoint(blocks), tuple(keys), tuple(order))
+        blocks = checkpoint(rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id()))
+        return cls(blocks, tuple(keys), tuple(order), blocks.rdd.getNumPartitions())
 
     @property
     def rows(self) -> DataFrame:
@@ -91,12 +92,16 @@ class OrderedRows:
         Only groups that span blocks need any, and only the first and last group of a block can. So the
         broadcast holds at most two rows per block, however many rows and groups there are.
         """
-        n_blocks = F.count("*").over(self._across_blocks.rowsBetween(_FIRST, _LAST))
+        # With a single block, this constant filter lets the optimiser drop the whole summary.
+        summarised = self.blocks.where(F.lit(self.n_blocks > 1))
+        n_spanned = F.count("*").over(self._across_blocks.rowsBetween(_FIRST, _LAST))
         spanning = (
-            self.blocks.groupBy(*self.keys, _BLOCK)
+            summarised.groupBy(*self.keys, _BLOCK)
             .agg(summary.alias("_summary"))
-            .withColumns({**carries(F.col("_summary")), "_n_blocks": n_blocks})
-            .where("_n_blocks > 1")
-            .drop("_summary", "_n_blocks")
+            .withColumns({**carries(F.col("_summary")), "_n_spanned": n_spanned})
+            .where("_n_spanned > 1")
+            .drop("_summary", "_n_spanned")
         )
-        return self.blocks.join(F.broadcast(spanning), [*self.keys, _BLOCK], "left")
+        # The window that follows would place blocks by a hash, and give some tasks several of them.
+        one_per_task = self.blocks.repartitionById(max(self.n_blocks, 1), _BLOCK)
+        return one_per_task.join(F.broadcast(spanning), [*self.keys, _BLOCK], "left")

@@ -131,6 +131,7 @@ DIALECT_CASES = {
     "only text": (["name,town", 'Ann,5" disk'], (",", '"', '"', 0, True, ["string"] * 2), [("Ann", '5" disk')]),
     "one column": (["7", "N/A", "9"], (",", '"', '"', 0, False, ["bigint"]), [(7,), (9,), (None,)]),
     "header alone": (["a;b"], (";", '"', '"', 0, True, ["string"] * 2), []),
+    "two shapes": (["1,2"] * 21 + ["1,2,3"] * 30, (",", '"', '"', 21, False, ["bigint"] * 3), None),
     "ragged": (["a,b", "1,2", "3,4", "5"], (",", '"', '"', 0, True, ["bigint"] * 2), None),
 }
 

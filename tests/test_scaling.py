@@ -1,6 +1,7 @@
 """The operators that keep hot keys and long groups out of single tasks give the plain results."""
 
 import random
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -70,7 +71,8 @@ def test_ordered_rows_equal_plain_windows(spark, keys):
     rows = skewed_rows(session, 900).dropna()
     is_kept = ~F.col("place").between(100**2, 700**2)
     ordered = OrderedRows.of(rows, keys, ["place"])
-    assert ordered.blocks.groupBy("_block").count().agg(F.max("count")).first()[0] < 100
+    tasks = ordered.with_row_number("n").rows.select("n", F.spark_partition_id().alias("task")).collect()
+    assert max(Counter(row.task for row in tasks).values()) < 1.5 * len(tasks) / 20
 
     actual = (
         ordered.with_running_sum(F.col("value"), "so_far", "total")
