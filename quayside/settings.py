@@ -15,9 +15,11 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A consumer that runs for months checkpoints in every batch; let Spark drop what is out of use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # One batch of the ingest alone generates about as many classes as Spark keeps by default.
+    # Keep generated classes from batch to batch and share them between streams; one batch fills the default cache.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Profiles keep one sketch per column. Beyond this many, 128 by default, Spark would sort all their values.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Recording the Python call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
