@@ -184,9 +184,9 @@ def guess_dialects(records: DataFrame) -> Pinned:
     cells = _with_fields(lines, structures).selectExpr(
         "object_id", "record_no - first_no AS offset", "posexplode_outer(IF(record_no < first_no, NULL, fields))"
     )
-    masks = evaluate_once(cells, standard_mask=spelling.fit_mask("col"))
     columns = (
-        evaluate_once(masks, mask=_format_mask(F.col("col"), F.col("standard_mask")))
+        cells.withColumn("standard_mask", spelling.fit_mask("col"))
+        .withColumn("mask", _format_mask(F.col("col"), F.col("standard_mask")))
         .groupBy("object_id", "pos")
         .agg(
             F.expr("count_if(offset < 0) AS n_title_lines"),
@@ -224,7 +224,8 @@ def standardise(records: DataFrame, dialects: Pinned) -> DataFrame:
 
     def standard_field(value: Column, format_name: Column) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-        field = F.when(format_name == "string", quoted).when(value.isin(NULL_MARKERS), "")
+        text = F.when(value.rlike(r'[",;|\t\r\n]'), quoted).otherwise(value)
+        field = F.when(format_name == "string", text).when(value.isin(NULL_MARKERS), "")
         for local in _FORMATS:
             field = field.when(format_name == local.name, local.standardised(value))
         return field.otherwise(value)
