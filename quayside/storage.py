@@ -46,6 +46,10 @@ class Storage:
         finally:
             self.discard(folder)
 
+    def setting(self, name: str) -> str | None:
+        """A setting of the session's Hadoop configuration."""
+        return self._conf.get(name)
+
     def qualified(self, location: str) -> str:
         """The location as an absolute path with its scheme, which means the same on every machine."""
         file_system, path = self._open(location)
@@ -89,10 +93,14 @@ class Storage:
 
     def write_text(self, location: str, text: str) -> None:
         """Make ``text`` the content of a small UTF-8 file."""
+        self.write_bytes(location, text.encode())
+
+    def write_bytes(self, location: str, content: bytes) -> None:
+        """Make ``content`` the content of a small file."""
         file_system, path = self._open(location)
         stream = file_system.create(path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
