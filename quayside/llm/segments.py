@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterable, Sequence
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +14,15 @@ _MAX_REMEMBERED = 300_000
 _MAX_REMEMBERED_BYTES = 48
 
 
+def pack_ids(ids: Sequence[int]) -> bytes:
+    """Token ids in the form in which a :class:`SegmentMemo` takes them from its tokenizer."""
+    return array("i", ids).tobytes()
+
+
 class SegmentMemo:
     """Applies a tokenizer to segments that no token reaches across, and remembers a bounded number of results."""
 
-    def __init__(self, tokenise: Callable[[list[str]], Iterable[Sequence[int]]]) -> None:
+    def __init__(self, tokenise: Callable[[str], bytes]) -> None:
         self._tokenise = tokenise
         self._known: dict[bytes, bytes] = {}
 
@@ -35,8 +40,8 @@ class SegmentMemo:
     def _packed_ids(self, segments: list[bytes]) -> list[bytes]:
         packed = list(map(self._known.get, segments))
         missing = [no for no, ids in enumerate(packed) if ids is None]
-        for no, ids in zip(missing, self._tokenise([segments[no].decode() for no in missing])):
-            packed[no] = pack(f"={len(ids)}i", *ids)
+        for no in missing:
+            packed[no] = self._tokenise(segments[no].decode())
         if len(self._known) + len(missing) > _MAX_REMEMBERED:
             # Start again from the present segments, among which the common ones are.
             self._known.clear()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from quayside.llm.frames import batch_function, text_function, with_fields
-from quayside.llm.segments import SegmentMemo, byte_pairs, pairs_inside
+from quayside.llm.segments import SegmentMemo, byte_pairs, pack_ids, pairs_inside
 from quayside.llm.texts import Texts, as_lists, as_struct, offsets_of
 from quayside.llm.viterbi import MergeSearch, UnigramSearch
 from quayside.llm.vocabularies import read_vocabulary
@@ -122,20 +122,21 @@ class PieceModel:
 
     @cached_property
     def _memo(self) -> SegmentMemo:
-        ids, byte_ids, unknown = self._ids, self._byte_ids, [self._processor.unk_id()]
-        scores = {piece: self._processor.get_score(no) for piece, no in ids.items()}
+        scores = {piece: self._processor.get_score(no) for piece, no in self._ids.items()}
         search = MergeSearch(scores) if self._model_type == _BYTE_PAIR else UnigramSearch(scores)
+        packed = {piece: pack_ids([no]) for piece, no in self._ids.items()}
 
-        def tokenise(segment: str) -> list[int]:
-            found = []
-            for piece in search.pieces(segment):
-                if piece in ids:
-                    found.append(ids[piece])
-                else:
-                    found += [byte_ids[byte] for byte in piece.encode()] if byte_ids else unknown
-            return found
+        def tokenise(segment: str) -> bytes:
+            runs = search.commits(segment)
+            return b"".join([packed.get(piece) or self._fallback(piece) for run in runs for piece in run])
 
-        return SegmentMemo(lambda segments: map(tokenise, segments))
+        return SegmentMemo(tokenise)
+
+    def _fallback(self, character: str) -> bytes:
+        """The packed ids of a character that is no piece."""
+        if self._byte_ids:
+            return pack_ids([self._byte_ids[byte] for byte in character.encode()])
+        return pack_ids([self._processor.unk_id()])
 
     @cached_property
     def _surfaces(self) -> pa.Array:

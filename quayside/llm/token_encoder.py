@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from quayside.llm.segments import SegmentMemo, byte_pairs, pairs_inside
+from quayside.llm.segments import SegmentMemo, byte_pairs, pack_ids, pairs_inside
 from quayside.llm.texts import Texts, byte_class
 
 _WHITESPACE = byte_class(rb"[\x20\x09-\x0D]")
@@ -52,7 +52,7 @@ class TokenEncoder:
     def encode(self, strings: pa.Array) -> pa.ListArray:
         """The ids of each text, without added special tokens."""
         if not self._by_word:
-            return pa.array(self._tokenise(strings.to_pylist()), pa.list_(pa.int32()))
+            return pa.array(map(self._tokenise, strings.to_pylist()), pa.list_(pa.int32()))
         texts = Texts.of(strings)
         ends_visible = texts.mask(_VISIBLE) | np.roll(texts.mask(_TWO_BYTE_LEAD), 1)
         may_cut = ends_visible[:-1] & texts.mask(_WHITESPACE)[1:]
@@ -73,8 +73,8 @@ class TokenEncoder:
 
     @cached_property
     def _memo(self) -> SegmentMemo:
-        return SegmentMemo(self._tokenise)
+        return SegmentMemo(lambda segment: pack_ids(self._tokenise(segment)))
 
-    def _tokenise(self, texts: list[str]) -> list[list[int]]:
+    def _tokenise(self, text: str) -> list[int]:
         # One text at a time: the batch call would start a thread per core in each of Spark's workers.
-        return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids

@@ -1,52 +1,82 @@
 """Streaming Viterbi search for the pieces of a text.
 
-Only the best paths to the last few boundaries are held, as many as the longest piece has characters, since no
-later piece can start further back. Whatever lies before the boundary on which they all converge is final.
+The trail holds, for each boundary since the last commit, the last piece of the best path to it. That piece's
+length is the backpointer. Only the paths to the latest boundaries survive, as many as the longest piece has
+characters, since no later piece can start further back. Whatever lies before the boundary on which they all
+converge is final, and is committed and dropped from the trail.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections import deque
-from collections.abc import Iterable, Iterator, Mapping
-from functools import lru_cache
+from collections.abc import Callable, Hashable, Iterator, Mapping
+from functools import partial
 
-_REMEMBERED = 1 << 17
+_MAX_REMEMBERED = 500_000
 _UNKNOWN_PENALTY = 10.0
 
-# A path is a list of its last piece, the path before that piece, where the piece ends, and the total score.
-_PIECE, _BEFORE, _END, _SCORE = range(4)
+
+class _Table(dict):
+    """A table whose entries are worked out on first use."""
+
+    __slots__ = ("_compute",)
+
+    def __init__(self, compute: Callable) -> None:
+        self._compute = compute
+
+    def __missing__(self, key: Hashable) -> object:
+        return self.setdefault(key, self._compute(key))
 
 
 class PieceSearch(ABC):
-    """The search over pieces with ``scores``. A character that is no piece passes as a piece of its own."""
+    """The search over pieces with ``scores``. A character that is no piece passes as a piece of its own.
+
+    A state stands for the longest end of the text read so far that some piece begins with. It maps the next
+    character to the next state and to the candidates: the pieces that end there, longest first.
+    """
 
     def __init__(self, scores: Mapping[str, float]) -> None:
         self._scores = scores
         self._longest = max(map(len, scores), default=1)
         self._beginnings = {piece[:length] for piece in scores for length in range(len(piece) + 1)}
-        self._advance = lru_cache(_REMEMBERED)(self._pieces_ending)
-
-    def pieces(self, characters: Iterable[str]) -> Iterator[str]:
-        """Give the pieces of the best path while the characters are still being read."""
-        advance, extend, longest = self._advance, self._best_extension, self._longest
-        window, tail = deque([["", None, 0, 0.0]], longest), ""
-        for end, character in enumerate(characters, 1):
-            tail, candidates = advance(tail + character)
-            window.append(extend(window, candidates, end))
-            if end % longest == 0:
-                yield from _commit(_convergence(window))
-        yield from _commit(window[-1])
-
-    def _pieces_ending(self, recent: str) -> tuple[str, tuple[str, ...]]:
-        """The longest end of ``recent`` that a piece begins with, and the pieces that end it, longest first."""
-        ends = [recent[start:] for start in range(len(recent))]
-        tail = next((end for end in ends if end in self._beginnings), "")
-        return tail, tuple(end for end in ends if end in self._scores or len(end) == 1)
+        self._states = _Table(lambda tail: _Table(partial(self._step, tail)))
+        self._n_remembered = 0
+
+    def commits(self, text: str) -> Iterator[list[str]]:
+        """The pieces of the best path, in runs that are given as soon as a window of further text settles them."""
+        longest, state, trail = self._longest, self._states[""], [""]
+        totals = deque([0.0], longest)
+        for start in range(0, len(text), longest):
+            if start:
+                yield _commit(trail, _convergence(trail, longest))
+            state = self._extend(state, trail, totals, text[start : start + longest])
+        yield _commit(trail, len(trail) - 1)
+
+    def _step(self, tail: str, character: str) -> tuple[_Table, tuple]:
+        self._make_room()
+        ends = [tail[start:] + character for start in range(len(tail) + 1)]
+        state = self._states[next((end for end in ends if end in self._beginnings), "")]
+        return state, tuple((end, -len(end), self._cost(end)) for end in ends if end in self._scores or len(end) == 1)
+
+    def _make_room(self) -> None:
+        """Count a new table entry, and start afresh when there are too many."""
+        self._n_remembered += 1
+        if self._n_remembered > _MAX_REMEMBERED:
+            self._n_remembered = 0
+            for table in self._tables():
+                table.clear()
+
+    def _tables(self) -> list[_Table]:
+        return list(self._states.values())
 
     @abstractmethod
-    def _best_extension(self, window: deque[list], candidates: tuple[str, ...], end: int) -> list:
-        """The best path to ``end``, which is a path in the window followed by one of the candidates."""
+    def _cost(self, piece: str) -> object:
+        """What :meth:`_extend` needs to know of a candidate."""
+
+    @abstractmethod
+    def _extend(self, state: _Table, trail: list[str], totals: deque[float], characters: str) -> _Table:
+        """Add the best last piece at each of the characters to the trail, and give the state after them."""
 
 
 class UnigramSearch(PieceSearch):
@@ -56,14 +86,16 @@ class UnigramSearch(PieceSearch):
         super().__init__(scores)
         self._unknown = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
 
-    def _best_extension(self, window: deque[list], candidates: tuple[str, ...], end: int) -> list:
-        best = None
-        for piece in candidates:
-            before = window[-len(piece)]
-            score = before[_SCORE] + self._scores.get(piece, self._unknown)
-            if best is None or score > best[_SCORE]:
-                best = [piece, before, end, score]
-        return best
+    def _cost(self, piece: str) -> float:
+        return self._scores.get(piece, self._unknown)
+
+    def _extend(self, state: _Table, trail: list[str], totals: deque[float], characters: str) -> _Table:
+        for character in characters:
+            state, candidates = state[character]
+            total, _, piece = max([(totals[back] + score, -back, piece) for piece, back, score in candidates])
+            trail.append(piece)
+            totals.append(total)
+        return state
 
 
 class MergeSearch(PieceSearch):
@@ -75,17 +107,26 @@ class MergeSearch(PieceSearch):
 
     def __init__(self, scores: Mapping[str, float]) -> None:
         super().__init__(scores)
-        self._may_follow = lru_cache(_REMEMBERED)(self._survive_merging)
+        self._predecessors = _Table(lambda right: _Table(partial(self._survive_merging, right=right)))
+
+    def _cost(self, piece: str) -> _Table | None:
+        # Exactly one candidate is allowed, so the last, a single character, needs no test.
+        return self._predecessors[piece] if len(piece) > 1 else None
 
-    def _best_extension(self, window: deque[list], candidates: tuple[str, ...], end: int) -> list:
-        for piece in candidates:
-            before = window[-len(piece)]
-            # Exactly one candidate is allowed, so the last, a single character, needs no test.
-            if len(piece) == 1 or self._may_follow(before[_PIECE], piece):
-                break
-        return [piece, before, end, 0.0]
+    def _extend(self, state: _Table, trail: list[str], totals: deque[float], characters: str) -> _Table:
+        for character in characters:
+            state, candidates = state[character]
+            for piece, back, may_follow in candidates:
+                if may_follow is None or may_follow[trail[back]]:
+                    trail.append(piece)
+                    break
+        return state
+
+    def _tables(self) -> list[_Table]:
+        return [*super()._tables(), *self._predecessors.values()]
 
     def _survive_merging(self, left: str, right: str) -> bool:
+        self._make_room()
         symbols = list(left + right)
         while True:
             pairs = enumerate(map(str.__add__, symbols, symbols[1:]))
@@ -96,20 +137,21 @@ class MergeSearch(PieceSearch):
             symbols[place] += symbols.pop(place + 1)
 
 
-def _convergence(window: Iterable[list]) -> list:
-    """The longest path that all those in the window begin with."""
-    open_paths = {path[_END]: path for path in window}
-    while len(open_paths) > 1:
-        before = open_paths.pop(max(open_paths))[_BEFORE]
-        open_paths[before[_END]] = before
-    return open_paths.popitem()[1]
-
-
-def _commit(path: list) -> Iterator[str]:
-    """Take the pieces off the path, which frees their memory."""
-    pieces, step = [], path
-    while step[_BEFORE] is not None:
-        pieces.append(step[_PIECE])
-        step = step[_BEFORE]
-    path[_BEFORE] = None
-    return reversed(pieces)
+def _convergence(trail: list[str], window: int) -> int:
+    """The last boundary that the paths to all of the latest ``window`` boundaries pass."""
+    open_ends = set(range(len(trail) - window, len(trail)))
+    while len(open_ends) > 1:
+        end = max(open_ends)
+        open_ends.remove(end)
+        open_ends.add(end - len(trail[end]))
+    return open_ends.pop()
+
+
+def _commit(trail: list[str], boundary: int) -> list[str]:
+    """The pieces on the path to the boundary, at which the trail starts from now on."""
+    pieces, end = [], boundary
+    while end:
+        pieces.append(piece := trail[end])
+        end -= len(piece)
+    del trail[:boundary]
+    return pieces[::-1]
