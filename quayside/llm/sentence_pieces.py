@@ -96,7 +96,8 @@ class PieceModel:
         first = np.append(known, self._processor.unk_id())[np.searchsorted(surfaces.offsets, places[:-1], "right") - 1]
         starts = places[:-1] + self._has_added_space[first]
         texts = [surfaces.data[start:end].decode(errors="replace") for start, end in zip(starts, places[1:])]
-        return pa.array(texts, pa.string())
+        drops_leading_spaces = self._processor.normalize(" a") == self._processor.normalize("a")
+        return pa.array([text.lstrip(" ") for text in texts] if drops_leading_spaces else texts, pa.string())
 
     @cached_property
     def _processor(self) -> SentencePieceProcessor:
