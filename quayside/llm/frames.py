@@ -98,7 +98,8 @@ def checkpoint_and_free(rows: DataFrame) -> DataFrame:
     before = conf.get(_FREE_SHUFFLES)
     conf.set(_FREE_SHUFFLES, "true")
     try:
-        return checkpoint(rows)
+        # A DataFrame reads the setting when it is made.
+        return checkpoint(rows.select("*"))
     finally:
         conf.set(_FREE_SHUFFLES, before)
 

@@ -3,7 +3,8 @@
 A difference cover is a set of remainders in which every remainder is the difference of two members. Wherever two
 equal windows start, some common shift below the period therefore puts both on cover positions. So it is enough
 to hash short anchors at those positions: equal windows always share one. Only anchors that occur twice are then
-extended to the windows around them, and those are told apart by 128-bit hashes.
+extended to the windows around them, and those are told apart by 96-bit hashes. With a trillion different
+windows among them, the chance that any two are confused is below one in a hundred thousand.
 """
 
 from __future__ import annotations
@@ -97,7 +98,7 @@ class SubstringDedup:
         shared = _by_document(anchors.withColumn("shared", is_shared).where("shared"), "anchors")
 
         # Every occurrence of a repeated window is a candidate, so all but the first of each candidate must go.
-        candidates = map_slices(texts.join(shared, _DOCUMENT), self._windows, f"high bigint, low bigint, {places}")
+        candidates = map_slices(texts.join(shared, _DOCUMENT), self._windows, f"high bigint, low int, {places}")
         firsts = candidates.groupBy("high", "low").agg(F.min(F.struct(*_DOCUMENT, "position")).alias("first"))
         firsts = _by_document(firsts.select("first.*"), "firsts")
 
@@ -133,7 +134,7 @@ class SubstringDedup:
         words = Texts.of(batch["text"]).words()
         starts = np.flatnonzero(self._extended(words, batch["anchors"]))
         high, low = (sequence_hashes(words.hashes(seed), starts, self.window_words).view(np.int64) for seed in (1, 2))
-        return {"high": high, "low": low, **_places(batch, words, starts)}
+        return {"high": high, "low": (low >> 32).astype(np.int32), **_places(batch, words, starts)}
 
     def _cut(self, strings: pa.Array, anchors: pa.ListArray, firsts: pa.ListArray) -> pa.Array:
         texts = Texts.of(strings)
