@@ -20,15 +20,19 @@ def with_parsed(rows: DataFrame, text: str, shape: str, name: str) -> DataFrame:
     ``shape`` is a struct type whose leaves are ``VARIANT``. A part that is absent or has another shape is null,
     while a leaf that is a JSON ``null`` is not.
     """
-    # The flag at the end of this envelope is only reached if nothing follows the document.
-    envelope = F.concat(F.lit('{"documents":['), text, F.lit('],"is_whole":true}'))
-    fields = f"documents: ARRAY<{shape}>, is_whole: BOOLEAN, odd: STRING"
+    # The text stands in a list between two seals. They are digests of the text, which it therefore cannot hold,
+    # so no text can close the list or open another one without losing a seal.
+    seal = F.concat(F.lit('{"_seal":"'), "_seal", F.lit('"}'))
+    envelope = F.concat(F.lit('{"documents":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    fields = f"documents: ARRAY<{shape.replace('<', '<_seal: VARIANT, ', 1)}>, odd: STRING"
+    rows = rows.withColumn("_seal", F.md5(text))
     # from_json skips unwanted fields quickly but gives up on unexpected shapes. Those few are parsed in full.
     quick = evaluate_once(rows, _quick=F.from_json(envelope, f"STRUCT<{fields}>", _STANDARD_JSON))
     in_full = F.try_variant_get(F.try_parse_json(envelope), "$", f"STRUCT<{fields}>")
     parsed = evaluate_once(quick, _parsed=F.when(F.isnull("_quick.odd"), F.col("_quick")).otherwise(in_full))
-    document = "CASE WHEN _parsed.is_whole AND size(_parsed.documents) = 1 THEN get(_parsed.documents, 0) END"
-    return evaluate_once(parsed, **{name: F.expr(document)}).drop("_quick", "_parsed")
+    sealed = " AND ".join(f"try_cast(get(_parsed.documents, {end})._seal AS STRING) = _seal" for end in (0, 2))
+    document = f"CASE WHEN size(_parsed.documents) = 3 AND {sealed} THEN get(_parsed.documents, 1) END"
+    return evaluate_once(parsed, **{name: F.expr(document)}).drop("_seal", "_quick", "_parsed")
 
 
 def leaf(path: str, sql_type: str = "string") -> Column:

@@ -129,6 +129,8 @@ def test_json_is_read_strictly(spark):
         '{"a": {"b": "text"}, "c": "no object"}': "text",
         **dict.fromkeys(['{"a": {"b": 7}}', '{"a": {"B": "x"}}', '{"a": "x"}', "{'a': {'b': 'x'}}", "", "null", None]),
         **dict.fromkeys('{"a": {"b": "x"}' + ending for ending in ["", "} x", "}}", "}]}", "},{}", ",}"]),
+        **dict.fromkeys('{"a": {"b": "x"}}' + forgery for forgery in ['],"x":[1', '],"is_whole":true} x', ",{}]} x"]),
+        '{}],"documents":[{},{"a": {"b": "x"}}': None,
     }
     rows = frame(spark, [(text,) for text in cases], "x STRING")
     parsed = strict_json.with_parsed(rows, "x", "STRUCT<a: STRUCT<b: VARIANT>, c: STRUCT<d: VARIANT>>", "doc")
