@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions import times
 from quayside.operators import notifications, reconciliation, sessions
+from quayside.operators.pinning import checkpoint
 from quayside.sinks.batch_log import BatchLog, RunningTable
 from quayside.sinks.lake import Lake
 from quayside.sources.queue import FolderQueue
@@ -27,6 +28,7 @@ _DELIVERY_SCHEMA = (
     "head_path STRING, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, n_uploads BIGINT, n_files BIGINT, "
     "last_message_id BIGINT"
 )
+_REVISION_SCHEMA = f"{_DELIVERY_SCHEMA}, weight BIGINT"
 
 
 def message_archive(lake: Lake, messages: DataFrame, run_no: int) -> Archive:
@@ -96,6 +98,21 @@ def _time_of(rows: DataFrame, aggregate: Column) -> Column:
     return F.lit(rows.agg(aggregate.cast("string")).first()[0]).cast("timestamp_ntz")
 
 
+class ReloadRequests:
+    """The requests to reload a folder, of which each delivery has one that is live.
+
+    ``changes`` is the queue to follow. A row with a ``weight`` of 1 makes a request. When a late upload revises
+    the delivery, the same row with -1 withdraws it, in one step with the request that supersedes it.
+    """
+
+    def __init__(self, changes: FolderQueue) -> None:
+        self.changes = changes
+
+    def read(self) -> DataFrame:
+        """The live requests."""
+        return _net_revisions(self.changes.read()).drop("weight")
+
+
 class DeliveryTracker(Consumer):
     """Groups each folder's uploads into deliveries and sends one reload request for each to ``requests``.
 
@@ -106,10 +123,10 @@ class DeliveryTracker(Consumer):
 
     def __init__(self, lake: Lake, max_pause_seconds: int = MAX_PAUSE_SECONDS, name: str = "deliveries") -> None:
         super().__init__(lake, name)
-        self.requests = FolderQueue(lake.spark, self.state_path("requests"), _DELIVERY_SCHEMA)
+        self.requests = ReloadRequests(FolderQueue(lake.spark, self.state_path("requests"), _REVISION_SCHEMA))
         self._max_pause_seconds = max_pause_seconds
         self._uploads = BatchLog(lake.spark, self.state_path("uploads"), _UPLOAD_SCHEMA)
-        revisions = BatchLog(lake.spark, self.state_path("table"), f"{_DELIVERY_SCHEMA}, weight BIGINT")
+        revisions = BatchLog(lake.spark, self.state_path("table"), _REVISION_SCHEMA)
         self._table = RunningTable(revisions, _net_revisions)
 
     def deliveries(self) -> DataFrame:
@@ -118,7 +135,7 @@ class DeliveryTracker(Consumer):
 
     def flush(self) -> None:
         """Request the reload of the deliveries that are still open, for when the input has ended."""
-        self._request(F.lit(True))
+        self._request(F.lit(True), F.lit(True))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         self._uploads.append(notifications.decode(batch).where(notifications.is_upload()), batch_id)
@@ -136,8 +153,14 @@ class DeliveryTracker(Consumer):
 
         last_requested = _time_of(self.requests.read(), F.max("ended_at"))
         may_be_unrequested = is_reached | last_requested.isNull() | (ended_at >= last_requested)
-        self._request(may_be_unrequested & (ended_at < latest - pause))
-
-    def _request(self, is_due: Column) -> None:
-        due, requested = self.deliveries().where(is_due), self.requests.read().where(is_due)
-        self.requests.send(due.join(requested, "last_message_id", "anti"))
+        self._request(may_be_unrequested, ended_at < latest - pause)
+
+    def _request(self, in_question: Column, is_over: Column) -> None:
+        """Request the deliveries in question that are over, and renew the requests of those that have changed."""
+        deliveries, live = self.deliveries().where(in_question), self.requests.read().where(in_question)
+        outdated = checkpoint(live.exceptAll(deliveries))
+        # A delivery only ever grows, so the one that supersedes a request is the one that spans it.
+        spans = F.expr("old.head_path = new.head_path AND old.started_at BETWEEN new.started_at AND new.ended_at")
+        new = checkpoint(deliveries.exceptAll(live)).alias("new")
+        due = new.where(is_over).union(new.join(outdated.alias("old"), spans, "semi")).distinct()
+        self.requests.changes.send(due.selectExpr("*", "1L AS weight").union(outdated.selectExpr("*", "-1L")))
