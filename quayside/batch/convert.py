@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from quayside import settings
 from quayside.functions import paths
-from quayside.operators.csv_files import read_headers
+from quayside.operators.csv_files import DIALECT_COLUMNS, read_headers
 from quayside.operators.inference import infer_schemas
 from quayside.operators.joins import lookup
-from quayside.operators.pinning import checkpoint
+from quayside.operators.pinning import Pinned, pin
 from quayside.sinks.lake import Lake, checked_location
 from quayside.sinks.typed_files import describe_typed_files, write_typed_files
 from quayside.sources.store import ADDRESS, ObjectStore
@@ -19,15 +19,20 @@ from quayside.storage import unique_token
 ROWS_PER_COMPACTED_FILE = 1_000_000
 
 
+def _convert(lake: Lake, records: DataFrame, destination: str) -> Pinned:
+    folder = F.concat(F.lit(f"{paths.storable(checked_location(destination))}/run-{unique_token()}/object-"), "object_id")
+    files = infer_schemas(records, read_headers(records)).select(
+        *DIALECT_COLUMNS, "column_names", "column_types", folder.alias("folder"), F.array(folder).alias("folders")
+    )
+    return write_typed_files(lake, records, files).select("object_id", "folder")
+
+
 def convert_records(lake: Lake, records: DataFrame, destination: str) -> DataFrame:
     """Write each sound file among the records as typed Parquet into a new folder below ``destination``.
 
     Returns per file its ``object_id`` and ``folder``, and ``n_rows``, ``n_nulls`` and ``column_types`` as read back.
     """
-    folder = F.concat(F.lit(f"{checked_location(destination)}/run-{unique_token()}/object-"), "object_id")
-    files = checkpoint(infer_schemas(records, read_headers(records)).withColumn("folder", folder))
-    write_typed_files(lake, records, files)
-    return files.select("object_id", "folder").join(describe_typed_files(lake, files), "folder")
+    return describe_typed_files(lake, _convert(lake, records, destination).rows)
 
 
 def convert_objects(lake: Lake, store: ObjectStore, objects: DataFrame, destination: str) -> DataFrame:
@@ -38,10 +43,11 @@ def convert_objects(lake: Lake, store: ObjectStore, objects: DataFrame, destinat
     refusal = F.when(~F.col("object_key").rlike(r"(?i)\.csv\z"), "not_csv").when(
         ~paths.has_valid_folders("object_key"), "bad_path"
     )
-    checked = objects.select("object_id", *ADDRESS, refusal.alias("refusal"))
-    converted = convert_records(lake, store.records(checked.where("refusal IS NULL")), destination)
+    checked = pin(objects.select("object_id", *ADDRESS, refusal.alias("refusal")))
+    converted = _convert(lake, lake.private_copy(store).records(checked.where("refusal IS NULL")), destination)
     status = F.expr("coalesce(refusal, IF(folder IS NULL, 'bad_csv', 'converted'))")
-    return checked.join(converted, "object_id", "left").withColumn("status", status).drop("refusal")
+    outcomes = checked.rows.join(converted.join_side, "object_id", "left").withColumn("status", status)
+    return describe_typed_files(lake, outcomes.drop("refusal"))
 
 
 def compact(

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from quayside.operators import loads
-from quayside.operators.pinning import checkpoint, pin
+from quayside.operators.pinning import pin
 from quayside.operators.routing import route_requests
 from quayside.sinks.lake import Lake
 from quayside.sinks.staged_load import StagedLoader
-from quayside.sources.store import LANDING_BUCKET, ObjectStore, PrivateStore
+from quayside.sources.store import LANDING_BUCKET, ObjectStore
 from quayside.sources.tables import SCHEMAS
 from quayside.storage import unique_token
 
@@ -41,9 +41,10 @@ def load_requests(lake: Lake, store: ObjectStore, requests: DataFrame) -> DataFr
     A request has ``request_id``, ``dag_id``, ``run_id``, ``task_id``, ``try_number`` and the JSON ``conf`` with
     ``ingest_key`` and optionally ``dataset``, ``ingest_delete`` and ``debug``. All are checked before anything
     is written, and one that fails does not stop the others. Returns each one's ``status``, its ``target_table``
-    and ``location`` if loaded, ``source_deleted`` and ``staging_kept``.
+    and ``location`` if loaded, ``source_deleted``, ``staging_kept``, the ``failure`` if its table was refused, and
+    the ``object_id`` of its source.
     """
-    store = PrivateStore(lake.spark, store, lake.state_path(_JOB, "deleted"))
+    store = lake.private_copy(store)
     routes = pin(
         route_requests(requests).selectExpr(
             "*",
@@ -58,14 +59,15 @@ def load_requests(lake: Lake, store: ObjectStore, requests: DataFrame) -> DataFr
     sources = loads.Sources(store, routes.where("status = 'ok'"))
     attempts = sources.attach(routes.rows)
     winners = loads.first_wins_and_deletes(attempts, lake.receipts().selectExpr("name AS slot"))
-    planned = checkpoint(loads.with_outcome(attempts, winners, any_deletes=True))
+    planned = loads.with_outcome(attempts, winners, any_deletes=True)
+    planned = pin(planned.withColumn("publishes", F.col("status") == "loaded").drop("is_sound"))
 
     # A load whose table exists is staged only if its staging copy is to be kept.
     staged = planned.where("status = 'loaded' OR status = 'exists' AND debug")
-    to_stage = staged.withColumn("publishes", F.col("status") == "loaded")
-    refused = StagedLoader(lake, f"{_JOB}-{unique_token()}").load(*sources.read(to_stage))
-    outcomes = planned.withColumn("status", F.when(F.col("load_no").isin(refused), "exists").otherwise(F.col("status")))
-    store.delete(outcomes.where("status = 'loaded' AND ingest_delete"))
+    results = StagedLoader(lake, f"{_JOB}-{unique_token()}").load(*sources.read(staged))
+    outcomes = planned.rows.join(results.select("load_no", "refusal", "failure"), "load_no", "left")
+    outcomes = outcomes.withColumn("status", F.coalesce("refusal", "status"))
+    store.delete(results.where("refusal IS NULL AND deletes"))
     return outcomes.selectExpr(
         "request_id",
         "status",
@@ -73,4 +75,6 @@ def load_requests(lake: Lake, store: ObjectStore, requests: DataFrame) -> DataFr
         "IF(status = 'loaded', location, NULL) AS location",
         "status = 'loaded' AND ingest_delete AS source_deleted",
         "status IN ('loaded', 'exists') AND debug AS staging_kept",
+        "failure",
+        "object_id",
     )

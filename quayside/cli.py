@@ -5,14 +5,17 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside import settings
+from quayside.batch.backfill import backfill
 from quayside.batch.convert import convert_objects
 from quayside.batch.load_by_key import load_key
 from quayside.operators.routing import DEFAULT_VERSION, Layout
 from quayside.plans import consumers, csv_reading, ingestion, messages, publishing, registry, stewardship
+from quayside.sinks.catalog_lake import open_lake
 from quayside.sinks.lake import Lake
 from quayside.sinks.register import Register
 from quayside.sources.file_store import FileStore
@@ -20,6 +23,7 @@ from quayside.sources.queue import FolderQueue
 from quayside.sources.store import GuessingStore, ObjectStore, landed
 from quayside.streaming.consumer import RESTART_DELAY_SECONDS, with_restarts
 from quayside.streaming.ingest import Ingest, IngestOptions, VersionedIngest
+from quayside.streaming.intake import Intake, raw_messages
 from quayside.streaming.monitors import message_archive
 from quayside.streaming.registration import Registration, sweep
 from quayside.streaming.reload import FolderReload
@@ -33,14 +37,25 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 
 def _store(lake: Lake, args: argparse.Namespace) -> ObjectStore:
-    files = FileStore(lake.spark, args.store)
-    return GuessingStore(files) if args.guess_dialects else files
+    store = FileStore(lake.spark, args.store)
+    if args.guess_dialects:
+        store = GuessingStore(lake.spark, store, lake.state_path("store", "skipped-titles"))
+    return lake.private_copy(store)
 
 
 def _consume(lake: Lake, args: argparse.Namespace, run: Callable[[DataFrame, float | None], None]) -> None:
-    """Drain the queue, or with ``--follow`` keep consuming it and restart after every error."""
-    stream = FolderQueue(lake.spark, args.queue).stream(args.max_files_per_batch)
-    with_restarts(lambda: run(stream, args.follow), args.restart_delay, 0 if args.follow is None else None)
+    _keep_running(args, partial(run, FolderQueue(lake.spark, args.queue).stream()))
+
+
+def _keep_running(args: argparse.Namespace, run: Callable[[float | None], None]) -> None:
+    """Drain a stream, or with ``--follow`` keep consuming it and restart after every error."""
+    with_restarts(lambda: run(args.follow), args.restart_delay, 0 if args.follow is None else None)
+
+
+def _intake(lake: Lake, args: argparse.Namespace) -> None:
+    """Give raw JSON notifications ids and times, and append them to the queue."""
+    bodies = raw_messages(lake.spark, args.lines, args.files)
+    _keep_running(args, partial(Intake(lake, FolderQueue(lake.spark, args.queue)).run, bodies))
 
 
 def _ingest(lake: Lake, args: argparse.Namespace) -> None:
@@ -53,18 +68,20 @@ def _ingest(lake: Lake, args: argparse.Namespace) -> None:
         strict=args.strict,
     )
     ingest = Ingest(lake, _store(lake, args), options)
+    run = partial(ingest.run, batch_size=args.batch_size)
     if args.follow is None:
-        _consume(lake, args, ingest.run)
+        _consume(lake, args, run)
         ingest.announcer().run()
         ingest.ledger.read().groupBy("status").count().show()
     else:
         ingest.announcer().start(args.follow)
-        _consume(lake, args, ingest.run)
+        _consume(lake, args, run)
 
 
 def _versions(lake: Lake, args: argparse.Namespace) -> None:
     """Publish each notified CSV file as a version of its table, named after its delivery folder."""
-    _consume(lake, args, VersionedIngest(lake, _store(lake, args), args.shared_bucket).run)
+    ingest = VersionedIngest(lake, _store(lake, args), args.shared_bucket)
+    _consume(lake, args, partial(ingest.run, batch_size=args.batch_size))
 
 
 def _register(lake: Lake, args: argparse.Namespace) -> None:
@@ -102,6 +119,19 @@ def _convert(lake: Lake, args: argparse.Namespace) -> None:
     lake.replace(converted, "conversions.latest").groupBy("status").count().show()
 
 
+def _backfill(lake: Lake, args: argparse.Namespace) -> int:
+    """Publish all landed deliveries of each feed as one typed table."""
+    outcomes = backfill(lake, _store(lake, args))
+    outcomes.orderBy("name").show(truncate=False)
+    return int(not outcomes.where("status = 'failed'").isEmpty())
+
+
+def _mount(lake: Lake, args: argparse.Namespace) -> None:
+    """Enter a folder of CSV files in the catalog as one all-string table, without copying it."""
+    lake.staging.mount_csv(args.table, args.folder, args.columns, args.delimiter)
+    lake.staging.table(args.table).show()
+
+
 def _recover(lake: Lake, args: argparse.Namespace) -> None:
     """Enter all published tables in the catalog, and optionally run a query on them."""
     tables = lake.recover().select("name", "location", "columns").orderBy("name")
@@ -134,9 +164,9 @@ def _parser() -> argparse.ArgumentParser:
     stream = argparse.ArgumentParser(add_help=False, parents=[queue])
     stream.add_argument("--follow", type=float, metavar="SECONDS", help="poll without end instead of draining once")
     stream.add_argument("--restart-delay", type=float, default=RESTART_DELAY_SECONDS, metavar="SECONDS")
-    stream.add_argument("--max-files-per-batch", type=int, metavar="N", help="limit how much one batch takes")
     bucket = argparse.ArgumentParser(add_help=False)
     bucket.add_argument("--shared-bucket", action="store_true", help="put all datasets into one bucket")
+    bucket.add_argument("--batch-size", type=int, metavar="N", help="handle at most this many messages at once")
     load = argparse.ArgumentParser(add_help=False)
     load.add_argument("--delete-source", action="store_true", help="mark a source deleted once it is published")
     load.add_argument("--debug", action="store_true", help="keep the staged Parquet copy and its table")
@@ -145,9 +175,14 @@ def _parser() -> argparse.ArgumentParser:
         name = run.__name__.lstrip("_")
         added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
         added.add_argument("--lake", required=True, help="root folder of the tables and of the jobs' progress")
+        added.add_argument("--catalog", help="a configured Spark catalog that is to create and commit the tables")
+        added.add_argument("--format", default="parquet", help="table format, such as orc or, if installed, iceberg")
         added.set_defaults(run=run)
         return added
 
+    intake = command(_intake, stream)
+    intake.add_argument("--lines", metavar="FOLDER", help="folder of files with one message per line")
+    intake.add_argument("--files", metavar="FOLDER", help="folder of files with one message each")
     ingest = command(_ingest, store, stream, bucket, load)
     ingest.add_argument("--version", default=DEFAULT_VERSION, help="suffix and folder of the tables")
     ingest.add_argument("--append-load-id", action="store_true", help="give each new content a table of its own")
@@ -162,6 +197,12 @@ def _parser() -> argparse.ArgumentParser:
     by_key.add_argument("key", help="key of the file in the landing bucket")
     by_key.add_argument("--dataset", help="start of the table's name; by default the key's folders")
     command(_convert, store).add_argument("--destination", default="loading/converted")
+    command(_backfill, store)
+    mount = command(_mount)
+    mount.add_argument("table", help="the new table, as <namespace>.<table>")
+    mount.add_argument("folder", help="folder of CSV files that each have a header")
+    mount.add_argument("columns", nargs="+", help="column names, bound by position")
+    mount.add_argument("--delimiter", default=",")
     command(_recover).add_argument("--sql", help="a query to run on the tables")
     export = command(_export)
     export.add_argument("table", help="the published table, as <namespace>.<table>")
@@ -176,4 +217,4 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
-    return args.run(Lake(settings.build_session(), args.lake), args) or 0
+    return args.run(open_lake(settings.build_session(), args.lake, args.catalog, args.format), args) or 0

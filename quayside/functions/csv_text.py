@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # The delimiters that can be detected, in the order in which ties are settled.
 DELIMITERS = {"comma": ",", "semicolon": ";", "bar": "|", "tab": "\t"}
+# Starts the record that stands for content which could not be read. Its stray quote keeps it from parsing.
+UNREADABLE = '\0unreadable" '
 
 # A field is wholly quoted, with inner quotes doubled, or free of quotes and line breaks.
 # "@" stands for the delimiter.

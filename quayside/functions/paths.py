@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,19 @@ CSV_SUFFIX = ".csv"
 # One or more non-empty folders of ASCII letters, digits, hyphens and underscores.
 FOLDERS_PATTERN = r"[A-Za-z0-9_-]++(?:/[A-Za-z0-9_-]++)*+"
 
+# File systems limit the length of a name, so a longer folder name goes on in a subfolder, marked by a tilde.
+_FULL_NAME = r"[^/~]{200}(?=[^/~])"
+
+
+def storable(location: str) -> str:
+    """Where a location of safely named folders lies in storage. Nothing is lost, and short names stay as they are."""
+    return re.sub(_FULL_NAME, r"\g<0>~/", location)
+
+
+def storable_column(location: Column | str) -> Column:
+    """:func:`storable` for a column of locations."""
+    return F.regexp_replace(location, _FULL_NAME, "$0~/")
+
 
 def first_segment(path: Column | str) -> Column:
     """The path before its first slash, or all of it."""

@@ -1,7 +1,7 @@
 """Reading many CSV files at once from their records: headers, fields and what is broken.
 
 Records are rows of ``object_id``, ``record_no`` and ``line``. Whatever is known per file is found by
-aggregates that combine on the map side and is joined back with ``lookup``, so no step gathers the records
+aggregates that combine on the map side and is joined back with ``join_files``, so no step gathers the records
 of one file in one task.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions import csv_text, names
 from quayside.functions.evaluation import evaluate_once
-from quayside.operators.joins import lookup
+from quayside.operators.blocks import join_files
 from quayside.operators.pinning import Pinned, pin
 
 # What must be known about a file in order to split its records.
@@ -60,7 +60,7 @@ def declared_headers(records: DataFrame, delimiter: str, n_columns: int) -> Data
 
 def data_lines(records: DataFrame, files: DataFrame | Pinned, carry: Sequence[str] = ()) -> DataFrame:
     """The data records of ``files``, each with its file's ``DIALECT_COLUMNS`` and ``carry`` columns."""
-    lines = lookup(records, files.select(*DIALECT_COLUMNS, *carry), "object_id")
+    lines = join_files(records, files.select(*DIALECT_COLUMNS, *carry))
     return lines.where("record_no > header_no AND line <> ''")
 
 

@@ -2,24 +2,27 @@
 
 The guesses are votes over all the lines of a file. What comes out are ordinary records with a comma, double
 quotes, a header and ISO dates, which every other job can load as they are.
+
+No line is dropped unless it reads like a title. Leading lines that form a table of their own make the file ragged.
+A delimiter with a space after it may be mere punctuation, and counts for less than a tight one.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions import csv_text, spelling
 from quayside.functions.evaluation import evaluate_once
-from quayside.operators.joins import lookup
+from quayside.operators.blocks import join_files
 from quayside.operators.pinning import Pinned, pin
 
 # Texts that stand for null in a column whose other values have a type.
 NULL_MARKERS = ["NULL", "null", "NA", "N/A", "\\N"]
-# More lines than this before the first regular one are no title but data of another shape.
-MAX_TITLE_LINES = 20
+# Leading lines are no titles if any is data, or if a lone word and more text could be a header and its values.
+_LOOKS_LIKE_A_TABLE = "bool_or(kind = 'data') OR bool_or(kind = 'word') AND count_if(kind <> 'mark') > 1"
 
 
 @dataclass(frozen=True)
@@ -103,43 +106,69 @@ def _lines(records: DataFrame) -> DataFrame:
 
 
 def _with_shapes(lines: DataFrame) -> DataFrame:
-    """Add ``shapes``: under each quoting, the line's delimiter ``counts`` and whether any field ``is_quoted``."""
+    """Add ``shapes``: under each quoting, the line's ``delimiters`` and whether any field ``is_quoted``."""
+
+    def counted(text: Column) -> Column:
+        is_tight = text.rlike(f"[{''.join(csv_text.DELIMITERS.values())}](?! )")
+        return F.struct(csv_text.delimiter_counts(text).alias("counts"), is_tight.alias("is_tight"))
 
     def shape(bare: Column) -> Column:
         is_quoted = F.coalesce(bare != F.col("text"), F.lit(False))
-        counts = F.when(is_quoted, csv_text.delimiter_counts(bare)).otherwise(F.col("plain_counts"))
-        return F.struct(counts.alias("counts"), is_quoted.alias("is_quoted"))
+        delimiters = F.when(is_quoted, counted(bare)).otherwise(F.col("plain"))
+        return F.struct(delimiters.alias("delimiters"), is_quoted.alias("is_quoted"))
 
     bare = {f"bare_{number}": quoting.outside_quotes(F.col("text")) for number, quoting in enumerate(_QUOTINGS)}
-    stripped = evaluate_once(lines, plain_counts=csv_text.delimiter_counts("text"), **bare)
+    stripped = evaluate_once(lines, plain=counted(F.col("text")), **bare)
     return stripped.withColumn("shapes", F.array(*(shape(F.col(name)) for name in bare)))
 
 
 def _vote_on_structure(lines: DataFrame) -> DataFrame:
     """Per file, the quoting, delimiter and column count that its lines bear out best, and where they begin.
 
-    Lines with quoted fields count double for their quoting, and more columns are worth more than fewer.
+    Lines with quoted fields count double for their quoting, and more columns are worth more than fewer. A line
+    without a tight delimiter also speaks for a single column, which begins with the file, and no less than for two.
+    Such lines have no say if they all stand above a table.
     """
+    table_start = F.expr("IF(is_tight AND last_no > first_no, first_no, NULL)")
     votes = (
         _with_shapes(lines)
         .groupBy("object_id", "shapes")
-        .agg(F.expr("count(1) AS n_lines"), F.expr("min(record_no) AS first_no"))
-        .selectExpr("object_id", "n_lines", "first_no", "posexplode(shapes) AS (quoting, shape)")
-        .selectExpr("*", "posexplode(shape.counts) AS (candidate, n_delimiters)")
-        .where("n_delimiters > 0 OR array_max(shape.counts) = 0")
-        .groupBy("object_id", "quoting", "candidate", F.expr("n_delimiters + 1 AS n_columns"))
+        .agg(F.expr("count(1) AS n_lines"), F.expr("min(record_no) AS first_no"), F.expr("max(record_no) AS last_no"))
+        .selectExpr("object_id", "n_lines", "first_no", "last_no", "posexplode(shapes) AS (quoting, shape)")
+        .selectExpr("*", "shape.delimiters.is_tight", "posexplode(shape.delimiters.counts) AS (candidate, n)")
+        .where("n > 0 OR NOT is_tight")
+        .groupBy("object_id", "quoting", "candidate", F.expr("n + 1 AS n_columns"))
         .agg(
             F.expr("sum(IF(shape.is_quoted, 2, 1) * n_lines) AS weight"),
+            F.expr("bool_or(is_tight) AS is_tight"),
             F.expr("min(first_no) AS first_no"),
+            F.expr("max(last_no) AS last_no"),
         )
+        .withColumn("table_no", F.min(table_start).over(Window.partitionBy("object_id")))
     )
-    best = """max_by(struct(quoting, candidate, n_columns, first_no),
-                     struct(weight * n_columns / (n_columns + 1), -quoting, -candidate, n_columns)) AS best"""
+    worth = """weight * CASE WHEN NOT is_tight AND last_no < table_no THEN 0
+                             WHEN NOT is_tight AND n_columns = 2 THEN 1 / 2
+                             ELSE n_columns / (n_columns + 1) END"""
+    best = f"""max_by(struct(quoting, candidate, n_columns, first_no),
+                      struct({worth}, -quoting, n_columns > 1, -candidate, n_columns)) AS best"""
     delimiter = F.get(F.lit(list(csv_text.DELIMITERS.values())), F.col("best.candidate")).alias("delimiter")
+    first_no = F.expr("IF(best.n_columns = 1, file_start, best.first_no) AS first_no")
     return (
         votes.groupBy("object_id")
-        .agg(F.expr(best))
-        .select("object_id", delimiter, "best.quoting", "best.n_columns", "best.first_no")
+        .agg(F.expr(best), F.min("first_no").alias("file_start"))
+        .select("object_id", delimiter, "best.quoting", "best.n_columns", first_no)
+    )
+
+
+def _leading_kind(text: Column, delimiter: Column) -> Column:
+    """What a line above the table is: ``data`` with fields or a value, a lone ``word``, a ``sentence`` or a ``mark``."""
+    has_fields = F.replace(F.rtrim(text, delimiter), F.concat(delimiter, F.lit(" "))).contains(delimiter)
+    has_letter = text.rlike(r"\p{L}")
+    return (
+        F.when(has_fields | text.rlike("[0-9]") & ~has_letter | text.startswith(csv_text.UNREADABLE), "data")
+        .when(text.startswith("#") | ~has_letter, "mark")
+        .when(text.rlike(r"\S\s++\S"), "sentence")
+        .otherwise("word")
     )
 
 
@@ -150,8 +179,9 @@ def _with_fields(lines: DataFrame, files: Pinned) -> DataFrame:
     fields = F.when(text.contains('"') | text.contains("'"), quoted).otherwise(
         F.split(text, F.concat(F.lit("\\"), delimiter))
     )
-    rows = evaluate_once(lookup(lines, files, "object_id"), _fields=fields)
-    return rows.withColumn("fields", F.expr("IF(size(_fields) = n_columns, _fields, NULL)"))
+    rows = evaluate_once(join_files(lines, files), _fields=fields)
+    is_regular = (F.size("_fields") == F.col("n_columns")) & ~text.startswith(csv_text.UNREADABLE)
+    return rows.withColumn("fields", F.when(is_regular, F.col("_fields")))
 
 
 def _format_mask(value: Column, standard_mask: Column) -> Column:
@@ -176,13 +206,16 @@ def _format_mask(value: Column, standard_mask: Column) -> Column:
 def guess_dialects(records: DataFrame) -> Pinned:
     """Per file: ``delimiter``, ``quote``, ``escape``, ``n_title_lines``, ``has_header`` and ``column_formats``.
 
-    Title lines are those before the first line of the winning shape. That line is a header unless it has
-    typed values and each of them is spelled like the rest of its column.
+    The lines before the first of the winning shape are titles, unless they look like data; the file then has none,
+    and ``is_ragged``. That first line is a header unless it has typed values, each spelled like the rest of its column.
     """
     lines = _lines(records)
     structures = pin(_vote_on_structure(lines))
-    cells = _with_fields(lines, structures).selectExpr(
-        "object_id", "record_no - first_no AS offset", "posexplode_outer(IF(record_no < first_no, NULL, fields))"
+    cells = _with_fields(lines, structures).select(
+        "object_id",
+        F.expr("record_no - first_no AS offset"),
+        F.when(F.expr("record_no < first_no"), _leading_kind(F.col("text"), F.col("delimiter"))).alias("kind"),
+        F.posexplode_outer(F.expr("IF(record_no < first_no, NULL, fields)")),
     )
     columns = (
         cells.withColumn("standard_mask", spelling.fit_mask("col"))
@@ -190,17 +223,19 @@ def guess_dialects(records: DataFrame) -> Pinned:
         .groupBy("object_id", "pos")
         .agg(
             F.expr("count_if(offset < 0) AS n_title_lines"),
+            F.expr(f"({_LOOKS_LIKE_A_TABLE}) IS TRUE AS is_ragged"),
             F.expr(f"bit_and(IF(offset = 0, mask, {_ANY_FORMAT})) AS head"),
             F.expr(f"bit_and(IF(offset > 0, mask, {_ANY_FORMAT})) AS rest"),
         )
     )
     files = columns.groupBy("object_id").agg(
-        F.expr("sum(n_title_lines) AS n_title_lines"),
+        F.expr("IF(bool_or(is_ragged), 0, sum(n_title_lines)) AS n_title_lines"),
+        F.expr("bool_or(is_ragged) AS is_ragged"),
         F.expr(f"bool_or(head & rest = 0 AND rest NOT IN (0, {_ANY_FORMAT})) FILTER (WHERE pos >= 0) AS stands_out"),
         F.expr(f"bool_or(head & rest <> 0 AND head <> {_ANY_FORMAT}) FILTER (WHERE pos >= 0) AS blends_in"),
         F.expr("sort_array(collect_list(struct(pos, head, rest)) FILTER (WHERE pos >= 0)) AS columns"),
     )
-    has_header = F.expr("stands_out OR NOT blends_in")
+    has_header = F.expr("(stands_out OR NOT blends_in) IS NOT FALSE")
 
     def format_name(column: Column) -> Column:
         mask = F.when(has_header, column.rest).otherwise(column.rest.bitwiseAND(column.head))
@@ -213,12 +248,19 @@ def guess_dialects(records: DataFrame) -> Pinned:
             F.get(F.lit([quoting.quote for quoting in _QUOTINGS]), "quoting").alias("quote"),
             F.get(F.lit([quoting.escape for quoting in _QUOTINGS]), "quoting").alias("escape"),
             "n_title_lines",
+            "is_ragged",
             has_header.alias("has_header"),
             F.transform("columns", format_name).alias("column_formats"),
         )
     )
 
 
+def title_lines(records: DataFrame, dialects: Pinned) -> DataFrame:
+    """The records that :func:`standardise` leaves out as titles."""
+    titled = join_files(records, dialects.where("n_title_lines > 0").select("object_id", "first_no"))
+    return titled.where("record_no < first_no AND line <> ''").select("object_id", "record_no", "line")
+
+
 def standardise(records: DataFrame, dialects: Pinned) -> DataFrame:
     """The records as plain CSV. Titles go, a missing header is added, and a ragged record stays a broken one."""
 
@@ -231,7 +273,7 @@ def standardise(records: DataFrame, dialects: Pinned) -> DataFrame:
         return field.otherwise(value)
 
     formats = F.expr("IF(has_header AND record_no = first_no, array_repeat('string', n_columns), column_formats)")
-    is_usable = F.isnotnull("fields") & (F.col("n_title_lines") <= MAX_TITLE_LINES)
+    is_usable = F.isnotnull("fields") & ~F.col("is_ragged")
     line = F.when(is_usable, F.array_join(F.zip_with("fields", formats, standard_field), ",")).otherwise('"')
     rewritten = evaluate_once(_with_fields(_lines(records), dialects).where("record_no >= first_no"), line=line)
     added_headers = dialects.rows.where("NOT has_header").selectExpr(

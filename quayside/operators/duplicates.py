@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import paths
+from quayside.operators.blocks import join_files
 from quayside.operators.components import label_components
 from quayside.operators.joins import lookup
 from quayside.operators.ordering import OrderedRows
@@ -42,7 +43,7 @@ def identical_files(listing: DataFrame, records: DataFrame) -> DataFrame:
 
     lanes = (F.bit_xor(F.xxhash64(F.lit(seed), "position", "line")) for seed in range(3))
     files = checkpoint(
-        OrderedRows.of(lookup(records, suspects, "object_id", "semi"), ["object_id"], ["record_no"])
+        OrderedRows.of(join_files(records, suspects, "semi"), ["object_id"], ["record_no"])
         .with_row_number("position")
         .rows.groupBy("object_id")
         .agg(F.count("*").alias("n_lines"), F.concat_ws(":", *lanes).alias("fingerprint"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import names, paths, spelling
+from quayside.operators.blocks import join_files
 from quayside.operators.csv_files import cells, first_record_numbers, read_headers, sound_files, split_records
 from quayside.operators.inference import infer_schemas, schema_columns
 from quayside.operators.joins import lookup
@@ -153,7 +154,7 @@ def version_differences(deliveries: Deliveries) -> DataFrame:
     placed = lookup(files.join(first_record_numbers(records), "object_id"), versions, ["feed", "version"])
     # Every line counts as new for its own version and as old for the next, so one shuffle compares them all.
     counts = (
-        lookup(records, placed.select("object_id", "header_no", "version_id", "next_id"), "object_id")
+        join_files(records, placed.select("object_id", "header_no", "version_id", "next_id"))
         .where("record_no > header_no AND line <> ''")
         .selectExpr("line", "stack(2, version_id, 1, 0, next_id, 0, 1) AS (version_id, is_new, is_old)")
         .where("version_id IS NOT NULL")

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions import csv_text, names, spelling
+from quayside.operators.blocks import join_files
 from quayside.operators.csv_files import cells, split_records
-from quayside.operators.joins import lookup
 from quayside.operators.pinning import Pinned, checkpoint, pin
 
 SAMPLE_RECORDS = 100
@@ -148,12 +148,11 @@ def check_sample_schemas(records: DataFrame, headers: Pinned, n_records: int = S
             "delimiter",
         )
     )
-    wanted = columns.where("n_misfits > 0").selectExpr(
-        "object_id", "first_misfit_no AS record_no", "column_no", "delimiter"
-    )
+    wanted = columns.where("n_misfits > 0").select("object_id", "first_misfit_no", "column_no", "delimiter")
     token = F.element_at(csv_text.tokens(F.col("line"), F.col("delimiter")), F.col("column_no"))
     examples = (
-        lookup(records, wanted, ["object_id", "record_no"])
+        join_files(records, wanted)
+        .where("record_no = first_misfit_no")
         .withColumn("token", token)
         .select("object_id", "column_no", csv_text.unquote(F.col("token")).alias("first_misfit"))
     )

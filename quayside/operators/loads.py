@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.csv_files import read_headers, sound_files
+from quayside.operators.csv_files import DIALECT_COLUMNS, read_headers, sound_files
 from quayside.operators.inference import infer_schemas
 from quayside.operators.joins import lookup
 from quayside.operators.pinning import Pinned, checkpoint, pin
@@ -20,25 +20,37 @@ from quayside.sources.store import ADDRESS, ObjectStore, records_of
 
 
 class Sources:
-    """The stored objects that some attempts ask for, each checked once however often it is wanted."""
+    """The stored objects that some attempts ask for, each checked once however often it is wanted.
 
-    def __init__(self, store: ObjectStore, attempts: Pinned) -> None:
-        found = store.find(attempts)
-        self._records = store.records(found)
+    ``verdicts`` holds the ``object_id`` and ``is_sound`` of objects checked before, which are not checked again.
+    """
+
+    def __init__(self, store: ObjectStore, attempts: Pinned, verdicts: DataFrame | None = None) -> None:
+        found = unchecked = store.find(attempts)
+        if verdicts is not None:
+            known = lookup(verdicts, found.select("object_id"), "object_id", "semi").groupBy("object_id")
+            found = pin(found.rows.join(known.agg(F.bool_and("is_sound").alias("was_sound")), "object_id", "left"))
+            unchecked = found.where("was_sound IS NULL")
+        self._store, self._has_read_all = store, verdicts is None
+        self._records = store.records(unchecked)
         sound = sound_files(self._records, read_headers(self._records)).drop("header_line")
-        self._files = pin(found.rows.join(sound, "object_id", "left").withColumn("is_sound", F.isnotnull("header")))
+        is_sound = F.isnotnull("header") if verdicts is None else F.coalesce("was_sound", F.isnotnull("header"))
+        self._files = pin(found.rows.join(sound, "object_id", "left").withColumn("is_sound", is_sound))
 
     def attach(self, attempts: DataFrame) -> DataFrame:
         """Add ``object_id`` and ``is_sound``, which are null where the source is missing."""
         return lookup(attempts, self._files.select(*ADDRESS, "object_id", "is_sound"), ADDRESS, "left")
 
-    def read(self, loads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def read(self, loads: DataFrame | Pinned) -> tuple[DataFrame, DataFrame]:
         """The records of the sound sources of some loads, and those loads with their source's inferred schema."""
         loads = pin(loads)
-        files = self._files.narrowed(lambda rows: lookup(rows, loads.select("object_id"), "object_id", "semi"))
-        records = records_of(self._records, loads)
-        schemas = infer_schemas(records, files).drop(*ADDRESS, "is_sound")
-        return records, checkpoint(lookup(schemas, loads, "object_id"))
+        if self._has_read_all and self._store.can_filter_records:
+            records = records_of(self._records, loads)
+            files = self._files.select(*DIALECT_COLUMNS, "header", "n_records")
+        else:
+            records = self._store.records(loads.rows.select("object_id", *ADDRESS).distinct())
+            files = read_headers(records)
+        return records, lookup(infer_schemas(records, files), loads, "object_id")
 
 
 def _claims(attempts: DataFrame) -> DataFrame:
@@ -106,3 +118,12 @@ def with_outcome(
                        ELSE '{beaten}' END"""
     marked = attempts.join(winners.selectExpr("load_no", "true AS _has_won"), "load_no", "left")
     return marked.withColumn("status", F.expr(outcome)).drop("_has_won")
+
+
+def with_refusals(outcomes: DataFrame, results: DataFrame) -> DataFrame:
+    """Give the ``refusal`` and ``failure`` of a load to all beaten attempts for its slot, which would fare alike."""
+    refusals = results.groupBy("slot").agg(F.max("refusal").alias("refusal"), F.max("failure").alias("failure"))
+    is_affected = F.expr("refusal IS NOT NULL AND status IN ('exists', 'superseded')")
+    changes = {"status": F.when(is_affected, F.col("refusal")).otherwise(F.col("status"))}
+    marked = lookup(outcomes, refusals.where("refusal IS NOT NULL"), "slot", "left")
+    return marked.withColumns(changes | {"failure": F.when(is_affected, F.col("failure"))}).drop("refusal")

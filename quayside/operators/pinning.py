@@ -6,7 +6,7 @@ import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +29,11 @@ class Pinned:
         """Whether the measured size is within the broadcast limit."""
         return sum(self.max_bytes.values()) <= settings.broadcast_limit(self.rows.sparkSession)
 
+    @property
+    def join_side(self) -> DataFrame:
+        """The rows for a join without hot keys: broadcast if their size allows, and otherwise shuffled."""
+        return F.broadcast(self.rows) if self.can_broadcast else self.rows
+
     def select(self, *columns: str) -> Pinned:
         """Keep some columns."""
         return Pinned(self.rows.select(*columns), self.max_rows, {name: self.max_bytes[name] for name in columns})
@@ -49,6 +54,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def literal_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A few rows as a literal in the plan, which unlike ``createDataFrame`` needs no Python worker."""
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"ARRAY<STRUCT<{schema}>>")))
+
+
 def _content_bytes(field: T.StructField) -> str:
     if isinstance(field.dataType, T.NumericType | T.BooleanType | T.DatetimeType):
         return "0L"

@@ -160,6 +160,9 @@ feed_files AS (
             AND {is_identifier(stem("object_key") + " || '_20'")}))"""
 
 FILES = f"""
+newest_objects AS (
+    SELECT * FROM store_objects
+    QUALIFY row_number() OVER (PARTITION BY bucket_name, object_key ORDER BY last_modified DESC, object_id DESC) = 1),
 lines AS (
     SELECT *, row_number() OVER (PARTITION BY object_id ORDER BY record_no) - 1 AS data_no
     FROM csv_records WHERE line <> ''),

@@ -65,8 +65,8 @@ def stream_drain_and_resume(spark: SparkSession, data_dir: str, max_files_per_ba
     lake = Lake.scratch(spark)
     queue, lots = _replay(lake, data_dir, n_lots=3)
     for run_no in lots:
-        message_archive(lake, queue.stream(max_files_per_batch), run_no).run()
-    archive = message_archive(lake, queue.stream(max_files_per_batch), run_no=4)
+        message_archive(lake, queue.unordered_stream(max_files_per_batch), run_no).run()
+    archive = message_archive(lake, queue.unordered_stream(max_files_per_batch), run_no=4)
     archive.run()
     return archive.read()
 

@@ -81,9 +81,13 @@ def _call_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_string_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mount the transport inbox as one all-string table without copying it, and read that by its name."""
-    with Lake.of_session(spark).view("raw.transport_calls", _call_strings(spark, data_dir)) as name:
-        return spark.table(name)
+    """Mount the transport inbox as the all-string table ``raw.transport_calls``, without a copy, and read that.
+
+    SQL finds it under ``Lake.view_name`` until it is unmounted.
+    """
+    lake = Lake.of_session(spark)
+    lake.mount_rows("raw.transport_calls", _call_strings(spark, data_dir))
+    return lake.table("raw.transport_calls")
 
 
 def cast_to_schema(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -128,15 +132,21 @@ def csv_multiline_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_full_dialect_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert every file to typed Parquet without being told anything about it, and report what was guessed.
+    """Convert every landed and every partner's file to typed Parquet unaided, and report what was guessed.
 
-    ``column_types`` and ``n_rows`` are read back, and are null for a file with ragged records.
+    ``column_types`` and ``n_rows`` are read back, and are null for a file with ragged records. Every skipped
+    title line is kept in ``quarantine.<source>_titles``.
     """
-    records = _records(spark, data_dir)
+    lake, partners = Lake.of_session(spark), read_table(spark, data_dir, "partner_records")
+    return _guessed(lake, "landed", _records(spark, data_dir)).union(_guessed(lake, "partner", partners))
+
+
+def _guessed(lake: Lake, source: str, records: DataFrame) -> DataFrame:
     guessed = dialects.guess_dialects(records)
-    plain = checkpoint(dialects.standardise(records, guessed))
-    converted = convert_records(Lake.of_session(spark), plain, "loading/guessed")
+    lake.replace(dialects.title_lines(records, guessed), f"quarantine.{source}_titles")
+    converted = convert_records(lake, checkpoint(dialects.standardise(records, guessed)), "loading/guessed")
     return guessed.rows.join(converted, "object_id", "left").select(
+        F.lit(source).alias("source"),
         "object_id",
         "delimiter",
         "quote",

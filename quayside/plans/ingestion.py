@@ -5,20 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.batch.backfill import SOURCE_COLUMN, backfill
 from quayside.batch.load_by_key import load_requests
 from quayside.batch.source_files import export_sources
+from quayside.functions import paths
+from quayside.operators.csv_files import read_headers, sound_files
 from quayside.operators.joins import lookup
+from quayside.operators.pinning import checkpoint, pin
 from quayside.operators.routing import Layout
+from quayside.sinks.catalog_lake import SESSION_CATALOG, open_lake
 from quayside.sinks.lake import Lake
 from quayside.sinks.per_table import for_each_table
-from quayside.sinks.read_back import describe_columns, describe_tables
+from quayside.sinks.read_back import describe_columns, describe_sources, describe_tables
 from quayside.sinks.typed_files import describe_typed_files
-from quayside.sources.store import TableStore
+from quayside.sources.store import ADDRESS, TableStore, landed, newest_per_address
 from quayside.sources.tables import read_table, stream_table
 from quayside.streaming.ingest import Ingest, IngestOptions, VersionedIngest
 from quayside.streaming.reload import FolderReload
 
 _COLUMN_REPORT = ["column_no", "column_name", "column_type", "n_rows", "n_nulls", "n_distinct"]
+_PRODUCTION = IngestOptions(Layout(shared_bucket=True), keep_staging=False, delete_source=True)
 
 
 def _drained_ingest(spark: SparkSession, data_dir: str, options: IngestOptions = IngestOptions()) -> Ingest:
@@ -32,6 +38,20 @@ def _published_columns(ingest: Ingest) -> DataFrame:
     return tables.drop("n_rows").join(describe_columns(ingest.lake, tables), "name")
 
 
+def _notified_objects(ingest: Ingest) -> DataFrame:
+    """Whether each object at a notified address ``is_sound``, also an older one that no load has looked at."""
+    ledger = ingest.ledger.read()
+    tried = ledger.where("object_id IS NOT NULL").groupBy("object_id", "source")
+    tried = checkpoint(tried.agg(F.expr("bool_and(status <> 'bad_csv') AS is_sound")))
+    listing = ingest.store.listing().withColumn("source", paths.join(*ADDRESS))
+    older = pin(listing.join(tried, "source", "semi").join(tried, "object_id", "anti").select("object_id", *ADDRESS))
+    if not older.max_rows:
+        return tried.drop("source")
+    records = ingest.store.records(older)
+    judged = older.rows.join(sound_files(records, read_headers(records)), "object_id", "left")
+    return tried.drop("source").union(judged.select("object_id", F.isnotnull("header")))
+
+
 def event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: publish each notified CSV file as a typed table named after its path.
 
@@ -52,15 +72,12 @@ def event_ingest_with_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns for each notified object whether it was deleted or why it was kept.
     """
-    options = IngestOptions(Layout(shared_bucket=True), keep_staging=False, delete_source=True)
-    ingest = _drained_ingest(spark, data_dir, options)
+    ingest = _drained_ingest(spark, data_dir, _PRODUCTION)
     tables = ingest.tables()
     published = tables.drop("n_rows").join(describe_tables(ingest.lake, tables).select("name", "n_rows"), "name")
     return (
-        ingest.ledger.read()
-        .where("object_id IS NOT NULL")
-        .groupBy("object_id")
-        .agg(F.expr("IF(bool_or(status = 'bad_csv'), 'kept_bad_csv', 'kept_exists') AS kept"))
+        _notified_objects(ingest)
+        .withColumn("kept", F.expr("IF(is_sound, 'kept_exists', 'kept_bad_csv')"))
         .join(ingest.store.deleted().selectExpr("object_id", "'deleted' AS deleted"), "object_id", "left")
         .join(published, "object_id", "left")
         .selectExpr("object_id", "coalesce(deleted, kept) AS outcome", "target_table", "location", "n_rows")
@@ -76,8 +93,7 @@ def event_ingest_versioned(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = ingest.versions().select(*table, "version", "message_id", "object_id", "folder")
     newest = versions.groupBy(*table).agg(F.max("message_id").alias("newest_id"))
     return (
-        lookup(versions, newest, table)
-        .join(describe_typed_files(lake, versions), "folder")
+        describe_typed_files(lake, lookup(versions, newest, table))
         .withColumn("is_current", F.expr("message_id = newest_id"))
         .drop("folder", "newest_id")
     )
@@ -142,3 +158,45 @@ def folder_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     reload.run(stream_table(spark, data_dir, "notifications"))
     tables = reload.tables()
     return tables.join(describe_columns(reload.lake, tables), "name").drop("name", "n_distinct")
+
+
+def bucket_backfill(spark: SparkSession, data_dir: str, provider: str = "orc") -> DataFrame:
+    """Publish all deliveries of each feed as one typed table, straight into the session's catalog in ``provider``.
+
+    Returns every feed column as read back, with the table's format and the number of files that give it a value.
+    """
+    place = Lake.of_session(spark)
+    lake = open_lake(spark, place.root, SESSION_CATALOG, provider, place.prefix)
+    tables = backfill(lake, TableStore.open(spark, data_dir)).where("status = 'loaded'")
+    columns = describe_columns(lake, tables).join(describe_sources(lake, tables, SOURCE_COLUMN), ["name", "column_no"])
+    counts = "n_rows", "n_nulls", "n_distinct", "n_files"
+    return columns.selectExpr("name AS target_table", "column_name", "column_type", "table_format", *counts)
+
+
+def shared_store_drain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Empty the landing bucket with the load-by-key requests and then the ingest, and account for every object.
+
+    The jobs run as if in processes of their own. All they share is the lake's storage, which is enough for a
+    source that one deletes to be gone for the others.
+    """
+    lake, listing = Lake.scratch(spark), checkpoint(newest_per_address(read_table(spark, data_dir, "store_objects")))
+
+    def restarted() -> tuple[Lake, TableStore]:
+        return Lake(spark, lake.root, lake.prefix), TableStore(listing, read_table(spark, data_dir, "csv_records"))
+
+    requests = load_requests(*restarted(), read_table(spark, data_dir, "ingest_requests")).where("source_deleted")
+    ingest = Ingest(*restarted(), _PRODUCTION)
+    ingest.run(stream_table(spark, data_dir, "notifications"))
+    remaining = Lake.private_copy(*restarted()).listing().selectExpr("object_id", "true AS is_listed")
+
+    deletions = checkpoint(
+        requests.selectExpr("object_id", "'request' AS deleted_by", "request_id AS trigger_id", "target_table AS name")
+        .union(ingest.loaded().selectExpr("object_id", "'event'", "message_id", "target_table"))
+    )
+    details = "deleted_by", "trigger_id", "name AS target_table", "n_rows"
+    return (
+        landed(listing)
+        .join(remaining, "object_id", "left")
+        .join(deletions.join(describe_tables(lake, deletions), "name"), "object_id", "left")
+        .selectExpr("object_id", "object_key", "is_listed IS TRUE AS is_listed", *details)
+    )

@@ -1,13 +1,23 @@
 """The results of the jobs in ``ingestion``, stated in DuckDB SQL."""
 
-from quayside.plans.common_sql import FILES, MESSAGES, is_misfit, parent, sanitised, statement, unique_names
+from quayside.plans.common_sql import (
+    FILES,
+    MESSAGES,
+    is_misfit,
+    narrowest_type,
+    parent,
+    sanitised,
+    statement,
+    unique_names,
+)
 from quayside.plans.csv_reading_sql import SAMPLES
 from quayside.plans.messages_sql import REQUESTS
+from quayside.plans.stewardship_sql import FEED_CELLS
 
 _LOADS = f"""{MESSAGES}, {FILES},
 attempts AS (
     SELECT routes.*, stored.object_id, n_rows
-    FROM routes LEFT JOIN store_objects stored ON bucket = bucket_name AND src_file_path = object_key
+    FROM routes LEFT JOIN newest_objects stored ON bucket = bucket_name AND src_file_path = object_key
     LEFT JOIN sound ON stored.object_id = sound.object_id),
 loadable AS (SELECT * EXCLUDE (n_rows) FROM attempts WHERE n_rows IS NOT NULL),
 first_loads AS (SELECT * FROM loadable QUALIFY message_id = min(message_id) OVER (PARTITION BY target_table)),
@@ -102,7 +112,7 @@ BATCH_INGEST = statement(
     FILES,
     """claims AS MATERIALIZED (
         SELECT requests.*, stored.object_id, n_rows, row_number() OVER (ORDER BY request_id) AS turn
-        FROM requests LEFT JOIN store_objects stored ON bucket_name = 'ingest' AND object_key = ingest_key
+        FROM requests LEFT JOIN newest_objects stored ON bucket_name = 'ingest' AND object_key = ingest_key
         LEFT JOIN sound ON stored.object_id = sound.object_id)""",
     _TURNS,
     """loaded AS (
@@ -134,6 +144,7 @@ FOLDER_RELOAD = statement(
         WHERE {is_misfit("sample_type")})""",
     """usable AS (
         SELECT * FROM placed SEMI JOIN uniform_folders USING (bucket_name, folder)
+        SEMI JOIN newest_objects USING (object_id)
         WHERE object_id NOT IN (SELECT object_id FROM placed JOIN samples USING (object_id)
                                 JOIN broken_types USING (bucket_name, folder, column_no, sample_type)))""",
     f"""reloads AS (
@@ -146,3 +157,36 @@ FOLDER_RELOAD = statement(
               sample_type AS column_type, n_rows, n_nulls
        FROM reloads JOIN samples USING (object_id) JOIN folder_columns USING (bucket_name, folder, column_no)""",
 )
+
+BUCKET_BACKFILL = statement(
+    FEED_CELLS,
+    "feed_rows AS (SELECT feed, sum(n_rows)::BIGINT AS n FROM feed_files JOIN sound USING (object_id) GROUP BY feed)",
+    f"""merged AS (
+        SELECT feed, column_name, {narrowest_type()} AS merged_type, count(value) AS n_filled,
+               CASE merged_type WHEN 'boolean' THEN count(DISTINCT v_boolean)
+                    WHEN 'bigint' THEN count(DISTINCT v_bigint) WHEN 'double' THEN count(DISTINCT v_double)
+                    WHEN 'timestamp_ntz' THEN count(DISTINCT v_timestamp_ntz)
+                    ELSE count(DISTINCT value) END AS n_distinct,
+               count(DISTINCT object_id) FILTER (WHERE value IS NOT NULL) AS n_files
+        FROM feed_cells GROUP BY feed, column_name)""",
+    """SELECT feed AS target_table, column_name, merged_type AS column_type, 'orc' AS table_format, n AS n_rows,
+              n - n_filled AS n_nulls, n_distinct, n_files
+       FROM merged JOIN feed_rows USING (feed)""",
+)
+
+SHARED_STORE_DRAIN = statement(
+    _LOADS,
+    REQUESTS,
+    """claims AS MATERIALIZED (
+        SELECT *, row_number() OVER (ORDER BY job DESC, trigger_id) AS turn FROM (
+            SELECT 'request' AS job, request_id AS trigger_id, object_id, target_table, n_rows, ingest_delete
+            FROM requests JOIN newest_objects ON bucket_name = 'ingest' AND object_key = ingest_key
+            JOIN sound USING (object_id)
+            UNION ALL
+            SELECT 'event', min(message_id), object_id, target_table, n_rows, true
+            FROM attempts WHERE n_rows IS NOT NULL GROUP BY object_id, target_table, n_rows))""",
+    _TURNS,
+    """deletions AS (SELECT * FROM claims JOIN turns USING (turn) WHERE outcome = 'loaded' AND ingest_delete)""",
+    """SELECT object_id, object_key, job IS NULL AS is_listed, job AS deleted_by, trigger_id, target_table, n_rows
+       FROM newest_objects LEFT JOIN deletions USING (object_id) WHERE bucket_name = 'ingest'""",
+)

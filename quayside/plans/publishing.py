@@ -12,7 +12,6 @@ from quayside.operators import column_types, merges, reconciliation
 from quayside.operators.routing import STAGING_NAMESPACE
 from quayside.sinks.keyed_table import KeyedTable
 from quayside.sinks.lake import Lake, TableExistsError
-from quayside.sinks.snapshots import SnapshotTable
 from quayside.sources.queue import FolderQueue
 from quayside.sources.tables import read_table, table_path
 from quayside.streaming.upserts import StreamingUpsert
@@ -69,13 +68,6 @@ def table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def snapshot_table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the staged samples as a new snapshot of a table in the open Delta Lake format, and read that back."""
-    table = SnapshotTable(Lake.of_session(spark), "labs/snapshots/samples")
-    number = table.publish(read_table(spark, data_dir, "staged_samples"))
-    return table.read(number).withColumn("snapshot_no", F.lit(number))
-
-
 def _samples_table(spark: SparkSession, data_dir: str) -> KeyedTable:
     """The table ``labs.samples``, which starts as a copy of the published samples."""
     table = KeyedTable(Lake.of_session(spark), "labs.samples", key="sample_id", changed_at="updated_at")

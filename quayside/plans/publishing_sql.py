@@ -42,8 +42,6 @@ SELECT * REPLACE (fee::TEXT AS fee, urgency::INT AS urgency, rack::INT AS rack,
                   to_json(flags)::TEXT AS flags, to_json(device)::TEXT AS device)
 FROM staged_samples"""
 
-SNAPSHOT_TABLE_PUBLISH = f"SELECT *, 0 AS snapshot_no FROM ({TYPE_NORMALISATION})"
-
 TABLE_PUBLISH = """
 SELECT row_id, version_no, sample_id, updated_at, site_code, analyte, reading, taken_on FROM staged_samples"""
 

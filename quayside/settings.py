@@ -24,6 +24,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The library also works with any other session."""
@@ -45,6 +48,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def keep_state_off_heap(spark: SparkSession) -> None:
+    """Have new streams keep their state in RocksDB and checkpoint only its changes, unless the session has chosen."""
+    if spark.conf.get(f"{_STATE_STORE}.providerClass", None) is None:
+        spark.conf.set(f"{_STATE_STORE}.providerClass", _ROCKSDB)
+        spark.conf.set(f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The largest measured size, in bytes, of a table that may be broadcast; negative if none may be."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):

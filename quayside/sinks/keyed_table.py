@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.merges import latest_per_key, upsert
 from quayside.sinks.lake import Lake
+from quayside.sources.queue import FolderQueue
 
 
 @dataclass(frozen=True)
@@ -18,6 +19,10 @@ class KeyedTable:
     Staged rows carry a ``row_id``, which the table keeps; it is null for a row that was published directly.
     On equal times that row wins, and else the greatest id. So the result depends neither on the order nor on
     the batching of staged rows, and merging a row twice changes nothing.
+
+    :meth:`add` stores a batch beside the table, where :meth:`read` sees it at once. The stored batches are folded
+    into the catalog's table when they reach ``fold_share`` of its size or number ``max_batches``. So the cost of a
+    batch follows the batch, and not the table.
     """
 
     lake: Lake
@@ -25,21 +30,55 @@ class KeyedTable:
     key: str
     changed_at: str
     row_id: str = "row_id"
+    fold_share: float = 0.1
+    max_batches: int = 1000
 
     def read(self) -> DataFrame:
-        """The table's rows."""
-        rows = self.lake.table(self.name)
-        return rows if self.row_id in rows.columns else rows.withColumn(self.row_id, F.lit(None).cast("bigint"))
+        """The table's rows, with all batches that have been added."""
+        published = self._published()
+        return self._merged(published, self._batches(published).read()) if self._n_batches() else published
 
     def rejected(self, staged: DataFrame) -> DataFrame:
         """The staged rows that cannot be merged, with the ``reason``."""
         reason = F.when(F.isnull(self.key), "no_key").when(F.isnull(self.changed_at), "no_change_time")
         return staged.withColumn("reason", reason).where("reason IS NOT NULL")
 
+    def add(self, staged: DataFrame) -> None:
+        """Upsert the staged rows that have a key and a time, whole or not at all, rewriting the table only if due."""
+        storage, published = self.lake.storage, self._published()
+        self._batches(published).send(self._latest(self._accepted(staged, published)))
+        table_bytes = storage.size(self.lake.path(self.lake.receipt(self.name).folder))
+        if self._n_batches() >= self.max_batches or storage.size(self._batch_folder()) >= self.fold_share * table_bytes:
+            self.fold()
+
+    def fold(self) -> None:
+        """Rewrite the catalog's table with all batches that have been added."""
+        self.lake.replace(self.read(), self.name)
+
     def merge(self, staged: DataFrame) -> DataFrame:
-        """Upsert the staged rows that have a key and a time, whole or not at all, and return the new table."""
+        """Upsert the staged rows that have a key and a time straight into the catalog's table, and return that."""
         target = self.read()
-        changes = staged.dropna(subset=[self.key, self.changed_at]).select(*target.columns)
-        precedence = F.struct(self.changed_at, F.isnull(self.row_id), self.row_id)
-        merged = upsert(target, changes, self.key, lambda rows: latest_per_key(rows, [self.key], precedence))
-        return self.lake.replace(merged, self.name)
+        return self.lake.replace(self._merged(target, self._accepted(staged, target)), self.name)
+
+    def _published(self) -> DataFrame:
+        rows = self.lake.table(self.name)
+        return rows if self.row_id in rows.columns else rows.withColumn(self.row_id, F.lit(None).cast("bigint"))
+
+    def _accepted(self, staged: DataFrame, target: DataFrame) -> DataFrame:
+        return staged.dropna(subset=[self.key, self.changed_at]).to(target.schema)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, [self.key], F.struct(self.changed_at, F.isnull(self.row_id), self.row_id))
+
+    def _merged(self, target: DataFrame, changes: DataFrame) -> DataFrame:
+        return upsert(target, changes, self.key, self._latest)
+
+    def _batch_folder(self) -> str:
+        """Batches belong to one generation of the table, so the switch to the next retires them all at once."""
+        return self.lake.state_path(f"changes-{self.name}", str(self.lake.receipt(self.name).generation))
+
+    def _batches(self, published: DataFrame) -> FolderQueue:
+        return FolderQueue(self.lake.spark, self._batch_folder(), published.schema)
+
+    def _n_batches(self) -> int:
+        return len(self.lake.storage.names(self._batch_folder()))

@@ -8,36 +8,47 @@ Each table has one writer at a time.
 
 from __future__ import annotations
 
-import hashlib
 import json
+import logging
 import re
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException, IllegalArgumentException, UnsupportedOperationException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import settings
-from quayside.functions.paths import FOLDERS_PATTERN
+from quayside.functions.paths import FOLDERS_PATTERN, storable
 from quayside.operators.column_types import normalise_types
+from quayside.operators.declared import check_column_names
 from quayside.operators.pinning import checkpoint
+from quayside.operators.routing import STAGING_BUCKET, STAGING_NAMESPACE
 from quayside.sinks.parquet_parts import ROWS_PER_GROUP
 from quayside.sinks.per_table import for_each_table
+from quayside.sources.store import ObjectStore, PrivateStore
+from quayside.sources.tables import escape_glob
 from quayside.storage import Storage, unique_token
 
-MAX_FOLDER_NAME = 200
+logger = logging.getLogger(__name__)
+
+FILE_FORMATS = ("parquet", "orc")
 PARQUET_OPTIONS = {"compression": "snappy", "parquet.block.row.count.limit": str(ROWS_PER_GROUP)}
 
 # Dataset names cannot hold a hyphen, so these folders never clash with a dataset's bucket.
 _RECEIPTS = "table-receipts"
 _JOB_STATE = "job-state"
+_NAMESPACES = f"{_JOB_STATE}/namespaces"
+_IN_PROGRESS = f"{STAGING_BUCKET}/in-progress"
 
 _RECEIPT_SCHEMA = (
     "name STRING, generation BIGINT, location STRING, folder STRING, columns STRING, "
-    "partition_by ARRAY<STRING>, properties MAP<STRING, STRING>"
+    "partition_by ARRAY<STRING>, properties MAP<STRING, STRING>, provider STRING"
 )
 _NAME_PART = r"[A-Za-z0-9](?:[A-Za-z0-9_]*[A-Za-z0-9])?"
+_REFUSALS = (AnalysisException, IllegalArgumentException, UnsupportedOperationException, ValueError)
+# Spark reports a metastore that is out of reach in the same way as a statement that it refuses.
+_OUTAGE = re.compile(r"TTransportException|ConnectException|SocketTimeoutException|Unable to instantiate")
 
 
 class TableExistsError(Exception):
@@ -55,6 +66,26 @@ class Receipt:
     columns: str
     partition_by: list[str]
     properties: dict[str, str]
+    provider: str | None = None
+
+
+@dataclass(frozen=True)
+class ParquetFolder:
+    """Finished Parquet files of this run, which a table may take over by moving them instead of copying them."""
+
+    path: str
+    columns: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows of the files."""
+        return spark.read.schema(self.columns).parquet(escape_glob(self.path))
+
+
+def refusal_reason(error: Exception) -> str | None:
+    """Why a table was refused, if trying again cannot help; None for a fault that may pass."""
+    if isinstance(error, _REFUSALS) and not _OUTAGE.search(str(error)):
+        return str(error).strip().partition("\n")[0]
+    return None
 
 
 def checked_name(name: str) -> str:
@@ -71,11 +102,6 @@ def checked_location(location: str) -> str:
     return location
 
 
-def _storable(folder: str) -> str:
-    """The folder's name, or a digest of it if it is too long for a file system."""
-    return folder if len(folder) <= MAX_FOLDER_NAME else hashlib.sha1(folder.encode()).hexdigest()
-
-
 def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -83,16 +109,18 @@ def _sql_string(text: str) -> str:
 class Lake:
     """Tables under one root folder, in which each top-level folder plays the part of a bucket.
 
-    ``prefix`` is put before every namespace in the Spark catalog, so that several lakes can share one.
+    ``prefix`` is put before every namespace in the Spark catalog, so that several lakes can share one. ``provider``
+    is one of the ``FILE_FORMATS``; ``catalog_lake.open_lake`` also takes other catalogs and formats.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "", provider: str = "parquet") -> None:
         self.spark = spark
         self.storage = Storage(spark)
         self.root = self.storage.qualified(root).rstrip("/")
         self.prefix = prefix
+        self.provider = provider
+        self.staging = self
         self._known_namespaces: set[str] = set()
-        self._own_namespaces: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -108,7 +136,7 @@ class Lake:
 
     def path(self, location: str) -> str:
         """The full path of a location."""
-        return "/".join([self.root, *map(_storable, location.split("/"))])
+        return f"{self.root}/{storable(location)}"
 
     def location_of(self, path: str) -> str:
         """The location of a full path inside the lake."""
@@ -118,10 +146,18 @@ class Lake:
         """Where a job keeps something between runs, such as its stream's progress."""
         return self.path(f"{_JOB_STATE}/{job}/{item}")
 
+    def private_copy(self, store: ObjectStore) -> PrivateStore:
+        """The store as all jobs of this lake see it: without the sources that any of them has deleted."""
+        return PrivateStore(self.spark, store, self.state_path("store", "deleted"))
+
     def sql_name(self, name: str) -> str:
         """The quoted name under which SQL finds the table."""
         namespace, table = checked_name(name).split(".")
-        return f"`{self.prefix}{namespace}`.`{table}`"
+        return f"{self._sql_namespace(namespace)}.`{table}`"
+
+    def view_name(self, name: str) -> str:
+        """The name under which SQL finds the rows that :meth:`mount_rows` was given."""
+        return self.prefix + checked_name(name).replace(".", "__")
 
     def in_catalog(self, name: str) -> bool:
         """Whether the catalog has a table of this name."""
@@ -130,13 +166,20 @@ class Lake:
     def table(self, name: str) -> DataFrame:
         """Read a table by its name, first correcting a catalog that has lost or missed its current generation."""
         receipt = self.receipt(name)
+        if receipt is None and self.spark.catalog.tableExists(self.view_name(name)):
+            return self.spark.table(self.view_name(name))
         if receipt and not self._is_registered(receipt):
             self.register(receipt)
         return self.spark.table(self.sql_name(name))
 
+    def format_of(self, name: str) -> str:
+        """The table's format as the catalog has it, in lower case."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name(name)}").collect()
+        return {row.col_name: row.data_type for row in details}["Provider"].lower()
+
     def publish(
         self,
-        rows: DataFrame,
+        rows: DataFrame | ParquetFolder,
         name: str,
         location: str | None = None,
         *,
@@ -153,7 +196,7 @@ class Lake:
 
     def replace(
         self,
-        rows: DataFrame,
+        rows: DataFrame | ParquetFolder,
         name: str,
         location: str | None = None,
         *,
@@ -169,7 +212,7 @@ class Lake:
         if old is None:
             return self.publish(rows, name, location, partition_by=partition_by, properties=properties)
         table = self._write(rows, name, old.generation + 1, location or old.location, partition_by, properties)
-        self.storage.discard(self.path(old.folder))
+        self._retire(old)
         return table
 
     def append(self, rows: DataFrame, name: str) -> None:
@@ -184,53 +227,73 @@ class Lake:
         """
         normalise_types(self.table(name)).writeTo(target).using(provider).create()
 
-    def mount(self, name: str, path: str, columns: str | None = None) -> None:
-        """Register Parquet files as a table where they lie, in place of any earlier mount of that name.
+    def mount(self, name: str, path: str, columns: str | None = None, using: str = "parquet") -> None:
+        """Register files as a table where they lie, in place of any earlier mount of that name.
 
         Without ``columns``, their footers give the schema. Raises TableExistsError for a published table's name.
         """
         if self.receipt(name):
             raise TableExistsError(name)
         self.unmount(name)
-        namespace = checked_name(name).split(".")[0]
-        if namespace not in self._known_namespaces and not self.spark.catalog.databaseExists(self.prefix + namespace):
-            self._create_namespace(namespace, f"{_JOB_STATE}/namespaces/{namespace}-{unique_token()}")
-            self._own_namespaces.add(namespace)
-        self._create_table(name, self.storage.qualified(path), columns)
+        self._create_namespace(checked_name(name).split(".")[0], f"{_NAMESPACES}/{unique_token()}")
+        self._create_table(name, self.storage.qualified(path), columns, using)
+
+    def mount_csv(self, name: str, path: str, columns: Sequence[str], delimiter: str = ",") -> None:
+        """:meth:`mount` a folder of CSV files as string ``columns``, bound by position, less one header each.
+
+        Spark's own reader serves the table. It reads each file in one task, since quoted fields may span lines.
+        """
+        check_column_names(columns)
+        options = f"""header true, multiLine true, escape '"', sep {_sql_string(delimiter)}"""
+        self.mount(name, path, ", ".join(f"`{column}` STRING" for column in columns), f"csv OPTIONS ({options})")
+
+    def mount_rows(self, name: str, rows: DataFrame) -> None:
+        """Make rows queryable under the :meth:`view_name`, without a copy, until unmounted or the session ends."""
+        if self.receipt(name):
+            raise TableExistsError(name)
+        rows.createOrReplaceTempView(self.view_name(name))
 
     def unmount(self, name: str) -> None:
         """Drop a table from the catalog and leave its files.
 
         Raises TableExistsError for a table that the catalog manages, since dropping that would delete them.
         """
+        self.spark.catalog.dropTempView(self.view_name(name))
         if not self.in_catalog(name):
             return
         if self.spark.catalog.getTable(self.sql_name(name)).tableType != "EXTERNAL":
             raise TableExistsError(name)
         self.spark.sql(f"DROP TABLE {self.sql_name(name)}")
 
-    @contextmanager
-    def view(self, name: str, rows: DataFrame) -> Iterator[str]:
-        """Make rows queryable, without a copy, under the yielded SQL name for the length of the block."""
-        view_name = self.prefix + checked_name(name).replace(".", "__")
-        rows.createTempView(view_name)
-        try:
-            yield view_name
-        finally:
-            rows.sparkSession.catalog.dropTempView(view_name)
-
     def drop_namespace_if_empty(self, namespace: str) -> None:
-        """Drop a namespace that :meth:`mount` made in this run, once it holds no table.
-
-        Spark removes a namespace's folder along with it, which is why no other namespace is ever dropped.
-        """
-        if namespace not in self._own_namespaces:
+        """Drop a namespace that :meth:`mount` made, in this run or an earlier one, once it holds no table."""
+        sql_name = self._sql_namespace(namespace)
+        if not self.spark.catalog.databaseExists(sql_name) or self._tables_in(namespace):
             return
-        if self.spark.sql(f"SHOW TABLES IN `{self.prefix}{namespace}`").where("NOT isTemporary").isEmpty():
-            self.spark.sql(f"DROP NAMESPACE `{self.prefix}{namespace}`")
-            self._own_namespaces.discard(namespace)
+        if f"/{_NAMESPACES}/" in self.spark.catalog.getDatabase(sql_name).locationUri:
+            # Spark removes a namespace's folder along with it, so it is first given a new one.
+            unused = _sql_string(self.storage.new_folder(self.path(_NAMESPACES), "dropped"))
+            self.spark.sql(f"ALTER NAMESPACE {sql_name} SET LOCATION {unused}")
+            self.spark.sql(f"DROP NAMESPACE {sql_name}")
             self._known_namespaces.discard(namespace)
 
+    def new_staging_workspace(self, job: str) -> str:
+        """A new folder for a job's conversions, which :meth:`pending_staging` lists for as long as it exists."""
+        return self.storage.new_folder(self.path(_IN_PROGRESS), job)
+
+    def pending_staging(self) -> list[str]:
+        """The staging folders of loads that are running or were killed, for the owner of the storage to purge."""
+        return [f"{_IN_PROGRESS}/{name}" for name in self.storage.names(self.path(_IN_PROGRESS))]
+
+    def unmount_pending_staging(self, job: str) -> None:
+        """Drop the staging tables that killed runs of a job have left in the catalog."""
+        own = [folder for folder in self.pending_staging() if folder.rpartition("-")[0] == f"{_IN_PROGRESS}/{job}"]
+        staging, folders = self.staging, tuple(map(self.path, own))
+        if folders and self.spark.catalog.databaseExists(staging._sql_namespace(STAGING_NAMESPACE)):
+            for name in staging._tables_in(STAGING_NAMESPACE):
+                if (self.spark.catalog.getTable(staging.sql_name(name)).description or "").startswith(folders):
+                    staging.unmount(name)
+
     def receipt(self, name: str) -> Receipt | None:
         """The receipt of the table's current generation, if the table has been published."""
         folder = self._receipt_folder(name)
@@ -248,17 +311,37 @@ class Lake:
         return self._all_receipts().join(current, ["name", "generation"], "anti").select("name", "folder")
 
     def recover(self) -> DataFrame:
-        """Enter every published table in the catalog again, from storage alone, and return their receipts."""
-        receipts = checkpoint(self.receipts())
-        for_each_table(receipts, lambda row: self.register(Receipt(**row.asDict())))
-        return receipts
+        """Enter every published table in the catalog again, from storage alone, and return their receipts.
+
+        A table that the catalog refuses is logged and left out.
+        """
+        receipts, refused = checkpoint(self.receipts()), []
+
+        def restore(row: Row) -> None:
+            try:
+                self.register(Receipt(**row.asDict()))
+            except Exception as error:
+                if (reason := refusal_reason(error)) is None:
+                    raise
+                logger.warning("Could not restore %s: %s", row.name, reason)
+                refused.append(row.name)
+
+        for_each_table(receipts, restore)
+        return receipts.where(~F.col("name").isin(refused))
 
     def register(self, receipt: Receipt) -> None:
         """Point the catalog at the receipt's data, creating the namespace and the table as needed."""
-        namespace, bucket = receipt.name.split(".")[0], receipt.location.split("/")[0]
-        self._create_namespace(namespace, bucket if bucket == namespace else f"{bucket}/{namespace}")
+        self._create_namespace_of(receipt)
         self.unmount(receipt.name)
-        self._create_table(receipt.name, self.path(receipt.folder), receipt.columns, receipt.partition_by)
+        using = receipt.provider or "parquet"
+        self._create_table(receipt.name, self.path(receipt.folder), receipt.columns, using, receipt.partition_by)
+
+    def _sql_namespace(self, namespace: str) -> str:
+        return f"`{self.prefix}{namespace}`"
+
+    def _tables_in(self, namespace: str) -> list[str]:
+        tables = self.spark.sql(f"SHOW TABLES IN {self._sql_namespace(namespace)}").collect()
+        return [f"{namespace}.{table.tableName}" for table in tables if not table.isTemporary]
 
     def _is_registered(self, receipt: Receipt) -> bool:
         if not self.in_catalog(receipt.name):
@@ -267,7 +350,7 @@ class Lake:
 
     def _write(
         self,
-        rows: DataFrame,
+        rows: DataFrame | ParquetFolder,
         name: str,
         generation: int,
         location: str | None,
@@ -276,47 +359,83 @@ class Lake:
     ) -> DataFrame:
         name = checked_name(name)
         location = checked_location(location or name.replace(".", "/"))
-        folder = self.storage.new_folder(self.path(location), "data")
         receipt = Receipt(
             name=name,
             generation=generation,
             location=location,
-            folder=self.location_of(folder),
-            columns=rows.schema.toNullable().toDDL(),
+            folder=self.location_of(self.storage.new_folder(self.path(location), "data")),
+            columns=rows.columns if isinstance(rows, ParquetFolder) else rows.schema.toNullable().toDDL(),
             partition_by=list(partition_by),
             properties=dict(properties or {}),
+            provider=self.provider,
         )
+        self._create_namespace_of(receipt)
+        self._commit(rows, receipt)
+        return self.spark.table(self.sql_name(name))
+
+    def _commit(self, rows: DataFrame | ParquetFolder, receipt: Receipt) -> None:
+        """Put the rows into the receipt's folder and make them the table's, or else leave all as it was."""
+        folder = self.path(receipt.folder)
         try:
-            rows.write.options(**PARQUET_OPTIONS).parquet(folder, partitionBy=receipt.partition_by or None)
+            self._fill(folder, rows, receipt.partition_by)
         except Exception:
             self.storage.discard(folder)
             raise
-        receipt_file = f"{self._receipt_folder(name)}/{generation:012d}.json"
-        if not self.storage.create_text(receipt_file, json.dumps(asdict(receipt))):
+        if not self._store_receipt(receipt):
             self.storage.discard(folder)
-            raise TableExistsError(name)
-        self.register(receipt)
-        return self.spark.table(self.sql_name(name))
+            raise TableExistsError(receipt.name)
+        try:
+            self.register(receipt)
+        except Exception as error:
+            # After a fault that may pass the receipt stays, and the next use of the table completes the switch.
+            if refusal_reason(error):
+                self.storage.discard(self._receipt_file(receipt))
+                self.storage.discard(folder)
+            raise
+
+    def _fill(self, folder: str, rows: DataFrame | ParquetFolder, partition_by: list[str]) -> None:
+        if isinstance(rows, ParquetFolder):
+            if self.provider == "parquet" and not partition_by:
+                self.storage.move_if_free(rows.path, folder)
+                return
+            rows = rows.read(self.spark)
+        rows.write.save(folder, self.provider, partitionBy=partition_by or None, **PARQUET_OPTIONS)
+
+    def _retire(self, receipt: Receipt) -> None:
+        """Remove the data of a replaced generation, if this run wrote it."""
+        self.storage.discard(self.path(receipt.folder))
+
+    def _store_receipt(self, receipt: Receipt) -> bool:
+        return self.storage.create_text(self._receipt_file(receipt), json.dumps(asdict(receipt)))
+
+    def _create_namespace_of(self, receipt: Receipt) -> None:
+        namespace, bucket = receipt.name.split(".")[0], receipt.location.split("/")[0]
+        self._create_namespace(namespace, bucket if bucket == namespace else f"{bucket}/{namespace}")
 
     def _create_namespace(self, namespace: str, location: str) -> None:
         if namespace not in self._known_namespaces:
             path = _sql_string(self.path(location))
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.prefix}{namespace}` LOCATION {path}")
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._sql_namespace(namespace)} LOCATION {path}")
             self._known_namespaces.add(namespace)
 
-    def _create_table(self, name: str, path: str, columns: str | None, partition_by: Sequence[str] = ()) -> None:
+    def _create_table(
+        self, name: str, path: str, columns: str | None, using: str, partition_by: Sequence[str] = ()
+    ) -> None:
         table = self.sql_name(name)
         column_list = f"({columns})" if columns else ""
         partitions = f"PARTITIONED BY (`{'`, `'.join(partition_by)}`)" if partition_by else ""
         # The comment repeats the location, because it is the one detail that every catalog gives back verbatim.
         place = f"LOCATION {_sql_string(path)} COMMENT {_sql_string(path)}"
-        self.spark.sql(f"CREATE TABLE {table} {column_list} USING parquet {partitions} {place}")
+        self.spark.sql(f"CREATE TABLE {table} {column_list} USING {using} {partitions} {place}")
         if partition_by:
             self.spark.catalog.recoverPartitions(table)
 
     def _receipt_folder(self, name: str) -> str:
         return self.path(f"{_RECEIPTS}/{checked_name(name).replace('.', '/')}")
 
+    def _receipt_file(self, receipt: Receipt) -> str:
+        return f"{self._receipt_folder(receipt.name)}/{receipt.generation:012d}.json"
+
     def _all_receipts(self) -> DataFrame:
         self.storage.make_folder(self.path(_RECEIPTS))
         return self.spark.read.schema(_RECEIPT_SCHEMA).option("recursiveFileLookup", True).json(self.path(_RECEIPTS))

@@ -1,23 +1,24 @@
-"""The Arrow steps that write and describe Parquet parts inside tasks. ``typed_files`` runs them.
+"""The Arrow steps that write and describe Parquet parts inside tasks. ``typed_files`` runs them."""
 
-This module imports nothing else from the package and travels with the task, so executors need no copy.
-"""
+from __future__ import annotations
 
-import sys
-import uuid
-from collections.abc import Iterator
+import json
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import ExitStack
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs as pafs
 import pyarrow.parquet as pq
-from pyspark import cloudpickle
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from quayside.storage import unique_token
+from quayside.workers import TaskFolder
 
 ROWS_PER_GROUP = 100_000
 
+_BYTES_PER_GROUP = 64 * 1024 * 1024
 _ARROW_TYPES = {
     "boolean": pa.bool_(),
     "bigint": pa.int64(),
@@ -27,52 +28,74 @@ _ARROW_TYPES = {
     "string": pa.string(),
 }
 _SQL_TYPES = {arrow_type: sql_type for sql_type, arrow_type in _ARROW_TYPES.items()}
-_EMPTY, _NULL = pa.scalar(""), pa.scalar(None, pa.string())
-_connections: dict[str, tuple[pafs.FileSystem, str]] = {}
 
 
-def _connect(root: str) -> tuple[pafs.FileSystem, str]:
-    """Arrow's file system for a qualified Hadoop path, and that path as Arrow spells it."""
-    if root.startswith("file:"):
-        return pafs.LocalFileSystem(), root.removeprefix("file:")
-    if root not in _connections:
-        _connections[root] = pafs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
-    return _connections[root]
-
-
-def _typed_columns(records: pa.Table, delimiter: str, sql_types: list[str]) -> list[pa.Array]:
-    """The columns of good records, each of which has either a ``plain_line`` or its ``quoted_fields``."""
+def _typed(records: pa.Table, delimiter: str, schema: pa.Schema) -> pa.Table:
+    """The values of good records, each of which has a ``plain_line``, its ``quoted_fields`` or, if no data, neither."""
     plain, quoted = pc.split_pattern(records["plain_line"], delimiter), records["quoted_fields"]
     cells = pa.chunked_array([*pc.list_flatten(plain).chunks, *pc.list_flatten(quoted).chunks], plain.type.value_type)
-    cells = pc.if_else(pc.equal(cells, _EMPTY), _NULL, cells).combine_chunks()
-    row_starts = np.arange(0, len(cells), len(sql_types))
-    return [cells.take(row_starts + index).cast(_ARROW_TYPES[sql_type]) for index, sql_type in enumerate(sql_types)]
+    cells = cells.combine_chunks()
+    is_empty = pc.binary_length(cells).fill_null(0).to_numpy() == 0
+    places = (np.arange(index, len(cells), len(schema)) for index in range(len(schema)))
+    texts = [cells.take(pa.array(column, mask=is_empty[column])) for column in places]
+    return pa.table(texts, names=schema.names).cast(schema)
+
+
+def _row_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Gather batches into tables of about one row group."""
+    group, n_rows, n_bytes = [], 0, 0
+    for batch in batches:
+        if group and (n_rows + len(batch) > ROWS_PER_GROUP or n_bytes > _BYTES_PER_GROUP):
+            yield pa.Table.from_batches(group)
+            group, n_rows, n_bytes = [], 0, 0
+        group.append(batch)
+        n_rows, n_bytes = n_rows + len(batch), n_bytes + batch.nbytes
+    yield pa.Table.from_batches(group)
 
 
-def write_part(root: str, records: pa.Table, part: pa.Table) -> pa.Table:
-    """Write some records as the Parquet file that the single row of ``part`` describes.
+def write_part(root: TaskFolder, target: dict, part_no: int, batches: Iterable[pa.RecordBatch]) -> None:
+    """Stream records into one Parquet file in each of the target's ``folders``.
 
-    The file gets its fixed name only when complete, so a task that runs twice leaves one copy of it.
+    A file gets its fixed name only when complete, so a task that runs twice leaves one copy of it.
     """
-    (spec,) = part.to_pylist()
-    columns = _typed_columns(records, spec["delimiter"], spec["column_types"])
-    file_system, base = _connect(root)
-    folder = f"{base}/{spec['folder']}"
-    unfinished = f"{folder}/_{uuid.uuid4().hex}"
-    file_system.create_dir(folder)
-    with file_system.open_output_stream(unfinished) as sink:
-        table = pa.table(columns, names=spec["column_names"])
-        pq.write_table(table, sink, compression="snappy", row_group_size=ROWS_PER_GROUP)
-    file_system.move(unfinished, f"{folder}/part-{spec['part_no']:05d}.parquet")
-    return pa.table({"folder": [spec["folder"]], "n_written": [records.num_rows]})
-
-
-def describe_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Read the row count, null count and column types of each ``folder`` from its parts' footers."""
-    file_system, base = _connect(root)
+    schema = pa.schema(zip(target["column_names"], map(_ARROW_TYPES.get, target["column_types"])))
+    file_system, base = root.connect()
+    folders, unfinished = [f"{base}/{folder}" for folder in target["folders"]], f"_{unique_token()}"
+    with ExitStack() as files:
+        writers = []
+        for folder in folders:
+            file_system.create_dir(folder)
+            sink = files.enter_context(file_system.open_output_stream(f"{folder}/{unfinished}"))
+            writers.append(files.enter_context(pq.ParquetWriter(sink, schema, compression="snappy")))
+        for records in _row_groups(batches):
+            table = _typed(records, target["delimiter"], schema)
+            for writer in writers:
+                writer.write_table(table, ROWS_PER_GROUP)
+    for folder in folders:
+        file_system.move(f"{folder}/{unfinished}", f"{folder}/part-{part_no:05d}-{ord(target['delimiter'])}.parquet")
+
+
+def write_parts(root: TaskFolder, targets: Mapping[int, str], part_no: int, batches: Iterator[pa.RecordBatch]) -> None:
+    """Write a partition that is sorted by ``target_no``. A target's JSON is in ``targets`` or on its first row."""
+
+    def runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        numbers = batch["target_no"].to_numpy()
+        cuts = [0, *np.flatnonzero(numbers[1:] != numbers[:-1]) + 1, len(batch)]
+        return (batch.slice(start, end - start) for start, end in pairwise(cuts))
+
+    for target_no, own in groupby(chain.from_iterable(map(runs, batches)), lambda run: run["target_no"][0].as_py()):
+        first = next(own)
+        target = json.loads(targets.get(target_no) or first["target"][0].as_py())
+        write_part(root, target, part_no, chain([first], own))
+
+
+def describe_folders(root: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the row count, null count and column types of each ``folder`` that is not null, from its parts' footers."""
+    file_system, base = root.connect()
+    summary_type = pa.struct({"n_rows": pa.int64(), "n_nulls": pa.int64(), "column_types": pa.list_(pa.string())})
 
     def describe(folder: str) -> dict:
-        summary = {"folder": folder, "n_rows": 0, "n_nulls": 0}
+        summary = {"n_rows": 0, "n_nulls": 0}
         for entry in file_system.get_file_info(pafs.FileSelector(f"{base}/{folder}")):
             if entry.extension == "parquet":
                 footer = pq.read_metadata(entry.path, filesystem=file_system)
@@ -84,4 +107,5 @@ def describe_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         return summary
 
     for batch in batches:
-        yield pa.RecordBatch.from_pylist([describe(folder) for folder in batch["folder"].to_pylist()])
+        summaries = pa.array([folder and describe(folder) for folder in batch["folder"].to_pylist()], summary_type)
+        yield pa.record_batch([*batch.columns, *summaries.flatten()], [*batch.schema.names, *summary_type.names])

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.pinning import checkpoint
+from quayside.operators.pinning import checkpoint, literal_rows
 from quayside.sinks.lake import Lake
 from quayside.sinks.per_table import pages
 
@@ -30,34 +29,52 @@ def describe_columns(lake: Lake, tables: DataFrame) -> DataFrame:
     return _page_by_page(lake, tables, _column_report, f"{_COLUMNS}, n_rows BIGINT, n_nulls BIGINT, n_distinct BIGINT")
 
 
+def describe_sources(lake: Lake, tables: DataFrame, source: str) -> DataFrame:
+    """Each column of the tables, with the ``table_format`` and ``n_files``: the ``source`` values that fill it."""
+    report = partial(_source_report, lake, source)
+    return _page_by_page(lake, tables, report, "name STRING, column_no INT, table_format STRING, n_files BIGINT")
+
+
 def _page_by_page(lake: Lake, tables: DataFrame, report: _Report, schema: str) -> DataFrame:
     """Join up the reports on all pages of tables. Each is computed at once, so that no plan grows large."""
     reports = [
         checkpoint(report(lake.spark, {name: lake.table(name) for (name,) in page}))
         for page in pages(tables.select("name"))
     ]
-    return _union(reports) if reports else _literal_rows(lake.spark, [], schema)
+    return _union(reports) if reports else literal_rows(lake.spark, [], schema)
 
 
 def _union(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, parts)
 
 
-def _literal_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
-    """A few rows as a literal in the plan, which unlike ``createDataFrame`` needs no Python worker."""
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"ARRAY<STRUCT<{schema}>>")))
-
-
 def _table_report(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     schemas = [
         {"name": name, "column_names": rows.columns, "column_types": [kind for _, kind in rows.dtypes]}
         for name, rows in tables.items()
     ]
     counts = _union(rows.select(F.lit(name).alias("name")) for name, rows in tables.items()).groupBy("name").count()
-    described = _literal_rows(spark, schemas, _SCHEMAS).join(counts, "name", "left")
+    described = literal_rows(spark, schemas, _SCHEMAS).join(counts, "name", "left")
     return described.fillna(0).withColumnRenamed("count", "n_rows")
 
 
+def _source_report(lake: Lake, source: str, spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    def filled(name: str, rows: DataFrame) -> DataFrame:
+        flags = F.array(*(F.bool_or(rows[column].isNotNull()) for column in rows.columns))
+        return rows.groupBy(source).agg(flags.alias("flags")).select(F.lit(name).alias("name"), F.posexplode("flags"))
+
+    formats = {name: lake.format_of(name) for name in tables}
+    columns = [
+        {"name": name, "column_no": column_no, "table_format": formats[name]}
+        for name, rows in tables.items()
+        for column_no, column in enumerate(rows.columns, 1)
+        if column != source
+    ]
+    counts = _union(filled(name, rows) for name, rows in tables.items()).groupBy("name", F.expr("pos + 1 AS column_no"))
+    described = literal_rows(spark, columns, "name STRING, column_no INT, table_format STRING")
+    return described.join(counts.agg(F.count_if("col").alias("n_files")), ["name", "column_no"], "left").fillna(0)
+
+
 def _cells(name: str, rows: DataFrame) -> DataFrame:
     # Adding zero makes -0.0 print as 0.0, which it equals.
     texts = (f"string(`{column}`{' + 0' if kind == 'double' else ''})" for column, kind in rows.dtypes)
@@ -81,4 +98,4 @@ def _column_report(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFra
             F.expr("count(col) AS n_distinct"),
         )
     )
-    return _literal_rows(spark, columns, _COLUMNS).join(counts, ["name", "column_no"], "left").fillna(0)
+    return literal_rows(spark, columns, _COLUMNS).join(counts, ["name", "column_no"], "left").fillna(0)

@@ -1,24 +1,31 @@
-"""The staged load: convert CSV files to typed Parquet, mount each as a table and publish a copy of it."""
+"""The staged load: convert CSV files to typed Parquet, mount each as a staging table and publish it."""
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable
+from itertools import count
 from threading import Lock
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from quayside.operators.routing import STAGING_BUCKET, STAGING_NAMESPACE, STAGING_PREFIX
-from quayside.sinks.lake import Lake, TableExistsError
+from quayside.operators.pinning import literal_rows
+from quayside.operators.routing import STAGING_NAMESPACE
+from quayside.sinks.lake import Lake, ParquetFolder, TableExistsError, refusal_reason
 from quayside.sinks.per_table import for_each_table
 from quayside.sinks.typed_files import write_typed_files
-from quayside.storage import unique_token
 
 logger = logging.getLogger(__name__)
 
-# The longest table name that catalogs commonly accept.
-_MAX_NAME_LENGTH = 128
+RESULT_SCHEMA = (
+    "load_no BIGINT, slot STRING, object_id BIGINT, deletes BOOLEAN, refusal STRING, failure STRING, folder STRING, "
+    "staging_folder STRING, n_rows BIGINT, column_names ARRAY<STRING>"
+)
+
+# Lies beside a staging copy that is kept, and tells which load made it.
+_OWNER_FILE = "_load.json"
 
 
 def _clean_up(step: Callable[[str], object], subject: str) -> None:
@@ -36,57 +43,80 @@ class StagedLoader:
         self._lake = lake
         self._job = job
         self._write = lake.replace if overwrite else lake.publish
-        self._refused: list[int] = []
         self._staging_tables: set[str] = set()
         self._naming = Lock()
 
-    def load(self, records: DataFrame, loads: DataFrame) -> list[int]:
-        """Carry out the loads and return the ``load_no`` of those whose table name turned out to be taken.
+    def load(self, records: DataFrame, loads: DataFrame) -> DataFrame:
+        """Carry out the loads, and return a row of ``RESULT_SCHEMA`` for each.
+
+        ``loads`` holds rows of ``infer_schemas`` with ``load_no``, ``slot``, ``deletes``, ``target_table``,
+        ``location``, ``staging_table``, ``staging_folder``, ``keep_staging`` and ``publishes``. All files are
+        converted in one job, and a Parquet table takes over its converted files without another write.
 
-        ``loads`` holds rows of ``infer_schemas`` with ``load_no``, ``dataset``, ``target_table``, ``location``,
-        ``staging_table``, ``staging_folder``, ``keep_staging`` and ``publishes``. All files are converted in
-        one job. A load that an interrupted run has published already counts as done.
+        A load that no retry can help gets a ``refusal``, ``exists`` or ``failed`` with the ``failure``, and stops
+        no other. Any other error is raised. A load that an interrupted run has published counts as done.
         """
-        lake = self._lake
-        workspace = lake.storage.new_folder(lake.path(f"{STAGING_BUCKET}/{STAGING_PREFIX}"), "converting")
+        lake, results = self._lake, []
+        _clean_up(lake.unmount_pending_staging, self._job)
+        workspace = lake.new_staging_workspace(self._job)
         try:
-            folder = F.concat(F.lit(f"{lake.location_of(workspace)}/"), "load_no")
-            write_typed_files(lake, records, loads.withColumn("folder", folder))
-            for_each_table(loads, lambda load: self._load_one(load, f"{workspace}/{load.load_no}"))
+            folder = f"concat('{lake.location_of(workspace)}/', load_no)"
+            folders = F.expr(f"array_compact(array({folder}, IF(keep_staging, {folder} || '-kept', NULL)))")
+            written = write_typed_files(lake, records, loads.withColumn("folders", folders))
+            for_each_table(written.rows, lambda load: results.append(self._load_one(load)))
         finally:
             _clean_up(lake.storage.discard, workspace)
-            _clean_up(lake.drop_namespace_if_empty, STAGING_NAMESPACE)
-        return self._refused
+            _clean_up(lake.staging.drop_namespace_if_empty, STAGING_NAMESPACE)
+        return literal_rows(records.sparkSession, results, RESULT_SCHEMA)
 
-    def _load_one(self, load: Row, converted: str) -> None:
+    def _load_one(self, load: Row) -> dict:
         lake, origin = self._lake, {"job": self._job, "load_no": str(load.load_no)}
-        staging_table = self._stage(load, converted)
+        result = {name: load[name] for name in ("load_no", "slot", "object_id", "deletes")}
+        columns = ", ".join(f"`{name}` {kind}" for name, kind in zip(load.column_names, load.column_types))
+        converted, staging_table = ParquetFolder(lake.path(load.folders[0]), columns), None
         try:
+            staging_table, result["staging_folder"] = self._stage(load, converted, json.dumps(origin))
             receipt = lake.receipt(load.target_table)
             if receipt and receipt.properties == origin:
                 lake.register(receipt)
             elif load.publishes:
-                self._write(lake.table(staging_table), load.target_table, load.location, properties=origin)
+                self._write(converted, load.target_table, load.location, properties=origin)
+            else:
+                return result | {"refusal": "exists"}
         except TableExistsError:
-            self._refused.append(load.load_no)
+            return result | {"refusal": "exists"}
+        except Exception as error:
+            if (reason := refusal_reason(error)) is None:
+                raise
+            return result | {"refusal": "failed", "failure": reason}
         finally:
-            if not load.keep_staging:
-                _clean_up(lake.unmount, staging_table)
+            if staging_table and not load.keep_staging:
+                _clean_up(lake.staging.unmount, staging_table)
+        folder = lake.receipt(load.target_table).folder
+        return result | {"folder": folder, "n_rows": load.n_records, "column_names": load.column_names}
 
-    def _stage(self, load: Row, converted: str) -> str:
-        """Register a converted file as a staging table, moving it to its staging folder if it is to be kept.
+    def _stage(self, load: Row, converted: ParquetFolder, owner: str) -> tuple[str, str | None]:
+        """Register a converted file as a staging table. Returns its name and, if a copy is kept, that copy's place.
 
-        Load ids are short and may repeat, so a load whose routed name is in use gets one of its own. A table
-        of that name without a staging folder was left by a run that was killed, and is dropped.
+        Load ids are short and may repeat, so a name that another load has taken gets ``_2``, ``_3`` and so on.
+        A replayed load finds its own copy again.
         """
-        lake, table, folder = self._lake, load.staging_table, load.staging_folder
+        lake, storage = self._lake, self._lake.storage
         with self._naming:
-            if len(table) > _MAX_NAME_LENGTH or table in self._staging_tables or lake.storage.exists(lake.path(folder)):
-                token = unique_token()
-                table, folder = f"{STAGING_NAMESPACE}.{load.dataset}_{token}", f"{folder.rpartition('/')[0]}/{token}"
-            self._staging_tables.add(table)
-        if load.keep_staging:
-            lake.storage.move_if_free(converted, lake.path(folder))
-        columns = ", ".join(f"`{name}` {kind}" for name, kind in zip(load.column_names, load.column_types))
-        lake.mount(table, lake.path(folder) if load.keep_staging else converted, columns)
-        return table
+            for suffix in (f"_{turn}" if turn > 1 else "" for turn in count(1)):
+                table, folder = load.staging_table + suffix, lake.path(load.staging_folder + suffix)
+                if table not in self._staging_tables and self._is_free(folder, owner):
+                    self._staging_tables.add(table)
+                    break
+        if not load.keep_staging:
+            lake.staging.mount(table, converted.path, converted.columns)
+            return table, None
+        copy = lake.path(load.folders[1])
+        storage.write_text(f"{copy}/{_OWNER_FILE}", owner)
+        storage.move_if_free(copy, folder)
+        lake.staging.mount(table, folder, converted.columns)
+        return table, lake.location_of(folder)
+
+    def _is_free(self, folder: str, owner: str) -> bool:
+        storage, owner_file = self._lake.storage, f"{folder}/{_OWNER_FILE}"
+        return not storage.exists(folder) or storage.exists(owner_file) and storage.read_text(owner_file) == owner

@@ -1,69 +1,88 @@
 """Converting any number of CSV files to Parquet in one job, each with a schema of its own.
 
-Spark's writer takes one schema per job, which would mean one job and one scan for every file layout.
-So Spark shuffles the checked records into parts of bounded size, and Arrow writes each part.
+Spark's writer takes one schema per job, which would mean one job and one scan for every file layout. So each
+task streams the records that it holds through Arrow, into one part per file. Records that lie in blocks, as
+those of real files do, are not shuffled for this.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside import settings
 from quayside.functions import csv_text
-from quayside.operators.csv_files import DIALECT_COLUMNS, data_lines
-from quayside.operators.pinning import pin
+from quayside.operators.blocks import BLOCK, bucketed, is_in_blocks, shuffled_into_blocks
+from quayside.operators.pinning import Pinned, pin
 from quayside.sinks import parquet_parts
 from quayside.sinks.lake import Lake
+from quayside.workers import TaskFolder, ship_package
 
-_MIN_PART_BYTES = 2 * 1024 * 1024
-_MAX_PART_BYTES = 128 * 1024 * 1024
-# Parts reach tasks by a hash, so it takes several per task to even out the work on one large file.
-_PARTS_PER_TASK = 4
+_ROUTE = ["object_id", "header_no", "delimiter", "target_no"]
 
 
-def write_typed_files(lake: Lake, records: DataFrame, files: DataFrame) -> None:
-    """Write each of ``files`` as Snappy Parquet into its own new ``folder`` of the lake.
+def write_typed_files(lake: Lake, records: DataFrame, files: DataFrame) -> Pinned:
+    """Write each of ``files`` as Snappy Parquet into all its new ``folders`` of the lake, and return the files.
 
-    ``files`` holds rows of ``infer_schemas`` with that folder added; an object may be sent to several.
-    A large file becomes many parts, and a header alone one empty part.
+    ``files`` holds rows of ``infer_schemas`` with those folders added. A header alone gives an empty part. Files
+    that agree in folders, schema and delimiter may be given the same ``target_no``, and then share their parts.
     """
-    even_share = F.col("n_bytes") / (_PARTS_PER_TASK * settings.task_count(lake.spark))
-    part_bytes = F.least(F.greatest(even_share, F.lit(_MIN_PART_BYTES)), F.lit(_MAX_PART_BYTES))
-    n_parts = F.ceil(F.col("n_bytes") / part_bytes).alias("n_parts")
-    file_no = F.monotonically_increasing_id().alias("file_no")
-    planned = pin(files.select(*DIALECT_COLUMNS, "folder", "column_names", "column_types", n_parts, file_no))
+    if "target_no" not in files.columns:
+        files = files.withColumn("target_no", F.monotonically_increasing_id())
+    target = F.to_json(F.struct("folders", "delimiter", "column_names", "column_types"))
+    planned = pin(files.withColumn("target", target))
+    if planned.max_rows:
+        _write(lake, *_routed(records.where("line <> ''"), planned.select(*_ROUTE, "target")))
+    return planned.select(*files.columns)
+
+
+def _routed(lines: DataFrame, routes: Pinned) -> tuple[DataFrame, dict[int, str]]:
+    """The lines with their ``_ROUTE``, and the targets; or, if those are too many, one ``target`` per block."""
+    if routes.can_broadcast:
+        routed = lines.join(F.broadcast(routes.rows.drop("target")), "object_id")
+        if not is_in_blocks(routed):
+            routed = shuffled_into_blocks(routed, settings.task_count(lines.sparkSession))
+        targets = dict(routes.rows.select("target_no", "target").collect())
+        return routed.withColumn("target", F.lit(None).cast("string")), targets
+    lines = lines if is_in_blocks(lines) else bucketed(lines)
+    starts = lines.groupBy(BLOCK).agg(F.min("record_no").alias("start_no")).join(routes.rows, "object_id")
+    routed = lines.join(starts.hint("merge"), BLOCK)
+    return routed.withColumn("target", F.expr("IF(record_no = start_no, target, NULL)")), {}
 
-    # A line without quotes is half the size of its fields, so it is shuffled as it is and cut up afterwards.
+
+def _write(lake: Lake, lines: DataFrame, targets: dict[int, str]) -> None:
+    # A line without quotes is half the size of its fields, so it is handed over as it is and cut up by Arrow.
     # Its fields are an empty array: Spark's Arrow writer takes quadratic time over a run of null arrays.
-    line, has_quotes = F.col("line"), F.col("line").contains('"')
-    fields = F.when(has_quotes, csv_text.values(csv_text.tokens(line, F.col("delimiter")))).otherwise(F.array())
-    rows = data_lines(records, planned, carry=["file_no", "n_parts"]).select(
-        "file_no",
-        F.pmod(F.xxhash64("record_no"), "n_parts").alias("part_no"),
-        F.when(~has_quotes, line).alias("plain_line"),
-        fields.alias("quoted_fields"),
-    )
-    # The alias makes the key a new column; Spark refuses to cogroup two sides on the very same one.
-    part_key = "file_no AS file_no", "explode(sequence(0, n_parts - 1)) AS part_no"
-    parts = planned.rows.selectExpr(*part_key, "folder", "delimiter", "column_names", "column_types")
-    root, write_part = lake.root, parquet_parts.write_part
-    written = (
-        rows.groupBy("file_no", "part_no")
-        .cogroup(parts.groupBy("file_no", "part_no"))
-        .applyInArrow(lambda lines, part: write_part(root, lines, part), "folder STRING, n_written BIGINT")
+    line, is_data = F.col("line"), F.expr("record_no > header_no")
+    fields = csv_text.values(csv_text.tokens(line, F.col("delimiter")))
+    rows = lines.sortWithinPartitions("target_no", F.isnull("target")).select(
+        "target_no",
+        "target",
+        F.when(is_data & ~line.contains('"'), line).alias("plain_line"),
+        F.when(is_data & line.contains('"'), fields).otherwise(F.array()).alias("quoted_fields"),
     )
-    written.write.format("noop").mode("append").save()
-
-
-def describe_typed_files(lake: Lake, folders: DataFrame) -> DataFrame:
-    """Read ``n_rows``, ``n_nulls`` and ``column_types`` back from each written ``folder``."""
-    root, describe = lake.root, parquet_parts.describe_folders
-    return (
-        folders.select("folder")
-        .repartition(settings.task_count(lake.spark), "folder")
-        .mapInArrow(
-            lambda batches: describe(root, batches),
-            "folder STRING, n_rows BIGINT, n_nulls BIGINT, column_types ARRAY<STRING>",
-        )
+    root, shared = TaskFolder.of(lake.spark, lake.root), lake.spark.sparkContext.broadcast(targets)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parquet_parts.write_parts(root, shared.value, TaskContext.get().partitionId(), batches)
+        return iter(())
+
+    ship_package(lake.spark)
+    try:
+        rows.mapInArrow(write, "nothing INT").collect()
+    finally:
+        shared.destroy()
+
+
+def describe_typed_files(lake: Lake, rows: DataFrame) -> DataFrame:
+    """Add ``n_rows``, ``n_nulls`` and ``column_types`` as read back from each row's ``folder``, if it has one."""
+    ship_package(lake.spark)
+    return rows.repartition(settings.task_count(lake.spark)).mapInArrow(
+        partial(parquet_parts.describe_folders, TaskFolder.of(lake.spark, lake.root)),
+        f"{rows.schema.toNullable().toDDL()}, n_rows BIGINT, n_nulls BIGINT, column_types ARRAY<STRING>",
     )

@@ -1,32 +1,37 @@
-"""A store of real files, on any file system that Spark can read."""
+"""A store of real files. Tasks list and read them, so no list of files or folders passes through the driver."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
+from math import inf
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from quayside.functions import paths, times
-from quayside.operators.joins import lookup
-from quayside.operators.multiline import assemble_records, quote_flips
+from quayside import settings
+from quayside.functions import paths
+from quayside.operators import blocks
 from quayside.operators.pinning import Pinned, checkpoint, pin
+from quayside.sources import file_splits
+from quayside.sources.file_listing import Listing
 from quayside.sources.store import ADDRESS, ObjectStore
-from quayside.sources.tables import escape_glob
-from quayside.storage import Storage
-
-_PART_FILE = r"(?<=\.csv)/part-[^/]*\z"
-_FILE_ID = "xxhash64(_metadata.file_path)"
-# An empty, "." or ".." segment, or a scheme.
-_LEAVES_THE_STORE = re.compile(r"(\A|/)\.{0,2}(/|\Z)|:")
-# A record number holds the rank of its split in the object above these bits, and its line in that split within.
-_LINE_BITS = 33
-
-# A record loses the CR of a CRLF. One in another encoding is made unparsable, so that it is reported and not garbled.
-_CLEAN_LINE = """CASE WHEN NOT is_valid_utf8(line) THEN concat('(not "UTF-8") ', make_valid_utf8(line))
-                      WHEN endswith(line, chr(13)) THEN left(line, length(line) - 1)
-                      ELSE line END"""
+from quayside.workers import TaskFolder, ship_package
+
+_LONG, _TEXT = pa.int64(), pa.string()
+_OBJECT = {
+    "object_id": _LONG,
+    "bucket_name": _TEXT,
+    "object_key": _TEXT,
+    "etag": _TEXT,
+    "size_bytes": _LONG,
+    "last_modified": pa.timestamp("us"),
+}
+_SPLIT = {"path": _TEXT} | dict.fromkeys(["object_id", "part_no", "size", "mtime_ns", "start", "end"], _LONG)
+# Buckets and datasets are few, so one task lists this far down. The deliveries below are dealt to all tasks.
+_SHARED_DEPTH = 3
 
 # With these options, Spark writes CSV that reads back without a changed value.
 _LOSSLESS_CSV = {
@@ -39,103 +44,86 @@ _LOSSLESS_CSV = {
 
 
 class FileStore(ObjectStore):
-    """The files under ``root``, in which each top-level folder is a bucket.
+    """All files under ``root``, whatever their names or sizes. Each top-level folder is a bucket.
 
     A folder ``<name>.csv`` of ``part-*`` files, each with the header, counts as one object; that is how Spark
-    writes one too large for a single task. Files that Spark cannot read count as absent: empty ones, those
-    whose name starts with ``_`` or ``.`` and those with a colon in it. Plain file systems keep no eTags, so an
-    object's id and eTag come from its address, size and time: a new upload under an old key is a new object.
+    writes one too large for a single task. Plain file systems keep no eTags, so an object's id and eTag come
+    from its address, size and time: a new upload under an old key is a new object.
     """
 
+    can_filter_records = False
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
-        self._storage = Storage(spark)
-        self._root = self._storage.qualified(root).rstrip("/")
+        self._root = TaskFolder.of(spark, root)
+        ship_package(spark)
 
     def put_csv(self, rows: DataFrame, bucket: str, key: str) -> None:
         """Store rows as a new comma-separated object with a header."""
-        rows.write.options(**_LOSSLESS_CSV).csv(f"{self._root}/{bucket}/{key}")
+        rows.write.options(**_LOSSLESS_CSV).csv(f"{self._root.location}/{bucket}/{key}")
 
     def listing(self) -> DataFrame:
-        return _objects(self._files(self._present([self._root])))
+        def near_the_root(listing: Listing, _: dict) -> Iterable[dict]:
+            return listing.objects_in("", _SHARED_DEPTH, pass_on=True)
+
+        def further_down(listing: Listing, entry: dict) -> Iterable[dict]:
+            return listing.objects_in(entry["address"], inf) if entry["address"] else [entry]
+
+        entries = self._listed(self._spark.range(0, 1, 1, 1), near_the_root, _OBJECT | {"address": _TEXT})
+        return self._listed(self._dealt(entries), further_down, _OBJECT)
 
     def listing_near(self, addresses: DataFrame) -> DataFrame:
-        return _objects(self._files(self._folders_of(addresses)))
+        folders = self._dealt(addresses.select(paths.parent(paths.join(*ADDRESS)).alias("address")), "address")
+        return self._listed(folders.distinct(), lambda listing, row: listing.objects_in(row["address"], 1), _OBJECT)
+
+    def find(self, addresses: Pinned) -> Pinned:
+        wanted = self._dealt(addresses.rows.select(paths.join(*ADDRESS).alias("address")), "address").distinct()
+        found = self._listed(wanted, lambda listing, row: listing.objects_at(row["address"]), _OBJECT)
+        return pin(found.select(*ADDRESS, "object_id"))
 
     def records(self, objects: DataFrame | Pinned) -> DataFrame:
-        """Read the objects once, in splits, into a checkpoint that later uploads cannot change."""
-        objects = pin(objects.select("object_id", *ADDRESS))
-        folders = self._folders_of(objects.rows)
-        files = pin(lookup(self._files(folders), objects, ADDRESS).select("object_id", "path", "file_id"))
-        if not files.max_rows:
-            return self._spark.sql("SELECT 0L AS object_id, 0L AS record_no, '' AS line LIMIT 0")
-        # Spark applies a filter on file metadata to its listing. That is far cheaper than giving it each path.
-        file_ids = ", ".join(f"{file_id}L" for (file_id,) in files.rows.select("file_id").toLocalIterator())
-        lines = (
-            self._spark.read.text(folders, lineSep="\n", recursiveFileLookup=True)
-            .where(f"{_FILE_ID} IN ({file_ids})")
-            .selectExpr(
-                f"{_FILE_ID} AS file_id",
-                "_metadata.file_block_start AS split_start",
-                "monotonically_increasing_id() AS place",
-                "value AS line",
-            )
-        )
-        return _records(checkpoint(lines), files.rows)
-
-    def _folders_of(self, addresses: DataFrame) -> list[str]:
-        """The folders in which the addresses lie. Those come from messages, and cannot be trusted."""
-        folders = addresses.select(paths.parent(paths.join(*ADDRESS))).distinct().toLocalIterator()
-        return self._present(f"{self._root}/{folder}" for (folder,) in folders if not _LEAVES_THE_STORE.search(folder))
-
-    def _present(self, folders: Iterable[str]) -> list[str]:
-        return [escape_glob(folder) for folder in folders if self._storage.exists(folder)]
-
-    def _files(self, folders: list[str]) -> DataFrame:
-        """The files below the folders, each with the ``ADDRESS`` of the object that it is, or is a part of."""
-        address = F.regexp_replace(F.substr("path", F.lit(len(self._root) + 2)), _PART_FILE, "")
-        return (
-            self._spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
-            .select("path", F.expr(f"{_FILE_ID} AS file_id"), "length", "modificationTime", address.alias("address"))
-            .where("contains(address, '/') AND NOT contains(address, ':')")
-            .selectExpr(
-                "* EXCEPT (address)",
-                "substring_index(address, '/', 1) AS bucket_name",
-                "substr(address, instr(address, '/') + 1) AS object_key",
-            )
-        )
-
-
-def _objects(files: DataFrame) -> DataFrame:
-    identity = F.concat_ws("/", *ADDRESS, "size_bytes", "last_modified")
-    return (
-        files.groupBy(*ADDRESS)
-        .agg(F.sum("length").alias("size_bytes"), times.utc_wall_time(F.max("modificationTime")).alias("last_modified"))
-        .withColumns({"object_id": F.xxhash64(identity), "etag": F.md5(identity)})
-    )
-
-
-def _records(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Number the lines of each object from a summary of its splits, and join those that belong to one record.
-
-    Only the lines of a file in which some quoted field spans lines are shuffled.
-    """
-    split, same_file = ["file_id", "split_start"], Window.partitionBy("object_id", "file_id")
-    rank = F.row_number().over(Window.partitionBy("object_id").orderBy("path", "split_start")).cast("bigint")
-    splits = pin(
-        lines.groupBy(*split)
-        .agg(F.min("place").alias("first_place"), F.max(quote_flips()).alias("flips"))
-        .join(files, "file_id")
-        .withColumn("first_no", F.shiftleft(rank - 1, _LINE_BITS))
-        .withColumn("header_no", F.min("first_no").over(same_file))
-        .withColumn("is_multiline", F.max("flips").over(same_file) == 1)
-        .drop("path", "flips")
-    )
-    numbered = lookup(lines, splits, split).withColumn("line_no", F.expr("first_no + (place - first_place)"))
-    columns = ["object_id", "header_no", "line_no", "line"]
-    records = numbered.where("NOT is_multiline").select(*columns)
-    if not splits.rows.where("is_multiline").isEmpty():
-        assembled = assemble_records(numbered.where("is_multiline").select(*columns), ["object_id", "header_no"])
-        records = records.union(checkpoint(assembled.withColumnRenamed("first_line_no", "line_no").select(*columns)))
-    kept = records.where("header_no = 0 OR line_no > header_no")
-    return kept.selectExpr("object_id", "line_no AS record_no", f"{_CLEAN_LINE} AS line")
+        """The records, which every pass reads in splits from where they lie.
+
+        A file that is not UTF-8 or cannot be decompressed gets a broken record. One that changes between two
+        passes fails the job, so that the passes never disagree.
+        """
+        objects, root = pin(objects.select("object_id", *ADDRESS)), self._root
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, _ = root.connect()
+            for batch in batches:
+                for split in batch.to_pylist():
+                    yield from file_splits.read_split(file_system, split)
+
+        schema = "object_id BIGINT, block_no BIGINT, record_no BIGINT, line STRING"
+        records = self._splits(objects.rows).mapInArrow(read, schema)
+        return blocks.bucketed(records) if blocks.are_many(objects) else records
+
+    def _splits(self, objects: DataFrame) -> DataFrame:
+        """The objects' byte ranges, dealt to tasks, each with the number of ``quotes_before`` it in its file."""
+        max_bytes = self._spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        n_cores, root = self._spark.sparkContext.defaultParallelism, self._root
+
+        def cut(listing: Listing, row: dict) -> Iterable[dict]:
+            return listing.splits(row["object_id"], f"{row['bucket_name']}/{row['object_key']}", max_bytes, n_cores)
+
+        def count(_: Listing, split: dict) -> Iterable[dict]:
+            return [split | {"n_quotes": file_splits.count_quotes(root.connect()[0], split)}]
+
+        counted = self._listed(self._dealt(self._listed(objects, cut, _SPLIT)), count, _SPLIT | {"n_quotes": _LONG})
+        before = F.sum("n_quotes").over(Window.partitionBy("path").orderBy("start")) - F.col("n_quotes")
+        return checkpoint(self._dealt(counted.withColumn("quotes_before", before)))
+
+    def _dealt(self, rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.repartition(settings.task_count(self._spark), *keys)
+
+    def _listed(self, rows: DataFrame, expand: Callable[[Listing, dict], Iterable[dict]], fields: dict) -> DataFrame:
+        """Replace each row by those that ``expand`` finds for it in the store."""
+        root, schema = self._root, pa.schema(fields)
+
+        def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            listing = Listing(root)
+            found = (new for batch in batches for row in batch.to_pylist() for new in expand(listing, row))
+            return (pa.RecordBatch.from_pylist(list(page), schema) for page in batched(found, 10_000))
+
+        return rows.mapInArrow(over_batches, from_arrow_schema(schema, prefer_timestamp_ntz=True))

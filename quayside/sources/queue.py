@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from quayside.sources.tables import SCHEMAS
@@ -26,22 +27,27 @@ class FolderQueue:
         self._storage = Storage(spark)
         self._storage.make_folder(folder)
 
-    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The queue as a stream, oldest file first."""
-        reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return reader.parquet(self._folder)
+    def stream(self) -> DataFrame:
+        """The queue as a stream, of which each trigger takes all that has arrived.
 
-    def read(self) -> DataFrame:
-        """All that has been delivered so far."""
-        return self._spark.read.schema(self._schema).option("recursiveFileLookup", True).parquet(self._folder)
+        A consumer that depends on the order of messages cuts that into batches itself; see ``OrderedConsumer``.
+        """
+        return self._reader().parquet(self._folder)
+
+    def unordered_stream(self, max_files_per_batch: int | None) -> DataFrame:
+        """The queue in batches of a few files, oldest first, for consumers to whom the order means nothing."""
+        return self._reader().option("maxFilesPerTrigger", max_files_per_batch or 2**31 - 1).parquet(self._folder)
 
-    def send(self, rows: DataFrame) -> None:
-        """Deliver rows to all consumers."""
+    def read(self, name: str | None = None) -> DataFrame:
+        """All that has been delivered so far, or just the delivery that was sent under a ``name``."""
+        folder = f"{self._folder}/delivery-{name}" if name else self._folder
+        return self._spark.read.schema(self._schema).option("recursiveFileLookup", True).parquet(folder)
+
+    def send(self, rows: DataFrame, name: str | None = None) -> None:
+        """Deliver rows to all consumers. Of deliveries with the same ``name``, only the first arrives."""
         with self._storage.workspace(self._folder) as pending:
             rows.write.parquet(pending)
-            self._deliver(pending)
+            self._deliver(pending, name)
 
     def replay(self, rows: DataFrame, position: Column, n_lots: int) -> Iterator[int]:
         """Deliver a table unchanged in lots of ascending numeric ``position``, pausing after each.
@@ -60,5 +66,8 @@ class FolderQueue:
                     self._deliver(f"{pending}/lot={lot}")
                 yield lot
 
-    def _deliver(self, written: str) -> None:
-        self._storage.move_if_free(written, f"{self._folder}/delivery-{unique_token()}")
+    def _reader(self) -> DataStreamReader:
+        return self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
+
+    def _deliver(self, written: str, name: str | None = None) -> None:
+        self._storage.move_if_free(written, f"{self._folder}/delivery-{name or unique_token()}")

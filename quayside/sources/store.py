@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions import paths
-from quayside.operators import dialects
+from quayside.operators import blocks, dialects
 from quayside.operators.joins import lookup
+from quayside.operators.merges import latest_per_key
 from quayside.operators.pinning import Pinned, checkpoint, pin
-from quayside.sources.tables import read_table
+from quayside.sources.queue import FolderQueue
+from quayside.sources.tables import SCHEMAS, read_table
 from quayside.storage import Storage
 
 LANDING_BUCKET = "ingest"
@@ -37,21 +39,32 @@ def records_of(records: DataFrame, objects: DataFrame | Pinned) -> DataFrame:
     """Those of the records that belong to the objects."""
     ids = pin(objects.select("object_id"))
     if ids.max_rows > _MAX_PUSHED_IDS:
-        return lookup(records, ids, "object_id", "semi")
+        return blocks.join_files(records, ids, "semi")
     id_list = ", ".join(f"{row.object_id}L" for row in ids.rows.collect()) or "NULL"
     return records.where(f"object_id IN ({id_list})")
 
 
+def newest_per_address(listing: DataFrame) -> DataFrame:
+    """The listing rows of the objects that count where several have the same address."""
+    return latest_per_key(listing, ADDRESS, F.struct(*ARRIVAL_ORDER))
+
+
 class ObjectStore(ABC):
     """What the jobs need from a store."""
 
+    # Whether filtering earlier records is as cheap as asking for fewer. It is not where each pass reads the files.
+    can_filter_records = True
+
     @abstractmethod
     def listing(self) -> DataFrame:
         """Per object: ``object_id``, its ``ADDRESS``, ``etag``, ``size_bytes`` and ``last_modified``."""
 
     @abstractmethod
     def records(self, objects: DataFrame | Pinned) -> DataFrame:
-        """Per record of the objects, given by id and ``ADDRESS``: its ``object_id``, ``record_no`` and ``line``."""
+        """Per record of the objects, given by id and ``ADDRESS``: its ``object_id``, ``record_no`` and ``line``.
+
+        The records of many objects come in buckets, so that no pass over them needs a shuffle; see ``blocks``.
+        """
 
     def listing_near(self, addresses: DataFrame) -> DataFrame:
         """A part of the listing that holds at least the folders of the ``ADDRESS`` rows."""
@@ -81,20 +94,23 @@ class TableStore(ObjectStore):
 
     def records(self, objects: DataFrame | Pinned) -> DataFrame:
         ids = pin(objects.select("object_id"))
+        if not ids.can_broadcast:
+            return records_of(self._buckets, ids)
         records = records_of(self._records, ids)
-        # Picking out very many objects takes a shuffle, which is not to be repeated for every pass.
-        return self._spread(records) if ids.can_broadcast else checkpoint(records)
+        return blocks.bucketed(records) if blocks.are_many(ids) else self._spread(records)
 
     def all_records(self) -> DataFrame:
         """The records of all objects, listed or not."""
-        return self._spread(self._records)
+        return self._buckets if blocks.are_many(pin(self._listing.select("object_id"))) else self._spread(self._records)
 
     def _spread(self, records: DataFrame) -> DataFrame:
-        """Use all cores for parsing even if the table is so small that its splits would leave most of them idle."""
+        """Make the one shuffle into blocks at once if the table's few splits would leave most cores idle."""
         cores = records.sparkSession.sparkContext.defaultParallelism
-        if 2 * self._n_splits > cores:
-            return records
-        return checkpoint(records.repartition(cores, "object_id", "record_no"))
+        return records if 2 * self._n_splits > cores else checkpoint(blocks.shuffled_into_blocks(records, cores))
+
+    @cached_property
+    def _buckets(self) -> DataFrame:
+        return blocks.bucketed(self._records)
 
     @cached_property
     def _n_splits(self) -> int:
@@ -102,10 +118,14 @@ class TableStore(ObjectStore):
 
 
 class GuessingStore(ObjectStore):
-    """Another store with its files rewritten as plain CSV, after guessing their titles, quoting and formats."""
+    """Another store with its files rewritten as plain CSV, after guessing their titles, quoting and formats.
+
+    Every title line that is skipped is kept in the folder ``quarantine``.
+    """
 
-    def __init__(self, base: ObjectStore) -> None:
+    def __init__(self, spark: SparkSession, base: ObjectStore, quarantine: str) -> None:
         self._base = base
+        self._titles = FolderQueue(spark, quarantine, SCHEMAS["csv_records"])
 
     def listing(self) -> DataFrame:
         return self._base.listing()
@@ -113,42 +133,64 @@ class GuessingStore(ObjectStore):
     def listing_near(self, addresses: DataFrame) -> DataFrame:
         return self._base.listing_near(addresses)
 
+    def find(self, addresses: Pinned) -> Pinned:
+        return self._base.find(addresses)
+
     def records(self, objects: DataFrame | Pinned) -> DataFrame:
         records = self._base.records(objects)
-        return checkpoint(dialects.standardise(records, dialects.guess_dialects(records)))
+        guessed = dialects.guess_dialects(records)
+        self._titles.send(dialects.title_lines(records, guessed))
+        return checkpoint(dialects.standardise(records, guessed))
+
+    def skipped_titles(self) -> DataFrame:
+        """The records that were taken for titles."""
+        return self._titles.read().distinct()
 
 
 class PrivateStore(ObjectStore):
-    """A copy-on-write copy of a store, from which a job may delete objects.
+    """A copy-on-write copy of a store, from which jobs may delete objects. ``Lake.private_copy`` opens one.
 
-    As in a versioned bucket, deleting adds a marker that takes the object out of the listing, also after a
-    restart. The bytes belong to the store's owner, who can purge what :meth:`deleted` lists.
+    As in a versioned bucket, deleting adds a marker. From then on the object can be neither listed nor read, and
+    its address holds nothing until a new upload. The bytes belong to the store's owner, who can purge what
+    :meth:`deleted` lists.
     """
 
     def __init__(self, spark: SparkSession, base: ObjectStore, marker_folder: str) -> None:
         self._spark = spark
-        self._base = base
+        is_same_copy = isinstance(base, PrivateStore) and base._marker_folder == marker_folder
+        self._base = base._base if is_same_copy else base
+        self.can_filter_records = base.can_filter_records
         self._marker_folder = marker_folder
         self._storage = Storage(spark)
 
     def listing(self) -> DataFrame:
-        return self._base.listing().join(self._markers(), "object_id", "anti")
+        return self._remaining(self._base.listing())
 
     def listing_near(self, addresses: DataFrame) -> DataFrame:
-        return self._base.listing_near(addresses).join(self._markers(), "object_id", "anti")
+        return self._remaining(self._base.listing_near(addresses))
+
+    def find(self, addresses: Pinned) -> Pinned:
+        return self._remaining(self._base.find(addresses))
 
     def records(self, objects: DataFrame | Pinned) -> DataFrame:
-        return self._base.records(objects)
+        return self._base.records(self._remaining(objects))
 
     def delete(self, objects: DataFrame) -> None:
-        """Delete the objects with these ``object_id`` values. Deleting one twice does no harm."""
-        objects.select("object_id").write.mode("append").parquet(self._marker_folder)
+        """Delete the objects with these ``object_id`` values, all or none. Deleting one twice does no harm."""
+        self._markers.send(objects.select("object_id"))
 
     def deleted(self) -> DataFrame:
         """The listing rows of the deleted objects."""
-        return self._base.listing().join(self._markers(), "object_id", "semi")
+        return self._base.listing().join(self._markers.read(), "object_id", "semi")
+
+    @cached_property
+    def _markers(self) -> FolderQueue:
+        return FolderQueue(self._spark, self._marker_folder, "object_id BIGINT")
+
+    def _remaining[Objects: (DataFrame, Pinned)](self, objects: Objects) -> Objects:
+        def without_deleted(rows: DataFrame) -> DataFrame:
+            return rows.join(self._markers.read(), "object_id", "anti")
 
-    def _markers(self) -> DataFrame:
         if not self._storage.exists(self._marker_folder):
-            return self._spark.sql("SELECT 0L AS object_id LIMIT 0")
-        return self._spark.read.schema("object_id BIGINT").parquet(self._marker_folder)
+            return objects
+        return objects.narrowed(without_deleted) if isinstance(objects, Pinned) else without_deleted(objects)

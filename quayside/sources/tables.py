@@ -14,6 +14,7 @@ SCHEMAS = {
         "last_modified TIMESTAMP_NTZ, content_type STRING, tags ARRAY<STRUCT<tag_key: STRING, tag_value: STRING>>"
     ),
     "csv_records": "object_id BIGINT, record_no BIGINT, line STRING",
+    "partner_records": "object_id BIGINT, record_no BIGINT, line STRING",
     "export_lines": "export_id BIGINT, line_no BIGINT, line STRING",
     "etag_register": "etag STRING",
     "ingest_requests": "request_id BIGINT, dag_id STRING, run_id STRING, task_id STRING, try_number INT, conf STRING",

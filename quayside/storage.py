@@ -15,26 +15,26 @@ def unique_token() -> str:
 
 
 class Storage:
-    """File operations for one run. The only things it can remove are the folders that it named itself."""
+    """File operations for one run. The only things it can remove are those that it named or created itself."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._own_folders: set[str] = set()
+        self._own_paths: set[str] = set()
 
     def new_folder(self, parent: str, label: str) -> str:
         """Name a folder that does not exist yet and that :meth:`discard` may later remove."""
         folder = f"{parent}/{label}-{unique_token()}"
-        self._own_folders.add(folder)
+        self._own_paths.add(folder)
         return folder
 
     def discard(self, folder: str) -> bool:
-        """Remove a folder from :meth:`new_folder`. Any other path is left alone and gives False."""
-        if folder not in self._own_folders:
+        """Remove what :meth:`new_folder` or :meth:`create_text` made. Any other path is left and gives False."""
+        if folder not in self._own_paths:
             return False
         file_system, path = self._open(folder)
         file_system.delete(path, True)
-        self._own_folders.discard(folder)
+        self._own_paths.discard(folder)
         return True
 
     @contextmanager
@@ -60,6 +60,11 @@ class Storage:
         file_system, path = self._open(location)
         return file_system.exists(path)
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files below a folder."""
+        file_system, path = self._open(folder)
+        return file_system.getContentSummary(path).getLength()
+
     def make_folder(self, folder: str) -> None:
         """Create the folder and its parents if they are absent."""
         file_system, path = self._open(folder)
@@ -105,11 +110,13 @@ class Storage:
             stream.close()
 
     def create_text(self, location: str, text: str) -> bool:
-        """Create a small file so that it appears whole or not at all. Gives False if it exists."""
+        """Create a small file, which :meth:`discard` may remove, whole or not at all. Gives False if it exists."""
         parent, _, name = location.rpartition("/")
         with self.workspace(parent) as pending:
             self.write_text(f"{pending}/{name}", text)
-            return self.move_if_free(f"{pending}/{name}", location)
+            if is_created := self.move_if_free(f"{pending}/{name}", location):
+                self._own_paths.add(location)
+            return is_created
 
     def _open(self, location: str):
         path = self._path(location)

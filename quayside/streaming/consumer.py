@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import count
+from math import ceil
 from time import sleep
 
 from pyspark.errors import StreamingQueryException
@@ -13,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from quayside import settings
+from quayside.operators.ordering import OrderedRows
 from quayside.sinks.lake import Lake
 
 logger = logging.getLogger(__name__)
@@ -79,7 +84,9 @@ def first_sightings(stream: DataFrame, key: str) -> DataFrame:
 
     Streaming de-duplication has no map-side step, so all rows of a hot key would meet in one task. A first
     step spreads them over lanes, by their content and input partition, and thins them out to one per lane.
+    The state only grows, so it is kept off the heap.
     """
+    settings.keep_state_off_heap(stream.sparkSession)
     lanes = stream.withColumn("_lane", F.pmod(F.hash("*", F.spark_partition_id()), _DEDUPLICATION_LANES))
     return lanes.dropDuplicates([key, "_lane"]).drop("_lane").dropDuplicates([key])
 
@@ -107,6 +114,52 @@ class Consumer(ABC):
         """Where this consumer keeps something between runs."""
         return self.lake.state_path(self.name, item)
 
+    def stream_id(self) -> str:
+        """The id that Spark gave this consumer's stream at its first start, and that restarts keep."""
+        return json.loads(self.lake.storage.read_text(self.state_path("progress/metadata")))["id"]
+
+
+class OrderedConsumer(Consumer):
+    """A consumer whose result depends on the ``order`` of its rows, and must not depend on the size of its batches.
+
+    A source can only limit batches by files, which may hold the rows in any order. So a trigger takes all that has
+    arrived, and that is cut into batches along the order. The cut is stored, so a replay gets the same batches.
+    """
+
+    order: Sequence[str] = ("message_id",)
+
+    def run(self, stream: DataFrame, poll_seconds: float | None = None, batch_size: int | None = None) -> None:
+        """As :meth:`Consumer.run`, with at most ``batch_size`` different rows in a batch."""
+        handler = partial(self._handle_trigger, batch_size)
+        consume(self.prepare(stream), handler, self.state_path("progress"), poll_seconds)
+
+    def _handle_trigger(self, batch_size: int | None, arrived: DataFrame, trigger_no: int) -> None:
+        cut = self._stored_cut(trigger_no) or self._new_cut(arrived, trigger_no, batch_size)
+        if cut["n_batches"] == 1:
+            self.handle(arrived, cut["first_id"])
+            return
+        numbered = OrderedRows.of(arrived.distinct(), [], self.order).with_row_number("_turn").rows
+        batch_id = F.expr(f"(_turn - 1) DIV {cut['batch_size']} + {cut['first_id']}")
+        with self.lake.storage.workspace(self.state_path("cuts")) as folder:
+            numbered.select(*arrived.columns, batch_id.alias("batch")).write.partitionBy("batch").parquet(folder)
+            reader = arrived.sparkSession.read.schema(arrived.schema)
+            for batch_no in range(cut["first_id"], cut["first_id"] + cut["n_batches"]):
+                self.handle(reader.parquet(f"{folder}/batch={batch_no}"), batch_no)
+
+    def _stored_cut(self, trigger_no: int) -> dict | None:
+        storage, file = self.lake.storage, self.state_path(f"cuts/{trigger_no}.json")
+        return json.loads(storage.read_text(file)) if storage.exists(file) else None
+
+    def _new_cut(self, arrived: DataFrame, trigger_no: int, batch_size: int | None) -> dict:
+        before = self._stored_cut(trigger_no - 1)
+        cut = {
+            "first_id": before["first_id"] + before["n_batches"] if before else trigger_no,
+            "n_batches": max(ceil(arrived.distinct().count() / batch_size), 1) if batch_size else 1,
+            "batch_size": batch_size,
+        }
+        self.lake.storage.create_text(self.state_path(f"cuts/{trigger_no}.json"), json.dumps(cut))
+        return cut
+
 
 class Archive:
     """A consumer that appends a stream to a Parquet table of its own, each row exactly once."""

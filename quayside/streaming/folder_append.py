@@ -13,19 +13,21 @@ from quayside.operators.pinning import checkpoint, pin
 from quayside.sinks.batch_log import BatchLog
 from quayside.sinks.lake import Lake
 from quayside.sources.store import ARRIVAL_ORDER, ObjectStore
-from quayside.streaming.consumer import Consumer
+from quayside.streaming.consumer import OrderedConsumer
 
 
-class FolderAppend(Consumer):
+class FolderAppend(OrderedConsumer):
     """Consumes a stream of listing rows and appends the feed's files to ``table``, each whole or not at all.
 
     ``files`` tells what became of each: ``appended``, ``resent`` if its eTag was appended before, or why it
     was refused.
     """
 
+    order = ARRIVAL_ORDER
+
     def __init__(self, lake: Lake, store: ObjectStore, feed: str, schema: dict[str, str]) -> None:
         super().__init__(lake, f"append-{feed}")
-        self._store = store
+        self._store = lake.private_copy(store)
         self._feed = feed
         self._schema = schema
         columns = ", ".join(f"`{name}` {sql_type}" for name, sql_type in schema.items())

@@ -18,17 +18,17 @@ from quayside.operators.merges import latest_per_key
 from quayside.operators.pinning import Pinned, checkpoint, pin
 from quayside.operators.routing import ROUTING_FIELDS, Layout, route_uploads
 from quayside.sinks.batch_log import BatchLog
-from quayside.sinks.lake import MAX_FOLDER_NAME, Lake
+from quayside.sinks.lake import Lake
 from quayside.sinks.staged_load import StagedLoader
 from quayside.sinks.typed_files import write_typed_files
-from quayside.sources.store import ObjectStore, PrivateStore
+from quayside.sources.store import ObjectStore
 from quayside.storage import unique_token
-from quayside.streaming.consumer import Archive, Consumer
+from quayside.streaming.consumer import Archive, OrderedConsumer
 
 LEDGER_SCHEMA = (
     "message_id BIGINT, received_at TIMESTAMP_NTZ, status STRING, principal STRING, etag STRING, source STRING, "
     "object_id BIGINT, slot STRING, target_table STRING, location STRING, folder STRING, n_rows BIGINT, "
-    "column_names ARRAY<STRING>, body STRING"
+    "column_names ARRAY<STRING>, body STRING, staging_folder STRING, failure STRING"
 )
 ANNOUNCED = ["target_table", "location", "source", "message_id", "etag", "principal", "n_rows", "column_names"]
 
@@ -49,11 +49,12 @@ class IngestOptions:
     strict: bool = False
 
 
-class Ingest(Consumer):
+class Ingest(OrderedConsumer):
     """Publishes notified files as catalog tables named after their paths.
 
     The ``ledger`` gets one row per message, after the batch's tables are published. Its ``status`` is the
-    reason for a rejection, or ``missing``, ``bad_csv``, ``exists``, ``superseded`` or ``loaded``.
+    reason for a rejection, or ``missing``, ``bad_csv``, ``exists``, ``superseded`` or ``loaded``; or ``failed``
+    with the ``failure``, if the catalog refuses the table. ``folder`` and ``staging_folder`` tell where the data lies.
     """
 
     def __init__(
@@ -61,7 +62,7 @@ class Ingest(Consumer):
     ) -> None:
         super().__init__(lake, name)
         self.options = options
-        self.store = PrivateStore(lake.spark, store, self.state_path("deleted"))
+        self.store = lake.private_copy(store)
         self.ledger = BatchLog(lake.spark, self.state_path("ledger"), LEDGER_SCHEMA)
 
     def loaded(self) -> DataFrame:
@@ -76,7 +77,8 @@ class Ingest(Consumer):
     def quarantine(self) -> DataFrame:
         """The rejected messages with their body, and the failed loads with their source, each with its reason."""
         failed = self.ledger.read().where("status NOT IN ('loaded', 'superseded')")
-        return failed.selectExpr("message_id", "received_at", "status AS reason", "source", "target_table", "body")
+        details = "source", "target_table", "body", "failure"
+        return failed.selectExpr("message_id", "received_at", "status AS reason", *details)
 
     def announcer(self) -> Archive:
         """A consumer of the ledger that writes one message for each table once that can be read."""
@@ -124,17 +126,24 @@ class Ingest(Consumer):
 
     def _load(self, messages: Pinned, batch_id: int) -> DataFrame:
         """Publish the batch's winning attempts and return the ledger rows of all."""
-        sources = loads.Sources(self.store, messages.where("status = 'ok'"))
+        sources = loads.Sources(self.store, messages.where("status = 'ok'"), self._verdicts(batch_id))
         attempts = sources.attach(messages.rows)
         winners = messages.rows.join(self._winners(attempts, batch_id).select("load_no", "object_id"), "load_no")
-        published = self._publish(*sources.read(winners))
+        results = self._publish(*sources.read(winners))
 
+        published = results.where("refusal IS NULL")
         if self.options.overwrite:
             outcomes = loads.with_outcome(attempts, published, beaten="superseded")
         else:
             outcomes = loads.with_outcome(attempts, published, any_deletes=self.options.delete_source)
-        details = published.selectExpr("load_no", "folder", "n_records AS n_rows", "column_names")
-        return outcomes.join(details, "load_no", "left")
+        details = results.select("load_no", "folder", "staging_folder", "n_rows", "column_names")
+        return loads.with_refusals(outcomes, results).drop("staging_folder").join(details, "load_no", "left")
+
+    def _verdicts(self, batch_id: int) -> DataFrame | None:
+        """Whether the objects that earlier batches have checked are sound."""
+        if batch_id == 0:
+            return None
+        return self.ledger.read_before(batch_id).selectExpr("object_id", "status <> 'bad_csv' AS is_sound")
 
     def _winners(self, attempts: DataFrame, batch_id: int) -> DataFrame:
         """The attempts to carry out, given what the earlier batches have published."""
@@ -151,13 +160,9 @@ class Ingest(Consumer):
         return F.col("target_table")
 
     def _publish(self, records: DataFrame, files: DataFrame) -> DataFrame:
-        """Publish the routed, typed files and return those for which that succeeded.
-
-        They get a ``folder`` for the ledger, which is null where the catalog tells where the data lies.
-        """
+        """Publish the routed, typed files, and return the result of each as ``StagedLoader.load`` does."""
         planned = files.withColumns({"keep_staging": F.lit(self.options.keep_staging), "publishes": F.lit(True)})
-        refused = StagedLoader(self.lake, self.name, self.options.overwrite).load(records, planned)
-        return files.where(~F.col("load_no").isin(refused)).withColumn("folder", F.lit(None))
+        return StagedLoader(self.lake, self.name, self.options.overwrite).load(records, planned)
 
 
 class VersionedIngest(Ingest):
@@ -190,7 +195,7 @@ class VersionedIngest(Ingest):
         return paths.join("dataset", F.lower("filename"), "version")
 
     def _publish(self, records: DataFrame, files: DataFrame) -> DataFrame:
-        location = F.regexp_replace("location", f"([^/]{{{MAX_FOLDER_NAME}}})[^/]+", "$1")
-        placed = files.withColumn("folder", F.concat(location, F.lit(f"/data-{unique_token()}-"), "load_no"))
-        write_typed_files(self.lake, records, placed)
-        return placed
+        folder = F.concat(paths.storable_column("location"), F.lit(f"/data-{unique_token()}-"), "load_no")
+        written = write_typed_files(self.lake, records, files.withColumn("folders", F.array(folder))).rows
+        unused = dict.fromkeys(["refusal", "failure", "staging_folder"], F.lit(None).cast("string"))
+        return written.withColumns({"folder": F.col("folders")[0], "n_rows": F.col("n_records"), **unused})

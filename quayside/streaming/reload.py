@@ -1,29 +1,33 @@
 """Folder reload: an upload rebuilds its dataset's one table from every file in the notified folder.
 
 Each reload replaces the whole table, so only the last one of a batch that succeeds needs to be written.
-Whether one succeeds follows from the fit masks of the files, which a single pass gives for all folders.
+Whether one succeeds follows from the fit masks of its folder's files. Folders are judged newest first, in waves
+of growing size, so those behind a success are mostly never read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from quayside.functions import csv_text, names, paths, spelling
+from quayside.functions import names, paths, spelling
 from quayside.operators import inference, notifications
 from quayside.operators.csv_files import DIALECT_COLUMNS, read_headers, split_records
 from quayside.operators.joins import lookup
 from quayside.operators.merges import latest_per_key
-from quayside.operators.pinning import Pinned, checkpoint, pin
-from quayside.operators.routing import SHARED_BUCKET, STAGING_BUCKET
+from quayside.operators.pinning import Pinned, literal_rows, pin
+from quayside.operators.routing import SHARED_BUCKET
 from quayside.sinks.batch_log import BatchLog
-from quayside.sinks.lake import Lake
+from quayside.sinks.lake import Lake, ParquetFolder, TableExistsError, refusal_reason
 from quayside.sinks.per_table import for_each_table
-from quayside.sources.store import ADDRESS, ObjectStore
+from quayside.sinks.typed_files import write_typed_files
+from quayside.sources.store import ADDRESS, ARRIVAL_ORDER, ObjectStore, newest_per_address
 from quayside.streaming.consumer import Consumer
 
 _FOLDER = ["bucket_name", "folder"]
 _FAILURE_SCHEMA = "message_id BIGINT, table_name STRING, bucket_name STRING, object_key STRING, failure STRING"
+# How many folders of each table the first wave judges, and by how much each wave exceeds the one before.
+_WAVE = 16
 
 
 def _requests(batch: DataFrame) -> DataFrame:
@@ -39,6 +43,18 @@ def _requests(batch: DataFrame) -> DataFrame:
     )
 
 
+def _newest_folders(requests: DataFrame, n_folders: int) -> DataFrame:
+    """For each table, the folders that were notified last, and ``settled_from``: the last id of the oldest of them.
+
+    All requests from that id on lie in these folders. It is null if the table has no others.
+    """
+    folders = requests.groupBy("table_name", *_FOLDER).agg(F.max("message_id").alias("last_id"))
+    table = Window.partitionBy("table_name")
+    newest = folders.withColumn("turn", F.row_number().over(table.orderBy(F.desc("last_id"))))
+    settled_from = F.max(F.when(F.col("turn") == n_folders, F.col("last_id"))).over(table)
+    return newest.where(F.col("turn") <= n_folders).select(*_FOLDER, settled_from.alias("settled_from"))
+
+
 def _file_masks(records: DataFrame) -> DataFrame:
     """Each file with a header, with the ``masks`` of its columns and their ``sample_masks``; null if unsound."""
     headers = inference.with_sample_end(records, read_headers(records))
@@ -58,7 +74,8 @@ def _file_masks(records: DataFrame) -> DataFrame:
 def _folder_masks(files: DataFrame) -> DataFrame:
     """The ``folder_masks`` of each folder whose files are all sound and have the same number of columns."""
     return (
-        files.select(*_FOLDER, F.posexplode_outer("masks"))
+        files.where("header_no IS NOT NULL")
+        .select(*_FOLDER, F.posexplode_outer("masks"))
         .groupBy(*_FOLDER, "pos")
         .agg(F.expr("bit_and(col) AS mask"), F.expr("count(1) AS n_files"))
         .groupBy(*_FOLDER)
@@ -72,10 +89,12 @@ def _folder_masks(files: DataFrame) -> DataFrame:
 
 def _judge(requests: DataFrame, files: DataFrame) -> DataFrame:
     """Add to each request its ``failure``, or else the ``column_names`` and ``column_types`` of its table."""
-    notified = requests.join(files.select(*ADDRESS, "header", "sample_masks", "header_no"), ADDRESS, "left")
+    objects = newest_per_address(files.select(*ADDRESS, *ARRIVAL_ORDER, "header", "sample_masks", "header_no"))
+    notified = requests.join(objects, ADDRESS, "left")
     fits = F.zip_with("sample_masks", "folder_masks", lambda own, whole: spelling.narrowest_bit(own).bitwiseAND(whole))
     failure = (
-        F.when(F.isnull("header_no"), "missing")
+        F.when(F.isnull("object_id"), "missing")
+        .when(F.isnull("header_no"), "bad_csv")
         .when(F.isnull("folder_masks"), "bad_folder")
         .when(F.array_contains(fits, 0), "bad_value")
     )
@@ -90,12 +109,13 @@ def _judge(requests: DataFrame, files: DataFrame) -> DataFrame:
 class FolderReload(Consumer):
     """Keeps one table per dataset in ``namespace``, typed by the first records of the notified file.
 
-    A reload that cannot succeed leaves the old table and is listed in ``failures``.
+    A reload that cannot succeed leaves the old table and is listed in ``failures``, unless it was never tried
+    because a later one succeeded.
     """
 
     def __init__(self, lake: Lake, store: ObjectStore, namespace: str = "reloaded", name: str = "reload") -> None:
         super().__init__(lake, name)
-        self.store = store
+        self.store = lake.private_copy(store)
         self.namespace = namespace
         self.failures = BatchLog(lake.spark, self.state_path("failures"), _FAILURE_SCHEMA)
 
@@ -110,39 +130,67 @@ class FolderReload(Consumer):
         )
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        requests = pin(_requests(batch))
-        listing = self.store.listing_near(requests.rows).select("object_id", *ADDRESS)
+        pending, n_folders = pin(_requests(batch)), _WAVE
+        failures = literal_rows(batch.sparkSession, [], _FAILURE_SCHEMA)
+        while pending.max_rows:
+            wave = pin(lookup(pending.rows, _newest_folders(pending.rows, n_folders), _FOLDER))
+            files, records = self._files(wave)
+            judged = pin(_judge(wave.rows, files))
+            # A success counts only if no folder of a later wave was notified after it.
+            successes = judged.rows.where("failure IS NULL AND (message_id >= settled_from) IS NOT FALSE")
+            reloads = pin(latest_per_key(successes, ["table_name"], F.col("message_id")))
+            failed = judged.where("failure IS NOT NULL")
+            failures = failures.union(failed.rows.select(failures.columns))
+            if reloads.max_rows:
+                failures = failures.union(self._rebuild(reloads, files, records))
+            unsettled = lookup(pending.rows, reloads.select("table_name"), "table_name", "anti")
+            pending = pin(lookup(unsettled, failed.select("message_id"), "message_id", "anti"))
+            n_folders *= _WAVE
+        self.failures.append(failures, batch_id)
+
+    def _files(self, requests: Pinned) -> tuple[DataFrame, DataFrame]:
+        """All objects in the requests' folders, with their masks if they have a header, and their records."""
+        listing = self.store.listing_near(requests.rows).select(*ARRIVAL_ORDER, *ADDRESS)
         listing = listing.withColumn("folder", paths.parent("object_key"))
         members = pin(lookup(listing, requests.select(*_FOLDER), _FOLDER, "semi"))
         records = self.store.records(members)
-        files = checkpoint(members.rows.join(_file_masks(records), "object_id"))
-        judged = checkpoint(_judge(requests.rows, files))
-        reloads = latest_per_key(judged.where("failure IS NULL"), ["table_name"], F.col("message_id"))
-        self._rebuild(pin(reloads), files, records)
-        self.failures.append(judged.where("failure IS NOT NULL"), batch_id)
-
-    def _rebuild(self, reloads: Pinned, files: DataFrame, records: DataFrame) -> None:
-        """Read the folders of all reloads as strings in one scan, then replace each table from its share."""
-        chosen = lookup(files, reloads.select(*_FOLDER, "message_id"), _FOLDER)
-        strings = split_records(records, chosen, carry=["message_id"])
-        fields = strings.select("message_id", csv_text.values("tokens").alias("fields"))
-        with self.lake.storage.workspace(self.lake.path(STAGING_BUCKET)) as workspace:
-            fields.write.partitionBy("message_id").parquet(workspace)
-            for_each_table(reloads.rows, lambda reload: self._replace(reload, workspace))
-
-    def _replace(self, reload: Row, workspace: str) -> None:
+        return pin(members.rows.join(_file_masks(records), "object_id", "left")).rows, records
+
+    def _rebuild(self, reloads: Pinned, files: DataFrame, records: DataFrame) -> DataFrame:
+        """Cast and write the folders of all reloads in one job, switch each table, and return those refused."""
+        lake, refused = self.lake, []
+        workspace = lake.new_staging_workspace(self.name)
+        chosen = lookup(files.where("header_no IS NOT NULL").select(*DIALECT_COLUMNS, *_FOLDER), reloads, _FOLDER)
+        folders = F.array(F.concat(F.lit(f"{lake.location_of(workspace)}/"), "message_id"))
+        targets = {"folders": folders, "target_no": F.xxhash64("message_id", "delimiter")}
+
+        def replace(reload: Row) -> None:
+            if failure := self._replace(reload, f"{workspace}/{reload.message_id}"):
+                refused.append(reload.asDict() | {"failure": failure})
+
+        try:
+            write_typed_files(lake, records, chosen.withColumns(targets))
+            for_each_table(reloads.rows, replace)
+        finally:
+            lake.storage.discard(workspace)
+        return literal_rows(records.sparkSession, refused, _FAILURE_SCHEMA)
+
+    def _replace(self, reload: Row, converted: str) -> str | None:
+        """Make the converted files the table, unless a later reload has. Returns why that was refused, if it was."""
         lake, name = self.lake, f"{self.namespace}.{reload.table_name}"
-        receipt = lake.receipt(name)
-        if receipt and int(receipt.properties["message_id"]) >= reload.message_id:
-            lake.register(receipt)
-            return
-        folder = f"{workspace}/message_id={reload.message_id}"
-        lake.storage.make_folder(folder)
-        columns = enumerate(zip(reload.column_names, reload.column_types))
-        typed = (
-            lake.spark.read.schema("fields ARRAY<STRING>")
-            .parquet(folder)
-            .selectExpr(*(f"CAST(fields[{index}] AS {kind}) AS `{column}`" for index, (column, kind) in columns))
-        )
+        columns = ", ".join(f"`{column}` {kind}" for column, kind in zip(reload.column_names, reload.column_types))
+        location = f"{SHARED_BUCKET}/{reload.table_name}"
         origin = {"message_id": str(reload.message_id), "head_path": reload.head_path}
-        lake.replace(typed, name, f"{SHARED_BUCKET}/{reload.table_name}", properties=origin)
+        try:
+            receipt = lake.receipt(name)
+            if receipt and int(receipt.properties["message_id"]) >= reload.message_id:
+                lake.register(receipt)
+            else:
+                lake.replace(ParquetFolder(converted, columns), name, location, properties=origin)
+        except TableExistsError:
+            return "exists"
+        except Exception as error:
+            if (reason := refusal_reason(error)) is None:
+                raise
+            return reason
+        return None

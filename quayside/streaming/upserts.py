@@ -21,4 +21,4 @@ class StreamingUpsert(Consumer):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.append(self.table.rejected(batch), batch_id)
-        self.table.merge(batch)
+        self.table.add(batch)

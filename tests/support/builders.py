@@ -65,6 +65,19 @@ def parquet_files(lake: Lake, location: str) -> list[Path]:
     return sorted(local_path(lake, location).rglob("*.parquet"))
 
 
+def put_file(root: Path, address: str, content: str | bytes) -> Path:
+    """Write a file below a local store's root."""
+    path = root / address
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content.encode() if isinstance(content, str) else content)
+    return path
+
+
+def restarted(lake: Lake) -> Lake:
+    """The same storage and catalog as a new process sees them, which owns nothing in them."""
+    return Lake(lake.spark, lake.root, lake.prefix)
+
+
 def fail_once(monkeypatch, owner: object, method: str) -> None:
     """Make the next call of a method raise, as if the process had been stopped just before it."""
     original = getattr(owner, method)

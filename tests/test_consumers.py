@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.plans import consumers_sql
+from quayside.sinks.lake import Lake
 from quayside.sinks.register import Register
 from quayside.sources.tables import SCHEMAS, read_table
-from quayside.streaming.consumer import consume, with_restarts
+from quayside.streaming.consumer import Archive, consume, first_sightings, with_restarts
 from quayside.streaming.folder_append import FolderAppend
+from quayside.streaming.intake import Intake, raw_messages
 from quayside.streaming.monitors import DeliveryTracker, ObjectInventory, UploadVolume
 from quayside.streaming.registration import Registration, sweep
-from tests.support.builders import fail_once, new_queue, rows_of, store_of, uploads_of
+from tests.support.builders import fail_once, new_queue, put_file, rows_of, store_of, uploads_of
 from tests.support.compare import assert_same_rows, run_sql
 
 
@@ -56,6 +58,46 @@ def test_an_open_delivery_survives_a_restart_and_is_requested_once(spark, lake):
     assert rows_of(tracker.requests.read(), "last_message_id", "n_uploads") == [(120, 2), (241, 1)]
 
 
+def test_a_late_upload_supersedes_the_requests_of_the_deliveries_that_it_changes(spark, lake):
+    queue, tracker = new_queue(lake), DeliveryTracker(lake)
+    for keys, live in [
+        ({0: "a/1.csv", 200: "a/2.csv", 400: "b/1.csv", 900: "c/1.csv"}, [(0, 1), (200, 1), (400, 1)]),
+        ({100: "a/3.csv", 410: "b/2.csv"}, [(200, 3), (410, 2)]),
+    ]:
+        queue.send(uploads_of(spark, keys))
+        tracker.run(queue.stream())
+        assert rows_of(tracker.requests.read(), "last_message_id", "n_uploads") == live
+    tracker.flush()
+    assert rows_of(tracker.requests.read()) == rows_of(tracker.deliveries())
+
+
+def test_the_state_of_deduplication_is_kept_off_the_heap(spark):
+    lake = Lake.scratch(spark.newSession())
+    lake.spark.conf.set("spark.sql.shuffle.partitions", "2")
+    queue = new_queue(lake)
+    queue.send(uploads_of(lake.spark, {1: "a/1.csv"}))
+    Archive(lake, "seen", first_sightings(queue.stream(), "message_id")).run()
+    assert "RocksDBStateStoreProvider" in lake.storage.read_text(lake.state_path("seen", "progress/offsets/0"))
+
+
+def test_raw_messages_keep_their_ids_across_a_replay_and_later_ones_get_greater(spark, lake, tmp_path, monkeypatch):
+    put_file(tmp_path, "lines/1.txt", "same\n\nsame\n")
+    put_file(tmp_path, "files/1.json", "{\r\n}\n")
+    queue, bodies = new_queue(lake), raw_messages(spark, str(tmp_path / "lines"), str(tmp_path / "files"))
+    send = queue.send
+    monkeypatch.setattr(queue, "send", lambda *delivery: (send(*delivery), 1 / 0))
+    with pytest.raises(ZeroDivisionError):
+        Intake(lake, queue).run(bodies)
+    monkeypatch.undo()
+    first = rows_of(queue.read())
+
+    put_file(tmp_path, "lines/2.txt", "later")
+    Intake(lake, queue).run(bodies)
+    assert sorted(row[2] for row in first) == ["same", "same", "{\r\n}\n"]
+    assert rows_of(queue.read().where("message_id <= 3")) == first
+    assert rows_of(queue.read().where("message_id > 3"), "message_id", "body") == [(4, "later")]
+
+
 def test_a_handler_error_reaches_the_caller_and_its_batch_comes_again(spark, lake):
     queue, seen, error = new_queue(lake), [], KeyError("handler")
 
@@ -124,3 +166,14 @@ def test_each_file_is_appended_once_and_whole(spark, lake, monkeypatch):
     assert rows_of(appender.table.read()) == [(1, 2, 1), (1, 3, 1), (6, 2, 3)]
     outcomes = [outcome for _, outcome in rows_of(appender.files.read(), "object_id", "outcome")]
     assert outcomes == ["appended", "bad_value", "resent", "wrong_column_count", "empty", "appended"]
+
+
+@pytest.mark.parametrize("batch_size", [1, 3, None])
+def test_the_first_copy_of_a_file_is_appended_whatever_the_size_of_batches(spark, lake, batch_size):
+    store = store_of(spark, {f"lab/in/counts.{n}.csv": ["n", str(n % 3)] for n in range(4)})
+    queue = new_queue(lake, SCHEMAS["store_objects"])
+    for object_id in (4, 2, 3, 1):
+        queue.send(store.listing().where(F.col("object_id") == object_id))
+    appender = FolderAppend(lake, store, "lab.counts", {"n": "bigint"})
+    appender.run(queue.stream(), batch_size=batch_size)
+    assert rows_of(appender.table.read(), "object_id", "n") == [(1, 0), (2, 1), (3, 2)]

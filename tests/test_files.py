@@ -9,9 +9,13 @@ from datetime import date, datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyarrow.fs import LocalFileSystem
 
 from quayside.batch.convert import convert_objects, convert_records
 from quayside.batch.load_by_key import load_key
+from quayside.functions.csv_text import UNREADABLE
 from quayside.operators import dialects
 from quayside.operators.pinning import pin
 from quayside.plans import csv_reading
@@ -19,20 +23,15 @@ from quayside.plans.common_sql import FILES, statement
 from quayside.plans.csv_reading_sql import CSV_TYPED_SCAN
 from quayside.sinks.lake import Lake
 from quayside.sinks.parquet_parts import write_part
+from quayside.sources import file_splits
 from quayside.sources.file_store import FileStore
 from quayside.sources.store import GuessingStore
 from quayside.sources.tables import read_table
-from tests.support.builders import frame, local_path, parquet_files, records_of, rows_of
+from quayside.workers import TaskFolder
+from tests.support.builders import frame, local_path, parquet_files, put_file, records_of, rows_of
 from tests.support.compare import run_sql
 
 
-def put(root, address, text):
-    path = root / address
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(text.encode())
-    return path
-
-
 def read_back(lake, folder):
     return [tuple(row.values()) for row in pq.read_table(local_path(lake, folder)).to_pylist()]
 
@@ -41,13 +40,13 @@ def test_files_that_are_read_in_many_splits_come_back_whole(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
     notes = [(n, f'line\r\n{n},"looks, like",a record\n\n' * (n % 5) + "end") for n in range(60)]
-    with put(tmp_path, "ingest/a/notes [1] é%.csv", "").open("w", newline="") as file:
+    with put_file(tmp_path, "ingest/a/notes [1] é%.csv", "").open("w", newline="") as file:
         csv.writer(file).writerows([("id", "note"), *notes])
-    put(tmp_path, "ingest/a/nested/plain.csv", "\ufeffn\r\n\r\n" + "".join(f"{n}\r\n" for n in range(900)) + "900")
-    put(tmp_path, "ingest/a/cut.csv", 'n,note\n1,"never closed\n2,x\n')
-    put(tmp_path, "ingest/a/unreadable.gz", "not compressed")
-    put(tmp_path, "ingest/a/readme.txt", "n\n1\n")
-    put(tmp_path, "ingest/a/latin.csv", "").write_bytes("town\nGenève\n".encode("latin-1"))
+    put_file(tmp_path, "ingest/a/nested/plain.csv", "\ufeffn\r\n\r\n" + "".join(f"{n}\r\n" for n in range(900)) + "900")
+    put_file(tmp_path, "ingest/a/cut.csv", 'n,note\n1,"never closed\n2,x\n')
+    put_file(tmp_path, "ingest/a/unreadable.gz", "not compressed")
+    put_file(tmp_path, "ingest/a/readme.txt", "n\n1\n")
+    put_file(tmp_path, "ingest/a/latin.csv", "town\nGenève\n".encode("latin-1"))
 
     lake, store = Lake.scratch(session), FileStore(session, str(tmp_path))
     converted = {row.object_key: row for row in convert_objects(lake, store, store.listing(), "out").collect()}
@@ -55,7 +54,7 @@ def test_files_that_are_read_in_many_splits_come_back_whole(spark, tmp_path):
     assert sorted(read_back(lake, converted["a/nested/plain.csv"].folder)) == [(n,) for n in range(901)]
     assert (converted["a/cut.csv"].status, converted["a/readme.txt"].status) == ("bad_csv", "not_csv")
     assert converted["a/latin.csv"].status == "bad_csv"
-    assert len(parquet_files(lake, "out")) == 2
+    assert len({file.parent for file in parquet_files(lake, "out")}) == 2
 
 
 def test_a_large_object_is_stored_and_converted_in_parts(spark, lake, tmp_path):
@@ -72,14 +71,70 @@ def test_a_large_object_is_stored_and_converted_in_parts(spark, lake, tmp_path):
     assert pq.read_metadata(files[0]).row_group(0).column(0).compression == "SNAPPY"
 
 
-def test_a_file_that_spark_cannot_open_is_missing_instead_of_failing_the_batch(spark, lake, tmp_path):
-    put(tmp_path, "ingest/a/sales.10:30.csv", "n\n1\n")
-    assert load_key(lake, FileStore(spark, str(tmp_path)), "a/sales.10:30.csv").status == "missing"
+def test_every_file_is_listed_and_either_read_or_refused(spark, lake, tmp_path):
+    for name in ("sales.10:30.csv", "_b.csv", ".c.csv", "deep/er/still/d.csv"):
+        put_file(tmp_path, f"ingest/a/{name}", "n\n1\n")
+    put_file(tmp_path, "ingest/a/empty.csv", "")
+    store = FileStore(spark, str(tmp_path))
+    assert rows_of(convert_objects(lake, store, store.listing(), "out"), "status", "n_rows") == [
+        ("bad_csv", None),
+        *[("converted", 1)] * 4,
+    ]
+    assert load_key(lake, store, "a/sales.10:30.csv").status == "loaded"
+
+
+def read_in_splits(path, split_bytes):
+    """The lines of a file, from splits that are read independently."""
+    file_system, n_quotes, records = LocalFileSystem(), 0, []
+    entry = file_system.get_file_info(str(path))
+    file = {"object_id": 1, "part_no": 0, "path": entry.path, "size": entry.size, "mtime_ns": entry.mtime_ns}
+    for start in range(0, entry.size, split_bytes):
+        split = file | {"start": start, "end": min(start + split_bytes, entry.size), "quotes_before": n_quotes}
+        records += [row for batch in file_splits.read_split(file_system, split) for row in batch.to_pylist()]
+        n_quotes += file_splits.count_quotes(file_system, split)
+    assert len({row["record_no"] for row in records}) == len(records)
+    return [row["line"] for row in sorted(records, key=lambda row: row["record_no"])]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from(["a", "é", ",", "\n", '"', ',"x\ny"', '""'])).map("".join), st.integers(1, 9))
+def test_splits_of_any_size_give_the_same_records_and_lose_no_line(tmp_path_factory, text, split_bytes):
+    path = put_file(tmp_path_factory.getbasetemp(), "split.csv", text)
+    lines = read_in_splits(path, split_bytes)
+    assert lines == read_in_splits(path, 10_000)
+    assert "\n".join(lines) == text.removesuffix("\n")
+
+
+def test_a_quote_that_never_closes_is_not_followed_to_the_end(tmp_path, monkeypatch):
+    monkeypatch.setattr(file_splits, "MAX_RECORD_BYTES", 1000)
+    header, broken = read_in_splits(put_file(tmp_path, "cut.csv", 'n\n"1\n' + "2\n" * 100_000), 50_000)
+    assert (header, broken) == ("n", f"{UNREADABLE}the record at byte 2 is longer than 1000 bytes")
+
+
+def test_a_file_that_changes_between_passes_fails_the_job(spark, tmp_path):
+    put_file(tmp_path, "ingest/a/x.csv", "n\n1\n")
+    store = FileStore(spark, str(tmp_path))
+    records = store.records(store.listing())
+    put_file(tmp_path, "ingest/a/x.csv", "n\ntext\n")
+    with pytest.raises(Exception, match="SourceChangedError"):
+        records.count()
+
+
+def test_tasks_reach_a_store_with_the_endpoint_and_credentials_of_the_session(spark):
+    # The endpoint and the keys are made up for the test, and nothing connects to them.
+    session = spark.newSession()
+    made_up = {"endpoint": "store.invalid:9000", "access.key": "general", "bucket.ingest.access.key": "own"}
+    for name, value in (made_up | {"secret.key": "not-a-secret", "connection.ssl.enabled": "false"}).items():
+        session.conf.set(f"fs.s3a.{name}", value)
+    folder = TaskFolder.of(session, "s3a://ingest/lake")
+    expected = {"endpoint_override": "store.invalid:9000", "access_key": "own", "secret_key": "not-a-secret"}
+    assert dict(folder.s3_options) == expected | {"scheme": "http"}
+    assert "not-a-secret" not in repr(folder)
 
 
 def test_addresses_cannot_lead_out_of_the_store(spark, tmp_path):
-    put(tmp_path, "secret/a/x.csv", "n\n1\n")
-    put(tmp_path, "store/ingest/a/x.csv", "n\n1\n")
+    put_file(tmp_path, "secret/a/x.csv", "n\n1\n")
+    put_file(tmp_path, "store/ingest/a/x.csv", "n\n1\n")
     store = FileStore(spark, str(tmp_path / "store"))
 
     def find(*buckets):
@@ -106,6 +161,7 @@ def test_converted_values_equal_the_typed_values_in_sql(spark, lake, odd_dir):
     assert sorted(map(repr, written)) == sorted(map(repr, expected))
 
 
+PLAIN = (",", '"', '"')
 # Each case holds a file's lines, the guesses to be made and the rows to be loaded.
 DIALECT_CASES = {
     "titles": (
@@ -131,7 +187,23 @@ DIALECT_CASES = {
     "only text": (["name,town", 'Ann,5" disk'], (",", '"', '"', 0, True, ["string"] * 2), [("Ann", '5" disk')]),
     "one column": (["7", "N/A", "9"], (",", '"', '"', 0, False, ["bigint"]), [(7,), (9,), (None,)]),
     "header alone": (["a;b"], (";", '"', '"', 0, True, ["string"] * 2), []),
-    "two shapes": (["1,2"] * 21 + ["1,2,3"] * 30, (",", '"', '"', 21, False, ["bigint"] * 3), None),
+    **{
+        f"{n} narrow lines": (["id,v", *["1,2"] * (n - 1), *["1,2,3"] * 30], (*PLAIN, 0, False, ["bigint"] * 3), None)
+        for n in (1, 20, 21)
+    },
+    **{
+        f"{n} titles": (["Printed, by hand"] * n + ["a,b,c", "1,2,3"], (*PLAIN, n, True, ["bigint"] * 3), [(1, 2, 3)])
+        for n in (1, 20, 21, 90)
+    },
+    "a column above": (["name", "Ann Lee", "a,b", "1,2", "3,4"], (*PLAIN, 0, True, ["bigint"] * 2), None),
+    "a word above": (["Report", "-----", "a,b", "1,2"], (*PLAIN, 2, True, ["bigint"] * 2), [(1, 2)]),
+    "punctuation": (
+        ["remark", "fine", "good; thanks", "late; cold", "ok; warm"],
+        (*PLAIN, 0, True, ["string"]),
+        [("fine",), ("good; thanks",), ("late; cold",), ("ok; warm",)],
+    ),
+    "spaced": (["a; b", "1; x", "2; y"], (";", '"', '"', 0, True, ["bigint", "string"]), [(1, " x"), (2, " y")]),
+    "unreadable": (["a", "b", f"{UNREADABLE}not UTF-8"], (*PLAIN, 0, True, ["string"]), None),
     "ragged": (["a,b", "1,2", "3,4", "5"], (",", '"', '"', 0, True, ["bigint"] * 2), None),
 }
 
@@ -154,19 +226,20 @@ def test_a_file_loads_without_options(guessed_files, case):
 
 
 def test_a_guessing_store_lets_any_job_load_a_local_file(spark, lake, tmp_path):
-    put(tmp_path, "ingest/a/sales.csv", "Weekly extract\r\nsold on;price\r\n31/01/2025;2,5\r\n")
-    outcome = load_key(lake, GuessingStore(FileStore(spark, str(tmp_path))), "a/sales.csv", debug=True)
+    put_file(tmp_path, "ingest/a/sales.csv", "Weekly extract\r\nsold on;price\r\n31/01/2025;2,5\r\n")
+    store = GuessingStore(spark, FileStore(spark, str(tmp_path)), lake.path("titles"))
+    outcome = load_key(lake, store, "a/sales.csv", debug=True)
+    assert rows_of(store.skipped_titles(), "line") == [("Weekly extract",)]
     assert rows_of(lake.table(outcome.target_table), "sold_on", "price") == [(date(2025, 1, 31), 2.5)]
     assert outcome.staging_kept
     assert len(parquet_files(lake, "loading/ingest/a")) == 1
 
 
 def test_a_part_that_is_written_twice_exists_once(tmp_path):
-    records = pa.table({"plain_line": ["1,a", None], "quoted_fields": [[], ["2", "b,c"]]})
-    schema = {"column_names": ["n", "t"], "column_types": ["bigint", "string"]}
-    part = {"folder": "f", "part_no": 0, "delimiter": ",", **schema}
+    records = pa.record_batch({"plain_line": ["0,skipped", "1,a", None], "quoted_fields": [[], [], ["2", "b,c"]]})
+    target = {"folders": ["f"], "delimiter": ",", "column_names": ["n", "t"], "column_types": ["bigint", "string"]}
     for _ in range(2):
-        write_part(f"file:{tmp_path}", records, pa.Table.from_pylist([part]))
+        write_part(TaskFolder(f"file:{tmp_path}"), target, 0, [records.slice(1)])
     assert pq.read_table(tmp_path / "f").to_pylist() == [{"n": 1, "t": "a"}, {"n": 2, "t": "b,c"}]
 
 
@@ -174,4 +247,5 @@ def test_guessing_agrees_with_the_plain_reading_of_sound_files(spark, sample_dir
     select = "SELECT object_id, delimiter, len(header), n_rows FROM sound JOIN headers USING (object_id)"
     sound = {tuple(row.values()) for row in run_sql(statement(FILES, select), sample_dir).to_pylist()}
     guessed = csv_reading.csv_full_dialect_detection(spark, sample_dir).where("status = 'converted'")
+    assert guessed.where("source = 'partner' AND n_title_lines > 20").count() > 0
     assert sound < set(rows_of(guessed, "object_id", "delimiter", "n_columns", "n_rows"))

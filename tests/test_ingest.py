@@ -1,15 +1,33 @@
 """The ingest and the folder reload across batches, stops and failures."""
 
+import gzip
 import random
 
 import pytest
 
+from quayside.batch.backfill import backfill
+from quayside.batch.load_by_key import load_key
 from quayside.operators import loads, notifications
 from quayside.operators.routing import Layout, route_uploads
+from quayside.sinks.catalog_lake import open_lake
 from quayside.sinks.lake import Lake
+from quayside.sources.file_store import FileStore
+from quayside.sources.store import TableStore
+from quayside.streaming import reload as reloading
 from quayside.streaming.ingest import Ingest, IngestOptions, VersionedIngest
 from quayside.streaming.reload import FolderReload
-from tests.support.builders import fail_once, frame, local_path, new_queue, parquet_files, rows_of, store_of, uploads_of
+from tests.support.builders import (
+    fail_once,
+    frame,
+    local_path,
+    new_queue,
+    parquet_files,
+    put_file,
+    restarted,
+    rows_of,
+    store_of,
+    uploads_of,
+)
 
 FILES = {
     "SALES/jan/Orders.csv": ["id,zip", "1,007", "2,"],
@@ -179,4 +197,128 @@ def test_a_failed_reload_keeps_the_old_table(spark, lake, queue, monkeypatch):
     assert lake.receipt("reloaded.my_data").generation == 1
     failures = rows_of(reload.failures.read(), "message_id", "failure")
     assert failures == [(2, "bad_value"), (3, "bad_folder"), (4, "missing")]
-    assert list(local_path(lake, "loading").iterdir()) == []
+    assert lake.pending_staging() == parquet_files(lake, "loading") == []
+
+
+def test_a_reload_takes_every_real_file_or_fails_with_a_reason(spark, lake, queue, tmp_path):
+    # The file x.gz is corrupted on purpose.
+    whole = {"a.csv": "n\n1\n", "_b.csv": "n\n2\n", "c.10:30.csv": "n\n3\n", "d.gz": gzip.compress(b"n\n4\n")}
+    files = {f"whole/in/{name}": content for name, content in whole.items()}
+    for key, content in (files | {"cut/in/a.csv": "n\n1\n", "cut/in/x.gz": "not gzip", "blank/in/a.csv": ""}).items():
+        put_file(tmp_path, f"ingest/{key}", content)
+    reload = FolderReload(lake, FileStore(spark, str(tmp_path)))
+    deliver(reload, queue, {1: "cut/in/a.csv", 2: "whole/in/a.csv", 3: "blank/in/a.csv"})
+    assert rows_of(lake.table("reloaded.whole")) == [(1,), (2,), (3,), (4,)]
+    assert rows_of(reload.failures.read(), "message_id", "failure") == [(1, "bad_folder"), (3, "bad_csv")]
+
+
+def test_waves_find_the_last_success_and_leave_older_folders_unread(spark, lake, queue, monkeypatch):
+    monkeypatch.setattr(reloading, "_WAVE", 2)
+    contents = {"a": ["n", "1"], "b": ["n", "2"], **dict.fromkeys("cdefg", ["n", "1,2"])}
+    reload = FolderReload(lake, store_of(spark, {f"set/{name}/x.csv": lines for name, lines in contents.items()}))
+    keys = {n: f"set/{name}/x.csv" for n, name in enumerate("gfedabc", 1)}
+    deliver(reload, queue, keys | {8: "set/a/gone.csv"})
+    assert rows_of(lake.table("reloaded.set")) == [(2,)]
+    assert rows_of(reload.failures.read(), "message_id") == [(3,), (4,), (7,), (8,)]
+
+
+def test_of_several_objects_at_a_key_only_the_newest_is_looked_up(spark, lake, queue):
+    apart = store_of(spark, {"a/in/t.csv": ["old", "1"], "a/in/T.csv": ["new", "2"]})
+    store = TableStore(apart.listing().replace("a/in/T.csv", "a/in/t.csv"), apart.all_records())
+    queue.send(uploads_of(spark, {1: "a/in/t.csv"}))
+    FolderReload(lake, store).run(queue.stream())
+    assert lake.table("reloaded.a").columns == ["new"]
+    assert lake.table(load_key(lake, store, "a/in/t.csv", ingest_delete=True).target_table).columns == ["new"]
+    assert load_key(lake, store, "a/in/t.csv").status == "missing"
+
+
+def test_a_refused_table_and_a_corrupt_file_stop_no_other_load(spark, lake, queue, tmp_path):
+    # The second file is not UTF-8 on purpose.
+    dataset, plain = f"{lake.prefix}fleet", Lake(spark, str(tmp_path / "lake"))
+    keys = dict(enumerate(["global_temp/a/t.csv", *(f"{dataset}/a/{name}.csv" for name in ("bad", "one", "two"))], 1))
+    for message_id, key in keys.items():
+        put_file(tmp_path, f"store/ingest/{key}", b"n\n\xff\n" if message_id == 2 else "n\n1\n")
+    ingest = Ingest(plain, FileStore(spark, str(tmp_path / "store")), PRODUCTION)
+    deliver(ingest, queue, {1: keys[1], 2: keys[2], 3: keys[3], 4: keys[1]})
+    deliver(ingest, queue, {5: keys[4], 6: keys[2], 7: keys[1]})
+
+    assert statuses(ingest) == ["failed", "bad_csv", "loaded", "failed", "loaded", "bad_csv", "failed"]
+    assert all("global_temp" in row.failure for row in ingest.quarantine().where("reason = 'failed'").collect())
+    assert rows_of(ingest.store.listing(), "object_key") == [(keys[1],), (keys[2],)]
+    assert rows_of(restarted(plain).recover(), "name") == [(f"{dataset}.one_20",), (f"{dataset}.two_20",)]
+
+
+@pytest.mark.parametrize("job", [Ingest, VersionedIngest])
+def test_a_table_with_a_very_long_name_lies_where_the_ledger_says(spark, lake, queue, job):
+    keys = {n: f"{'d' * 300}/jan/{'s' * 300}{n}.csv" for n in (1, 2)}
+    ingest = job(lake, store_of(spark, {key: ["n", str(n)] for n, key in keys.items()}))
+    deliver(ingest, queue, keys)
+    assert statuses(ingest) == ["loaded"] * 2
+    for row in ingest.ledger.read().collect():
+        assert row.folder.replace("~/", "").startswith(f"{row.location}/")
+        for folder in [row.folder, row.staging_folder][: 1 + ingest.options.keep_staging]:
+            assert rows_of(spark.read.parquet(f"{lake.root}/{folder}")) == [(row.message_id,)]
+
+
+@pytest.mark.parametrize("batch_size", [1, 3, None])
+@pytest.mark.parametrize(("job", "second"), [(Ingest, "exists"), (VersionedIngest, "loaded")])
+def test_the_size_of_batches_changes_nothing(lake, store, queue, job, second, batch_size):
+    for keys in [{4: JAN}, {2: FEB}, {1: JAN, 3: MAR}, {2: FEB}]:
+        queue.send(uploads_of(lake.spark, keys))
+    ingest = job(lake, store)
+    ingest.run(queue.stream(), batch_size=batch_size)
+    assert statuses(ingest) == ["loaded", second, "bad_csv", "exists"]
+    assert ingest.ledger.last_batch_id() == {1: 3, 3: 1, None: 0}[batch_size]
+    folder = ingest.loaded().where("message_id = 1").first().folder
+    assert rows_of(lake.spark.read.parquet(lake.path(folder))) == [(1, "007"), (2, None)]
+
+
+def test_the_ingest_publishes_straight_into_a_configured_catalog_and_format(spark, lake, store, queue, monkeypatch):
+    orc = open_lake(spark, lake.root, "spark_catalog", "orc", lake.prefix)
+    ingest = Ingest(orc, store, PRODUCTION)
+    fail_once(monkeypatch, orc, "_store_receipt")
+    with pytest.raises(InterruptedError):
+        deliver(ingest, queue, {1: JAN})
+    ingest.run(queue.stream())
+    assert (statuses(ingest), orc.format_of("sales.orders_20")) == (["loaded"], "orc")
+    assert rows_of(orc.table("sales.orders_20")) == [(1, "007"), (2, None)]
+    assert rows_of(orc.receipts(), "name") == [("sales.orders_20",)]
+    assert parquet_files(lake, "working") == parquet_files(lake, "loading") == []
+
+
+def test_a_new_process_reports_and_unmounts_the_staging_of_a_killed_one(spark, lake, store, queue, monkeypatch):
+    # A killed process runs no clean-up, and never gets to publish.
+    for owner, step in [(lake.storage, "discard"), (lake, "unmount"), (lake, "drop_namespace_if_empty")]:
+        monkeypatch.setattr(owner, step, lambda _: None)
+    fail_once(monkeypatch, lake, "publish")
+    with pytest.raises(InterruptedError):
+        deliver(Ingest(lake, store, PRODUCTION), queue, {1: JAN})
+
+    later = restarted(lake)
+    (left,) = later.pending_staging()
+    assert local_path(lake, left).exists()
+    assert spark.catalog.databaseExists(f"{lake.prefix}par")
+    Ingest(later, store, PRODUCTION).run(queue.stream())
+    assert later.table("sales.orders_20").count() == 2
+    assert later.pending_staging() == [left]
+    assert not spark.catalog.databaseExists(f"{lake.prefix}par")
+
+
+def test_a_deleted_source_is_gone_for_every_job(lake, store, queue):
+    assert load_key(lake, store, STAFF, ingest_delete=True).source_deleted
+    ingest, reload = Ingest(restarted(lake), store), FolderReload(restarted(lake), store)
+    deliver(ingest, queue, {1: STAFF})
+    reload.run(queue.stream())
+    assert statuses(ingest) == [row.failure for row in reload.failures.read().collect()] == ["missing"]
+    assert rows_of(backfill(restarted(lake), store), "name") == [("sales.orders",)]
+    assert restarted(lake).private_copy(store).records(store.listing()).where("line = 'name'").isEmpty()
+
+
+def test_a_backfill_merges_layouts_and_records_what_it_leaves_out(spark, lake, store):
+    lake.publish(spark.range(1), "hr.staff")
+    assert rows_of(backfill(lake, store), "name", "status") == [("hr.staff", "exists"), ("sales.orders", "loaded")]
+    orders = lake.table("sales.orders")
+    assert orders.dtypes == [("id", "bigint"), ("paid_on", "date"), ("zip", "string"), ("_source_object_id", "bigint")]
+    assert rows_of(orders, "id", "zip", "_source_object_id") == [(1, "007", 1), (2, None, 1), (3, None, 2)]
+    unsound = spark.read.parquet(lake.state_path("backfill", "unsound-files"))
+    assert rows_of(unsound, "object_key", "reason") == [(MAR, "too_few")]

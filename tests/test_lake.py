@@ -1,17 +1,16 @@
 """Tables are published whole or not at all, and nothing is removed that this run did not make."""
 
-import json
-
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from quayside.sinks.batch_log import BatchLog, RunningTable
+from quayside.sinks.catalog_lake import open_lake
 from quayside.sinks.keyed_table import KeyedTable
 from quayside.sinks.lake import Lake, TableExistsError
 from quayside.sinks.register import Register
-from quayside.sinks.snapshots import SnapshotTable
-from tests.support.builders import fail_once, frame, local_path, parquet_files, rows_of
+from tests.support.builders import fail_once, frame, local_path, parquet_files, put_file, rows_of
 
 
 def failing_rows(spark):
@@ -130,28 +129,44 @@ def test_export_copies_a_table_with_normalised_types(spark, lake):
     assert rows_of(lake.table("a.copy")) == [("[0]",), ("[1]",)]
 
 
-def test_snapshots_can_be_read_from_their_log_alone(spark, lake):
-    table = SnapshotTable(lake, "a/t")
-    assert table.publish(spark.range(5)) == 0
+@pytest.mark.parametrize("catalog", [None, "spark_catalog"])
+def test_a_configured_format_is_published_once_and_recovered(spark, lake, catalog):
+    orc, later = (open_lake(spark, lake.root, catalog, "orc", lake.prefix + run) for run in ("", "later_"))
     with pytest.raises(Exception, match="boom"):
-        table.publish(failing_rows(spark))
-    assert table.publish(spark.range(2).selectExpr("string(id) AS text")) == 1
-    assert (table.read(0).count(), rows_of(table.read())) == (5, [("0",), ("1",)])
-
-    folder, sizes = local_path(lake, "a/t"), {}
-    for commit in sorted(folder.glob("_delta_log/*.json")):
-        for action in map(json.loads, commit.read_text().splitlines()):
-            match action:
-                case {"add": {"path": path, "size": size, "partitionValues": {}, "modificationTime": int()}}:
-                    sizes[path] = size
-                case {"remove": {"path": path}}:
-                    del sizes[path]
-                case {"metaData": {"schemaString": schema}}:
-                    columns = [(field["name"], field["type"]) for field in json.loads(schema)["fields"]]
-    assert columns == [("text", "string")]
-    assert sorted(pq.read_table([folder / path for path in sizes])["text"].to_pylist()) == ["0", "1"]
-    assert sizes == {path: (folder / path).stat().st_size for path in sizes}
-    assert len(list(folder.iterdir())) == 3
+        orc.publish(failing_rows(spark), "a.t")
+    orc.publish(spark.range(2).toDF("token"), "a.t", properties={"job": "test"})
+    with pytest.raises(TableExistsError):
+        orc.publish(spark.range(5), "a.t")
+    later.recover()
+    for reader in (orc, later):
+        assert (reader.format_of("a.t"), rows_of(reader.table("a.t"))) == ("orc", [(0,), (1,)])
+        assert reader.receipt("a.t").properties == {"job": "test"}
+    assert list(local_path(lake, orc.receipt("a.t").folder).glob("*.orc"))
+    assert parquet_files(lake, "") == []
+
+
+def test_a_table_that_the_catalog_refuses_leaves_nothing_and_hinders_no_recovery(spark, lake, tmp_path):
+    plain = Lake(spark, str(tmp_path))
+    with pytest.raises(AnalysisException):
+        plain.publish(spark.range(1), "global_temp.t")
+    assert plain.receipts().isEmpty()
+    assert parquet_files(plain, "") == []
+
+    prefixed = Lake(spark, plain.root, lake.prefix)
+    for name in ("global_temp.t", f"{lake.prefix}a.t"):
+        prefixed.publish(spark.range(1), name)
+    assert rows_of(plain.recover(), "name") == [(f"{lake.prefix}a.t",)]
+
+
+def test_a_folder_of_csv_files_stays_mounted_until_it_is_dropped(spark, lake, tmp_path):
+    put_file(tmp_path, "a.csv", 'n;note\n007;"two\nlines, ""quoted"""\n')
+    put_file(tmp_path, "b.csv", "other;names\n2\n")
+    lake.mount_csv("raw.notes", str(tmp_path), ["id", "text"], delimiter=";")
+    found = spark.sql(f"SELECT id, text FROM {lake.sql_name('raw.notes')}")
+    assert rows_of(found) == [("007", 'two\nlines, "quoted"'), ("2", None)]
+    lake.unmount("raw.notes")
+    assert not lake.in_catalog("raw.notes")
+    assert len(list(tmp_path.iterdir())) == 2
 
 
 def test_register_takes_each_etag_once_whatever_the_batches(spark, lake):
@@ -180,6 +195,16 @@ def test_a_failed_merge_keeps_the_table_and_a_repeated_one_changes_nothing(spark
     assert rows_of(table.rejected(staged), "row_id", "reason") == [(12, "no_key")]
 
 
+def test_small_batches_are_seen_at_once_but_rewrite_the_table_only_when_due(spark, lake):
+    lake.publish(spark.range(50_000).selectExpr("id", "0 AS at", "md5(string(id)) AS text"), "a.t")
+    table, files = KeyedTable(lake, "a.t", key="id", changed_at="at", max_batches=3), parquet_files(lake, "a")
+    for at, current, is_rewritten in [(2, "v2", False), (1, "v2", False), (3, "v3", True)]:
+        table.add(frame(spark, [(7, at, f"v{at}", at)], "id BIGINT, at INT, text STRING, row_id BIGINT"))
+        assert rows_of(table.read().where("id = 7"), "text") == [(current,)]
+        assert (parquet_files(lake, "a") != files) == is_rewritten
+    assert (lake.table("a.t").count(), lake.table("a.t").where("text = 'v3'").count()) == (50_000, 1)
+
+
 def test_running_table_counts_each_batch_once_across_snapshots(spark, lake):
     log = BatchLog(spark, lake.path("totals"), "key STRING, n BIGINT")
     table = RunningTable(log, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), snapshot_every=2)
