@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.frames import join_side, map_slices, row_key, text_function, text_of, unused_name, with_fields
+from quayside.llm.frames import map_slices, row_key, text_function, text_of, unused_name, with_fields
 from quayside.llm.identifiers import Mention, entity_name, find_identifiers
 from quayside.llm.texts import Texts, Words, as_lists, as_struct, offsets_of
 from quayside.operators.joins import lookup
@@ -116,7 +116,7 @@ class Sanitiser:
         texts = docs.select(key, text_of(text_col).alias("text"))
         terms = map_slices(texts, _keyed_terms, f"key {texts.schema['key'].dataType.simpleString()}, term string")
         own = lookup(terms, risky, "term").groupBy("key").agg(F.collect_set(F.struct("term", "kind")).alias(name))
-        rows = docs.select(key, F.struct("*").alias("row")).join(join_side(pin(own)), "key", "left")
+        rows = docs.select(key, F.struct("*").alias("row")).join(pin(own).join_side, "key", "left")
 
         def mask(strings: pa.Array, lists: pa.Array) -> pa.Array:
             return self._mask(strings, {entry["term"]: entry["kind"] for entry in lists.flatten().to_pylist()})

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from quayside.llm.components import LINKS_PER_TASK, component_roots, contract
-from quayside.llm.frames import join_side, map_batches, row_key, text_function
+from quayside.llm.frames import map_batches, row_key, text_function
 from quayside.llm.texts import Texts, offsets_of, ranges
 from quayside.operators.joins import lookup
 from quayside.operators.pinning import Pinned, checkpoint, pin
@@ -82,9 +82,9 @@ class SimHash:
         repeated_leaders = pin(affected.rows.where("stays"))
 
         rows = docs.select(F.struct("*").alias("row"), row_key(id_col, text_col).alias("key"))
-        kept = rows.join(join_side(affected), "key", "anti")
+        kept = rows.join(affected.join_side, "key", "anti")
         if repeated_leaders.max_rows:
-            kept = kept.unionByName(rows.join(join_side(repeated_leaders), "key", "semi").dropDuplicates(["key"]))
+            kept = kept.unionByName(rows.join(repeated_leaders.join_side, "key", "semi").dropDuplicates(["key"]))
         return kept.select("row.*")
 
     def links(self, fingerprints: DataFrame) -> DataFrame:
