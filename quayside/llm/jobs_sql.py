@@ -30,7 +30,8 @@ WITH texts AS (
     WHERE NOT is_item AND len(run) >= width
 ), hits AS (
     SELECT id, count(DISTINCT covered) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS items
-    FROM (SELECT id, item_id, unnest(range(place, place + len(run))) AS covered FROM beginnings JOIN windows USING (run))
+    FROM (SELECT id, item_id, unnest(range(place, place + len(run))) AS covered
+          FROM beginnings JOIN windows USING (run))
     GROUP BY id
 )
 SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,

@@ -189,5 +189,5 @@ class Sanitiser:
 
 def _places(texts: Texts, mentions: list[list[Mention]]) -> tuple[np.ndarray, np.ndarray]:
     """Where all the texts' mentions start and end in their common data."""
-    pairs = [(offset + start, offset + end) for offset, found in zip(texts.offsets, mentions) for _, start, end in found]
+    pairs = [(base + start, base + end) for base, found in zip(texts.offsets, mentions) for _, start, end in found]
     return tuple(np.array(pairs, np.int64).reshape(-1, 2).T)

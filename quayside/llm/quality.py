@@ -96,6 +96,10 @@ def _matrix(strings: pa.Array) -> np.ndarray:
     return np.column_stack(list(text_statistics(strings).values()))
 
 
+def _feature_lists(strings: pa.Array) -> pa.Array:
+    return as_rows(_matrix(strings))
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """An additive model over the :func:`text_statistics`. Its size is fixed by the number of bins."""
@@ -118,7 +122,7 @@ class QualityModel:
         Other labels and null ids are ignored, and an id counts once. Without both labels, the score is constant.
         """
         sample = labelled_sample(docs, labels, label_col, max_training_rows, id_col, text_col)
-        features = text_function(docs.sparkSession, lambda texts: as_rows(_matrix(texts)), "array<double>", _SLICE_BYTES)
+        features = text_function(docs.sparkSession, _feature_lists, "array<double>", _SLICE_BYTES)
         rows = sample.select("draw", "label", features("text").alias("features")).toArrow().sort_by("draw")
         return cls(boosting.fit(np.array(list(rows["features"].to_numpy())), rows["label"].to_numpy()))
 
@@ -133,7 +137,8 @@ class QualityModel:
 
         A null text scores as an empty one. Rows are scored one by one, so repeated rows stay repeated.
         """
-        score = text_function(
-            docs.sparkSession, lambda texts: pa.array(self.additive.probabilities(_matrix(texts))), "double", _SLICE_BYTES
-        )
+        score = text_function(docs.sparkSession, self._scores, "double", _SLICE_BYTES)
         return docs.withColumn("quality_score", score(text_col))
+
+    def _scores(self, strings: pa.Array) -> pa.Array:
+        return pa.array(self.additive.probabilities(_matrix(strings)))

@@ -53,7 +53,7 @@ class Lexicon:
 
     @classmethod
     def learn(cls, sample: DataFrame, n_documents: np.ndarray, known: Collection[str], max_keys: int) -> Lexicon:
-        """Weigh keys by how far their share of toxic documents lies above that of ``n_documents``, by fold and label."""
+        """Weigh keys by their excess of toxic documents. ``n_documents`` counts the sample by fold and label."""
         cells = sample.selectExpr("text", "2 * fold + label AS cell")
         per_cell = (F.sum(F.when(F.col("cell") == cell, F.col("n")).otherwise(0)) for cell in range(n_documents.size))
         counts = map_slices(cells, _key_counts, "key string, cell bigint, n bigint").groupBy("key")

@@ -14,7 +14,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "One  TWO",
-    " no break\x85space　",
+    "\u00a0no break\x85space\u3000",
     "ÉCOLE école İ ẞ ǅ",
     "\x00\x1c nul\x00 ",
     "🙂 漢字とかな 🙂\U0010ffff",

@@ -10,7 +10,7 @@ from quayside.llm.repeat_filter import repeat_filter
 from tests.llm.support import docs_of, in_order, rows_as_docs
 from tests.support.builders import rows_of
 
-TEXTS = ["ab c", "a b\tc", "abc", "a\nb c", "ABC", "ab c", None, "", " ", "é", "é "]
+TEXTS = ["ab c", "a b\tc", "abc", "a\nb c", "ABC", "ab\u00a0c", None, "", " ", "é", "é "]
 KEEP_IDS = [1, 1, 1, 1, 4, 5, 8, 8, 8, 10, 10]
 
 

@@ -22,7 +22,7 @@ from tests.support.builders import frame
 
 ROWS = [(n, text, "en" if n % 3 else None) for n, text in enumerate([*ODD_TEXTS, prose(0, 4000) * 100, "x" * 300_000])]
 ROWS += [(None, "no id", "en"), (None, None, None), (50, "twice", "en"), (50, "twice", "en"), (50, "same id", "fr")]
-WORKING_NAMES = "row key id rank label features count anchors _fields _marks _findings _language _score _slice a.b".split()
+WORKING_NAMES = "row key id rank label features count anchors _fields _marks _findings _language _score a.b".split()
 RESULT_NAMES = "n_words n_hit fingerprint kept lang_pred piece_ids pii_spans quality_score toxicity_score".split()
 
 

@@ -69,7 +69,7 @@ def test_texts_make_the_round_trip_through_spark(spark):
 def test_odd_ids_decode_to_defined_texts(spark):
     lists = [None, [], [1, 264, 2], [264, None, -5, 99_999], [258, 264]]
     result = decode_pieces(frame(spark, list(enumerate(lists)), "doc_id INT, piece_ids ARRAY<INT>"))
-    assert in_order(result, "decoded_text") == ["", "", "a", "a" + " ⁇ " * 3, "� a"]
+    assert in_order(result, "decoded_text") == ["", "", "a", "a" + " ⁇ " * 3, "\ufffd a"]
 
 
 def test_a_model_that_would_be_encoded_wrongly_is_refused():

@@ -89,4 +89,5 @@ def test_exactly_one_row_of_each_group_stays(spark):
     first, second, third = prose(1, 3000), prose(2, 30), prose(3, 30)
     rows = [(5, first), (2, first + " more"), (None, first), (9, second), (9, second), (9, third), (None, "alone")]
     kept = SimHash().drop_duplicates(rows_as_docs(spark, [*rows, (3, None), (4, " ")]))
-    assert rows_of(kept) == sorted([(2, first + " more"), (9, second), (9, third), (None, "alone"), (3, None)], key=repr)
+    expected = [(2, first + " more"), (9, second), (9, third), (None, "alone"), (3, None)]
+    assert rows_of(kept) == sorted(expected, key=repr)

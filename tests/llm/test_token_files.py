@@ -16,7 +16,8 @@ from quayside.llm.token_files import DEFAULT_TOKENIZER, TokenFiles
 from quayside.llm.vocabularies import read_vocabulary
 from tests.llm.support import ODD_TEXTS, docs_of, prose, rows_as_docs
 
-FRAGMENTS = [" ", "  ", "\n", " ", " ", "\x85", "\x1c", "'s", "'", "it", "9", ".", "é", "<|endoftext|>", "|>"]
+FRAGMENTS = [" ", "  ", "\n", "\u00a0", " ", "\x85", "\x1c"]
+FRAGMENTS += ["'s", "'", "it", "9", ".", "é", "<|endoftext|>", "|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=30).map("".join), min_size=1)
 ROWS = [*enumerate([*ODD_TEXTS, *(prose(n, n * 7) for n in range(40))], -3), (99, "twice"), (99, "twice"), (None, "x")]
 
