@@ -49,13 +49,6 @@ def commonest_delimiter(header: Column) -> Column:
     return F.substring(F.lit("".join(DELIMITERS.values())), position, 1)
 
 
-def has_tidy_quotes(line: Column) -> Column:
-    """Whether the line could parse under some delimiter, leaving aside a final carriage return."""
-    any_delimiter = "".join(DELIMITERS.values())
-    field = _FIELD.replace("@", any_delimiter)
-    return line.rlike(rf"\A(?:{field})(?:[{any_delimiter}](?:{field}))*+\r?\z")
-
-
 def tokens(line: Column, delimiter: Column) -> Column:
     """The fields of a record, still in their quotes; null if the record does not parse.
 

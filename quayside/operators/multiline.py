@@ -14,7 +14,7 @@ from quayside.operators.joins import lookup
 from quayside.operators.ordering import OrderedRows
 
 
-def quote_flips() -> Column:
+def _quote_flips() -> Column:
     """1 if the ``line`` leads into or out of a quoted field, else 0."""
     return F.when(F.col("line").contains('"'), csv_text.occurrences("line", F.lit('"')) % 2).otherwise(0)
 
@@ -29,34 +29,39 @@ def _with_span_no(lines: OrderedRows) -> DataFrame:
     )
 
 
-def _broken_spans(lines: OrderedRows) -> DataFrame:
-    """The spans that cannot be a record because they are never closed or have a quote in mid-field."""
+def _broken_spans(lines: OrderedRows, delimiter: str, n_columns: int) -> DataFrame:
+    """The spans that cannot be a record: never closed, with a quote in mid-field, or with too few or many fields.
+
+    A line without a quote lies wholly inside a field of its span, so the others are enough to tell.
+    """
     completed = F.expr("""concat(IF(starts_inside, '"', ''), line, IF(ends_inside, '"', ''))""")
+    is_good = F.expr(f"count(n_fields) = count(1) AND sum(n_fields - 1) + 1 = {n_columns:d} AS is_good")
     return (
         _with_span_no(lines.where(F.col("line").contains('"')))
         .where("span_no IS NOT NULL")
+        .withColumn("n_fields", F.array_size(csv_text.tokens(completed, F.lit(delimiter))))
         .groupBy(*lines.keys, "span_no")
-        .agg((F.sum("flips") == 2).alias("is_closed"), F.bool_and(csv_text.has_tidy_quotes(completed)).alias("is_tidy"))
-        .where("NOT (is_closed AND is_tidy)")
-        .drop("is_tidy")
+        .agg((F.sum("flips") == 2).alias("is_closed"), is_good)
+        .where("NOT (is_closed AND is_good)")
+        .drop("is_good")
     )
 
 
-def assemble_records(lines: DataFrame, file_keys: list[str]) -> DataFrame:
+def assemble_records(lines: DataFrame, file_keys: list[str], delimiter: str, n_columns: int) -> DataFrame:
     """Join physical lines, given as ``line_no`` and ``line`` per file, into records.
 
     Returns the file's keys with ``first_line_no``, ``n_lines``, ``is_closed`` and the record as ``line``.
     One stray quote can turn most of a file into a record. So broken ones are found first, and are represented
-    by their first line, which does not parse either. Only real fields are ever gathered in one task.
+    by their first line, which does not parse either. Only good records are ever gathered in one task.
     """
-    ordered = OrderedRows.of(lines.withColumn("flips", quote_flips()), file_keys, ["line_no"])
+    ordered = OrderedRows.of(lines.withColumn("flips", _quote_flips()), file_keys, ["line_no"])
     placed, span = _with_span_no(ordered), [*file_keys, "span_no"]
     single = placed.where("span_no IS NULL").selectExpr(
         *file_keys, "line_no AS first_line_no", "1L AS n_lines", "true AS is_closed", "line"
     )
     kept_lines = "collect_list(struct(line_no, line)) FILTER (WHERE is_closed IS NULL OR NOT starts_inside)"
     joined = (
-        lookup(placed.where("span_no IS NOT NULL"), _broken_spans(ordered), span, "left")
+        lookup(placed.where("span_no IS NOT NULL"), _broken_spans(ordered, delimiter, n_columns), span, "left")
         .groupBy(*span)
         .agg(
             F.expr("min(line_no) AS first_line_no"),
@@ -68,8 +73,8 @@ def assemble_records(lines: DataFrame, file_keys: list[str]) -> DataFrame:
     return single.unionByName(joined.drop("span_no"))
 
 
-def data_records(lines: DataFrame, file_key: str) -> DataFrame:
+def data_records(lines: DataFrame, file_key: str, delimiter: str, n_columns: int) -> DataFrame:
     """The assembled records that hold data: neither the empty ones nor each file's header."""
     headers = lines.where("line <> ''").groupBy(file_key).agg(F.min("line_no").alias("_header_no"))
-    records = lookup(assemble_records(lines, [file_key]), headers, file_key)
+    records = lookup(assemble_records(lines, [file_key], delimiter, n_columns), headers, file_key)
     return records.where("first_line_no > _header_no AND line <> ''").drop("_header_no")

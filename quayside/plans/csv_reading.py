@@ -121,7 +121,7 @@ def csv_declared_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_multiline_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the free-text exports, rebuilt from physical lines and split into their four fields."""
     columns = feed_schemas.NOTE_COLUMNS
-    data = data_records(read_table(spark, data_dir, "export_lines"), "export_id")
+    data = data_records(read_table(spark, data_dir, "export_lines"), "export_id", ",", len(columns))
     status = f"CASE WHEN NOT is_closed THEN 'unclosed' WHEN size(_tokens) = {len(columns)} THEN 'good' ELSE 'bad' END"
     rows = (
         evaluate_once(data, _tokens=csv_text.tokens(F.col("line"), F.lit(",")))

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quayside import settings
-from quayside.batch.convert import compact
+from quayside.batch.convert import compact, convert_objects
 from quayside.operators import inference
 from quayside.operators.components import label_components
 from quayside.operators.csv_files import read_headers
@@ -17,9 +17,12 @@ from quayside.operators.joins import absent_from, lookup
 from quayside.operators.multiline import assemble_records
 from quayside.operators.ordering import OrderedRows
 from quayside.operators.pinning import pin
+from quayside.sinks.lake import Lake
+from quayside.sources.file_store import FileStore
 from quayside.sources.store import records_of
 from quayside.sources.tables import read_table
-from tests.support.builders import frame, parquet_files, rows_of
+from quayside.storage import unique_token
+from tests.support.builders import frame, parquet_files, put_file, rows_of, store_of
 
 
 def skewed_rows(spark, n_rows):
@@ -91,13 +94,16 @@ def test_ordered_rows_equal_plain_windows(spark, keys):
 
 
 def test_lines_between_stray_quotes_are_counted_but_never_gathered(strained_spark):
-    # Made up for the test: two inch marks far apart, a real field over two lines, and a quote that stays open.
-    lines = ['1,5" disk', *["2,plain"] * 300, '3,8" disk', '4,"real', 'field"', '5,"cut', *["off"] * 300]
+    # Made up for the test: two inch marks far apart, a real field over two lines, a record with a field too
+    # many, and a quote that stays open.
+    lines = ['1,5" disk', *["2,plain"] * 300, '3,8" disk', '4,"real', 'field"']
+    lines += ['6,"too', *["wide"] * 300, '",x', '5,"cut', *["off"] * 300]
     rows = frame(strained_spark, [(1, n, line) for n, line in enumerate(lines)], "file INT, line_no INT, line STRING")
-    assert sorted(rows_of(assemble_records(rows, ["file"]), "line", "n_lines", "is_closed")) == [
+    assert sorted(rows_of(assemble_records(rows, ["file"], ",", 2), "line", "n_lines", "is_closed")) == [
         ('1,5" disk', 302, True),
         ('4,"real\nfield"', 2, True),
         ('5,"cut', 301, False),
+        ('6,"too', 302, True),
     ]
 
 
@@ -113,6 +119,39 @@ def test_a_few_wanted_objects_become_a_filter_of_the_scan(spark, sample_dir, cap
     assert "PushedFilters: [In(object_id, [3,4])]" in plan
 
 
+def rows_shuffled(spark, run):
+    """How many rows each stage of some work writes to a shuffle."""
+    context, group = spark.sparkContext, unique_token()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        run()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return [metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+
+
+@pytest.mark.parametrize(
+    ("may_broadcast", "real_files", "n_shuffles"), [(False, False, 1), (False, True, 1), (True, True, 0)]
+)
+def test_a_conversion_shuffles_the_records_at_most_once(spark, tmp_path, may_broadcast, real_files, n_shuffles):
+    session = spark.newSession()
+    session.conf.set(settings.HOT_KEY_ROWS, "1000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m" if may_broadcast else "-1")
+    files = {f"a/{size}.csv": ["n", *map(str, range(size))] for size in (6000, 2999, 1000, 1)}
+    for key, lines in files.items():
+        put_file(tmp_path, f"ingest/{key}", "\n".join(lines))
+    store = FileStore(session, str(tmp_path)) if real_files else store_of(session, files)
+
+    def convert():
+        converted = convert_objects(Lake.scratch(session), store, store.listing(), "out")
+        assert sum(row.n_rows for row in converted.collect()) == 10_000
+
+    assert sum(rows_shuffled(session, convert)) // 10_000 == n_shuffles
+
+
 def test_components_of_a_long_chain_a_star_and_loners(spark):
     chain = random.Random(1).sample(range(500), 500)
     links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(500, 700)), (700, 700)]
