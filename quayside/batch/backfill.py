@@ -38,7 +38,8 @@ def backfill(lake: Lake, store: ObjectStore) -> DataFrame:
     failures.write.mode("append").parquet(lake.state_path(JOB, "unsound-files"))
 
     columns = feeds.merged_schemas(schema_columns(sound.rows, "feed"))
-    tables = columns.groupBy("feed").agg(F.expr("sort_array(collect_list(struct(column_name, column_type))) AS columns"))
+    listed = F.sort_array(F.collect_list(F.struct("column_name", "column_type")))
+    tables = columns.groupBy("feed").agg(listed.alias("columns"))
     results = []
     for_each_table(tables, lambda table: results.append({"name": table.feed} | _publish(lake, store, sound, table)))
     outcomes = literal_rows(lake.spark, results, "name STRING, status STRING, failure STRING")

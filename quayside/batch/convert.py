@@ -20,7 +20,8 @@ ROWS_PER_COMPACTED_FILE = 1_000_000
 
 
 def _convert(lake: Lake, records: DataFrame, destination: str) -> Pinned:
-    folder = F.concat(F.lit(f"{paths.storable(checked_location(destination))}/run-{unique_token()}/object-"), "object_id")
+    run = f"{paths.storable(checked_location(destination))}/run-{unique_token()}"
+    folder = F.concat(F.lit(f"{run}/object-"), "object_id")
     files = infer_schemas(records, read_headers(records)).select(
         *DIALECT_COLUMNS, "column_names", "column_types", folder.alias("folder"), F.array(folder).alias("folders")
     )

@@ -43,7 +43,7 @@ def merge_feed(lake: Lake, store: ObjectStore, feed: str, schema: Schema, key: s
     The table's receipt names the list of merged files, so both change in one step and a rerun merges no file
     twice. Held-back files and rows without a key are listed in ``<feed>_held_files`` and ``<feed>_keyless_rows``.
     """
-    receipt, files = lake.receipt(feed), feed_files(store.listing(), feed)
+    receipt, files = lake.receipt(feed), feed_files(lake.private_copy(store).listing(), feed)
     merged_before = files.select("object_id").limit(0)
     if receipt:
         merged_before = lake.spark.read.parquet(lake.path(receipt.properties["merged_files"]))

@@ -44,7 +44,8 @@ def bucketed(records: DataFrame) -> DataFrame:
     spark, name = records.sparkSession, f"records_{unique_token()}"
     n_buckets = min(settings.task_count(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     table, folder = f"spark_catalog.default.{name}", f"{settings.shared_folder(spark)}/{name}"
-    shuffled_into_blocks(records, n_buckets).write.bucketBy(n_buckets, *BLOCK).saveAsTable(table, "parquet", path=folder)
+    writer = shuffled_into_blocks(records, n_buckets).write.bucketBy(n_buckets, *BLOCK)
+    writer.saveAsTable(table, "parquet", path=folder)
     try:
         return spark.table(table)
     finally:

@@ -161,7 +161,7 @@ def _vote_on_structure(lines: DataFrame) -> DataFrame:
 
 
 def _leading_kind(text: Column, delimiter: Column) -> Column:
-    """What a line above the table is: ``data`` with fields or a value, a lone ``word``, a ``sentence`` or a ``mark``."""
+    """What a leading line is: ``data`` with fields or a value, a lone ``word``, a ``sentence`` or a ``mark``."""
     has_fields = F.replace(F.rtrim(text, delimiter), F.concat(delimiter, F.lit(" "))).contains(delimiter)
     has_letter = text.rlike(r"\p{L}")
     return (

@@ -44,7 +44,8 @@ class Intake(Consumer):
         if self._last_id is None:
             self._last_id = _greatest_id(self.queue.read(), 0)
         # Messages are numbered from one summary row per task, so their bodies are not shuffled.
-        placed = checkpoint(batch.withColumns({"task": F.spark_partition_id(), "place": F.monotonically_increasing_id()}))
+        places = {"task": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+        placed = checkpoint(batch.withColumns(places))
         tasks = placed.groupBy("task").agg(F.count("*").alias("n"), F.max("place").alias("last_place"))
         n_so_far = F.sum("n").over(Window.partitionBy(F.col("task") >= 0).orderBy("task"))
         numbered = lookup(placed, tasks.select("task", (n_so_far - F.col("last_place")).alias("shift")), "task").select(

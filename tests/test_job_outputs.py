@@ -1,15 +1,18 @@
 """What the jobs and commands leave in the lake besides their result."""
 
 import pytest
+import yaml
 
 from quayside import cli, settings
 from quayside.batch import feed_merge
+from quayside.operators import meanings
 from quayside.operators.declared import MisfitError, check_column_names
 from quayside.operators.notifications import RejectedMessageError
-from quayside.plans import csv_reading, messages, registry
+from quayside.plans import csv_reading, ingestion, messages, registry, stewardship
 from quayside.sinks.lake import Lake
-from quayside.sources.tables import SCHEMAS
-from tests.support.builders import fail_once, frame, rows_of, store_of
+from quayside.sources.tables import SCHEMAS, read_table
+from tests.support.builders import fail_once, frame, local_path, put_file, rows_of, store_of, uploads_of
+from tests.support.odd_tables import upload_body
 
 
 @pytest.fixture
@@ -19,6 +22,63 @@ def job_lake(lake, monkeypatch):
     return lake
 
 
+@pytest.fixture(scope="module")
+def small_dir(spark, tmp_path_factory):
+    """A few made-up files, each with a record that is broken on purpose, and one sound file that is announced."""
+    store = store_of(
+        spark,
+        {
+            "pharmacy/a/dispensed.csv": ["a;b;c;d;e;f", "1;2;3,5;31/01/2025;Y;x", "1;2;3.5;31/01/2025;Y;x"],
+            "sensors/a/readings.csv": ["a,b,c,d,e", "1,2025-01-01,heat,2,true", "x,2025-01-01,heat,2,true"],
+            "wards/a/episodes.csv": ["episode_id,cost", "1"],
+            "Transport/inbox/No.csv": ["call id,2025", "7,x"],
+        },
+    )
+    folder, uploads = tmp_path_factory.mktemp("small"), uploads_of(spark, {1: "Transport/inbox/No.csv"})
+    tables = {"store_objects": store.listing(), "csv_records": store.all_records(), "notifications": uploads}
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "columns", "expected"),
+    [
+        (csv_reading.csv_split_records, "csv_records", ["reason", "line"], ("too_few", "1")),
+        (csv_reading.csv_declared_formats, "pharmacy_dispensed", ["record_no", "status"], (3, "bad_value")),
+        (csv_reading.folder_compaction, "sensor_readings", ["record_no", "reason"], (3, "bad_value")),
+        (stewardship.feed_union_by_name, "wards_episodes", ["object_key"], ("wards/a/episodes.csv",)),
+    ],
+)
+def test_what_a_job_leaves_out_is_in_its_quarantine(spark, job_lake, small_dir, job, table, columns, expected):
+    job(spark, small_dir)
+    assert rows_of(job_lake.table(f"quarantine.{table}"), *columns) == [expected]
+
+
+def test_sql_finds_the_string_table_until_it_is_dropped(spark, job_lake, small_dir):
+    csv_reading.csv_string_table(spark, small_dir)
+    view = job_lake.view_name("raw.transport_calls")
+    assert rows_of(spark.sql(f"SELECT call_id, called_at, remark FROM {view}")) == [("7", "x", None)]
+    job_lake.unmount("raw.transport_calls")
+    assert not spark.catalog.tableExists(view)
+
+
+def test_the_source_file_of_a_dataset_is_valid_yaml(spark, job_lake, small_dir):
+    ingestion.source_catalog_export(spark, small_dir)
+    columns = [{"name": "call_id", "data_type": "bigint"}, {"name": "2025", "data_type": "string"}]
+    document = yaml.safe_load((local_path(job_lake, "source-files") / "transport.yml").read_text())
+    assert document == {"sources": [{"name": "transport", "tables": [{"name": "no_20", "columns": columns}]}]}
+
+
+def test_the_saved_classifier_repeats_its_predictions_and_its_accuracy_is_true(spark, job_lake, sample_dir):
+    predictions = stewardship.column_meaning_classifier(spark, sample_dir)
+    features = meanings.column_features(read_table(spark, sample_dir, "csv_records"))
+    assert rows_of(meanings.predict(features, job_lake.table("stewardship.meaning_model"))) == rows_of(predictions)
+    labels = read_table(spark, sample_dir, "column_labels").where("fold = 'test' AND meaning IS NOT NULL")
+    hits = [row.meaning == row.predicted for row in labels.join(predictions, meanings.COLUMN).collect()]
+    assert rows_of(job_lake.table("stewardship.meaning_accuracy")) == [(len(hits), sum(hits) / len(hits))]
+
+
 def test_rejected_messages_are_quarantined_with_their_body(spark, job_lake, odd_dir):
     with pytest.raises(RejectedMessageError):
         messages.notification_validation(spark, odd_dir, strict=True)
@@ -90,6 +150,23 @@ def test_commands_take_landed_files_to_queryable_tables(spark, tmp_path, capsys)
     assert landed.exists()
 
 
+def test_commands_take_raw_messages_and_publish_in_a_configured_format(spark, tmp_path):
+    put_file(tmp_path, "store/ingest/Pier/jan/cranes.csv", "name,reach\nOtto,40\n")
+    put_file(tmp_path, "raw/1.json", upload_body("ingest", "Pier/jan/cranes.csv", "etag"))
+    lake, store, queue = ([f"--{name}", str(tmp_path / name)] for name in ("lake", "store", "queue"))
+    for command in (
+        ["intake", *queue, "--lines", str(tmp_path / "raw")],
+        ["ingest", *store, *queue, "--format", "orc", "--batch-size", "5"],
+        ["backfill", *store, "--catalog", "spark_catalog", "--format", "orc"],
+        ["mount", "raw.cranes", str(tmp_path / "store/ingest/Pier/jan"), "name", "reach"],
+    ):
+        assert cli.main([*command, *lake]) == 0
+    for table in ("pier.cranes_20", "pier.cranes"):
+        assert rows_of(spark.table(table), "name", "reach") == [("Otto", 40)]
+    assert rows_of(spark.table("raw.cranes")) == [("Otto", "40")]
+    assert not list((tmp_path / "lake/pier").rglob("*.parquet"))
+
+
 def test_the_job_command_publishes_a_report(spark, tmp_path, sample_dir):
     assert cli.main(["job", "register_audit", "--data-dir", sample_dir, "--lake", str(tmp_path)]) == 0
     published = rows_of(Lake(spark, str(tmp_path)).receipts(), "name")
