@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from quayside.operators import loads
+from quayside.operators.joins import lookup
 from quayside.operators.pinning import pin
 from quayside.operators.routing import route_requests
 from quayside.sinks.lake import Lake
@@ -65,9 +66,9 @@ def load_requests(lake: Lake, store: ObjectStore, requests: DataFrame) -> DataFr
     # A load whose table exists is staged only if its staging copy is to be kept.
     staged = planned.where("status = 'loaded' OR status = 'exists' AND debug")
     results = StagedLoader(lake, f"{_JOB}-{unique_token()}").load(*sources.read(staged))
-    outcomes = planned.rows.join(results.select("load_no", "refusal", "failure"), "load_no", "left")
+    outcomes = lookup(planned.rows, results.select("load_no", "refusal", "failure"), "load_no", "left")
     outcomes = outcomes.withColumn("status", F.coalesce("refusal", "status"))
-    store.delete(results.where("refusal IS NULL AND deletes"))
+    store.delete(results.rows.where("refusal IS NULL AND deletes"))
     return outcomes.selectExpr(
         "request_id",
         "status",

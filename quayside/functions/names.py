@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,7 +38,8 @@ def lower_all(names: Column) -> Column:
     return F.transform(names, lambda name: F.lower(name))
 
 
-def column_names(header: Column | str, rule: Callable[[Column], Column] = sanitise) -> Column:
+@cache
+def column_names(header: str, rule: Callable[[Column], Column] = sanitise) -> Column:
     """Turn an array of header fields into SQL column names that differ even when case is ignored.
 
     A field that leaves nothing under ``rule`` is named ``col_<position>``. From left to right, a name that

@@ -8,19 +8,38 @@ of one file in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import csv_text, names
 from quayside.functions.evaluation import evaluate_once
 from quayside.operators.blocks import join_files
+from quayside.operators.joins import side_by_side
 from quayside.operators.pinning import Pinned, pin
 
 # What must be known about a file in order to split its records.
 DIALECT_COLUMNS = ["object_id", "header_no", "delimiter", "n_columns"]
 
 
+# These expressions take longer to build than a small batch takes to run, so each is built once.
+@cache
+def _line_delimiter() -> Column:
+    return csv_text.commonest_delimiter(F.col("line"))
+
+
+@cache
+def _line_tokens() -> Column:
+    return csv_text.tokens(F.col("line"), F.col("delimiter"))
+
+
+@cache
+def line_values() -> Column:
+    """The values of the ``line`` under its ``delimiter``."""
+    return csv_text.values(_line_tokens())
+
+
 def read_headers(records: DataFrame) -> Pinned:
     """One row per file that has a non-empty line, the first of which is its header.
 
@@ -38,13 +57,12 @@ def read_headers(records: DataFrame) -> Pinned:
             F.expr("sum(octet_length(line) + 1) AS n_bytes"),
         )
     )
-    text = F.col("_text")
     return pin(
-        first_lines.withColumn("_text", csv_text.without_byte_order_mark("header_line"))
-        .withColumn("delimiter", csv_text.commonest_delimiter(text))
-        .withColumn("header", csv_text.values(csv_text.tokens(text, F.col("delimiter"))))
+        first_lines.withColumn("line", csv_text.without_byte_order_mark("header_line"))
+        .withColumn("delimiter", _line_delimiter())
+        .withColumn("header", line_values())
         .withColumn("n_columns", F.array_size("header"))
-        .drop("_text")
+        .drop("line")
     )
 
 
@@ -70,7 +88,7 @@ def split_records(records: DataFrame, files: DataFrame | Pinned, carry: Sequence
     The status is the first of ``bad_header``, ``bad_quotes``, ``too_few`` and ``too_many`` that applies, else
     ``good``. The tokens are null for the first two.
     """
-    tokens = F.when(F.isnotnull("n_columns"), csv_text.tokens(F.col("line"), F.col("delimiter")))
+    tokens = F.when(F.isnotnull("n_columns"), _line_tokens())
     return evaluate_once(data_lines(records, files, carry), tokens=tokens).selectExpr(
         "*",
         """CASE WHEN n_columns IS NULL THEN 'bad_header'
@@ -92,10 +110,19 @@ def _bad_records(records: DataFrame, headers: Pinned) -> DataFrame:
     return split_records(records, headers).where("status <> 'good'")
 
 
+def with_soundness(records: DataFrame, headers: Pinned, *more: DataFrame) -> DataFrame:
+    """The ``headers``, beside any ``more`` tables about the files, and whether each file ``is_sound``.
+
+    It is if it has a header that parses, and only good records.
+    """
+    broken = _bad_records(records, headers).selectExpr("object_id", "true AS _is_broken")
+    files = side_by_side("object_id", headers.rows, broken, *more)
+    return files.selectExpr("* EXCEPT (_is_broken)", "header IS NOT NULL AND _is_broken IS NULL AS is_sound")
+
+
 def sound_files(records: DataFrame, headers: Pinned) -> DataFrame:
-    """The rows of ``headers`` for the sound files: those whose header parses and whose records are all good."""
-    broken = _bad_records(records, headers).select("object_id").distinct()
-    return headers.rows.where("header IS NOT NULL").join(broken, "object_id", "anti")
+    """The rows of ``headers`` for the sound files."""
+    return with_soundness(records, headers).where("is_sound").drop("is_sound")
 
 
 def conversion_failures(objects: DataFrame, records: DataFrame) -> DataFrame:

@@ -36,12 +36,15 @@ def column_statistics(rows: DataFrame, headers: Pinned, **statistics: Column) ->
         .groupBy("object_id", "pos")
         .agg(*(statistic.alias(name) for name, statistic in statistics.items()))
     )
-    per_file = per_column.groupBy("object_id").agg(
-        F.expr("bool_or(pos IS NULL) AS _is_broken"),
-        F.sort_array(F.collect_list(F.struct("pos", *statistics))).alias("columns"),
+    # Each file's header joins its columns in the shuffle that gathers them anyway.
+    packed = headers.rows.selectExpr("object_id", "struct(*) AS file")
+    files = per_column.unionByName(packed, allowMissingColumns=True).groupBy("object_id").agg(
+        F.expr("any_value(file, true) AS file"),
+        F.expr("bool_or(file IS NULL AND pos IS NULL) AS is_broken"),
+        F.expr(f"sort_array(collect_list(struct(pos, {', '.join(statistics)})) FILTER (WHERE pos >= 0)) AS columns"),
     )
-    files = headers.rows.join(per_file, "object_id", "left")
-    return files.where("header IS NOT NULL AND _is_broken IS NOT TRUE").drop("_is_broken")
+    sound = files.where("file.header IS NOT NULL AND NOT is_broken")
+    return sound.selectExpr("file.*", "IF(size(columns) > 0, columns, NULL) AS columns")
 
 
 def statistic_array(name: str, without_records: int) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,13 @@ def lookup(facts: DataFrame, table: DataFrame | Pinned, on: str | Sequence[str],
     return _salted_join(facts, rows, keys, how)
 
 
+def side_by_side(key: str, *tables: DataFrame) -> DataFrame:
+    """The full outer join of tables that share no other column and have one value per key, in a single shuffle."""
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    values = (F.expr(f"any_value(`{name}`, true) AS `{name}`") for name in stacked.columns if name != key)
+    return stacked.groupBy(key).agg(*values)
+
+
 def absent_from(candidates: DataFrame | Pinned, history: DataFrame, key: str) -> DataFrame:
     """The candidates, one per key, whose key does not occur in a history that may be far larger.
 

@@ -12,12 +12,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.csv_files import DIALECT_COLUMNS, read_headers, sound_files
+from quayside.operators.csv_files import DIALECT_COLUMNS, read_headers, with_soundness
 from quayside.operators.inference import infer_schemas
 from quayside.operators.joins import lookup
-from quayside.operators.pinning import Pinned, checkpoint, pin
+from quayside.operators.pinning import Pinned, pin
 from quayside.sources.store import ADDRESS, ObjectStore, records_of
 
+_HEADER = [*DIALECT_COLUMNS, "header", "n_records"]
+
 
 class Sources:
     """The stored objects that some attempts ask for, each checked once however often it is wanted.
@@ -33,9 +35,9 @@ class Sources:
             unchecked = found.where("was_sound IS NULL")
         self._store, self._has_read_all = store, verdicts is None
         self._records = store.records(unchecked)
-        sound = sound_files(self._records, read_headers(self._records)).drop("header_line")
-        is_sound = F.isnotnull("header") if verdicts is None else F.coalesce("was_sound", F.isnotnull("header"))
-        self._files = pin(found.rows.join(sound, "object_id", "left").withColumn("is_sound", is_sound))
+        headers = read_headers(self._records).select(*_HEADER)
+        files = with_soundness(self._records, headers, found.rows)
+        self._files = pin(files if verdicts is None else files.withColumn("is_sound", F.nvl("was_sound", "is_sound")))
 
     def attach(self, attempts: DataFrame) -> DataFrame:
         """Add ``object_id`` and ``is_sound``, which are null where the source is missing."""
@@ -46,7 +48,7 @@ class Sources:
         loads = pin(loads)
         if self._has_read_all and self._store.can_filter_records:
             records = records_of(self._records, loads)
-            files = self._files.select(*DIALECT_COLUMNS, "header", "n_records")
+            files = self._files.select(*_HEADER)
         else:
             records = self._store.records(loads.rows.select("object_id", *ADDRESS).distinct())
             files = read_headers(records)
@@ -74,7 +76,7 @@ def last_wins(attempts: DataFrame, filled: DataFrame) -> DataFrame:
     return winners.where("filled_by IS NULL OR filled_by < load_no").drop("filled_by")
 
 
-def first_wins_and_deletes(attempts: DataFrame, filled: DataFrame) -> DataFrame:
+def first_wins_and_deletes(attempts: DataFrame, filled: DataFrame) -> Pinned:
     """Like :func:`first_wins`, where a winner that ``deletes`` takes its source from all later attempts.
 
     The first claim on a slot is certain to win unless an earlier claim might yet delete its source. Each
@@ -85,27 +87,27 @@ def first_wins_and_deletes(attempts: DataFrame, filled: DataFrame) -> DataFrame:
         .groupBy("slot", "object_id")
         .agg(F.expr("min(load_no) AS load_no"), F.expr("min_by(deletes, load_no) AS deletes"))
     )
-    open_claims, settled = first_claims.join(filled, "slot", "anti"), []
+    open_claims, settled = pin(first_claims.join(filled, "slot", "anti")), []
     while True:
-        open_claims = checkpoint(open_claims)
-        leaders = checkpoint(_with_deletion(_pick_per_slot(open_claims, "min"), open_claims))
-        winners = leaders.where("NOT is_deleted").drop("is_deleted")
+        leaders = pin(_with_deletion(_pick_per_slot(open_claims.rows, "min"), open_claims))
+        winners = leaders.where("NOT is_deleted").select(*open_claims.rows.columns)
         settled.append(winners)
-        if leaders.where("is_deleted").isEmpty():
-            return reduce(DataFrame.unionByName, settled)
-        unfilled = lookup(open_claims, winners.select("slot"), "slot", "anti")
-        open_claims = _with_deletion(unfilled, winners).where("NOT is_deleted").drop("is_deleted")
+        if leaders.rows.where("is_deleted").isEmpty():
+            return reduce(Pinned.union, settled)
+        unfilled = lookup(open_claims.rows, winners.select("slot"), "slot", "anti")
+        open_claims = pin(_with_deletion(unfilled, winners).where("NOT is_deleted").drop("is_deleted"))
 
 
-def _with_deletion(attempts: DataFrame, loads: DataFrame) -> DataFrame:
+def _with_deletion(attempts: DataFrame, loads: Pinned) -> DataFrame:
     """Add ``is_deleted``: whether one of the ``loads`` deletes the attempt's source before its turn."""
-    deletions = loads.where("deletes").groupBy("object_id").agg(F.min("load_no").alias("_deleted_by"))
+    first_turn = F.expr("min(load_no) AS _deleted_by")
+    deletions = loads.narrowed(lambda rows: rows.where("deletes").groupBy("object_id").agg(first_turn))
     marked = lookup(attempts, deletions, "object_id", "left")
     return marked.withColumn("is_deleted", F.expr("(_deleted_by < load_no) IS TRUE")).drop("_deleted_by")
 
 
 def with_outcome(
-    attempts: DataFrame, winners: DataFrame, *, any_deletes: bool = False, beaten: str = "exists"
+    attempts: DataFrame, winners: Pinned, *, any_deletes: bool = False, beaten: str = "exists"
 ) -> DataFrame:
     """Turn the ``status`` of accepted attempts from ``ok`` into ``missing``, ``bad_csv``, ``loaded`` or ``beaten``."""
     if any_deletes:
@@ -116,14 +118,13 @@ def with_outcome(
                        WHEN NOT is_sound THEN 'bad_csv'
                        WHEN _has_won THEN 'loaded'
                        ELSE '{beaten}' END"""
-    marked = attempts.join(winners.selectExpr("load_no", "true AS _has_won"), "load_no", "left")
+    marked = attempts.join(winners.join_side.selectExpr("load_no", "true AS _has_won"), "load_no", "left")
     return marked.withColumn("status", F.expr(outcome)).drop("_has_won")
 
 
-def with_refusals(outcomes: DataFrame, results: DataFrame) -> DataFrame:
+def with_refusals(outcomes: DataFrame, results: Pinned) -> DataFrame:
     """Give the ``refusal`` and ``failure`` of a load to all beaten attempts for its slot, which would fare alike."""
-    refusals = results.groupBy("slot").agg(F.max("refusal").alias("refusal"), F.max("failure").alias("failure"))
     is_affected = F.expr("refusal IS NOT NULL AND status IN ('exists', 'superseded')")
     changes = {"status": F.when(is_affected, F.col("refusal")).otherwise(F.col("status"))}
-    marked = lookup(outcomes, refusals.where("refusal IS NOT NULL"), "slot", "left")
+    marked = lookup(outcomes, results.where("refusal IS NOT NULL").select("slot", "refusal", "failure"), "slot", "left")
     return marked.withColumns(changes | {"failure": F.when(is_affected, F.col("failure"))}).drop("refusal")

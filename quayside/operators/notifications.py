@@ -5,6 +5,8 @@ Messages come as rows of ``message_id``, ``received_at`` and ``body``. Rows with
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +55,13 @@ def decode(messages: DataFrame) -> DataFrame:
     """
     parsed = strict_json.with_parsed(messages, "body", _MESSAGE_SHAPE, "_message")
     first_record = parsed.selectExpr("*", "get(_message.Records, 0) AS _record")
+    required, derived = _decoding()
+    return evaluate_once(first_record, **required).select(*messages.columns, *derived)
+
+
+@cache
+def _decoding() -> tuple[dict[str, Column], tuple[Column, ...]]:
+    """The leaves that a message must have, and the columns that follow from them. Built once for all batches."""
     required = {
         "full_file_path": strict_json.leaf("_message.Key"),
         "user": strict_json.leaf("_record.userIdentity.principalId"),
@@ -69,8 +78,7 @@ def decode(messages: DataFrame) -> DataFrame:
         .when(~(names.is_identifier(dir_name) & names.is_identifier_prefix(filename)), "bad_identifier")
         .otherwise("ok")
     )
-    return evaluate_once(first_record, **required).select(
-        *messages.columns,
+    return required, (
         status.alias("status"),
         "user",
         "bucket",

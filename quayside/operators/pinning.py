@@ -14,6 +14,8 @@ from quayside import settings
 
 # What any field may take in a row, besides the content of a string or a nested value.
 _FIELD_BYTES = 16
+# A table within this measured size is read as one partition, so that grouping it takes no shuffle.
+_ONE_TASK_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -43,10 +45,15 @@ class Pinned:
         return replace(self, rows=self.rows.where(condition))
 
     def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> Pinned:
-        """Apply a step that only removes rows. The result is measured anew only if that may allow a broadcast."""
+        """Apply a step that only removes or merges. The result is measured anew only if that may allow a broadcast."""
         rows = narrow(self.rows)
         return replace(self, rows=rows) if self.can_broadcast else pin(rows)
 
+    def union(self, other: Pinned) -> Pinned:
+        """These rows and those of another table with the same columns."""
+        sizes = {name: size + other.max_bytes[name] for name, size in self.max_bytes.items()}
+        return Pinned(self.rows.unionByName(other.rows), self.max_rows + other.max_rows, sizes)
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared checkpoint folder."""
@@ -73,4 +80,13 @@ def pin(rows: DataFrame | Pinned) -> Pinned:
     measures = F.expr(f"to_json(array(count(1), {', '.join(map(_content_bytes, rows.schema))})) AS measures")
     kept = checkpoint(rows.observe(observation, measures))
     n_rows, *sizes = json.loads(observation.get["measures"])
-    return Pinned(kept, n_rows, {name: size + n_rows * _FIELD_BYTES for name, size in zip(rows.columns, sizes)})
+    max_bytes = {name: size + n_rows * _FIELD_BYTES for name, size in zip(rows.columns, sizes)}
+    fits_one_task = sum(max_bytes.values()) <= min(_ONE_TASK_BYTES, settings.broadcast_limit(rows.sparkSession))
+    return Pinned(kept.coalesce(1) if fits_one_task else kept, n_rows, max_bytes)
+
+
+def pin_literal(spark: SparkSession, rows: list[dict], schema: str) -> Pinned:
+    """The :func:`literal_rows`, which are measured without a job."""
+    table = literal_rows(spark, rows, schema)
+    sizes = {name: sum(len(json.dumps(row.get(name))) + _FIELD_BYTES for row in rows) for name in table.columns}
+    return Pinned(table, len(rows), sizes)

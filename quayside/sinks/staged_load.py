@@ -11,7 +11,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from quayside.operators.pinning import literal_rows
+from quayside.operators.pinning import Pinned, pin_literal
 from quayside.operators.routing import STAGING_NAMESPACE
 from quayside.sinks.lake import Lake, ParquetFolder, TableExistsError, refusal_reason
 from quayside.sinks.per_table import for_each_table
@@ -46,7 +46,7 @@ class StagedLoader:
         self._staging_tables: set[str] = set()
         self._naming = Lock()
 
-    def load(self, records: DataFrame, loads: DataFrame) -> DataFrame:
+    def load(self, records: DataFrame, loads: DataFrame) -> Pinned:
         """Carry out the loads, and return a row of ``RESULT_SCHEMA`` for each.
 
         ``loads`` holds rows of ``infer_schemas`` with ``load_no``, ``slot``, ``deletes``, ``target_table``,
@@ -67,7 +67,7 @@ class StagedLoader:
         finally:
             _clean_up(lake.storage.discard, workspace)
             _clean_up(lake.staging.drop_namespace_if_empty, STAGING_NAMESPACE)
-        return literal_rows(records.sparkSession, results, RESULT_SCHEMA)
+        return pin_literal(records.sparkSession, results, RESULT_SCHEMA)
 
     def _load_one(self, load: Row) -> dict:
         lake, origin = self._lake, {"job": self._job, "load_no": str(load.load_no)}

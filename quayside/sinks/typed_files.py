@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside import settings
-from quayside.functions import csv_text
 from quayside.operators.blocks import BLOCK, bucketed, is_in_blocks, shuffled_into_blocks
+from quayside.operators.csv_files import line_values
 from quayside.operators.pinning import Pinned, pin
 from quayside.sinks import parquet_parts
 from quayside.sinks.lake import Lake
@@ -59,12 +59,11 @@ def _write(lake: Lake, lines: DataFrame, targets: dict[int, str]) -> None:
     # A line without quotes is half the size of its fields, so it is handed over as it is and cut up by Arrow.
     # Its fields are an empty array: Spark's Arrow writer takes quadratic time over a run of null arrays.
     line, is_data = F.col("line"), F.expr("record_no > header_no")
-    fields = csv_text.values(csv_text.tokens(line, F.col("delimiter")))
     rows = lines.sortWithinPartitions("target_no", F.isnull("target")).select(
         "target_no",
         "target",
         F.when(is_data & ~line.contains('"'), line).alias("plain_line"),
-        F.when(is_data & line.contains('"'), fields).otherwise(F.array()).alias("quoted_fields"),
+        F.when(is_data & line.contains('"'), line_values()).otherwise(F.array()).alias("quoted_fields"),
     )
     root, shared = TaskFolder.of(lake.spark, lake.root), lake.spark.sparkContext.broadcast(targets)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions import paths
 from quayside.operators import loads, notifications
-from quayside.operators.joins import absent_from
+from quayside.operators.joins import absent_from, lookup
 from quayside.operators.merges import latest_per_key
 from quayside.operators.pinning import Pinned, checkpoint, pin
 from quayside.operators.routing import ROUTING_FIELDS, Layout, route_uploads
@@ -137,7 +137,7 @@ class Ingest(OrderedConsumer):
         else:
             outcomes = loads.with_outcome(attempts, published, any_deletes=self.options.delete_source)
         details = results.select("load_no", "folder", "staging_folder", "n_rows", "column_names")
-        return loads.with_refusals(outcomes, results).drop("staging_folder").join(details, "load_no", "left")
+        return lookup(loads.with_refusals(outcomes, results).drop("staging_folder"), details, "load_no", "left")
 
     def _verdicts(self, batch_id: int) -> DataFrame | None:
         """Whether the objects that earlier batches have checked are sound."""
@@ -152,14 +152,14 @@ class Ingest(OrderedConsumer):
         if self.options.overwrite:
             return loads.last_wins(attempts, filled)
         if self.options.delete_source:
-            return loads.first_wins_and_deletes(attempts, filled)
+            return loads.first_wins_and_deletes(attempts, filled).rows
         return loads.first_wins(attempts, filled)
 
     def _slot(self) -> Column:
         """What only one load can fill."""
         return F.col("target_table")
 
-    def _publish(self, records: DataFrame, files: DataFrame) -> DataFrame:
+    def _publish(self, records: DataFrame, files: DataFrame) -> Pinned:
         """Publish the routed, typed files, and return the result of each as ``StagedLoader.load`` does."""
         planned = files.withColumns({"keep_staging": F.lit(self.options.keep_staging), "publishes": F.lit(True)})
         return StagedLoader(self.lake, self.name, self.options.overwrite).load(records, planned)
@@ -194,8 +194,8 @@ class VersionedIngest(Ingest):
     def _slot(self) -> Column:
         return paths.join("dataset", F.lower("filename"), "version")
 
-    def _publish(self, records: DataFrame, files: DataFrame) -> DataFrame:
+    def _publish(self, records: DataFrame, files: DataFrame) -> Pinned:
         folder = F.concat(paths.storable_column("location"), F.lit(f"/data-{unique_token()}-"), "load_no")
         written = write_typed_files(self.lake, records, files.withColumn("folders", F.array(folder))).rows
         unused = dict.fromkeys(["refusal", "failure", "staging_folder"], F.lit(None).cast("string"))
-        return written.withColumns({"folder": F.col("folders")[0], "n_rows": F.col("n_records"), **unused})
+        return pin(written.withColumns({"folder": F.col("folders")[0], "n_rows": F.col("n_records"), **unused}))

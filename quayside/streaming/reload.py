@@ -7,13 +7,15 @@ of growing size, so those behind a success are mostly never read.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from quayside.functions import names, paths, spelling
 from quayside.operators import inference, notifications
 from quayside.operators.csv_files import DIALECT_COLUMNS, read_headers, split_records
-from quayside.operators.joins import lookup
+from quayside.operators.joins import lookup, side_by_side
 from quayside.operators.merges import latest_per_key
 from quayside.operators.pinning import Pinned, literal_rows, pin
 from quayside.operators.routing import SHARED_BUCKET
@@ -55,8 +57,8 @@ def _newest_folders(requests: DataFrame, n_folders: int) -> DataFrame:
     return newest.where(F.col("turn") <= n_folders).select(*_FOLDER, settled_from.alias("settled_from"))
 
 
-def _file_masks(records: DataFrame) -> DataFrame:
-    """Each file with a header, with the ``masks`` of its columns and their ``sample_masks``; null if unsound."""
+def _with_masks(objects: DataFrame, records: DataFrame) -> DataFrame:
+    """Add each object's header, if it has one, and if it is sound its columns' ``masks`` and ``sample_masks``."""
     headers = inference.with_sample_end(records, read_headers(records))
     sound = inference.column_statistics(
         split_records(records, headers, carry=["sample_end"]),
@@ -68,7 +70,7 @@ def _file_masks(records: DataFrame) -> DataFrame:
         inference.statistic_array("mask", spelling.FITS_ALL).alias("masks"),
         inference.statistic_array("sample_mask", spelling.FITS_ALL).alias("sample_masks"),
     )
-    return headers.rows.select(*DIALECT_COLUMNS, "header").join(sound, "object_id", "left")
+    return side_by_side("object_id", objects, headers.rows.select(*DIALECT_COLUMNS, "header"), sound)
 
 
 def _folder_masks(files: DataFrame) -> DataFrame:
@@ -87,9 +89,9 @@ def _folder_masks(files: DataFrame) -> DataFrame:
     )
 
 
-def _judge(requests: DataFrame, files: DataFrame) -> DataFrame:
+def _judge(requests: DataFrame, files: Pinned) -> DataFrame:
     """Add to each request its ``failure``, or else the ``column_names`` and ``column_types`` of its table."""
-    objects = newest_per_address(files.select(*ADDRESS, *ARRIVAL_ORDER, "header", "sample_masks", "header_no"))
+    objects = newest_per_address(files.rows.select(*ADDRESS, *ARRIVAL_ORDER, "header", "sample_masks", "header_no"))
     notified = requests.join(objects, ADDRESS, "left")
     fits = F.zip_with("sample_masks", "folder_masks", lambda own, whole: spelling.narrowest_bit(own).bitwiseAND(whole))
     failure = (
@@ -98,7 +100,7 @@ def _judge(requests: DataFrame, files: DataFrame) -> DataFrame:
         .when(F.isnull("folder_masks"), "bad_folder")
         .when(F.array_contains(fits, 0), "bad_value")
     )
-    return lookup(notified, _folder_masks(files), _FOLDER, "left").select(
+    return lookup(notified, files.narrowed(_folder_masks), _FOLDER, "left").select(
         *requests.columns,
         failure.alias("failure"),
         names.column_names("header", names.sanitise_per_character).alias("column_names"),
@@ -133,7 +135,7 @@ class FolderReload(Consumer):
         pending, n_folders = pin(_requests(batch)), _WAVE
         failures = literal_rows(batch.sparkSession, [], _FAILURE_SCHEMA)
         while pending.max_rows:
-            wave = pin(lookup(pending.rows, _newest_folders(pending.rows, n_folders), _FOLDER))
+            wave = pin(lookup(pending.rows, pending.narrowed(partial(_newest_folders, n_folders=n_folders)), _FOLDER))
             files, records = self._files(wave)
             judged = pin(_judge(wave.rows, files))
             # A success counts only if no folder of a later wave was notified after it.
@@ -148,19 +150,19 @@ class FolderReload(Consumer):
             n_folders *= _WAVE
         self.failures.append(failures, batch_id)
 
-    def _files(self, requests: Pinned) -> tuple[DataFrame, DataFrame]:
+    def _files(self, requests: Pinned) -> tuple[Pinned, DataFrame]:
         """All objects in the requests' folders, with their masks if they have a header, and their records."""
         listing = self.store.listing_near(requests.rows).select(*ARRIVAL_ORDER, *ADDRESS)
         listing = listing.withColumn("folder", paths.parent("object_key"))
         members = pin(lookup(listing, requests.select(*_FOLDER), _FOLDER, "semi"))
         records = self.store.records(members)
-        return pin(members.rows.join(_file_masks(records), "object_id", "left")).rows, records
+        return pin(_with_masks(members.rows, records)), records
 
-    def _rebuild(self, reloads: Pinned, files: DataFrame, records: DataFrame) -> DataFrame:
+    def _rebuild(self, reloads: Pinned, files: Pinned, records: DataFrame) -> DataFrame:
         """Cast and write the folders of all reloads in one job, switch each table, and return those refused."""
         lake, refused = self.lake, []
         workspace = lake.new_staging_workspace(self.name)
-        chosen = lookup(files.where("header_no IS NOT NULL").select(*DIALECT_COLUMNS, *_FOLDER), reloads, _FOLDER)
+        chosen = lookup(files.rows.where("header_no IS NOT NULL").select(*DIALECT_COLUMNS, *_FOLDER), reloads, _FOLDER)
         folders = F.array(F.concat(F.lit(f"{lake.location_of(workspace)}/"), "message_id"))
         targets = {"folders": folders, "target_no": F.xxhash64("message_id", "delimiter")}
 

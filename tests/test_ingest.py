@@ -173,7 +173,7 @@ def test_competing_loads_settle_as_if_taken_in_turn(spark):
 
     columns = "load_no INT, slot STRING, object_id INT, deletes BOOLEAN, is_sound BOOLEAN"
     winners = loads.first_wins_and_deletes(frame(spark, attempts, columns), frame(spark, [("t0",)], "slot STRING"))
-    assert sorted(row.load_no for row in winners.collect()) == expected
+    assert sorted(row.load_no for row in winners.rows.collect()) == expected
 
 
 def test_a_failed_reload_keeps_the_old_table(spark, lake, queue, monkeypatch):
