@@ -109,6 +109,8 @@ def labelled_sample(
     """
     usable = labels.where(F.col(id_col).isNotNull() & F.col(label_col).cast("int").isin(0, 1))
     usable = usable.groupBy(F.col(id_col).alias("id")).agg(F.max(F.col(label_col).cast("int")).alias("label"))
-    drawn = usable.withColumn("draw", F.xxhash64("id")).orderBy("draw", "id").limit(max_rows)
+    # Twice the wanted number of draws lie below this bound, so the tasks together send little more than the sample.
+    bound = min(-(2**63) + 2**64 * (2 * max_rows + 100) // max(usable.count(), 1), 2**63 - 1)
+    drawn = usable.withColumn("draw", F.xxhash64("id")).where(F.col("draw") <= bound).orderBy("draw").limit(max_rows)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(drawn), "id")
     return texts.groupBy("draw", "label").agg(text_of(F.min("text")).alias("text"))

@@ -133,3 +133,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = _texts(spark, data_dir), _held_out(5, 0)
     model = ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return _predictions(model.score(docs), "toxicity_score", held_out, 0.5)
+
+
+JOBS = (
+    near_duplicates,
+    exact_duplicates,
+    sentence_pieces,
+    contamination,
+    personal_data,
+    quality_scores,
+    languages,
+    repeated_passages,
+    token_records,
+    toxicity_scores,
+)

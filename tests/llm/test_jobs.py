@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from quayside import settings
 from quayside.llm import jobs, jobs_sql
+from quayside.llm.__main__ import main
 from quayside.llm.token_files import DEFAULT_TOKENIZER
 from quayside.llm.vocabularies import read_vocabulary
 from tests.llm.support import ODD_TEXTS, in_order, prose
@@ -90,6 +91,11 @@ def test_classifiers_are_accurate_on_held_out_documents(spark, sample_dir, job,
     assert sum(verdicts) >= least * len(verdicts)
 
 
+def test_a_job_runs_from_the_command_line(planted_dir, tmp_path):
+    main(["exact_duplicates", "--data-dir", planted_dir, "--output", str(tmp_path / "result")])
+    assert pq.read_table(tmp_path / "result").num_rows == len(PLANTED) + len(ODD_TEXTS)
+
+
 def test_each_stage_of_the_pipeline_takes_effect_and_only_the_last_result_is_left(spark, planted_dir):
     found = in_order(corpus_pipeline.run(spark, planted_dir).where(f"doc_id < {len(PLANTED)}"), "doc_id", "round_trip")
     assert found == [(1, True), (4, True), (5, True)]
