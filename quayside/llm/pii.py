@@ -61,15 +61,17 @@ class Sanitiser:
     """Masks protected entities, which are all identifiers and the ``protected_terms``, and what discloses them.
 
     Terms are runs of letters and digits, in lower case. One occurs with an entity if it stands within
-    ``context_terms`` of it, and must do so in ``min_contexts`` different contexts, so that mere copies of a
-    text prove nothing. From a disclosure of ``generalise_from`` it is replaced by its ``broader_terms`` entry
+    ``context_terms`` of it. From a disclosure of ``generalise_from`` it is replaced by its ``broader_terms`` entry
     or by its class (number, name or term), and from ``remove_from`` by nothing.
+
+    One sighting is enough by default, since a name that the corpus has only once, beside an address, is the
+    commonest leak. A higher ``min_contexts`` asks for that many different surroundings, and spares rare words.
     """
 
     protected_terms: Sequence[str] = ()
     broader_terms: Mapping[str, str] = field(default_factory=dict)
-    context_terms: int = 10
-    min_contexts: int = 2
+    context_terms: int = 5
+    min_contexts: int = 1
     generalise_from: float = 0.97
     remove_from: float = 1.0
 

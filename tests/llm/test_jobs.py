@@ -70,7 +70,7 @@ def test_all_sample_texts_make_the_round_trip(spark, sample_dir, sample_texts):
 def test_personal_data_is_counted_and_listed(spark, planted_dir):
     found = in_order(jobs.personal_data(spark, planted_dir), "n_email", "n_ip", "n_card", "base_sha256", "spans")
     listed = "email:2:17,ip:18:26"
-    assert found[5] == (1, 1, 0, hashlib.sha256(listed.encode()).hexdigest(), listed)
+    assert found[5] == (1, 1, 0, hashlib.sha256(listed.encode()).hexdigest(), f"removed:0:1,{listed}")
     assert found[7] == (0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
 
 

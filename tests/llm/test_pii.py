@@ -62,7 +62,7 @@ def texts():
 
 
 def test_disclosure_is_mutual_information_over_information_content(spark, texts):
-    found = {row.term: row for row in Sanitiser().disclosures(docs_of(spark, texts)).collect()}
+    found = {row.term: row for row in Sanitiser(min_contexts=2).disclosures(docs_of(spark, texts)).collect()}
     assert {row.entity for row in found.values()} == {"email:q@example.org"}
     assert set(found) == {"the", "quillon", "marsh", "wrote", "from"}
     for term, n_term in [("quillon", 12), ("marsh", 13), ("the", 312)]:
@@ -72,7 +72,7 @@ def test_disclosure_is_mutual_information_over_information_content(spark, texts)
 
 @pytest.mark.parametrize("session", ["spark", "strained_spark"])
 def test_disclosing_terms_are_masked_everywhere_and_clean_texts_left_alone(request, session, texts):
-    result = Sanitiser().sanitise(docs_of(request.getfixturevalue(session), texts))
+    result = Sanitiser(min_contexts=2).sanitise(docs_of(request.getfixturevalue(session), texts))
     found = in_order(result, "sanitised_text", "pii_spans")
     assert found[0][0] == f"{prose(0, 3)} the  [name] wrote from [email]"
     assert [span.kind for span in found[0][1]] == ["removed", "generalised", "email"]
@@ -82,8 +82,14 @@ def test_disclosing_terms_are_masked_everywhere_and_clean_texts_left_alone(reque
     assert found[17:] == [(text or "", []) for text in texts[17:]]
 
 
+def test_by_default_a_name_that_stands_once_beside_an_address_is_removed(spark):
+    texts = ["Rare words, then write a note to Ysolde at y@example.org", *["then write a note to us at home"] * 9]
+    found = in_order(Sanitiser().sanitise(docs_of(spark, texts)), "sanitised_text")
+    assert found == ["Rare words, then write a note to  at [email]", *texts[1:]]
+
+
 def test_a_named_condition_is_protected_with_the_drug_that_gives_it_away(spark):
     texts = [f"{prose(n, 2)} Glimpox needs zorvatin" for n in range(9)] + ["took zorvatin", *map(str, range(90))]
-    sanitiser = Sanitiser(["glimpox"], {"zorvatin": "medicine"}, generalise_from=0.9, remove_from=2)
+    sanitiser = Sanitiser(["glimpox"], {"zorvatin": "medicine"}, min_contexts=2, generalise_from=0.9, remove_from=2)
     found = in_order(sanitiser.sanitise(docs_of(spark, texts)), "sanitised_text")
     assert found[8:11] == [f"{prose(8, 2)} [protected] [term] medicine", "took medicine", "0"]
