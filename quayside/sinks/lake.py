@@ -47,8 +47,8 @@ _RECEIPT_SCHEMA = (
 )
 _NAME_PART = r"[A-Za-z0-9](?:[A-Za-z0-9_]*[A-Za-z0-9])?"
 _REFUSALS = (AnalysisException, IllegalArgumentException, UnsupportedOperationException, ValueError)
-# Spark reports a metastore that is out of reach in the same way as a statement that it refuses.
-_OUTAGE = re.compile(r"TTransportException|ConnectException|SocketTimeoutException|Unable to instantiate")
+# Spark raises the same errors if the metastore is out of reach, or another job has just dropped the namespace.
+_PASSING_FAULT = re.compile(r"(TTransport|Connect|SocketTimeout)Exception|Unable to instantiate|SCHEMA_NOT_FOUND")
 
 
 class TableExistsError(Exception):
@@ -83,7 +83,7 @@ class ParquetFolder:
 
 def refusal_reason(error: Exception) -> str | None:
     """Why a table was refused, if trying again cannot help; None for a fault that may pass."""
-    if isinstance(error, _REFUSALS) and not _OUTAGE.search(str(error)):
+    if isinstance(error, _REFUSALS) and not _PASSING_FAULT.search(str(error)):
         return str(error).strip().partition("\n")[0]
     return None
 
@@ -120,7 +120,6 @@ class Lake:
         self.prefix = prefix
         self.provider = provider
         self.staging = self
-        self._known_namespaces: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -275,7 +274,6 @@ class Lake:
             unused = _sql_string(self.storage.new_folder(self.path(_NAMESPACES), "dropped"))
             self.spark.sql(f"ALTER NAMESPACE {sql_name} SET LOCATION {unused}")
             self.spark.sql(f"DROP NAMESPACE {sql_name}")
-            self._known_namespaces.discard(namespace)
 
     def new_staging_workspace(self, job: str) -> str:
         """A new folder for a job's conversions, which :meth:`pending_staging` lists for as long as it exists."""
@@ -413,10 +411,9 @@ class Lake:
         self._create_namespace(namespace, bucket if bucket == namespace else f"{bucket}/{namespace}")
 
     def _create_namespace(self, namespace: str, location: str) -> None:
-        if namespace not in self._known_namespaces:
+        if not self.spark.catalog.databaseExists(self._sql_namespace(namespace)):
             path = _sql_string(self.path(location))
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._sql_namespace(namespace)} LOCATION {path}")
-            self._known_namespaces.add(namespace)
 
     def _create_table(
         self, name: str, path: str, columns: str | None, using: str, partition_by: Sequence[str] = ()

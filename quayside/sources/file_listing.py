@@ -13,11 +13,11 @@ from collections.abc import Iterator
 
 from pyarrow.fs import FileInfo, FileSelector, FileType
 
+from quayside.sources.file_splits import COMPRESSED
 from quayside.workers import TaskFolder
 
 # Addresses come from messages and cannot be trusted: an empty, "." or ".." segment, or a NUL.
 _LEAVES_THE_STORE = re.compile(r"(\A|/)\.{0,2}(/|\Z)|\0")
-_COMPRESSED = (".gz", ".bz2", ".lz4", ".zst")
 _MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 
@@ -49,13 +49,11 @@ class Listing:
                 yield {"address": child}
 
     def splits(self, object_id: int, address: str, max_bytes: int, n_cores: int) -> Iterator[dict]:
-        """The byte ranges in which an object is read. None are given if it has been replaced or removed."""
-        parts = self._parts(self._entry(address))
-        if not parts or (found := _described(address, parts))["object_id"] != object_id:
-            return
-        split_bytes = min(max(found["size_bytes"] // n_cores + 1, _MIN_SPLIT_BYTES), max_bytes)
-        for part_no, part in enumerate(part for part in parts if part.size):
-            step = part.size if part.path.endswith(_COMPRESSED) else split_bytes
+        """The byte ranges in which what now lies at an object's address is read."""
+        parts = [part for part in self._parts(self._entry(address)) if part.size]
+        split_bytes = min(max(sum(part.size for part in parts) // n_cores + 1, _MIN_SPLIT_BYTES), max_bytes)
+        for part_no, part in enumerate(parts):
+            step = part.size if part.path.endswith(COMPRESSED) else split_bytes
             file = {"object_id": object_id, "part_no": part_no, "path": part.path, "size": part.size}
             for start in range(0, part.size, step):
                 yield file | {"mtime_ns": part.mtime_ns, "start": start, "end": min(start + step, part.size)}

@@ -16,9 +16,11 @@ from pyarrow.fs import FileSystem
 
 from quayside.functions.csv_text import DELIMITERS, UNREADABLE
 
+COMPRESSED = (".gz", ".bz2", ".lz4", ".zst")
 # A quote that stays open for this long makes its file unreadable, instead of filling a task's memory.
 MAX_RECORD_BYTES = 256 * 1024 * 1024
 
+_SMALL_FILE_BYTES = 256 * 1024
 _CHUNK_BYTES = 4 * 1024 * 1024
 _MIN_CHUNK_BYTES = 64 * 1024
 # A record's number is its byte offset, with the number of its part above these bits.
@@ -43,11 +45,19 @@ def count_quotes(file_system: FileSystem, split: dict) -> int:
     return sum(chunk.count(b'"') for _, chunk in _chunks(file_system, split))
 
 
+def small_content(file_system: FileSystem, split: dict) -> bytes | None:
+    """The bytes of a small file, to be kept with its split. It is then fetched once, and may be overwritten at will."""
+    if not split["end"] - split["start"] == split["size"] <= _SMALL_FILE_BYTES or split["path"].endswith(COMPRESSED):
+        return None
+    try:
+        with file_system.open_input_file(split["path"]) as file:
+            return file.read() if file.size() <= _SMALL_FILE_BYTES else None
+    except PermissionError:
+        return None
+
+
 def read_split(file_system: FileSystem, split: dict) -> Iterator[pa.RecordBatch]:
     """The records of a split. If they cannot be read, a record that no dialect parses gives the reason."""
-    file = file_system.get_file_info(split["path"])
-    if (file.size, file.mtime_ns) != (split["size"], split["mtime_ns"]):
-        raise SourceChangedError(split["path"])
 
     def batch(offsets: np.ndarray, lines: pa.Array) -> pa.RecordBatch:
         base, same = split["part_no"] << _OFFSET_BITS, np.zeros_like(offsets)
@@ -94,10 +104,7 @@ def _records(file_system: FileSystem, split: dict) -> Iterator[tuple[np.ndarray,
     if (offset := _first_record(file_system, split)) is None:
         return
     last_start, rest = split["end"] if split["end"] < split["size"] else inf, b""
-    # Only the stream decompresses, and only the file can seek; a compressed file is never split.
-    with (file_system.open_input_file if offset else file_system.open_input_stream)(split["path"]) as source:
-        if offset:
-            source.seek(offset)
+    with _opened(file_system, split, offset) as source:
         while offset <= last_start:
             if len(rest) > MAX_RECORD_BYTES:
                 raise _UnreadableError(f"the record at byte {offset} is longer than {MAX_RECORD_BYTES} bytes")
@@ -114,6 +121,19 @@ def _records(file_system: FileSystem, split: dict) -> Iterator[tuple[np.ndarray,
             offset, rest = offset + int(bounds[-1]), data[bounds[-1] :]
 
 
+def _opened(file_system: FileSystem, split: dict, offset: int) -> pa.NativeFile:
+    if split.get("content") is not None:
+        return pa.BufferReader(split["content"])
+    entry = file_system.get_file_info(split["path"])
+    if (entry.size, entry.mtime_ns) != (split["size"], split["mtime_ns"]):
+        raise SourceChangedError(split["path"])
+    if split["path"].endswith(COMPRESSED):
+        return file_system.open_input_stream(split["path"])
+    file = file_system.open_input_file(split["path"])
+    file.seek(offset)
+    return file
+
+
 def _read(source: pa.NativeFile, n_bytes: int) -> bytes:
     try:
         return source.read(n_bytes)

@@ -32,6 +32,7 @@ _OBJECT = {
 _SPLIT = {"path": _TEXT} | dict.fromkeys(["object_id", "part_no", "size", "mtime_ns", "start", "end"], _LONG)
 # Buckets and datasets are few, so one task lists this far down. The deliveries below are dealt to all tasks.
 _SHARED_DEPTH = 3
+_ROWS_PER_BATCH = 256
 
 # With these options, Spark writes CSV that reads back without a changed value.
 _LOSSLESS_CSV = {
@@ -84,8 +85,8 @@ class FileStore(ObjectStore):
     def records(self, objects: DataFrame | Pinned) -> DataFrame:
         """The records, which every pass reads in splits from where they lie.
 
-        A file that is not UTF-8 or cannot be decompressed gets a broken record. One that changes between two
-        passes fails the job, so that the passes never disagree.
+        A file that is not UTF-8 or cannot be decompressed gets a broken record. A large one that changes between
+        two passes fails the job, so that the passes never disagree.
         """
         objects, root = pin(objects.select("object_id", *ADDRESS)), self._root
 
@@ -110,9 +111,14 @@ class FileStore(ObjectStore):
         def count(_: Listing, split: dict) -> Iterable[dict]:
             return [split | {"n_quotes": file_splits.count_quotes(root.connect()[0], split)}]
 
-        counted = self._listed(self._dealt(self._listed(objects, cut, _SPLIT)), count, _SPLIT | {"n_quotes": _LONG})
+        def fetch(_: Listing, split: dict) -> Iterable[dict]:
+            return [split | {"content": file_splits.small_content(root.connect()[0], split)}]
+
+        splits = self._listed(self._dealt(objects), cut, _SPLIT)
+        counted = self._listed(self._dealt(splits), count, _SPLIT | {"n_quotes": _LONG})
         before = F.sum("n_quotes").over(Window.partitionBy("path").orderBy("start")) - F.col("n_quotes")
-        return checkpoint(self._dealt(counted.withColumn("quotes_before", before)))
+        placed = self._dealt(counted.withColumn("quotes_before", before))
+        return checkpoint(self._listed(placed, fetch, _SPLIT | {"quotes_before": _LONG, "content": pa.binary()}))
 
     def _dealt(self, rows: DataFrame, *keys: str) -> DataFrame:
         return rows.repartition(settings.task_count(self._spark), *keys)
@@ -124,6 +130,6 @@ class FileStore(ObjectStore):
         def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             listing = Listing(root)
             found = (new for batch in batches for row in batch.to_pylist() for new in expand(listing, row))
-            return (pa.RecordBatch.from_pylist(list(page), schema) for page in batched(found, 10_000))
+            return (pa.RecordBatch.from_pylist(list(page), schema) for page in batched(found, _ROWS_PER_BATCH))
 
         return rows.mapInArrow(over_batches, from_arrow_schema(schema, prefer_timestamp_ntz=True))

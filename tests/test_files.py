@@ -111,13 +111,15 @@ def test_a_quote_that_never_closes_is_not_followed_to_the_end(tmp_path, monkeypa
     assert (header, broken) == ("n", f"{UNREADABLE}the record at byte 2 is longer than 1000 bytes")
 
 
-def test_a_file_that_changes_between_passes_fails_the_job(spark, tmp_path):
-    put_file(tmp_path, "ingest/a/x.csv", "n\n1\n")
-    store = FileStore(spark, str(tmp_path))
-    records = store.records(store.listing())
-    put_file(tmp_path, "ingest/a/x.csv", "n\ntext\n")
+def test_passes_never_see_two_versions_of_a_file(spark, tmp_path):
+    store, records = FileStore(spark, str(tmp_path)), {}
+    for name, n_rows in [("small", 1), ("large", 200_000)]:
+        put_file(tmp_path, f"ingest/{name}", "n\n" + "1\n" * n_rows)
+        records[name] = store.records(store.listing().where(f"object_key = '{name}'"))
+        put_file(tmp_path, f"ingest/{name}", "n\ntext\n")
+    assert rows_of(records["small"], "line") == [("1",), ("n",)]
     with pytest.raises(Exception, match="SourceChangedError"):
-        records.count()
+        records["large"].count()
 
 
 def test_tasks_reach_a_store_with_the_endpoint_and_credentials_of_the_session(spark):
