@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import count
 from math import ceil
 from time import sleep
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +21,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from quayside import settings
 from quayside.operators.ordering import OrderedRows
 from quayside.sinks.lake import Lake
+from quayside.workers import ship_package
 
 logger = logging.getLogger(__name__)
 
 RESTART_DELAY_SECONDS = 10.0
 
-_DEDUPLICATION_LANES = 64
-
 Handler = Callable[[DataFrame, int], object]
 
 
@@ -79,16 +80,20 @@ def with_restarts(
             sleep(delay_seconds)
 
 
+def _one_per_key(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+
 def first_sightings(stream: DataFrame, key: str) -> DataFrame:
-    """Pass on one row per key, remembering every key for good.
+    """Pass on one row per key. Every key is remembered once and for good, so the state is kept off the heap.
 
-    Streaming de-duplication has no map-side step, so all rows of a hot key would meet in one task. A first
-    step spreads them over lanes, by their content and input partition, and thins them out to one per lane.
-    The state only grows, so it is kept off the heap.
+    Streaming de-duplication has no map-side step, so all rows of a hot key would meet in one task. A first step
+    without state thins them out to one per Arrow batch.
     """
     settings.keep_state_off_heap(stream.sparkSession)
-    lanes = stream.withColumn("_lane", F.pmod(F.hash("*", F.spark_partition_id()), _DEDUPLICATION_LANES))
-    return lanes.dropDuplicates([key, "_lane"]).drop("_lane").dropDuplicates([key])
+    ship_package(stream.sparkSession)
+    return stream.mapInArrow(partial(_one_per_key, key), stream.schema).dropDuplicates([key])
 
 
 class Consumer(ABC):
