@@ -1,6 +1,6 @@
 """The steps that list a store's files inside tasks. ``file_store`` runs them.
 
-Spark's own listing runs through the driver and hides empty files and names such as ``_a.csv``, so Arrow's is used.
+Spark's own listing is held in one process and hides empty files and names such as ``_a.csv``, so Arrow's is used.
 An address is ``<bucket>/<key>``.
 """
 

@@ -1,4 +1,4 @@
-"""A store of real files. Tasks list and read them, so no list of files or folders passes through the driver."""
+"""A store of real files. Tasks list and read them, so no process ever holds a list of all files or folders."""
 
 from __future__ import annotations
 
