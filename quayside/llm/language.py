@@ -112,6 +112,7 @@ class LanguageModel:
     def identify(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``lang_pred`` and ``lang_score``, its posterior probability. Ties go to the first language.
 
+        The languages also compete with evenly spread n-grams, so a text that is unlike all of them scores near 0.
         A text that is null or has no letter gets ``und`` and 0, as does any text if the model knows no language.
         Rows are judged one by one, so repeated rows stay repeated.
         """
@@ -147,6 +148,8 @@ class LanguageModel:
             sums = [np.add.reduceat(row[buckets] * counts, bounds[:-1]) for row in self.log_probabilities]
             likelihoods = (np.column_stack(sums) + self.log_priors)[has_letter]
             best[has_letter] = likelihoods.argmax(1)
-            scores[has_letter] = 1 / np.exp(likelihoods - likelihoods.max(1, keepdims=True)).sum(1)
+            no_language = np.add.reduceat(counts, bounds[:-1])[has_letter] * np.log(0.5**self.ngrams.bits)
+            evidence = np.logaddexp.reduce(np.column_stack([likelihoods, no_language + self.log_priors.min()]), axis=1)
+            scores[has_letter] = np.exp(likelihoods.max(1) - evidence)
         names = pa.array([*self.languages, UNDETERMINED])
         return as_struct(lang_pred=names.take(best), lang_score=scores, has_letter=has_letter)

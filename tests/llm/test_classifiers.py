@@ -48,12 +48,12 @@ def test_unseen_texts_get_their_language_and_those_without_letters_none(spark, l
 
 
 def test_the_language_filter_keeps_wanted_languages_and_cannot_judge_without_labels(spark, language_model):
-    docs = docs_of(spark, ["αβγ δεζ", "lumo nemu", "123", None])
+    docs = docs_of(spark, ["αβγ δεζ", "lumo nemu", "123", None, "совсем другой язык"])
     assert in_order(language_model.keep_identified(docs), "doc_id") == [0, 1]
     assert in_order(language_model.keep_identified(docs, wanted=["el"]), "doc_id") == [0]
     untaught = LanguageModel.fit(docs.selectExpr("text", "NULL AS lang"))
-    assert in_order(untaught.identify(docs), "lang_pred") == ["und"] * 4
-    assert in_order(untaught.keep_identified(docs), "doc_id") == [0, 1]
+    assert in_order(untaught.identify(docs), "lang_pred") == ["und"] * 5
+    assert in_order(untaught.keep_identified(docs), "doc_id") == [0, 1, 4]
 
 
 def test_a_column_that_cannot_be_languages_is_refused(spark):

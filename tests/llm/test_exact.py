@@ -46,5 +46,5 @@ def test_the_filter_misses_no_repeat_and_lets_most_other_rows_pass(spark, max_by
 def test_only_suspects_reach_a_shuffle(spark, capsys):
     drop_exact_duplicates(spark.range(9).selectExpr("id AS doc_id", "string(id) AS text")).explain()
     passing, suspects = capsys.readouterr().out.split("Exchange")
-    assert "Union" in passing and "Filter NOT " in passing
-    assert "Filter " in suspects and "Filter NOT " not in suspects
+    assert "Union" in passing and "NOT pythonUDF" in passing
+    assert "AND pythonUDF" in suspects and "NOT pythonUDF" not in suspects

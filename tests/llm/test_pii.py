@@ -13,6 +13,7 @@ from quayside.llm.pii import Sanitiser
 from tests.llm.support import ODD_TEXTS, docs_of, in_order, prose
 
 FRAGMENTS = ["a", "b.c", "@", "@x.y", ".", "-", " ", "+", "(", "é", "1", "0255", "256", "1.2", "4242 4242", "42424242"]
+CAUTIOUS = Sanitiser(context_terms=10, min_contexts=2)
 
 
 def digits_of(match):
@@ -62,7 +63,7 @@ def texts():
 
 
 def test_disclosure_is_mutual_information_over_information_content(spark, texts):
-    found = {row.term: row for row in Sanitiser(min_contexts=2).disclosures(docs_of(spark, texts)).collect()}
+    found = {row.term: row for row in CAUTIOUS.disclosures(docs_of(spark, texts)).collect()}
     assert {row.entity for row in found.values()} == {"email:q@example.org"}
     assert set(found) == {"the", "quillon", "marsh", "wrote", "from"}
     for term, n_term in [("quillon", 12), ("marsh", 13), ("the", 312)]:
@@ -72,7 +73,7 @@ def test_disclosure_is_mutual_information_over_information_content(spark, texts)
 
 @pytest.mark.parametrize("session", ["spark", "strained_spark"])
 def test_disclosing_terms_are_masked_everywhere_and_clean_texts_left_alone(request, session, texts):
-    result = Sanitiser(min_contexts=2).sanitise(docs_of(request.getfixturevalue(session), texts))
+    result = CAUTIOUS.sanitise(docs_of(request.getfixturevalue(session), texts))
     found = in_order(result, "sanitised_text", "pii_spans")
     assert found[0][0] == f"{prose(0, 3)} the  [name] wrote from [email]"
     assert [span.kind for span in found[0][1]] == ["removed", "generalised", "email"]
