@@ -89,9 +89,8 @@ class Sanitiser:
 
         entities = contexts.groupBy("entity").agg(F.sum("count").alias("n_entity"), F.count("*").alias("n_contexts"))
         entities = entities.where(F.col("n_contexts") >= self.min_contexts).drop("n_contexts")
-        terms = map_slices(texts, _term_counts, "term string, n bigint")
-        terms = lookup(terms, pairs.select("term").distinct(), "term", "semi")
-        terms = terms.groupBy("term").agg(F.sum("n").alias("n_term"))
+        terms = map_slices(texts, _term_counts, "term string, n bigint").groupBy("term").agg(F.sum("n").alias("n_term"))
+        terms = terms.join(pairs.select("term").distinct(), "term")
 
         withheld = F.try_divide(F.log(F.col("n_term") / F.col("n_both")), F.log(n_docs / F.col("n_entity")))
         counted = lookup(lookup(pairs, entities, "entity"), terms, "term")
