@@ -57,7 +57,7 @@ def _publish(lake: Lake, store: ObjectStore, sound: Pinned, table: Row) -> dict[
         for index, (name, sql_type) in enumerate(table.columns)
     )
     try:
-        lake.publish(rows.select(*typed, F.col("object_id").alias(SOURCE_COLUMN)), table.feed)
+        lake.publish(rows.select(*typed, F.col("object_id").alias(SOURCE_COLUMN)), table.feed, any_ending=True)
     except TableExistsError:
         return {"status": "exists"}
     except Exception as error:

@@ -45,7 +45,7 @@ _RECEIPT_SCHEMA = (
     "name STRING, generation BIGINT, location STRING, folder STRING, columns STRING, "
     "partition_by ARRAY<STRING>, properties MAP<STRING, STRING>, provider STRING"
 )
-_NAME_PART = r"[A-Za-z0-9](?:[A-Za-z0-9_]*[A-Za-z0-9])?"
+_TABLE_NAME = r"[A-Za-z](?:[A-Za-z0-9_]*[A-Za-z0-9])?\.[A-Za-z0-9][A-Za-z0-9_]*"
 _REFUSALS = (AnalysisException, IllegalArgumentException, UnsupportedOperationException, ValueError)
 # Spark raises the same errors if the metastore is out of reach, or another job has just dropped the namespace.
 _PASSING_FAULT = re.compile(r"(TTransport|Connect|SocketTimeout)Exception|Unable to instantiate|SCHEMA_NOT_FOUND")
@@ -90,7 +90,7 @@ def refusal_reason(error: Exception) -> str | None:
 
 def checked_name(name: str) -> str:
     """The lower-case form of a ``<namespace>.<table>`` name. Raises ValueError for anything else."""
-    if not re.fullmatch(rf"(?=[A-Za-z]){_NAME_PART}\.{_NAME_PART}", name):
+    if not re.fullmatch(_TABLE_NAME, name):
         raise ValueError(f"Not a valid <namespace>.<table> name: {name!r}")
     return name.lower()
 
@@ -184,11 +184,15 @@ class Lake:
         *,
         partition_by: Sequence[str] = (),
         properties: Mapping[str, str] | None = None,
+        any_ending: bool = False,
     ) -> DataFrame:
         """Copy the rows into a new table and return it. Raises TableExistsError if the name is taken.
 
-        The location defaults to ``<namespace>/<table>``.
+        The location defaults to ``<namespace>/<table>``. A name that ends in ``_`` has mostly lost its suffix, and is
+        refused unless ``any_ending`` says that it is meant.
         """
+        if name.endswith("_") and not any_ending:
+            raise ValueError(f"The table name {name!r} ends in an underscore.")
         if self.receipt(name) or self.in_catalog(name):
             raise TableExistsError(name)
         return self._write(rows, name, 1, location, partition_by, properties)
