@@ -3,8 +3,8 @@
 A difference cover is a set of remainders in which every remainder is the difference of two members. Wherever two
 equal windows start, some common shift below the period therefore puts both on cover positions. So it is enough
 to hash short anchors at those positions: equal windows always share one. Only anchors that occur twice are then
-extended to the windows around them, and those are told apart by 96-bit hashes. With a trillion different
-windows among them, the chance that any two are confused is below one in a hundred thousand.
+extended to the passages around them. Equal passages collapse, and the windows of the rest are told apart by 96-bit
+hashes. With a trillion different ones, the chance that any two are confused is below one in a hundred thousand.
 """
 
 from __future__ import annotations
@@ -55,6 +55,12 @@ def _places(batch: pa.RecordBatch, words: Words, numbers: np.ndarray) -> dict[st
     return {name: batch[name].to_numpy()[text_nos] for name in _DOCUMENT} | {"position": positions}
 
 
+def _earliest(places: DataFrame, *content: str) -> DataFrame:
+    """The first of all places with the same content."""
+    first = F.min(F.struct(*_DOCUMENT, "position")).alias("first")
+    return places.groupBy(*content).agg(first).select(*content, "first.*")
+
+
 def _by_document(places: DataFrame, name: str) -> DataFrame:
     return checkpoint_and_free(places.groupBy(_DOCUMENT).agg(F.collect_list("position").alias(name)))
 
@@ -97,10 +103,11 @@ class SubstringDedup:
         is_shared = F.col("known") | (F.count("*").over(Window.partitionBy("anchor")) > 1)
         shared = _by_document(anchors.withColumn("shared", is_shared).where("shared"), "anchors")
 
-        # Every occurrence of a repeated window is a candidate, so all but the first of each candidate must go.
-        candidates = map_slices(texts.join(shared, _DOCUMENT), self._windows, f"high bigint, low int, {places}")
-        firsts = candidates.groupBy("high", "low").agg(F.min(F.struct(*_DOCUMENT, "position")).alias("first"))
-        firsts = _by_document(firsts.select("first.*"), "firsts")
+        # Every occurrence of a repeated window lies in a passage, so there all but the first of each window must go.
+        passages = map_slices(texts.join(shared, _DOCUMENT), self._passages, f"text string, {places}")
+        passages = checkpoint_and_free(_earliest(passages, "text"))
+        windows = map_slices(passages, self._windows, f"high bigint, low int, {places}")
+        firsts = _by_document(_earliest(windows, "high", "low"), "firsts")
 
         rows = docs.select(*key, F.struct("*").alias("row"))
         rows = rows.join(shared, _DOCUMENT, "left").join(firsts, _DOCUMENT, "left")
@@ -130,11 +137,21 @@ class SubstringDedup:
         reach = np.minimum(before[numbers], self.period - 1)
         return covered(len(words), numbers - reach, numbers + 1) & (left >= self.window_words)
 
-    def _windows(self, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+    def _passages(self, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+        """Extend the shared anchors to the text under each run of windows that contain one."""
         words = Texts.of(batch["text"]).words()
-        starts = np.flatnonzero(self._extended(words, batch["anchors"]))
+        first, beyond = runs(self._extended(words, batch["anchors"]), words.bounds)
+        ranges = zip(words.starts[first].tolist(), words.ends[beyond + self.window_words - 2].tolist())
+        passages = pa.array([words.texts.data[start:end] for start, end in ranges], pa.string())
+        return {"text": passages, **_places(batch, words, first)}
+
+    def _windows(self, passages: pa.RecordBatch) -> dict[str, np.ndarray]:
+        words = Texts.of(passages["text"]).words()
+        starts = np.flatnonzero(_positions(words)[1] >= self.window_words)
         high, low = (sequence_hashes(words.hashes(seed), starts, self.window_words).view(np.int64) for seed in (1, 2))
-        return {"high": high, "low": (low >> 32).astype(np.int32), **_places(batch, words, starts)}
+        places = _places(passages, words, starts)
+        places["position"] += passages["position"].to_numpy()[words.text_nos[starts]]
+        return {"high": high, "low": (low >> 32).astype(np.int32), **places}
 
     def _cut(self, strings: pa.Array, anchors: pa.ListArray, firsts: pa.ListArray) -> pa.Array:
         texts = Texts.of(strings)
