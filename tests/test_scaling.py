@@ -130,7 +130,8 @@ def rows_shuffled(spark, run):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return [metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+    # A busy application forgets skipped stages at once.
+    return [metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage)]
 
 
 @pytest.mark.parametrize(
