@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,15 +21,26 @@ def text_of(column: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
-def batch_function(spark: SparkSession, compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
-    """Make a column function of one that maps Arrow arrays to an array of the same length."""
+def batch_function(
+    spark: SparkSession,
+    compute: Callable[..., pa.Array],
+    returns: str,
+    cut: Callable[[pa.Array], Iterable[slice]] = lambda _: [slice(None)],
+) -> Callable[..., Column]:
+    """Make a column function of one that maps Arrow arrays to an array of the same length.
+
+    It is called for each part into which ``cut`` divides a batch, judging by the first argument.
+    """
     ship_package(spark)
 
-    def over_batch(*columns: pa.Array) -> pa.Array:
-        return compute(*columns)
+    def over_batches(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for part in cut(columns[0]):
+                yield compute(*(column[part] for column in columns))
 
     # The mark keeps the optimiser from computing the function a second time for a filter on its result.
-    return F.arrow_udf(over_batch, returns).asNondeterministic()
+    return F.arrow_udf(over_batches, returns).asNondeterministic()
 
 
 def text_function(
@@ -38,12 +50,7 @@ def text_function(
 
     Its working memory therefore follows the longest text, and not the size of a batch or a partition.
     """
-
-    def over_slices(*columns: pa.Array) -> pa.Array:
-        parts = slices(columns[0], slice_bytes)
-        return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
-
-    function = batch_function(spark, over_slices, returns)
+    function = batch_function(spark, compute, returns, partial(slices, max_bytes=slice_bytes))
     return lambda text, *others: function(text_of(text), *others)
 
 

@@ -26,6 +26,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE = "▁"
 _ROWS_AT_ONCE = 512
+_SLICE_BYTES = 1024 * 1024
 
 # Field numbers and values of the model's protocol buffer.
 _PIECES, _TRAINER = 1, 2
@@ -91,13 +92,12 @@ class PieceModel:
         known = np.where((values >= 0) & (values < len(self._types)), values, self._processor.unk_id())
         bounds = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
         surfaces = Texts.of(self._surfaces.take(known))
-        places = surfaces.offsets[bounds]
-        # The space that encoding puts before a text is part of the first piece that shows.
-        first = np.append(known, self._processor.unk_id())[np.searchsorted(surfaces.offsets, places[:-1], "right") - 1]
-        starts = places[:-1] + self._has_added_space[first]
-        texts = [surfaces.data[start:end].decode(errors="replace") for start, end in zip(starts, places[1:])]
-        drops_leading_spaces = self._processor.normalize(" a") == self._processor.normalize("a")
-        return pa.array([text.lstrip(" ") for text in texts] if drops_leading_spaces else texts, pa.string())
+        # A text begins with its first piece that shows, less the space that encoding has put before it.
+        showing = np.append(np.flatnonzero(self._shows_at_start[known]), len(known))
+        first = showing[np.searchsorted(showing, bounds[:-1])]
+        starts = surfaces.offsets[first] + np.append(self._has_added_space[known], False)[first]
+        ranges = zip(starts.tolist(), surfaces.offsets[bounds[1:]].tolist())
+        return pa.array([surfaces.data[start:end].decode(errors="replace") for start, end in ranges], pa.string())
 
     @cached_property
     def _processor(self) -> SentencePieceProcessor:
@@ -147,6 +147,12 @@ class PieceModel:
         surfaces[self._processor.unk_id()] = self._processor.decode([self._processor.unk_id()]).encode()
         return pa.array([surfaces.get(no, b"") for no in range(len(self._types))], pa.large_binary())
 
+    @cached_property
+    def _shows_at_start(self) -> np.ndarray:
+        keeps_leading_spaces = self._processor.normalize(" a") != self._processor.normalize("a")
+        is_blank = np.array([piece == _SPACE and not keeps_leading_spaces for piece in self._pieces])
+        return (pc.binary_length(self._surfaces).to_numpy() > 0) & ~is_blank
+
     @cached_property
     def _has_added_space(self) -> np.ndarray:
         adds_space = self._processor.normalize("a").startswith(_SPACE)
@@ -171,7 +177,7 @@ def encode_pieces(
         return as_struct(piece_ids=ids, n_pieces=ids.value_lengths().cast(pa.int64()), **verdict)
 
     returns = "piece_ids array<int>, n_pieces bigint" + (", round_trip boolean" if verify else "")
-    return with_fields(docs, text_function(spark, encode, returns)(text_col))
+    return with_fields(docs, text_function(spark, encode, returns, _SLICE_BYTES)(text_col))
 
 
 def decode_pieces(rows: DataFrame, model_path: str | None = None, ids_col: str = "piece_ids") -> DataFrame:
@@ -183,8 +189,8 @@ def decode_pieces(rows: DataFrame, model_path: str | None = None, ids_col: str =
     spark = rows.sparkSession
     model = spark.sparkContext.broadcast(PieceModel(read_vocabulary(model_path, DEFAULT_MODEL)))
 
-    def decode(ids: pa.Array) -> pa.Array:
-        starts = range(0, len(ids), _ROWS_AT_ONCE)
-        return pa.concat_arrays([model.value.decode(ids.slice(start, _ROWS_AT_ONCE)) for start in starts])
+    def cut(ids: pa.Array) -> Iterator[slice]:
+        return (slice(start, start + _ROWS_AT_ONCE) for start in range(0, len(ids), _ROWS_AT_ONCE))
 
-    return rows.withColumn("decoded_text", batch_function(spark, decode, "string")(F.col(ids_col)))
+    decode = batch_function(spark, lambda ids: model.value.decode(ids), "string", cut)
+    return rows.withColumn("decoded_text", decode(F.col(ids_col)))

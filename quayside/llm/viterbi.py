@@ -12,6 +12,7 @@ from abc import ABC, abstractmethod
 from collections import deque
 from collections.abc import Callable, Hashable, Iterator, Mapping
 from functools import partial
+from sys import intern
 
 _MAX_REMEMBERED = 500_000
 _UNKNOWN_PENALTY = 10.0
@@ -41,6 +42,7 @@ class PieceSearch(ABC):
         self._longest = max(map(len, scores), default=1)
         self._beginnings = {piece[:length] for piece in scores for length in range(len(piece) + 1)}
         self._states = _Table(lambda tail: _Table(partial(self._step, tail)))
+        self._arrivals = _Table(lambda tail: (self._states[tail], self._candidates(tail)))
         self._n_remembered = 0
 
     def commits(self, text: str) -> Iterator[list[str]]:
@@ -55,9 +57,15 @@ class PieceSearch(ABC):
 
     def _step(self, tail: str, character: str) -> tuple[_Table, tuple]:
         self._make_room()
-        ends = [tail[start:] + character for start in range(len(tail) + 1)]
-        state = self._states[next((end for end in ends if end in self._beginnings), "")]
-        return state, tuple((end, -len(end), self._cost(end)) for end in ends if end in self._scores or len(end) == 1)
+        for start in range(len(tail) + 1):
+            if (end := tail[start:] + character) in self._beginnings:
+                return self._arrivals[end]
+        return self._states[""], self._candidates(character)
+
+    def _candidates(self, tail: str) -> tuple[tuple[str, int, object], ...]:
+        """Each piece that ends the tail, with the place in the trail at which it starts and its cost."""
+        ends = (intern(tail[start:]) for start in range(len(tail)))
+        return tuple((end, -len(end), self._cost(end)) for end in ends if end in self._scores or len(end) == 1)
 
     def _make_room(self) -> None:
         """Count a new table entry, and start afresh when there are too many."""
