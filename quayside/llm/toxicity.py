@@ -29,6 +29,8 @@ _MIN_TOXIC_DOCUMENTS = 3
 # Each key is taken to be in this many more documents, of average toxicity, so that rare keys weigh little.
 _PRIOR_DOCUMENTS = 3
 _TRAINING_ROWS_PER_TASK = 50_000
+# Calibration gives long runs of texts the same score. This share of the trees' own probability keeps them in order.
+_TIE_BREAK = 1e-4
 
 
 def _key_counts(batch: pa.RecordBatch) -> dict:
@@ -149,5 +151,6 @@ class ToxicityModel:
             return docs.withColumn("toxicity_score", F.lit(self.base_rate))
         features = self.lexicon.features(docs.sparkSession, F.col(text_col), F.lit(_N_FOLDS))
         scored = self.calibration.transform(_with_margin(self.trees, docs.select(F.struct("*").alias("row"), features)))
+        score = (1 - _TIE_BREAK) * F.col("score") + _TIE_BREAK * vector_to_array("probability")[1]
         name = unused_name(docs, "_score")
-        return scored.select("row.*", F.col("score").alias(name)).withColumn("toxicity_score", F.col(name)).drop(name)
+        return scored.select("row.*", score.alias(name)).withColumn("toxicity_score", F.col(name)).drop(name)

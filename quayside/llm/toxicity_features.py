@@ -32,7 +32,7 @@ _LOOKALIKES, _LETTERS_MEANT = b"013457@$", b"oieastas"
 _IS_LOOKALIKE = byte_class(b"[" + _LOOKALIKES + b"]")
 _UNMASKED = np.frombuffer(bytes.maketrans(_LOOKALIKES, _LETTERS_MEANT), np.uint8)
 
-_STEM_LENGTHS = range(4, 8)
+_STEM_LENGTHS = range(3, 8)
 _TIERS = (0.3, 0.6, 0.85)
 _NEAR_WORDS = 3
 
