@@ -99,7 +99,9 @@ class SubstringDedup:
         texts = docs.select(*key, text_of(text_col).alias("text")).where("id IS NOT NULL")
         places = "id bigint, variant int, position int"
 
-        anchors = map_slices(texts, self._anchors, f"anchor bigint, known boolean, {places}")
+        # Where an anchor is sent depends on its slice, so a task that is run again must cut the same slices.
+        ordered = texts.sortWithinPartitions(*_DOCUMENT)
+        anchors = map_slices(ordered, self._anchors, f"anchor bigint, known boolean, {places}")
         is_shared = F.col("known") | (F.count("*").over(Window.partitionBy("anchor")) > 1)
         shared = _by_document(anchors.withColumn("shared", is_shared).where("shared"), "anchors")
 
