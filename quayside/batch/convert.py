@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from quayside import settings
 from quayside.functions import paths
-from quayside.operators.csv_files import DIALECT_COLUMNS, read_headers
-from quayside.operators.inference import infer_schemas
+from quayside.operators.csv_files import DIALECT_COLUMNS
+from quayside.operators.inference import infer_types
 from quayside.operators.joins import lookup
 from quayside.operators.pinning import Pinned, pin
 from quayside.sinks.lake import Lake, checked_location
@@ -22,7 +22,7 @@ ROWS_PER_COMPACTED_FILE = 1_000_000
 def _convert(lake: Lake, records: DataFrame, destination: str) -> Pinned:
     run = f"{paths.storable(checked_location(destination))}/run-{unique_token()}"
     folder = F.concat(F.lit(f"{run}/object-"), "object_id")
-    files = infer_schemas(records, read_headers(records)).select(
+    files = infer_types(records).select(
         *DIALECT_COLUMNS, "column_names", "column_types", folder.alias("folder"), F.array(folder).alias("folders")
     )
     return write_typed_files(lake, records, files).select("object_id", "folder")

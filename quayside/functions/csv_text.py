@@ -17,9 +17,9 @@ UNREADABLE = '\0unreadable" '
 
 # A field is wholly quoted, with inner quotes doubled, or free of quotes and line breaks.
 # "@" stands for the delimiter.
-_FIELD = r'"(?:[^"]+|"")*+"|[^"\r\n@]*'
-_RECORD = rf"\A(?:{_FIELD})(?:@(?:{_FIELD}))*+\z"
-_DELIMITED_FIELD = rf"({_FIELD})@"
+ANY_FIELD = r'"(?:[^"]+|"")*+"|[^"\r\n@]*+'
+_RECORD = rf"\A(?:{ANY_FIELD})(?:@(?:{ANY_FIELD}))*+\z"
+_DELIMITED_FIELD = rf"({ANY_FIELD})@"
 
 
 def occurrences(text: Column | str, character: Column) -> Column:
@@ -66,6 +66,12 @@ def tokens(line: Column, delimiter: Column) -> Column:
     )
 
 
+def record_pattern(field_patterns: Column, delimiter: Column) -> Column:
+    """The pattern of the records whose fields match an array of patterns. No field is ever tried twice."""
+    template = F.concat(F.lit(r"\A(?>(?:"), F.array_join(field_patterns, ")@)(?>(?:"), F.lit(r")\z)"))
+    return F.replace(template, F.lit("@"), F.concat(F.lit("\\"), delimiter))
+
+
 def unquote(token: Column) -> Column:
     """The value of one token: unquoted, never trimmed, and null if empty."""
     inner = F.replace(F.substring(token, 2, F.length(token) - 2), F.lit('""'), F.lit('"'))

@@ -18,12 +18,24 @@ TYPE_BITS = {"boolean": 1, "bigint": 2, "double": 4, "date": 8, "timestamp_ntz":
 FITS_ALL = sum(TYPE_BITS.values())
 
 _DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+_TIME = r"[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 _SPELLINGS = {
     "boolean": r"(?i)true|false",
     "bigint": r"-?(?:0|[1-9]\d{0,18})",
     "double": r"-?(?:0|[1-9]\d{0,14})(?:\.\d+)?(?:[eE][+-]?\d+)?",
     "date": _DATE,
-    "timestamp_ntz": rf"{_DATE}(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{{1,6}})?)?",
+    "timestamp_ntz": rf"{_DATE}(?:{_TIME})?",
+}
+
+_SURE_INTEGER = r"-?+(?:[1-9]\d{0,14}+|0)"
+_SURE_DATE = r"(?!0000)\d\d\d\d-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8]|(?<!02-)(?:29|30))|(?:0[13578]|1[02])-31)"
+# The common spellings that need no cast to prove that they fit the type, and every wider one that any value of it can.
+SURE_SPELLINGS = {
+    "boolean": r"(?i:true|false)",
+    "bigint": _SURE_INTEGER,
+    "double": rf"{_SURE_INTEGER}(?:\.\d++)?",
+    "date": _SURE_DATE,
+    "timestamp_ntz": rf"{_SURE_DATE}(?:{_TIME})?",
 }
 
 
@@ -48,16 +60,22 @@ def mask_of(*sql_types: str) -> int:
 
 
 def fit_mask(text: str) -> Column:
-    """The mask of the types that the values of the column named ``text`` fit.
+    """The mask of the types that the values of the column named ``text`` fit."""
+    return F.expr(_fit_mask_sql(text))
+
+
+def fit_masks(texts: str) -> Column:
+    """The :func:`fit_mask` of each element of the array column named ``texts``."""
+    return F.expr(f"transform({texts}, element -> {_fit_mask_sql('element')})")
+
 
-    This runs for every cell, so cheap tests first pick the one pattern that a value is likely to match.
-    """
+def _fit_mask_sql(text: str) -> str:
+    """This runs for every cell, so cheap tests first pick the one pattern that a value is likely to match."""
 
     def is_spelled(sql_type: str) -> str:
         return rf"{text} RLIKE r'\A(?:{_SPELLINGS[sql_type]})\z'"
 
-    return F.expr(
-        rf"""CASE
+    return rf"""CASE
         WHEN {text} IS NULL THEN {FITS_ALL}
         WHEN {text} NOT BETWEEN '-' AND ':' THEN CASE
             WHEN octet_length({text}) IN (4, 5) AND {is_spelled("boolean")} THEN {mask_of("boolean")}
@@ -72,7 +90,6 @@ def fit_mask(text: str) -> Column:
             ELSE {mask_of()} END
         WHEN {is_spelled("double")} AND abs(try_cast({text} AS DOUBLE)) < double('Infinity') THEN {mask_of("double")}
         ELSE {mask_of()} END"""
-    )
 
 
 def narrowest_bit(mask: Column) -> Column:

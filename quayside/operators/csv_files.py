@@ -47,6 +47,11 @@ def read_headers(records: DataFrame) -> Pinned:
     of data records as ``n_records``, and ``n_bytes``. If the header does not parse, ``header`` and
     ``n_columns`` are null.
     """
+    return pin(headers_with(records))
+
+
+def headers_with(records: DataFrame, *aggregates: Column) -> DataFrame:
+    """The rows of :func:`read_headers`, with further ``aggregates`` over each file's non-empty lines."""
     first_lines = (
         records.where("line <> ''")
         .groupBy("object_id")
@@ -55,9 +60,10 @@ def read_headers(records: DataFrame) -> Pinned:
             F.expr("min_by(line, record_no) AS header_line"),
             F.expr("count(1) - 1 AS n_records"),
             F.expr("sum(octet_length(line) + 1) AS n_bytes"),
+            *aggregates,
         )
     )
-    return pin(
+    return (
         first_lines.withColumn("line", csv_text.without_byte_order_mark("header_line"))
         .withColumn("delimiter", _line_delimiter())
         .withColumn("header", line_values())
@@ -88,8 +94,13 @@ def split_records(records: DataFrame, files: DataFrame | Pinned, carry: Sequence
     The status is the first of ``bad_header``, ``bad_quotes``, ``too_few`` and ``too_many`` that applies, else
     ``good``. The tokens are null for the first two.
     """
+    return split_lines(data_lines(records, files, carry))
+
+
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Add the ``tokens`` and the ``status`` of :func:`split_records` to some of the :func:`data_lines`."""
     tokens = F.when(F.isnotnull("n_columns"), _line_tokens())
-    return evaluate_once(data_lines(records, files, carry), tokens=tokens).selectExpr(
+    return evaluate_once(lines, tokens=tokens).selectExpr(
         "*",
         """CASE WHEN n_columns IS NULL THEN 'bad_header'
                 WHEN tokens IS NULL THEN 'bad_quotes'

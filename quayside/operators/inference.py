@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions import csv_text, names, spelling
 from quayside.operators.blocks import join_files
-from quayside.operators.csv_files import cells, split_records
+from quayside.operators.csv_files import cells, data_lines, headers_with, line_values, split_lines, split_records
 from quayside.operators.pinning import Pinned, checkpoint, pin
 
 SAMPLE_RECORDS = 100
 
+# A pattern repays compiling it only in a long file, and matching it takes stack for every column.
+_MIN_PATTERN_RECORDS = 1000
+_MAX_PATTERN_COLUMNS = 256
+# By the place of its narrowest bit, the fields that cannot narrow a column's mask. An empty one never does.
+_HARMLESS_FIELDS = [*(f"{pattern}|" for pattern in spelling.SURE_SPELLINGS.values()), csv_text.ANY_FIELD]
+
 _VALUE_COLUMNS = {
     "boolean": "v_boolean",
     "bigint": "v_bigint",
@@ -71,6 +79,41 @@ def infer_schemas(records: DataFrame, headers: Pinned) -> DataFrame:
     ).drop("columns")
 
 
+def infer_types(records: DataFrame, min_pattern_records: int = _MIN_PATTERN_RECORDS) -> DataFrame:
+    """The headers of the sound files with the ``column_names`` and ``column_types`` of :func:`infer_schemas`.
+
+    Most records of a long file look like its last one. A single match of a pattern built from that proves a record
+    good and unable to narrow any column's type. Only the other records are taken apart and typed cell by cell.
+    """
+    last = F.expr("max(record_no) AS last_no"), F.expr("max_by(line, record_no) AS last_line")
+    headers = pin(_with_usual_pattern(headers_with(records, *last), min_pattern_records))
+    lines = data_lines(records, headers, carry=["last_no", "usual"])
+    unusual = lines.where("record_no = last_no OR usual IS NULL OR regexp_instr(line, usual) = 0")
+    files = column_statistics(split_lines(unusual), headers, mask=F.bit_and("mask"))
+    types = F.transform(statistic_array("mask", spelling.FITS_ALL), spelling.narrowest_type).alias("column_types")
+    return files.select(
+        F.expr("* EXCEPT (columns, last_no, usual)"), names.column_names("header").alias("column_names"), types
+    )
+
+
+def _with_usual_pattern(headers: DataFrame, min_records: int) -> DataFrame:
+    """Replace the ``last_line`` by ``usual``, the pattern of records that add nothing to it, where that pays."""
+    pays = f"n_records >= {min_records} AND n_columns <= {_MAX_PATTERN_COLUMNS}"
+    lines = headers.withColumn("line", F.expr(f"IF({pays}, last_line, NULL)"))
+    patterns = lines.withColumn("last_values", line_values()).withColumn("usual", _usual_pattern())
+    return patterns.drop("line", "last_line", "last_values")
+
+
+@cache
+def _usual_pattern() -> Column:
+    def harmless(mask: Column) -> Column:
+        of_type = F.get(F.lit(_HARMLESS_FIELDS), F.bit_count(spelling.narrowest_bit(mask) - 1))
+        return F.when(mask == spelling.FITS_ALL, "").otherwise(of_type)
+
+    pattern = csv_text.record_pattern(F.transform(spelling.fit_masks("last_values"), harmless), F.col("delimiter"))
+    return F.when(F.array_size("last_values") == F.col("n_columns"), pattern)
+
+
 def schema_columns(schemas: DataFrame, *keep: str) -> DataFrame:
     """One row per column of inferred schemas, with the ``keep`` columns of its file."""
     return schemas.selectExpr(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.csv_files import DIALECT_COLUMNS, read_headers, with_soundness
-from quayside.operators.inference import infer_schemas
+from quayside.operators.inference import infer_schemas, infer_types
 from quayside.operators.joins import lookup
 from quayside.operators.pinning import Pinned, pin
 from quayside.sources.store import ADDRESS, ObjectStore, records_of
@@ -48,11 +48,11 @@ class Sources:
         loads = pin(loads)
         if self._has_read_all and self._store.can_filter_records:
             records = records_of(self._records, loads)
-            files = self._files.select(*_HEADER)
+            files = infer_schemas(records, self._files.select(*_HEADER))
         else:
             records = self._store.records(loads.rows.select("object_id", *ADDRESS).distinct())
-            files = read_headers(records)
-        return records, lookup(infer_schemas(records, files), loads, "object_id")
+            files = infer_types(records)
+        return records, lookup(files, loads, "object_id")
 
 
 def _claims(attempts: DataFrame) -> DataFrame:

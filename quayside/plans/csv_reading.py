@@ -57,7 +57,7 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of the sound files with its inferred type, as one long table across all schemas."""
     records = _records(spark, data_dir)
-    return inference.typed_values(records, inference.infer_schemas(records, csv_files.read_headers(records)))
+    return inference.typed_values(records, inference.infer_types(records))
 
 
 def csv_sample_schema(spark: SparkSession, data_dir: str) -> DataFrame:
