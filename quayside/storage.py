@@ -89,10 +89,14 @@ class Storage:
 
     def read_text(self, location: str) -> str:
         """The content of a small UTF-8 file."""
+        return self.read_bytes(location).decode()
+
+    def read_bytes(self, location: str) -> bytes:
+        """The content of a small file."""
         file_system, path = self._open(location)
         stream = file_system.open(path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
