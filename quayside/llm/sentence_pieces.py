@@ -2,11 +2,13 @@
 
 The ``sentencepiece`` package only reads the model and normalises. Where two neighbouring characters occur in no
 piece, all paths converge by necessity, so the search runs between such places and its results can be reused.
+User-defined pieces stay whole: a byte-pair model never merges them, and a unigram model strongly prefers them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -27,6 +29,8 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 _SPACE = "▁"
 _ROWS_AT_ONCE = 512
 _SLICE_BYTES = 1024 * 1024
+# A unigram model scores a user-defined piece with this much for each byte after its first.
+_USER_DEFINED_BONUS = 0.1
 
 # Field numbers and values of the model's protocol buffer.
 _PIECES, _TRAINER = 1, 2
@@ -69,8 +73,8 @@ class PieceModel:
         self._types = [dict(_fields(value)).get(_PIECE_TYPE, _NORMAL) for field, value in fields if field == _PIECES]
         if self._model_type not in (_UNIGRAM, _BYTE_PAIR) or trainer.get(_SPACE_AS_SUFFIX):
             raise ValueError("Only unigram and byte-pair models that mark the start of words are supported.")
-        if {_USER_DEFINED, _UNUSED}.intersection(self._types):
-            raise ValueError("Models with user-defined or unused pieces are not supported.")
+        if _UNUSED in self._types:
+            raise ValueError("Models with unused pieces are not supported.")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -109,7 +113,7 @@ class PieceModel:
 
     @cached_property
     def _ids(self) -> dict[str, int]:
-        return {piece: no for no, piece in enumerate(self._pieces) if self._types[no] == _NORMAL}
+        return {piece: no for no, piece in enumerate(self._pieces) if self._types[no] in (_NORMAL, _USER_DEFINED)}
 
     @cached_property
     def _byte_ids(self) -> dict[int, int]:
@@ -123,16 +127,29 @@ class PieceModel:
 
     @cached_property
     def _memo(self) -> SegmentMemo:
-        scores = {piece: self._processor.get_score(no) for piece, no in self._ids.items()}
-        search = MergeSearch(scores) if self._model_type == _BYTE_PAIR else UnigramSearch(scores)
-        packed = {piece: pack_ids([no]) for piece, no in self._ids.items()}
+        commits, packed = self._search(), {piece: pack_ids([no]) for piece, no in self._ids.items()}
 
         def tokenise(segment: str) -> bytes:
-            runs = search.commits(segment)
-            return b"".join([packed.get(piece) or self._fallback(piece) for run in runs for piece in run])
+            return b"".join([packed.get(piece) or self._fallback(piece) for run in commits(segment) for piece in run])
 
         return SegmentMemo(tokenise)
 
+    def _search(self) -> Callable[[str], Iterator[list[str]]]:
+        """The function that gives the runs of pieces of a segment."""
+        own = sorted((piece for piece, no in self._ids.items() if self._types[no] == _USER_DEFINED), reverse=True)
+        scores = {piece: self._processor.get_score(no) for piece, no in self._ids.items() if self._types[no] == _NORMAL}
+        if self._model_type == _UNIGRAM:
+            bonuses = {piece: _USER_DEFINED_BONUS * (len(piece.encode()) - 1) for piece in own}
+            return UnigramSearch(scores | bonuses).commits
+        # In descending order, a piece is tried before its own beginnings.
+        search, pattern = MergeSearch(scores), re.compile(f"({'|'.join(map(re.escape, own))})")
+
+        def around_own(segment: str) -> Iterator[list[str]]:
+            for no, part in enumerate(pattern.split(segment)):
+                yield from [[part]] if no % 2 else search.commits(part)
+
+        return around_own if own else search.commits
+
     def _fallback(self, character: str) -> bytes:
         """The packed ids of a character that is no piece."""
         if self._byte_ids:

@@ -15,12 +15,19 @@ from tests.llm.support import ODD_TEXTS, docs_of, in_order, prose
 from tests.support.builders import frame
 
 FRAGMENTS = [" ", "  ", " " * 17, "a", "b", "ab", "the", "ing", "=", "-" * 9, "\n", "▁", "<s>", "é", "漢", "🙂", "0"]
+FRAGMENTS += ["<sep>", "<se", "p>", "[x]", "!"]
+OWN_PIECES = [(piece, 0, 4) for piece in ("<sep>", "<sep>!", "▁[x]", "bthe", "🙂漢")]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=40).map("".join), min_size=1)
 
 
 def unigram_model(scores, extra_type=1):
     """The bytes of a hand-written unigram model without byte pieces."""
     pieces = [("<unk>", 0, 2), ("<s>", 0, 3), ("zz", -9, extra_type), *((piece, score, 1) for piece, score in scores)]
+    return piece_entries(pieces)
+
+
+def piece_entries(pieces):
+    """Pieces with their scores and types, as bytes that can be appended to any model."""
     content = b""
     for piece, score, kind in pieces:
         entry = bytes([0x0A, len(piece.encode())]) + piece.encode() + struct.pack("<BfBB", 0x15, score, 0x18, kind)
@@ -28,10 +35,12 @@ def unigram_model(scores, extra_type=1):
     return content
 
 
-@pytest.fixture(scope="module", params=["byte pair", "unigram"])
+@pytest.fixture(scope="module", params=["byte pair", "unigram", "byte pair, user-defined", "unigram, user-defined"])
 def both(request):
     scores = [("▁", -3), ("a", -2), ("b", -2.5), ("aa", -4), ("ab", -3), ("ba", -3), ("▁a", -4.25), ("abab", -6.5)]
-    content = unigram_model(scores) if request.param == "unigram" else read_vocabulary(None, DEFAULT_MODEL)
+    content = unigram_model(scores) if "unigram" in request.param else read_vocabulary(None, DEFAULT_MODEL)
+    if "user-defined" in request.param:
+        content += piece_entries(OWN_PIECES)
     return PieceModel(content), SentencePieceProcessor(model_proto=content)
 
 
@@ -73,5 +82,12 @@ def test_odd_ids_decode_to_defined_texts(spark):
 
 
 def test_a_model_that_would_be_encoded_wrongly_is_refused():
-    with pytest.raises(ValueError, match="user-defined"):
-        PieceModel(unigram_model([("a", -1)], extra_type=4))
+    with pytest.raises(ValueError, match="unused"):
+        PieceModel(unigram_model([("a", -1)], extra_type=5))
+
+
+@pytest.mark.parametrize("score", [-0.2, -0.01, 0.04, 0.1, 0.14, 0.16])
+def test_a_user_defined_piece_outweighs_just_what_it_does_in_the_package(score):
+    content = unigram_model([("▁", -1), ("é", score)]) + piece_entries([("éé", 0, 4)])
+    expected = SentencePieceProcessor(model_proto=content).encode(["éé"])
+    assert PieceModel(content).encode(pa.array(["éé"])).to_pylist() == expected
