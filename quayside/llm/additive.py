@@ -6,6 +6,7 @@ of a few pairs. Boosting visits the tables in turn and adds a shallow tree over
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -92,6 +93,24 @@ class AdditiveModel:
         entries = (term.table.take(term.cells(matrix)) for term in self.terms)
         return _probabilities(sum(entries, np.full(len(matrix), self.intercept)))
 
+    def to_arrays(self) -> dict[str, np.ndarray]:
+        """The whole model as named arrays."""
+        arrays = {"intercept": np.array(self.intercept), "n_terms": np.array(len(self.terms))}
+        for no, term in enumerate(self.terms):
+            arrays |= {f"features_{no}": np.array(term.features), f"table_{no}": term.table}
+            arrays |= {f"cuts_{no}_{feature}": cuts for feature, cuts in zip(term.features, term.cuts)}
+        return arrays
+
+    @classmethod
+    def from_arrays(cls, arrays: Mapping[str, np.ndarray]) -> AdditiveModel:
+        """The model that gave these :meth:`to_arrays`."""
+
+        def term(no: int) -> Term:
+            features = tuple(arrays[f"features_{no}"].tolist())
+            return Term(features, tuple(arrays[f"cuts_{no}_{feature}"] for feature in features), arrays[f"table_{no}"])
+
+        return cls(float(arrays["intercept"]), tuple(map(term, range(arrays["n_terms"]))))
+
 
 @dataclass(frozen=True)
 class Boosting:

@@ -9,10 +9,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.frames import map_batches, text_function, text_of, unused_name, with_fields
+from quayside.llm.model_folders import ModelFolder
 from quayside.llm.texts import MARK, UPPER, Texts, as_lists, as_struct, offsets_of, slices
 
 UNDETERMINED = "und"
@@ -109,6 +110,22 @@ class LanguageModel:
         log_priors = np.log([n / sum(n_docs.values()) for n in n_docs.values()])
         return cls(ngrams, languages, log_priors, np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a folder that must be new or empty."""
+        ModelFolder.new(spark, folder, "language").write(
+            ngrams=[self.ngrams.longest, self.ngrams.bits],
+            languages=self.languages,
+            log_priors=self.log_priors,
+            log_probabilities=self.log_probabilities,
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
+        """The model that :meth:`save` stored."""
+        arrays = ModelFolder(spark, folder, "language").read()
+        ngrams, languages = Ngrams(*arrays["ngrams"].tolist()), tuple(arrays["languages"].tolist())
+        return cls(ngrams, languages, arrays["log_priors"], arrays["log_probabilities"])
+
     def identify(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``lang_pred`` and ``lang_score``, its posterior probability. Ties go to the first language.
 

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quayside.llm.additive import AdditiveModel, Boosting, Term
 from quayside.llm.frames import labelled_sample, text_function
+from quayside.llm.model_folders import ModelFolder
 from quayside.llm.texts import (
     DIGIT,
     LOWER,
@@ -92,6 +93,10 @@ def text_statistics(strings: pa.Array) -> dict[str, np.ndarray]:
     return _character_statistics(texts) | by_word | _line_statistics(texts.words(_IN_LINE), words)
 
 
+def _feature_names() -> list[str]:
+    return list(text_statistics(pa.array([""])))
+
+
 def _matrix(strings: pa.Array) -> np.ndarray:
     return np.column_stack(list(text_statistics(strings).values()))
 
@@ -126,10 +131,22 @@ class QualityModel:
         rows = sample.select("draw", "label", features("text").alias("features")).toArrow().sort_by("draw")
         return cls(boosting.fit(np.array(list(rows["features"].to_numpy())), rows["label"].to_numpy()))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a folder that must be new or empty."""
+        ModelFolder.new(spark, folder, "quality").write(feature_names=_feature_names(), **self.additive.to_arrays())
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityModel:
+        """The model that :meth:`save` stored. Raises ValueError if it was fitted on other statistics."""
+        arrays = ModelFolder(spark, folder, "quality").read()
+        if arrays["feature_names"].tolist() != _feature_names():
+            raise ValueError(f"The model in {folder} was fitted on other text statistics.")
+        return cls(AdditiveModel.from_arrays(arrays))
+
     @property
     def tables(self) -> dict[tuple[str, ...], Term]:
         """The learned lookup tables, by the names of their features."""
-        names = list(text_statistics(pa.array([""])))
+        names = _feature_names()
         return {tuple(names[feature] for feature in term.features): term for term in self.additive.terms}
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:

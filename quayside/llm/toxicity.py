@@ -19,9 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.frames import labelled_sample, map_slices, text_function, unused_name
+from quayside.llm.model_folders import ModelFolder
 from quayside.llm.texts import Texts, as_rows
 from quayside.llm.toxicity_features import dense_features, lexicon_keys, unmasked_terms
 from quayside.operators.pinning import checkpoint
+from quayside.sources.tables import escape_glob
 
 _N_FOLDS = 5
 _CALIBRATION_FOLD = 0
@@ -142,6 +144,29 @@ class ToxicityModel:
         calibration = IsotonicRegression(featuresCol="margin", predictionCol="score")
         return cls(base_rate, lexicon, trees, calibration.fit(_with_margin(trees, calibrating)))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a folder that must be new or empty."""
+        stored, arrays = ModelFolder.new(spark, folder, "toxicity"), {"base_rate": self.base_rate}
+        if self.trees is not None:
+            self.trees.save(f"{folder}/trees")
+            self.calibration.save(f"{folder}/calibration")
+            keys = Texts.of(self.lexicon.keys)
+            arrays |= {"key_bytes": keys.byte_values, "key_offsets": keys.offsets, "weights": self.lexicon.weights}
+        stored.write(**arrays)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        """The model that :meth:`save` stored."""
+        arrays = ModelFolder(spark, folder, "toxicity").read()
+        if "weights" not in arrays:
+            return cls(float(arrays["base_rate"]))
+        return cls(
+            float(arrays["base_rate"]),
+            Lexicon(Texts(arrays["key_bytes"].tobytes(), arrays["key_offsets"]).to_arrow(), arrays["weights"]),
+            GBTClassificationModel.load(escape_glob(f"{folder}/trees")),
+            IsotonicRegressionModel.load(escape_glob(f"{folder}/calibration")),
+        )
+
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``toxicity_score``, the calibrated probability of label 1, from the text alone.
 

@@ -25,6 +25,12 @@ def labels_of(spark, values, name):
     return frame(spark, list(enumerate(values)), f"doc_id BIGINT, {name} INT")
 
 
+def reloaded(spark, model, parent):
+    folder = str(parent / "model [1]")
+    model.save(spark, folder)
+    return type(model).load(spark, folder)
+
+
 @pytest.fixture(scope="module")
 def language_model(spark):
     rows = [(prose(n, 30, letters), lang) for n in range(30) for lang, letters in ALPHABETS.items()]
@@ -56,6 +62,16 @@ def test_the_language_filter_keeps_wanted_languages_and_cannot_judge_without_lab
     assert in_order(untaught.keep_identified(docs), "doc_id") == [0, 1, 4]
 
 
+def test_a_stored_model_is_neither_overwritten_nor_taken_for_another_kind(spark, language_model, tmp_path):
+    docs = docs_of(spark, ["αβγ δεζ", "ta", *ODD_TEXTS])
+    language_model.save(spark, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        ToxicityModel(0.5).save(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        QualityModel.load(spark, str(tmp_path))
+    assert rows_of(LanguageModel.load(spark, str(tmp_path)).identify(docs)) == rows_of(language_model.identify(docs))
+
+
 def test_a_column_that_cannot_be_languages_is_refused(spark):
     with pytest.raises(ValueError, match="more than 2 languages"):
         LanguageModel.fit(docs_of(spark, ["a", "b", "c"]), lang_col="doc_id", max_languages=2)
@@ -97,7 +113,7 @@ def test_the_training_sample_is_bounded_and_does_not_depend_on_partitions(spark)
     assert {row[1:] for row in samples[0]} == {(0, "a"), (1, "a")}
 
 
-def test_quality_is_learned_for_held_out_texts(spark):
+def test_quality_is_learned_for_held_out_texts(spark, tmp_path):
     spoil = [str, str, str, str.upper, lambda text: text.replace(" ", " | "), lambda text: text[:30] * 20]
     texts = [spoil[n % 6](prose(n, 20 + n % 70)) for n in range(420)]
     labels = [int(n % 6 < 3) for n in range(420)]
@@ -108,9 +124,10 @@ def test_quality_is_learned_for_held_out_texts(spark):
     assert all(0 <= score <= 1 for score in scores)
     capitals = model.tables["capitals",].table
     assert capitals[0] > capitals[-1]
+    assert in_order(reloaded(spark, model, tmp_path).score(docs), "quality_score") == scores
 
 
-def test_toxicity_is_learned_for_unseen_endings_and_disguises(spark):
+def test_toxicity_is_learned_for_unseen_endings_and_disguises(spark, tmp_path):
     choose = random.Random(0)
     labels = [int(n % 4 == 0) for n in range(500)]
     texts = [
@@ -122,10 +139,12 @@ def test_toxicity_is_learned_for_unseen_endings_and_disguises(spark):
     scores = in_order(model.score(docs), "toxicity_score")
     assert [int(score >= 0.5) for score in scores[400:]] == [*labels[400:], 1, 1, *[0] * len(ODD_TEXTS)]
     assert list(model.calibration.predictions) == sorted(model.calibration.predictions)
+    assert in_order(reloaded(spark, model, tmp_path).score(docs), "toxicity_score") == scores
 
 
 @pytest.mark.parametrize(("model", "column"), [(QualityModel, "quality_score"), (ToxicityModel, "toxicity_score")])
-def test_labels_of_one_kind_give_a_constant(spark, model, column):
+def test_labels_of_one_kind_give_a_constant(spark, tmp_path, model, column):
     docs = docs_of(spark, ["a", "b", None])
     fitted = model.fit(docs, labels_of(spark, [1, 1, None], "y"), "y")
     assert in_order(fitted.score(docs), column) == pytest.approx([0.75] * 3)
+    assert in_order(reloaded(spark, fitted, tmp_path).score(docs), column) == pytest.approx([0.75] * 3)
