@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,22 +12,41 @@ from pyspark.sql.types import StructType
 
 from quayside.storage import Storage
 
+PACK_SIZE = 16
+
+
+class _Part(NamedTuple):
+    """The batches from ``first`` to ``last``: a single one at level 0, and else a pack of parts one level lower."""
+
+    first: int
+    last: int
+    level: int
+
 
 class BatchLog:
-    """A folder with one ``batch=<id>`` partition per micro-batch, each of which appears whole."""
+    """A folder with one ``batch=<id>`` partition per micro-batch, each of which appears whole.
+
+    A log that every batch reads should have a ``pack_size``. That many batches are then copied into one pack, that
+    many packs into a larger one, and so on. A read opens the largest packs, so the number of its folders grows only
+    with the logarithm of the log's age. The batches stay, for replays and streams, and must come in order of id.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, pack_size: int = 0) -> None:
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._pack_size = pack_size
         self._storage = Storage(spark)
         self._storage.make_folder(folder)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch. If it is there already, as in a replay, the log keeps what it has."""
-        with self._storage.workspace(self.folder) as pending:
-            rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema)).write.parquet(pending)
-            self._storage.move_if_free(pending, self._batch_folder(batch_id))
+        if any(batch_id <= pack.last for pack in self._packs()) and not self.has(batch_id):
+            raise ValueError(f"Batch {batch_id} comes after later ones were packed.")
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        self._store(typed, self._batch_folder(batch_id))
+        if self._pack_size > 1:
+            self._pack()
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch has been appended."""
@@ -33,7 +54,7 @@ class BatchLog:
 
     def read(self) -> DataFrame:
         """All the rows of the log."""
-        return self._partitioned().drop("batch")
+        return self._rows(self._parts()).drop("batch")
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one appended batch."""
@@ -41,21 +62,56 @@ class BatchLog:
 
     def read_before(self, batch_id: int, since: int = 0) -> DataFrame:
         """The rows of the earlier batches. A replayed batch sees the same rows as its first attempt did."""
-        if batch_id <= since:
-            return self.read().limit(0)
-        return self._partitioned().where(f"batch >= {since} AND batch < {batch_id}").drop("batch")
+        parts = [part for part in self._parts() if part.last >= since and part.first < batch_id]
+        return self._rows(parts).where(f"batch >= {since} AND batch < {batch_id}").drop("batch")
 
     def last_batch_id(self) -> int:
         """The id of the latest batch; -1 if there is none."""
-        names = self._storage.names(self.folder)
-        return max((int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")), default=-1)
+        return max(self._batch_ids(), default=-1)
 
     def stream(self) -> DataFrame:
         """The log as a stream for a downstream consumer."""
         return self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(self.folder)
 
-    def _partitioned(self) -> DataFrame:
-        return self.spark.read.schema(StructType([*self.schema]).add("batch", "long")).parquet(self.folder)
+    def _batch_ids(self) -> list[int]:
+        names = self._storage.names(self.folder)
+        return sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
+
+    def _packs(self) -> list[_Part]:
+        return [_Part(*map(int, name.split("_"))) for name in self._storage.names(f"{self.folder}/_packs")]
+
+    def _parts(self) -> list[_Part]:
+        """The largest parts that together hold every batch once, in order."""
+        stored, parts = self._packs() + [_Part(batch_id, batch_id, 0) for batch_id in self._batch_ids()], []
+        for part in sorted(stored, key=lambda part: (part.first, -part.level)):
+            if not parts or part.first > parts[-1].last:
+                parts.append(part)
+        return parts
+
+    def _pack(self, level: int = 0) -> None:
+        """Pack the parts of a level if there are enough. What a stop leaves undone is done by a later call."""
+        parts = [part for part in self._parts() if part.level == level]
+        if len(parts) >= self._pack_size:
+            pack = _Part(parts[0].first, parts[-1].last, level + 1)
+            self._store(self._rows(parts).hint("rebalance"), self._pack_folder(pack))
+            self._pack(level + 1)
+
+    def _rows(self, parts: Sequence[_Part]) -> DataFrame:
+        """The rows of the parts, with their ``batch``."""
+        schema, tables = StructType([*self.schema]).add("batch", "long").toNullable(), []
+        if batches := [self._batch_folder(part.first) for part in parts if not part.level]:
+            tables.append(self.spark.read.schema(schema).option("basePath", self.folder).parquet(*batches))
+        if packs := [self._pack_folder(part) for part in parts if part.level]:
+            tables.append(self.spark.read.schema(schema).parquet(*packs))
+        return reduce(DataFrame.unionByName, tables) if tables else self.spark.read.schema(schema).parquet().limit(0)
+
+    def _store(self, rows: DataFrame, folder: str) -> None:
+        with self._storage.workspace(self.folder) as pending:
+            rows.write.parquet(pending)
+            self._storage.move_if_free(pending, folder)
+
+    def _pack_folder(self, pack: _Part) -> str:
+        return f"{self.folder}/_packs/{pack.first}_{pack.last}_{pack.level}"
 
     def _batch_folder(self, batch_id: int) -> str:
         return f"{self.folder}/batch={batch_id}"

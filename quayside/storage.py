@@ -18,6 +18,7 @@ class Storage:
     """File operations for one run. The only things it can remove are those that it named or created itself."""
 
     def __init__(self, spark: SparkSession) -> None:
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._own_paths: set[str] = set()
@@ -75,7 +76,10 @@ class Storage:
         file_system, path = self._open(folder)
         if not file_system.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        # The paths cross from the JVM as one string, since every call costs a round trip.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+        joined = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+        return sorted(entry.rpartition("/")[2] for entry in joined.split("\0") if entry)
 
     def move_if_free(self, source: str, destination: str) -> bool:
         """Rename a file or folder, unless something is at the destination already."""

@@ -10,7 +10,7 @@ from quayside.operators.declared import read_positional
 from quayside.operators.feeds import Deliveries, feed_files
 from quayside.operators.joins import lookup
 from quayside.operators.pinning import checkpoint, pin
-from quayside.sinks.batch_log import BatchLog
+from quayside.sinks.batch_log import PACK_SIZE, BatchLog
 from quayside.sinks.lake import Lake
 from quayside.sources.store import ARRIVAL_ORDER, ObjectStore
 from quayside.streaming.consumer import OrderedConsumer
@@ -32,7 +32,8 @@ class FolderAppend(OrderedConsumer):
         self._schema = schema
         columns = ", ".join(f"`{name}` {sql_type}" for name, sql_type in schema.items())
         self.table = BatchLog(lake.spark, self.state_path("table"), f"object_id BIGINT, record_no BIGINT, {columns}")
-        self.files = BatchLog(lake.spark, self.state_path("files"), "object_id BIGINT, etag STRING, outcome STRING")
+        outcomes = "object_id BIGINT, etag STRING, outcome STRING"
+        self.files = BatchLog(lake.spark, self.state_path("files"), outcomes, PACK_SIZE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return feed_files(stream, self._feed)

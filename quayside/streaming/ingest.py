@@ -17,7 +17,7 @@ from quayside.operators.joins import absent_from, lookup
 from quayside.operators.merges import latest_per_key
 from quayside.operators.pinning import Pinned, checkpoint, pin
 from quayside.operators.routing import ROUTING_FIELDS, Layout, route_uploads
-from quayside.sinks.batch_log import BatchLog
+from quayside.sinks.batch_log import PACK_SIZE, BatchLog
 from quayside.sinks.lake import Lake
 from quayside.sinks.staged_load import StagedLoader
 from quayside.sinks.typed_files import write_typed_files
@@ -63,7 +63,7 @@ class Ingest(OrderedConsumer):
         super().__init__(lake, name)
         self.options = options
         self.store = lake.private_copy(store)
-        self.ledger = BatchLog(lake.spark, self.state_path("ledger"), LEDGER_SCHEMA)
+        self.ledger = BatchLog(lake.spark, self.state_path("ledger"), LEDGER_SCHEMA, PACK_SIZE)
 
     def loaded(self) -> DataFrame:
         """The ledger's rows for the messages whose file was published."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions import times
 from quayside.operators import notifications, reconciliation, sessions
 from quayside.operators.pinning import checkpoint
-from quayside.sinks.batch_log import BatchLog, RunningTable
+from quayside.sinks.batch_log import PACK_SIZE, BatchLog, RunningTable
 from quayside.sinks.lake import Lake
 from quayside.sources.queue import FolderQueue
 from quayside.streaming.consumer import Archive, Consumer, first_sightings
@@ -125,7 +125,7 @@ class DeliveryTracker(Consumer):
         super().__init__(lake, name)
         self.requests = ReloadRequests(FolderQueue(lake.spark, self.state_path("requests"), _REVISION_SCHEMA))
         self._max_pause_seconds = max_pause_seconds
-        self._uploads = BatchLog(lake.spark, self.state_path("uploads"), _UPLOAD_SCHEMA)
+        self._uploads = BatchLog(lake.spark, self.state_path("uploads"), _UPLOAD_SCHEMA, PACK_SIZE)
         revisions = BatchLog(lake.spark, self.state_path("table"), _REVISION_SCHEMA)
         self._table = RunningTable(revisions, _net_revisions)
 

@@ -212,3 +212,46 @@ def test_running_table_counts_each_batch_once_across_snapshots(spark, lake):
     for batch_id in [0, 1, 1, 2, 2, 3, 4]:
         table.update(frame(spark, [("a", 1)], "key STRING, n BIGINT"), batch_id)
         assert rows_of(table.read()) == [("a", batch_id + 1)]
+
+
+def test_a_packed_log_gives_each_batch_once_from_few_folders(spark, lake, tmp_path):
+    log = BatchLog(spark, lake.path("log"), "id BIGINT", pack_size=2)
+    assert rows_of(log.read()) == []
+    batch_ids = [0, 1, 2, 10, 11, 12, 13]
+    for batch_id in batch_ids:
+        log.append(spark.range(batch_id, batch_id + 1, 1, 1), batch_id)
+    log.append(spark.range(99), 2)
+    with pytest.raises(ValueError, match="packed"):
+        log.append(spark.range(99), 5)
+
+    assert sorted(rows_of(log.read())) == [(batch_id,) for batch_id in batch_ids]
+    assert len(log.read().inputFiles()) == 3
+    assert sorted(rows_of(log.read_before(12, since=2))) == [(2,), (10,), (11,)]
+    assert rows_of(log.read_batch(1)) == [(1,)]
+    streamed = []
+    writer = log.stream().writeStream.foreachBatch(lambda rows, _: streamed.extend(row.id for row in rows.collect()))
+    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
+    assert sorted(streamed) == batch_ids
+
+
+def test_a_stop_while_packing_loses_nothing_and_the_next_batch_catches_up(spark, lake, monkeypatch):
+    def stop(_):
+        raise OSError("stopped")
+
+    log = BatchLog(spark, lake.path("log"), "id BIGINT", pack_size=2)
+    log.append(spark.range(0, 1), 0)
+    monkeypatch.setattr(log, "_pack_folder", stop)
+    with pytest.raises(OSError, match="stopped"):
+        log.append(spark.range(1, 2), 1)
+    log = BatchLog(spark, log.folder, "id BIGINT", pack_size=2)
+    assert rows_of(log.read()) == [(0,), (1,)]
+    log.append(spark.range(0), 2)
+    assert (rows_of(log.read()), len(log.read().inputFiles())) == ([(0,), (1,)], 1)
+
+
+def test_names_of_any_spelling_are_listed(lake, tmp_path):
+    names = sorted(["a b", "é%20", "_x", "line\nbreak", "[1]"])
+    assert lake.storage.names(str(tmp_path)) == []
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert lake.storage.names(str(tmp_path)) == names
