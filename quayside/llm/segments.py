@@ -7,11 +7,14 @@ from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from quayside.llm.texts import Texts, as_lists
+from quayside.llm.texts import Texts, as_lists, ranges, scramble
 
-_MAX_REMEMBERED = 300_000
+_MAX_REMEMBERED = 1_000_000
 _MAX_REMEMBERED_BYTES = 48
+_SLOT_BITS = 23
+_PLACE_FACTORS = np.random.default_rng(0).integers(2**64, size=_MAX_REMEMBERED_BYTES, dtype=np.uint64)
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:
@@ -20,11 +23,15 @@ def pack_ids(ids: Sequence[int]) -> bytes:
 
 
 class SegmentMemo:
-    """Applies a tokenizer to segments that no token reaches across, and remembers a bounded number of results."""
+    """Applies a tokenizer to segments that no token reaches across, and remembers a bounded number of results.
 
-    def __init__(self, tokenise: Callable[[str], bytes]) -> None:
+    ``tokenise`` gives the packed ids of each of a list of segments. Results lie in flat arrays, and a table of
+    hash slots points to the latest segment of each. Hits are compared in full, so a clash costs only time.
+    """
+
+    def __init__(self, tokenise: Callable[[list[str]], pa.LargeBinaryArray]) -> None:
         self._tokenise = tokenise
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
 
     def encode(self, texts: Texts, may_cut: np.ndarray) -> pa.ListArray:
         """The ids of each text. ``may_cut`` tells for each byte but the first whether a segment starts there."""
@@ -33,23 +40,40 @@ class SegmentMemo:
         is_cut[texts.offsets] = True
         cuts = np.flatnonzero(is_cut)
         segments = texts.cut(cuts).dictionary_encode()
-        packed = self._packed_ids(segments.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = Texts.of(pa.array(packed, pa.large_binary()).take(segments.indices))
+        ids = Texts.of(self._packed_ids(segments.dictionary).take(segments.indices))
         return as_lists(ids.offsets[np.searchsorted(cuts, texts.offsets)] // 4, np.frombuffer(ids.data, np.int32))
 
-    def _packed_ids(self, segments: list[bytes]) -> list[bytes]:
-        packed = list(map(self._known.get, segments))
-        missing = [no for no, ids in enumerate(packed) if ids is None]
-        for no in missing:
-            packed[no] = self._tokenise(segments[no].decode())
-        if len(self._known) + len(missing) > _MAX_REMEMBERED:
+    def _forget(self) -> None:
+        # Free slots point to an empty entry, which no segment equals.
+        self._segments = self._ids = pa.array([b""], pa.large_binary())
+        self._entry_nos = np.zeros(1 << _SLOT_BITS, np.int32)
+
+    def _packed_ids(self, segments: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        slots = _slots(Texts.of(segments))
+        entry_nos = self._entry_nos[slots]
+        is_new = pc.not_equal(self._segments.take(entry_nos), segments)
+        fresh = self._tokenise(segments.filter(is_new).cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist())
+        packed = pc.replace_with_mask(self._ids.take(entry_nos), is_new, fresh)
+
+        is_short = pc.less_equal(pc.binary_length(segments), _MAX_REMEMBERED_BYTES)
+        added = np.flatnonzero(pc.and_(is_new, is_short))
+        if len(self._segments) + len(added) > _MAX_REMEMBERED:
             # Start again from the present segments, among which the common ones are.
-            self._known.clear()
-            missing = range(min(len(segments), _MAX_REMEMBERED))
-        self._known.update((segments[no], packed[no]) for no in missing if len(segments[no]) <= _MAX_REMEMBERED_BYTES)
+            self._forget()
+            added = np.flatnonzero(is_short)[:_MAX_REMEMBERED]
+        self._entry_nos[slots[added]] = len(self._segments) + np.arange(len(added))
+        self._segments = pa.concat_arrays([self._segments, segments.take(added)])
+        self._ids = pa.concat_arrays([self._ids, packed.take(added)])
         return packed
 
 
+def _slots(segments: Texts) -> np.ndarray:
+    """The hash slot of each segment; none may be empty."""
+    places = ranges(np.zeros(len(segments), np.int64), np.diff(segments.offsets))
+    terms = _PLACE_FACTORS.take(places, mode="clip") * segments.byte_values
+    return (scramble(np.add.reduceat(terms, segments.offsets[:-1])) >> 64 - _SLOT_BITS).astype(np.intp)
+
+
 def byte_pairs(values: np.ndarray) -> np.ndarray:
     """Each two neighbouring bytes as one 16-bit number."""
     return values[:-1].astype(np.uint16) << 8 | values[1:]

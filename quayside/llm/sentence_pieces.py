@@ -132,7 +132,7 @@ class PieceModel:
         def tokenise(segment: str) -> bytes:
             return b"".join([packed.get(piece) or self._fallback(piece) for run in commits(segment) for piece in run])
 
-        return SegmentMemo(tokenise)
+        return SegmentMemo(lambda segments: pa.array([*map(tokenise, segments)], pa.large_binary()))
 
     def _search(self) -> Callable[[str], Iterator[list[str]]]:
         """The function that gives the runs of pieces of a segment."""

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import json
 from functools import cached_property
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from quayside.llm.segments import SegmentMemo, byte_pairs, pack_ids, pairs_inside
-from quayside.llm.texts import Texts, byte_class
+from quayside.llm.texts import Texts, byte_class, offsets_of
 
+_SEGMENTS_PER_CALL = 512
 _WHITESPACE = byte_class(rb"[\x20\x09-\x0D]")
 _VISIBLE = byte_class(rb"[\x21-\x7E]")
 _ALPHANUMERIC = byte_class(rb"[0-9A-Za-z]")
@@ -73,7 +75,17 @@ class TokenEncoder:
 
     @cached_property
     def _memo(self) -> SegmentMemo:
-        return SegmentMemo(lambda segment: pack_ids(self._tokenise(segment)))
+        return SegmentMemo(self._tokenise_segments)
+
+    def _tokenise_segments(self, segments: list[str]) -> pa.LargeBinaryArray:
+        """The packed ids of each segment. The tokenizer takes many in a call, and still encodes each by itself."""
+        ids, counts = [], []
+        for page in batched(segments, _SEGMENTS_PER_CALL):
+            encoded = self._tokenizer.encode(page, is_pretokenized=True, add_special_tokens=False)
+            ids += encoded.ids
+            counts += np.bincount(np.array(encoded.word_ids, np.intp), minlength=len(page)).tolist()
+        packed = Texts(pack_ids(ids), 4 * offsets_of(counts))
+        return packed.cut(packed.offsets)
 
     def _tokenise(self, text: str) -> list[int]:
         # One text at a time: the batch call would start a thread per core in each of Spark's workers.
