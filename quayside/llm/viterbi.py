@@ -12,6 +12,7 @@ from abc import ABC, abstractmethod
 from collections import deque
 from collections.abc import Callable, Hashable, Iterator, Mapping
 from functools import partial
+from math import inf
 from sys import intern
 
 _MAX_REMEMBERED = 500_000
@@ -116,6 +117,7 @@ class MergeSearch(PieceSearch):
     def __init__(self, scores: Mapping[str, float]) -> None:
         super().__init__(scores)
         self._predecessors = _Table(lambda right: _Table(partial(self._survive_merging, right=right)))
+        self._histories = _Table(self._history)
 
     def _cost(self, piece: str) -> _Table | None:
         # Exactly one candidate is allowed, so the last, a single character, needs no test.
@@ -131,19 +133,37 @@ class MergeSearch(PieceSearch):
         return state
 
     def _tables(self) -> list[_Table]:
-        return [*super()._tables(), *self._predecessors.values()]
+        return [*super()._tables(), *self._predecessors.values(), self._histories]
 
-    def _survive_merging(self, left: str, right: str) -> bool:
-        self._make_room()
-        symbols = list(left + right)
+    def _history(self, piece: str) -> list[tuple[str, str, float]]:
+        """At each stage of merging a piece by itself: its first and last symbol, and the score of the next merge."""
+        symbols, stages = list(piece), []
         while True:
             pairs = enumerate(map(str.__add__, symbols, symbols[1:]))
             merges = [(-self._scores[pair], place) for place, pair in pairs if pair in self._scores]
+            rank, place = min(merges, default=(inf, None))
+            stages.append((symbols[0], symbols[-1], -rank))
             if not merges:
-                return symbols[-1] == right
-            _, place = min(merges)
+                return stages
             symbols[place] += symbols.pop(place + 1)
 
+    def _survive_merging(self, left: str, right: str) -> bool:
+        """Replay both histories by score, the leftmost merge of equal ones first, and watch the pair across the gap."""
+        self._make_room()
+        is_whole = self._histories[right][-1][0] == right
+        if not (left and is_whole):
+            return is_whole
+        lefts, rights = iter(self._histories[left]), iter(self._histories[right])
+        (_, before, left_score), (after, _, right_score) = next(lefts), next(rights)
+        while not left_score < self._scores.get(before + after, -inf) >= right_score:
+            if right_score > left_score:
+                after, _, right_score = next(rights)
+            elif left_score > -inf:
+                _, before, left_score = next(lefts)
+            else:
+                return True
+        return False
+
 
 def _convergence(trail: list[str], window: int) -> int:
     """The last boundary that the paths to all of the latest ``window`` boundaries pass."""

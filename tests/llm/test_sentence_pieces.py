@@ -1,6 +1,7 @@
 """The streaming Viterbi search gives the ids of the ``sentencepiece`` package, and decoding restores the text."""
 
 import struct
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -61,6 +62,29 @@ def test_full_tables_are_started_afresh_without_changing_the_ids(both, monkeypat
         assert model.encode(pa.array([text])).to_pylist() == [package.encode(text)]
 
 
+def test_segments_that_share_a_slot_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(segments, "_SLOT_BITS", 2)
+    content, texts = read_vocabulary(None, DEFAULT_MODEL), [prose(1, 300), prose(2, 300, "ab"), "", "a" * 99]
+    model, expected = PieceModel(content), SentencePieceProcessor(model_proto=content).encode(texts)
+    assert [model.encode(pa.array(texts)).to_pylist() for _ in range(3)] == [expected] * 3
+
+
+def merged_one_by_one(text, scores):
+    symbols = list(text)
+    while merges := [(-scores[a + b], place) for place, (a, b) in enumerate(pairwise(symbols)) if a + b in scores]:
+        _, place = min(merges)
+        symbols[place] += symbols.pop(place + 1)
+    return symbols
+
+
+@settings(deadline=None, max_examples=1000)
+@given(st.dictionaries(st.text("ab", min_size=2, max_size=4), st.integers(-3, 0), min_size=4), st.integers())
+def test_the_search_equals_plain_merging_for_tied_and_unordered_scores(scores, seed):
+    text = prose(seed, 20, "ab").replace(" ", "", 15)
+    found = [piece for run in viterbi.MergeSearch(scores).commits(text) for piece in run]
+    assert found == merged_one_by_one(text, scores)
+
+
 @pytest.mark.parametrize("search", [viterbi.UnigramSearch, viterbi.MergeSearch])
 def test_pieces_are_committed_long_before_the_end_of_an_unbroken_text(search):
     runs = list(search({"a": -3, "b": -3, "c": -3, "ab": -1, "bc": -2, "ca": -4, "abc": -1.5}).commits("abc" * 5000))
