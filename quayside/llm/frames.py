@@ -114,8 +114,9 @@ def labelled_sample(
     The draw is a hash of the id and the lowest draws are taken, so the sample does not depend on partitioning.
     An id counts once: with label 1 if any of its rows says so, and with the least of its texts.
     """
-    usable = labels.where(F.col(id_col).isNotNull() & F.col(label_col).cast("int").isin(0, 1))
-    usable = usable.groupBy(F.col(id_col).alias("id")).agg(F.max(F.col(label_col).cast("int")).alias("label"))
+    label = F.col(label_col).try_cast("double")
+    usable = labels.where(F.col(id_col).isNotNull() & label.isin(0, 1))
+    usable = usable.groupBy(F.col(id_col).alias("id")).agg(F.max(label).cast("int").alias("label"))
     # Twice the wanted number of draws lie below this bound, so the tasks together send little more than the sample.
     bound = min(-(2**63) + 2**64 * (2 * max_rows + 100) // max(usable.count(), 1), 2**63 - 1)
     drawn = usable.withColumn("draw", F.xxhash64("id")).where(F.col("draw") <= bound).orderBy("draw").limit(max_rows)

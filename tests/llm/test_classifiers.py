@@ -113,6 +113,15 @@ def test_the_training_sample_is_bounded_and_does_not_depend_on_partitions(spark)
     assert {row[1:] for row in samples[0]} == {(0, "a"), (1, "a")}
 
 
+@pytest.mark.parametrize(
+    "values", ["0D, 1D, 0.7D, 1.5D, double('NaN'), 1e99", "'0', '1', 'unsure', ''", "false, true, NULL"]
+)
+def test_labels_other_than_0_and_1_are_ignored_whatever_their_type(spark, values):
+    labels = spark.sql(f"SELECT posexplode(array({values})) AS (doc_id, y)")
+    sample = labelled_sample(docs_of(spark, list("abcdef")), labels, "y", 10, "doc_id", "text")
+    assert rows_of(sample, "label", "text") == [(0, "a"), (1, "b")]
+
+
 def test_quality_is_learned_for_held_out_texts(spark, tmp_path):
     spoil = [str, str, str, str.upper, lambda text: text.replace(" ", " | "), lambda text: text[:30] * 20]
     texts = [spoil[n % 6](prose(n, 20 + n % 70)) for n in range(420)]
