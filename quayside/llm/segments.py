@@ -11,9 +11,9 @@ import pyarrow.compute as pc
 
 from quayside.llm.texts import Texts, as_lists, ranges, scramble
 
-_MAX_REMEMBERED = 1_000_000
+_MAX_REMEMBERED = 500_000
 _MAX_REMEMBERED_BYTES = 48
-_SLOT_BITS = 23
+_SLOT_BITS = 22
 _PLACE_FACTORS = np.random.default_rng(0).integers(2**64, size=_MAX_REMEMBERED_BYTES, dtype=np.uint64)
 
 
