@@ -8,14 +8,14 @@ without the entity. Terms above a threshold are masked wherever they occur, with
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.frames import map_slices, row_key, text_function, text_of, unused_name, with_fields
@@ -27,6 +27,8 @@ from quayside.operators.pinning import Pinned, checkpoint, pin
 PROTECTED, GENERALISED, REMOVED = "protected", "generalised", "removed"
 
 _RESULT = "pii_spans array<struct<kind: string, start: bigint, end: bigint>>, sanitised_text string"
+# Widens a bound, so that rounding cannot rule out a term that lies exactly on it.
+_ROUNDING_MARGIN = 1 + 1e-9
 
 
 def _term_mentions(terms: Words, kinds: Mapping[str, str]) -> Iterable[tuple[int, Mention]]:
@@ -56,21 +58,49 @@ def _keyed_terms(batch: pa.RecordBatch) -> dict:
     return {"key": batch["key"].take(text_nos), "term": vocabulary.take(codes)}
 
 
+def _term_sets(terms: Words) -> list[set[str]]:
+    vocabulary, codes = terms.lower_vocabulary
+    spelled = vocabulary.to_numpy(zero_copy_only=False)[codes]
+    return [set(spelled[low:high]) for low, high in pairwise(terms.bounds)]
+
+
+def _each_term(*columns: str) -> Column:
+    return F.explode(F.split(F.concat_ws(" ", *columns), " ")).alias("term")
+
+
+def _entity_counts(sightings: DataFrame, merge_alike: bool) -> DataFrame:
+    """Each ``entity`` with its ``n_entity`` or, if ``merge_alike``, one of all that are in the very same documents."""
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "doc_no")) for seed in range(2)))
+    entities = sightings.groupBy("entity").agg(F.count("*").alias("n_entity"), fingerprint.alias("documents"))
+    if merge_alike:
+        entities = entities.groupBy("n_entity", "documents").agg(F.min("entity").alias("entity"))
+    return entities.select("entity", "n_entity")
+
+
+def _context_term_counts(texts: DataFrame, contexts: DataFrame) -> DataFrame:
+    """Each ``term`` of the contexts with its ``n_term`` over all texts, unless it is only ever part of an entity."""
+    everywhere = map_slices(texts, _term_counts, "term string, n bigint")
+    outer = contexts.select(_each_term("outer_terms"), F.lit(0).alias("n_inner"))
+    inner = contexts.select(_each_term("inner_terms"), F.lit(1).alias("n_inner"))
+    terms = everywhere.unionByName(outer.union(inner), allowMissingColumns=True).groupBy("term")
+    terms = terms.agg(F.sum("n").alias("n_term"), F.sum("n_inner").alias("n_inner"))
+    return terms.where("n_inner IS NOT NULL AND n_inner < n_term").drop("n_inner")
+
+
 @dataclass(frozen=True)
 class Sanitiser:
     """Masks protected entities, which are all identifiers and the ``protected_terms``, and what discloses them.
 
-    Terms are runs of letters and digits, in lower case. One occurs with an entity if it stands within
-    ``context_terms`` of it. From a disclosure of ``generalise_from`` it is replaced by its ``broader_terms`` entry
+    Terms are runs of letters and digits, in lower case. One occurs with an entity if it stands anywhere in the
+    same document. From a disclosure of ``generalise_from`` it is replaced by its ``broader_terms`` entry
     or by its class (number, name or term), and from ``remove_from`` by nothing.
 
-    One sighting is enough by default, since a name that the corpus has only once, beside an address, is the
-    commonest leak. A higher ``min_contexts`` asks for that many different surroundings, and spares rare words.
+    One sighting is enough by default, since a name that the corpus has only once, in a text with an address, is the
+    commonest leak. A higher ``min_contexts`` asks for that many texts with different terms, and spares rare words.
     """
 
     protected_terms: Sequence[str] = ()
     broader_terms: Mapping[str, str] = field(default_factory=dict)
-    context_terms: int = 5
     min_contexts: int = 1
     generalise_from: float = 0.97
     remove_from: float = 1.0
@@ -80,21 +110,7 @@ class Sanitiser:
 
         An entity that is in every document carries no information, so nothing discloses it.
         """
-        texts, n_docs = docs.select(text_of(text_col).alias("text")), docs.count()
-        contexts = map_slices(texts, self._contexts, "entity string, terms array<string>")
-        contexts = checkpoint(contexts.groupBy("entity", "terms").count())
-        pairs = contexts.select("entity", F.explode("terms").alias("term"), "count").groupBy("entity", "term")
-        pairs = pairs.agg(F.sum("count").alias("n_both"), F.count("*").alias("n_contexts"))
-        pairs = checkpoint(pairs.where(F.col("n_contexts") >= self.min_contexts))
-
-        entities = contexts.groupBy("entity").agg(F.sum("count").alias("n_entity"), F.count("*").alias("n_contexts"))
-        entities = entities.where(F.col("n_contexts") >= self.min_contexts).drop("n_contexts")
-        terms = map_slices(texts, _term_counts, "term string, n bigint").groupBy("term").agg(F.sum("n").alias("n_term"))
-        terms = terms.join(pairs.select("term").distinct(), "term")
-
-        withheld = F.try_divide(F.log(F.col("n_term") / F.col("n_both")), F.log(n_docs / F.col("n_entity")))
-        counted = lookup(lookup(pairs, entities, "entity"), terms, "term")
-        return counted.withColumn("disclosure", F.zeroifnull(1 - withheld))
+        return self._disclosures(docs, text_col)
 
     def sanitise(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Add ``pii_spans``, in code points and in order of their starts, and the ``sanitised_text``.
@@ -103,7 +119,8 @@ class Sanitiser:
         empty. Repeated rows each count as a document and get the same result; ids play no part in it.
         """
         spark = docs.sparkSession
-        worst = self.disclosures(docs, text_col).groupBy("term").agg(F.max("disclosure").alias("disclosure"))
+        pairs = self._disclosures(docs, text_col, self.generalise_from, merge_alike=True)
+        worst = pairs.groupBy("term").agg(F.max("disclosure").alias("disclosure"))
         kind = F.when(F.col("disclosure") >= self.remove_from, REMOVED).otherwise(GENERALISED)
         risky = pin(worst.where(F.col("disclosure") >= self.generalise_from).select("term", kind.alias("kind")))
         if not risky.can_broadcast:
@@ -111,6 +128,34 @@ class Sanitiser:
         kinds = spark.sparkContext.broadcast(dict(risky.rows.collect()))
         return with_fields(docs, text_function(spark, lambda texts: self._mask(texts, kinds.value), _RESULT)(text_col))
 
+    def _disclosures(self, docs: DataFrame, text_col: str, least: float = 0, merge_alike: bool = False) -> DataFrame:
+        """The :meth:`disclosures`, less pairs whose term is too frequent to reach the disclosure ``least``.
+
+        As ``n_both <= n_entity``, that takes ``n_term <= n_entity * (n_docs / n_entity) ** (1 - least)``, which for
+        0 holds of every term. Entities that are in the very same documents give each term the same disclosure. With
+        ``merge_alike`` one stands for all, so that a directory does not pair each of its names with each address.
+        """
+        texts, n_docs = docs.select(text_of(text_col).alias("text")), docs.count()
+        contexts = map_slices(texts, self._contexts, "entities array<string>, outer_terms string, inner_terms string")
+        contexts = checkpoint(contexts.withColumn("doc_no", F.monotonically_increasing_id()))
+        sightings = contexts.select("doc_no", F.md5("outer_terms").alias("wording"), "entities")
+        sightings = sightings.select("doc_no", "wording", F.explode("entities").alias("entity"))
+        sightings = pin(lookup(sightings, _entity_counts(sightings, merge_alike), "entity"))
+
+        max_n_term = F.col("n_entity") * (n_docs / F.col("n_entity")) ** (1 - least) * _ROUNDING_MARGIN
+        loosest = sightings.rows.agg(F.max(max_n_term)).first()[0] or 0
+        terms = _context_term_counts(texts, contexts).where(F.col("n_term") <= loosest)
+        candidates = lookup(contexts.select("doc_no", _each_term("outer_terms", "inner_terms")), terms, "term")
+
+        pairs = candidates.join(sightings.join_side, "doc_no").where(F.col("n_term") <= max_n_term)
+        pairs = pairs.groupBy("term", "entity", "n_entity", "n_term")
+        pairs = pairs.agg(F.count("*").alias("n_both"), F.count_distinct("wording").alias("n_contexts"))
+        pairs = pairs.where(F.col("n_contexts") >= self.min_contexts)
+
+        withheld = F.try_divide(F.log(F.col("n_term") / F.col("n_both")), F.log(n_docs / F.col("n_entity")))
+        counted = pairs.select("term", "entity", "n_both", "n_contexts", "n_entity", "n_term")
+        return counted.withColumn("disclosure", F.zeroifnull(1 - withheld))
+
     def _sanitise_by_join(self, docs: DataFrame, risky: Pinned, id_col: str, text_col: str) -> DataFrame:
         """Give each document just its own risky terms, where there are too many to give all to every task."""
         key, name = row_key(id_col, text_col).alias("key"), unused_name(docs, "_risky")
@@ -139,24 +184,19 @@ class Sanitiser:
         return texts, [sorted(mentions, key=lambda mention: mention.start) for mentions in merged]
 
     def _contexts(self, batch: pa.RecordBatch) -> dict:
-        """One row for each entity in each text, with the different terms around its mentions."""
+        """One row for each text with entities: those, its terms outside their mentions, and its other terms.
+
+        Terms are joined by spaces, which takes less room than a list.
+        """
         texts, mentions = self._mentions(batch["text"], {})
         affected = [text_no for text_no, found in enumerate(mentions) if found]
         terms = Texts.of(batch["text"].take(pa.array(affected, pa.int64()))).terms()
-        starts, ends = _places(terms.texts, [mentions[text_no] for text_no in affected])
-        terms = terms.outside(starts, ends)
-        following = iter(np.searchsorted(terms.starts, starts).tolist())
-
-        around = defaultdict(list)
-        for text_no, low, high in zip(affected, terms.bounds.tolist(), terms.bounds[1:].tolist()):
-            for mention, middle in zip(mentions[text_no], following):
-                near = range(max(middle - self.context_terms, low), min(middle + self.context_terms, high))
-                around[text_no, entity_name(texts[text_no], mention)] += near
-        numbers = pa.array(around.values(), pa.list_(pa.int64()))
-        spelled = as_lists(numbers.offsets, pc.utf8_lower(terms.spellings.take(numbers.values).cast(pa.string())))
+        outer = _term_sets(terms.outside(*_places(terms.texts, [mentions[text_no] for text_no in affected])))
+        entities = [sorted({entity_name(texts[no], mention) for mention in mentions[no]}) for no in affected]
         return {
-            "entity": pa.array([entity for _, entity in around], pa.string()),
-            "terms": pa.array([sorted(set(context)) for context in spelled.to_pylist()], pa.list_(pa.string())),
+            "entities": pa.array(entities, pa.list_(pa.string())),
+            "outer_terms": pa.array([" ".join(sorted(own)) for own in outer], pa.string()),
+            "inner_terms": pa.array(map(" ".join, map(set.difference, _term_sets(terms), outer)), pa.string()),
         }
 
     def _mask(self, strings: pa.Array, risky: Mapping[str, str]) -> pa.Array:

@@ -1,8 +1,10 @@
 """Identifiers and the terms that disclose them. All names, addresses and numbers are made up."""
 
 import math
+import random
 import re
 import time
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -13,7 +15,7 @@ from quayside.llm.pii import Sanitiser
 from tests.llm.support import ODD_TEXTS, docs_of, in_order, prose
 
 FRAGMENTS = ["a", "b.c", "@", "@x.y", ".", "-", " ", "+", "(", "é", "1", "0255", "256", "1.2", "4242 4242", "42424242"]
-CAUTIOUS = Sanitiser(context_terms=10, min_contexts=2)
+CAUTIOUS = Sanitiser(min_contexts=2)
 
 
 def digits_of(match):
@@ -86,7 +88,7 @@ def test_disclosing_terms_are_masked_everywhere_and_clean_texts_left_alone(reque
 def test_by_default_a_name_that_stands_once_beside_an_address_is_removed(spark):
     texts = ["Rare words, then write a note to Ysolde at y@example.org", *["then write a note to us at home"] * 9]
     found = in_order(Sanitiser().sanitise(docs_of(spark, texts)), "sanitised_text")
-    assert found == ["Rare words, then write a note to  at [email]", *texts[1:]]
+    assert found == [" , then write a note to  at [email]", *texts[1:]]
 
 
 def test_a_named_condition_is_protected_with_the_drug_that_gives_it_away(spark):
@@ -94,3 +96,49 @@ def test_a_named_condition_is_protected_with_the_drug_that_gives_it_away(spark):
     sanitiser = Sanitiser(["glimpox"], {"zorvatin": "medicine"}, min_contexts=2, generalise_from=0.9, remove_from=2)
     found = in_order(sanitiser.sanitise(docs_of(spark, texts)), "sanitised_text")
     assert found[8:11] == [f"{prose(8, 2)} [protected] [term] medicine", "took medicine", "0"]
+
+
+def test_a_name_is_removed_however_far_it_stands_from_its_address(spark):
+    body = prose(0, 200)
+    texts = [f"Dear Ysolde {body} y@example.org", *[f"Dear {body}"] * 9]
+    found = in_order(Sanitiser().sanitise(docs_of(spark, texts)), "sanitised_text")
+    assert found == [f"Dear  {body} [email]", *texts[1:]]
+
+
+def test_a_name_counts_with_its_address_whether_near_it_far_from_it_or_part_of_it(spark):
+    body, address = prose(0, 30), "quillon@example.org"
+    texts = [*[f"Quillon {address}"] * 8, *[f"Quillon {body} {address}"] * 3, address, *[body] * 20]
+    (found,) = Sanitiser().disclosures(docs_of(spark, texts)).where("term = 'quillon'").collect()
+    assert (found.n_both, found.n_term, found.n_entity, found.disclosure) == (12, 12, 12, 1)
+
+
+@pytest.mark.parametrize(("session", "threshold"), [("spark", 0.97), ("spark", 1.0), ("strained_spark", 0.7)])
+def test_masked_terms_are_those_that_scoring_every_pair_gives(request, session, threshold):
+    choose, texts = random.Random(1), []
+    for _ in range(300):
+        people = [int(choose.expovariate(0.2)) for _ in range(choose.randrange(3))]
+        words = [f"w{int(choose.expovariate(0.01))}" for _ in range(20)] + ["all@example.org"]
+        words += [f"p{n}@example.{end}" for n in people if choose.random() < 0.95 for end in ("org", "net")]
+        words += [f"p{n}" for n in people if choose.random() < 0.7]
+        texts.append(" ".join(choose.sample(words, len(words))))
+
+    terms = [set(re.findall(r"\w+", text)) for text in texts]
+    entities = [set(re.findall(r"p\d+@\S+", text)) for text in texts]
+    counts = Counter(item for found in terms + entities for item in found)
+    pairs = Counter((term, entity) for own, held in zip(terms, entities) for term in own for entity in held)
+    risky = {
+        term
+        for (term, entity), n_both in pairs.items()
+        if 1 - math.log(counts[term] / n_both) / math.log(len(texts) / counts[entity]) >= threshold
+    }
+    result = Sanitiser(generalise_from=threshold).sanitise(docs_of(request.getfixturevalue(session), texts))
+    assert risky
+    for text, spans in zip(texts, in_order(result, "pii_spans"), strict=True):
+        assert [text[start:end] for _, start, end in spans] == [w for w in text.split() if "@" in w or w in risky]
+
+
+def test_a_long_directory_loses_all_its_names_without_pairing_each_with_each_address(spark):
+    names, addresses = (" ".join(map(form.format, range(20_000))) for form in ("name{}", "box{}@example.org"))
+    texts = [f"{title} {names} {addresses}" for title in ("staff", "list")] + ["staff list"] * 8
+    found = in_order(Sanitiser().sanitise(docs_of(spark, texts)), "sanitised_text")
+    assert [set(text.split()) for text in found[:3]] == [{"staff", "[email]"}, {"list", "[email]"}, {"staff", "list"}]
