@@ -52,8 +52,9 @@ class KeyedTable:
             self.fold()
 
     def fold(self) -> None:
-        """Rewrite the catalog's table with all batches that have been added."""
-        self.lake.replace(self.read(), self.name)
+        """Rewrite the catalog's table with all batches that have been added, unless it has them all already."""
+        if self._n_batches():
+            self.lake.replace(self.read(), self.name)
 
     def merge(self, staged: DataFrame) -> DataFrame:
         """Upsert the staged rows that have a key and a time straight into the catalog's table, and return that."""

@@ -22,3 +22,8 @@ class StreamingUpsert(Consumer):
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.append(self.table.rejected(batch), batch_id)
         self.table.add(batch)
+
+    def run(self, stream: DataFrame, poll_seconds: float | None = None) -> None:
+        """As :meth:`Consumer.run`. On return the catalog's table has every batch, also those of an interrupted run."""
+        super().run(stream, poll_seconds)
+        self.table.fold()

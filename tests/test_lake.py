@@ -10,6 +10,8 @@ from quayside.sinks.catalog_lake import open_lake
 from quayside.sinks.keyed_table import KeyedTable
 from quayside.sinks.lake import Lake, TableExistsError
 from quayside.sinks.register import Register
+from quayside.sources.queue import FolderQueue
+from quayside.streaming.upserts import StreamingUpsert
 from tests.support.builders import fail_once, frame, local_path, parquet_files, put_file, rows_of
 
 
@@ -205,6 +207,27 @@ def test_small_batches_are_seen_at_once_but_rewrite_the_table_only_when_due(spar
     assert (lake.table("a.t").count(), lake.table("a.t").where("text = 'v3'").count()) == (50_000, 1)
 
 
+@pytest.mark.parametrize("is_interrupted", [False, True])
+def test_a_drained_stream_leaves_all_its_changes_in_the_catalog_table(spark, lake, monkeypatch, is_interrupted):
+    lake.publish(spark.range(50_000).selectExpr("id", "0 AS at", "md5(string(id)) AS text"), "a.t")
+    changes = [(-1, 1, "new", 1), (7, 1, "changed", 2)]
+    staged = frame(spark, changes, "id BIGINT, at INT, text STRING, row_id BIGINT")
+    consumer = StreamingUpsert(KeyedTable(lake, "a.t", key="id", changed_at="at"), staged.schema)
+    queue = FolderQueue(spark, lake.path("queue"), staged.schema)
+    queue.send(staged)
+    if is_interrupted:
+        fail_once(monkeypatch, lake, "replace")
+        with pytest.raises(InterruptedError):
+            consumer.run(queue.stream())
+    consumer.run(queue.stream())
+    published = spark.sql(f"SELECT * FROM {lake.sql_name('a.t')}")
+    assert (published.count(), rows_of(published.where("at = 1"))) == (50_001, changes)
+
+    files = parquet_files(lake, "a")
+    consumer.run(queue.stream())
+    assert parquet_files(lake, "a") == files
+
+
 def test_running_table_counts_each_batch_once_across_snapshots(spark, lake):
     log = BatchLog(spark, lake.path("totals"), "key STRING, n BIGINT")
     table = RunningTable(log, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), snapshot_every=2)
