@@ -5,25 +5,47 @@ quotes, a header and ISO dates, which every other job can load as they are.
 
 No line is dropped unless it reads like a title. Leading lines that form a table of their own make the file ragged.
 A delimiter with a space after it may be mere punctuation, and counts for less than a tight one.
+
+What runs for every line or cell is kept short and clear of lambdas. Spark interprets a lambda, and the JVM does not
+compile a generated method of more than 8,000 bytes. Either makes a pass several times slower.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions import csv_text, spelling
 from quayside.functions.evaluation import evaluate_once
-from quayside.operators.blocks import join_files
+from quayside.operators.blocks import is_in_blocks, join_files
 from quayside.operators.pinning import Pinned, pin
+from quayside.operators.thinning import telling_lines
 
 # Texts that stand for null in a column whose other values have a type.
 NULL_MARKERS = ["NULL", "null", "NA", "N/A", "\\N"]
 # Leading lines are no titles if any is data, or if a lone word and more text could be a header and its values.
 _LOOKS_LIKE_A_TABLE = "bool_or(kind = 'data') OR bool_or(kind = 'word') AND count_if(kind <> 'mark') > 1"
 
+# These patterns mean the same to Java and to RE2. There is no year zero.
+_MONTH = "0[1-9]|1[0-2]"
+_YEAR = r"[1-9]\d\d\d|0[1-9]\d\d|00[1-9]\d|000[1-9]"
+_FOURS = "(?:0[48]|[2468][048]|[13579][26])"
+_MINUTES, _SECONDS = r"[ T](?:[01]\d|2[0-3]):[0-5]\d", r":[0-5]\d(?:\.\d{1,6})?"
+_INTEGER = r"-?(?:0|[1-9]\d{0,14})"
+_BOOLEAN, _NULL = "(?i:true|false)", "|".join(map(re.escape, ["", *NULL_MARKERS]))
+# The days, months and years that together make the dates which exist.
+_CALENDAR = [
+    (r"0[1-9]|1\d|2[0-8]", _MONTH, _YEAR),
+    ("29|30", "0[13-9]|1[0-2]", _YEAR),
+    ("31", "0[13578]|1[02]", _YEAR),
+    ("29", "02", rf"\d\d{_FOURS}|{_FOURS}00"),
+]
+
 
 @dataclass(frozen=True)
 class _Quoting:
@@ -33,67 +55,86 @@ class _Quoting:
     escape: str
 
     @property
-    def _quoted_field(self) -> str:
+    def _after_opening(self) -> str:
         q = self.quote
         content = f"[^{q}]+|{q}{q}" if self.escape == q else rf"[^{q}\\]+|\\(?s:.)"
-        return f"{q}(?:{content})*+{q}"
-
-    def outside_quotes(self, line: Column) -> Column:
-        """The line less its quoted fields; null if it holds no quote at all."""
-        edge = f"[^{''.join(csv_text.DELIMITERS.values())}]"
-        unquoted = F.regexp_replace(line, f"(?={self.quote})(?<!{edge}){self._quoted_field}(?!{edge})", "")
-        return F.when(line.contains(self.quote), unquoted)
+        return f"(?:{content})*+{q}"
 
-    def values(self, line: Column, delimiter: Column) -> Column:
-        """The values of the line's fields. A quote that does not enclose a whole field is an ordinary character."""
-        template = f"({self._quoted_field}(?=@)|[^@]*+)@"
-        pattern = F.replace(F.lit(template), F.lit("@"), F.concat(F.lit("\\"), delimiter))
-        escaped = f"{self.quote}({self.quote})" if self.escape == self.quote else r"\\((?s:.))"
+    @property
+    def any_field(self) -> str:
+        """The pattern of a field, with ``@`` for the delimiter. A quote that does not enclose it all is ordinary."""
+        return f"{self.quote}{self._after_opening}|[^@]*+"
 
-        def value(token: Column) -> Column:
-            inner = F.regexp_replace(F.substring(token, 2, F.length(token) - 2), escaped, "$1")
-            is_quoted = token.startswith(self.quote) & spelling.spelled(token, self._quoted_field)
-            return F.when(is_quoted, inner).otherwise(token)
+    def outside_quotes(self, line: Column) -> Column:
+        """The line less its quoted fields."""
+        q, edge = self.quote, f"[^{''.join(csv_text.DELIMITERS.values())}]"
+        unquoted = F.regexp_replace(line, f"{q}(?<!{edge}{q}){self._after_opening}(?!{edge})", "")
+        return F.when(line.contains(q), unquoted).otherwise(line)
 
-        return F.transform(F.regexp_extract_all(F.concat(line, delimiter), pattern), value)
+    def unquoted(self, token: Column) -> Column:
+        """The value of a quoted field; null for any other."""
+        q, inner = self.quote, F.substring(token, 2, F.length(token) - 2)
+        if self.escape == q:
+            value = F.replace(inner, F.lit(q + q), F.lit(q))
+        else:
+            value = F.when(token.contains(self.escape), F.regexp_replace(inner, r"\\((?s:.))", "$1")).otherwise(inner)
+        return F.when(spelling.spelled(token, q + self._after_opening), value)
 
 
 @dataclass(frozen=True)
 class _Format:
-    """A local spelling of values, and the regular-expression rewrite that gives the standard one."""
+    """A local spelling: the pattern of its ``valid`` values, and the rewrite that gives the standard spelling."""
 
     name: str
-    sql_type: str
+    valid: str
     pattern: str
     replacement: str
 
     def standardised(self, text: Column) -> Column:
         rewritten = F.regexp_replace(text, rf"\A{self.pattern}", self.replacement)
-        return F.regexp_replace(rewritten, r"[ T][0-9]{2}:[0-9]{2}\z", "$0:00")
+        with_seconds = F.regexp_replace(rewritten, r"[ T][0-9]{2}:[0-9]{2}\z", "$0:00")
+        return F.when(text.contains(":"), with_seconds).otherwise(rewritten)
 
-    def fits(self, text: Column) -> Column:
-        is_valid = spelling.cast_if_fits(self.standardised(text), self.sql_type).isNotNull()
-        return text.rlike(rf"\A{self.pattern}") & is_valid
+
+def _dates(layout: str, time: str = f"(?:{_MINUTES}(?:{_SECONDS})?)?", calendar: list[tuple] = _CALENDAR) -> str:
+    """The pattern of the calendar's dates in a layout of ``{d}``, ``{m}`` and ``{y}``, followed by ``time``."""
+    dates = (layout.format(d=f"(?:{d})", m=f"(?:{m})", y=f"(?:{y})") for d, m, y in calendar)
+    return f"(?:{'|'.join(dates)}){time}"
 
 
 # Candidates in the order in which ties are settled. A date may be followed by a time, with or without seconds.
 _QUOTINGS = [_Quoting('"', '"'), _Quoting('"', "\\"), _Quoting("'", "'"), _Quoting("'", "\\")]
 _FORMATS = [
-    _Format("yyyy-MM-dd HH:mm", "timestamp_ntz", "([0-9]{4})-([0-9]{2})-([0-9]{2})", "$0"),
-    _Format("yyyy/MM/dd", "timestamp_ntz", "([0-9]{4})/([0-9]{2})/([0-9]{2})", "$1-$2-$3"),
-    _Format("dd/MM/yyyy", "timestamp_ntz", "([0-9]{2})/([0-9]{2})/([0-9]{4})", "$3-$2-$1"),
-    _Format("MM/dd/yyyy", "timestamp_ntz", "([0-9]{2})/([0-9]{2})/([0-9]{4})", "$3-$1-$2"),
-    _Format("dd-MM-yyyy", "timestamp_ntz", "([0-9]{2})-([0-9]{2})-([0-9]{4})", "$3-$2-$1"),
-    _Format("MM-dd-yyyy", "timestamp_ntz", "([0-9]{2})-([0-9]{2})-([0-9]{4})", "$3-$1-$2"),
-    _Format("dd.MM.yyyy", "timestamp_ntz", r"([0-9]{2})\.([0-9]{2})\.([0-9]{4})", "$3-$2-$1"),
-    _Format("decimal comma", "double", r"(-?[0-9]++),([0-9]++)\z", "$1.$2"),
+    _Format("yyyy-MM-dd HH:mm", _dates("{y}-{m}-{d}"), "([0-9]{4})-([0-9]{2})-([0-9]{2})", "$0"),
+    _Format("yyyy/MM/dd", _dates("{y}/{m}/{d}"), "([0-9]{4})/([0-9]{2})/([0-9]{2})", "$1-$2-$3"),
+    _Format("dd/MM/yyyy", _dates("{d}/{m}/{y}"), "([0-9]{2})/([0-9]{2})/([0-9]{4})", "$3-$2-$1"),
+    _Format("MM/dd/yyyy", _dates("{m}/{d}/{y}"), "([0-9]{2})/([0-9]{2})/([0-9]{4})", "$3-$1-$2"),
+    _Format("dd-MM-yyyy", _dates("{d}-{m}-{y}"), "([0-9]{2})-([0-9]{2})-([0-9]{4})", "$3-$2-$1"),
+    _Format("MM-dd-yyyy", _dates("{m}-{d}-{y}"), "([0-9]{2})-([0-9]{2})-([0-9]{4})", "$3-$1-$2"),
+    _Format("dd.MM.yyyy", _dates(r"{d}\.{m}\.{y}"), r"([0-9]{2})\.([0-9]{2})\.([0-9]{4})", "$3-$2-$1"),
+    _Format("decimal comma", rf"{_INTEGER},\d+", r"(-?[0-9]++),([0-9]++)\z", "$1.$2"),
 ]
 
 # A value's format mask has the bits of the standard types below ``string``, then one for each of the formats.
 _FORMAT_NAMES = [*list(spelling.TYPE_BITS)[:-1], *(local.name for local in _FORMATS)]
+_N_STANDARD_FORMATS = len(_FORMAT_NAMES) - len(_FORMATS)
 _FORMAT_BITS = {name: 1 << index for index, name in enumerate(_FORMAT_NAMES)}
 _ANY_FORMAT = sum(_FORMAT_BITS.values())
 
+# What does not match this fits no format, not even once its backslash escapes are undone.
+_MAY_BE_TYPED = rf"""{_NULL}|{_BOOLEAN}|-?(?:0|[1-9]\d{{0,18}})(?:[.,]\d+)?(?:[eE][+-]?\d+)?"""
+_MAY_BE_TYPED += r"""|\d\d(?:\d\d)?[-/.]\d\d[-/.][\d T:.]+|[^"']*\\[^"']*"""
+# Values whose first match among these is the same have the same format mask, under any quoting.
+_ALIKE = [
+    _INTEGER,
+    rf"{_INTEGER}\.\d+",
+    _dates("{y}-{m}-{d}", _MINUTES + _SECONDS),
+    _dates("{y}-{m}-{d}", ""),
+    _BOOLEAN,
+    *(_dates(layout, calendar=[(_MONTH, _MONTH, _YEAR)]) for layout in ("{d}/{m}/{y}", "{d}-{m}-{y}")),
+    *(local.valid for local in _FORMATS),
+]
+
 
 def _choose(index: Column, options: list[Column]) -> Column:
     return F.coalesce(*(F.when(index == number, option) for number, option in enumerate(options)))
@@ -105,21 +146,34 @@ def _lines(records: DataFrame) -> DataFrame:
     return evaluate_once(records.where(line != ""), text=text).drop("line")
 
 
-def _with_shapes(lines: DataFrame) -> DataFrame:
-    """Add ``shapes``: under each quoting, the line's ``delimiters`` and whether any field ``is_quoted``."""
-
-    def counted(text: Column) -> Column:
-        is_tight = text.rlike(f"[{''.join(csv_text.DELIMITERS.values())}](?! )")
-        return F.struct(csv_text.delimiter_counts(text).alias("counts"), is_tight.alias("is_tight"))
-
-    def shape(bare: Column) -> Column:
-        is_quoted = F.coalesce(bare != F.col("text"), F.lit(False))
-        delimiters = F.when(is_quoted, counted(bare)).otherwise(F.col("plain"))
-        return F.struct(delimiters.alias("delimiters"), is_quoted.alias("is_quoted"))
+def _count_shapes(lines: DataFrame) -> DataFrame:
+    """Per file, ``quoting`` and shape: the ``n_lines`` that have it, and their ``first_no`` and ``last_no``.
 
-    bare = {f"bare_{number}": quoting.outside_quotes(F.col("text")) for number, quoting in enumerate(_QUOTINGS)}
-    stripped = evaluate_once(lines, plain=counted(F.col("text")), **bare)
-    return stripped.withColumn("shapes", F.array(*(shape(F.col(name)) for name in bare)))
+    A shape is the ``counts`` of the delimiters outside quotes, and whether one ``is_tight`` and a field ``is_quoted``.
+    Most quotings leave the same of a line, and share the work of counting it.
+    """
+    text, bare = F.col("text"), F.col("bare")
+    readings = {f"bare_{number}": quoting.outside_quotes(text) for number, quoting in enumerate(_QUOTINGS)}
+    has_quotes = text.contains('"') | text.contains("'")
+    different = F.when(has_quotes, F.array_distinct(F.array(*readings))).otherwise(F.array(text))
+    quotings = sum(F.when(bare == F.col(name), 1 << number).otherwise(0) for number, name in enumerate(readings))
+    shape = [
+        *(
+            F.when(bare.contains(delimiter), csv_text.occurrences(bare, F.lit(delimiter))).otherwise(0).alias(name)
+            for name, delimiter in csv_text.DELIMITERS.items()
+        ),
+        bare.rlike(f"[{''.join(csv_text.DELIMITERS.values())}](?! )").alias("is_tight"),
+        (bare != text).alias("is_quoted"),
+    ]
+    return (
+        lines.withColumns(readings)
+        .withColumn("bare", F.explode(different))
+        .groupBy("object_id", quotings.alias("quotings"), *shape)
+        .agg(F.expr("count(1) AS n_lines"), F.expr("min(record_no) AS first_no"), F.expr("max(record_no) AS last_no"))
+        .withColumn("counts", F.array(*csv_text.DELIMITERS))
+        .withColumn("quoting", F.explode(F.lit(list(range(len(_QUOTINGS))))))
+        .where("bit_get(quotings, quoting) = 1")
+    )
 
 
 def _vote_on_structure(lines: DataFrame) -> DataFrame:
@@ -131,15 +185,12 @@ def _vote_on_structure(lines: DataFrame) -> DataFrame:
     """
     table_start = F.expr("IF(is_tight AND last_no > first_no, first_no, NULL)")
     votes = (
-        _with_shapes(lines)
-        .groupBy("object_id", "shapes")
-        .agg(F.expr("count(1) AS n_lines"), F.expr("min(record_no) AS first_no"), F.expr("max(record_no) AS last_no"))
-        .selectExpr("object_id", "n_lines", "first_no", "last_no", "posexplode(shapes) AS (quoting, shape)")
-        .selectExpr("*", "shape.delimiters.is_tight", "posexplode(shape.delimiters.counts) AS (candidate, n)")
+        _count_shapes(lines)
+        .selectExpr("*", "posexplode(counts) AS (candidate, n)")
         .where("n > 0 OR NOT is_tight")
         .groupBy("object_id", "quoting", "candidate", F.expr("n + 1 AS n_columns"))
         .agg(
-            F.expr("sum(IF(shape.is_quoted, 2, 1) * n_lines) AS weight"),
+            F.expr("sum(IF(is_quoted, 2, 1) * n_lines) AS weight"),
             F.expr("bool_or(is_tight) AS is_tight"),
             F.expr("min(first_no) AS first_no"),
             F.expr("max(last_no) AS last_no"),
@@ -152,11 +203,12 @@ def _vote_on_structure(lines: DataFrame) -> DataFrame:
     best = f"""max_by(struct(quoting, candidate, n_columns, first_no),
                       struct({worth}, -quoting, n_columns > 1, -candidate, n_columns)) AS best"""
     delimiter = F.get(F.lit(list(csv_text.DELIMITERS.values())), F.col("best.candidate")).alias("delimiter")
+    quote = F.get(F.lit([quoting.quote for quoting in _QUOTINGS]), F.col("best.quoting")).alias("quote")
     first_no = F.expr("IF(best.n_columns = 1, file_start, best.first_no) AS first_no")
     return (
         votes.groupBy("object_id")
         .agg(F.expr(best), F.min("first_no").alias("file_start"))
-        .select("object_id", delimiter, "best.quoting", "best.n_columns", first_no)
+        .select("object_id", delimiter, "best.quoting", "best.n_columns", first_no, quote)
     )
 
 
@@ -172,16 +224,23 @@ def _leading_kind(text: Column, delimiter: Column) -> Column:
     )
 
 
-def _with_fields(lines: DataFrame, files: Pinned) -> DataFrame:
-    """Add to each line its file's columns and its ``fields``, which are null unless their number is right."""
-    text, delimiter = F.col("text"), F.col("delimiter")
-    quoted = _choose(F.col("quoting"), [quoting.values(text, delimiter) for quoting in _QUOTINGS])
-    fields = F.when(text.contains('"') | text.contains("'"), quoted).otherwise(
-        F.split(text, F.concat(F.lit("\\"), delimiter))
-    )
-    rows = evaluate_once(join_files(lines, files), _fields=fields)
-    is_regular = (F.size("_fields") == F.col("n_columns")) & ~text.startswith(csv_text.UNREADABLE)
-    return rows.withColumn("fields", F.when(is_regular, F.col("_fields")))
+def _tokens(text: Column) -> Column:
+    """The fields of a line under its file's ``delimiter``, ``quoting`` and ``quote``, still in their quotes."""
+    delimiter = F.col("delimiter")
+    escaped = F.concat(F.lit("\\"), delimiter)
+    template = F.get(F.lit([f"({quoting.any_field})@" for quoting in _QUOTINGS]), "quoting")
+    quoted = F.regexp_extract_all(F.concat(text, delimiter), F.replace(template, F.lit("@"), escaped))
+    return F.when(text.contains(F.col("quote")), quoted).otherwise(F.split(text, escaped))
+
+
+def _value(token: Column) -> Column:
+    """The value of one of the :func:`_tokens`."""
+    unquoted = _choose(F.col("quoting"), [quoting.unquoted(token) for quoting in _QUOTINGS])
+    return F.coalesce(F.when(token.startswith(F.col("quote")), unquoted), token)
+
+
+def _is_regular(text: Column, n_fields: Column) -> Column:
+    return (n_fields == F.col("n_columns")) & ~text.startswith(csv_text.UNREADABLE)
 
 
 def _format_mask(value: Column, standard_mask: Column) -> Column:
@@ -194,7 +253,7 @@ def _format_mask(value: Column, standard_mask: Column) -> Column:
         return F.when(standard_mask.bitwiseAND(bits(sql_type)) != 0, bits(local)).otherwise(0)
 
     typed_bits = standard_mask - spelling.TYPE_BITS["string"]
-    local_bits = sum(F.when(local.fits(value), bits(local.name)).otherwise(0) for local in _FORMATS)
+    local_bits = sum(F.when(spelling.spelled(value, local.valid), bits(local.name)).otherwise(0) for local in _FORMATS)
     return (
         F.when(value.isin("", *NULL_MARKERS), _ANY_FORMAT)
         .when(typed_bits != 0, typed_bits + also("decimal comma", "bigint") + also("yyyy-MM-dd HH:mm", "timestamp_ntz"))
@@ -209,17 +268,29 @@ def guess_dialects(records: DataFrame) -> Pinned:
     The lines before the first of the winning shape are titles, unless they look like data; the file then has none,
     and ``is_ragged``. That first line is a header unless it has typed values, each spelled like the rest of its column.
     """
-    lines = _lines(records)
+    lines, text = _lines(records), F.col("text")
     structures = pin(_vote_on_structure(lines))
-    cells = _with_fields(lines, structures).select(
+    is_leading = F.expr("(offset < 0) IS TRUE")
+    telling = telling_lines(
+        join_files(lines, structures).withColumn("offset", F.expr("record_no - first_no")),
+        keep=F.expr("(offset > 0) IS NOT TRUE") | text.startswith(csv_text.UNREADABLE),
+        tokens=F.when(text.contains(F.col("quote")), _tokens(text)),
+        may_be_typed=_MAY_BE_TYPED,
+        alike=_ALIKE,
+        carry=["offset", "quoting", "quote", "n_columns"],
+    )
+    cells = evaluate_once(telling, tokens=_tokens(text)).select(
         "object_id",
-        F.expr("record_no - first_no AS offset"),
-        F.when(F.expr("record_no < first_no"), _leading_kind(F.col("text"), F.col("delimiter"))).alias("kind"),
-        F.posexplode_outer(F.expr("IF(record_no < first_no, NULL, fields)")),
+        "quoting",
+        "quote",
+        "offset",
+        F.when(is_leading, _leading_kind(text, F.col("delimiter"))).alias("kind"),
+        F.posexplode_outer(F.when(~is_leading & _is_regular(text, F.size("tokens")), F.col("tokens"))),
     )
     columns = (
-        cells.withColumn("standard_mask", spelling.fit_mask("col"))
-        .withColumn("mask", _format_mask(F.col("col"), F.col("standard_mask")))
+        cells.withColumn("value", _value(F.col("col")))
+        .withColumn("standard_mask", spelling.fit_mask("value"))
+        .withColumn("mask", _format_mask(F.col("value"), F.col("standard_mask")))
         .groupBy("object_id", "pos")
         .agg(
             F.expr("count_if(offset < 0) AS n_title_lines"),
@@ -245,7 +316,6 @@ def guess_dialects(records: DataFrame) -> Pinned:
     return pin(
         structures.rows.join(files, "object_id").select(
             *structures.rows.columns,
-            F.get(F.lit([quoting.quote for quoting in _QUOTINGS]), "quoting").alias("quote"),
             F.get(F.lit([quoting.escape for quoting in _QUOTINGS]), "quoting").alias("escape"),
             "n_title_lines",
             "is_ragged",
@@ -261,24 +331,58 @@ def title_lines(records: DataFrame, dialects: Pinned) -> DataFrame:
     return titled.where("record_no < first_no AND line <> ''").select("object_id", "record_no", "line")
 
 
-def standardise(records: DataFrame, dialects: Pinned) -> DataFrame:
-    """The records as plain CSV. Titles go, a missing header is added, and a ragged record stays a broken one."""
+def _needs_only_commas(text: Column) -> Column:
+    """Whether a line is regular and has nothing to quote, unquote or blank out."""
+    delimiter = F.col("delimiter")
+    obstacles = [
+        *(text.contains(mark) for mark in (F.col("quote"), '"', "\r", "\n", *NULL_MARKERS)),
+        *((delimiter != other) & text.contains(other) for other in csv_text.DELIMITERS.values()),
+    ]
+    is_regular = _is_regular(text, csv_text.occurrences(text, delimiter) + 1)
+    return ~reduce(or_, obstacles) & F.is_valid_utf8(text) & is_regular
+
 
-    def standard_field(value: Column, format_name: Column) -> Column:
+@cache
+def _standard_line() -> Column:
+    """The ``text`` as plain CSV, given its file's dialect and the ``format_nos`` of its columns, 0 for strings."""
+    text, delimiter = F.col("text"), F.col("delimiter")
+    format_nos = F.expr("IF(has_header AND record_no = first_no, array_repeat(0L, n_columns), format_nos)")
+
+    def standard_field(value: Column, format_no: Column) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-        text = F.when(value.rlike(r'[",;|\t\r\n]'), quoted).otherwise(value)
-        field = F.when(format_name == "string", text).when(value.isin(NULL_MARKERS), "")
-        for local in _FORMATS:
-            field = field.when(format_name == local.name, local.standardised(value))
+        field = F.when(format_no == 0, F.when(value.rlike(r'[",;|\t\r\n]'), quoted).otherwise(value))
+        field = field.when((value >= min(NULL_MARKERS)) & value.isin(NULL_MARKERS), "")
+        field = field.when(format_no <= _N_STANDARD_FORMATS, value)
+        for number, local in enumerate(_FORMATS, _N_STANDARD_FORMATS + 1):
+            field = field.when(format_no == number, local.standardised(value))
         return field.otherwise(value)
 
-    formats = F.expr("IF(has_header AND record_no = first_no, array_repeat('string', n_columns), column_formats)")
-    is_usable = F.isnotnull("fields") & ~F.col("is_ragged")
-    line = F.when(is_usable, F.array_join(F.zip_with("fields", formats, standard_field), ",")).otherwise('"')
-    rewritten = evaluate_once(_with_fields(_lines(records), dialects).where("record_no >= first_no"), line=line)
-    added_headers = dialects.rows.where("NOT has_header").selectExpr(
-        "object_id", "first_no - 1", "repeat(',', n_columns - 1)"
+    def field_by_field(tokens: Column) -> Column:
+        values = F.when(text.contains(F.col("quote")), F.transform(tokens, _value)).otherwise(tokens)
+        fields = F.zip_with(values, format_nos, standard_field)
+        return F.when(_is_regular(text, F.size(tokens)), F.array_join(fields, ",")).otherwise('"')
+
+    with_commas = F.when(delimiter == ",", text).otherwise(F.replace(text, delimiter, F.lit(",")))
+    return (
+        F.when(F.col("is_ragged"), '"')
+        .when((F.array_max("format_nos") <= _N_STANDARD_FORMATS) & _needs_only_commas(text), with_commas)
+        .otherwise(F.transform(F.array(_tokens(text)), field_by_field)[0])
     )
+
+
+def standardise(records: DataFrame, dialects: Pinned) -> DataFrame:
+    """The records as plain CSV. Titles go, a missing header is added, and a ragged record stays a broken one."""
+
+    def with_format_nos(files: DataFrame) -> DataFrame:
+        numbers = F.transform("column_formats", lambda name: F.array_position(F.lit(_FORMAT_NAMES), name))
+        return files.withColumn("format_nos", numbers).drop("column_formats")
+
+    kept = join_files(_lines(records), dialects.narrowed(with_format_nos)).where("record_no >= first_no")
+    block = ["block_no"] if is_in_blocks(records) else []
+    header = F.expr("IF(NOT has_header AND record_no = first_no, repeat(',', n_columns - 1), NULL) AS header")
+    # The line has a projection of its own, because a generator that holds a lambda is interpreted as a whole.
+    rewritten = kept.select("object_id", "record_no", *block, _standard_line().alias("line"), header)
+    # An added header comes out of the first record, so that records in blocks need no second shuffle.
+    lines = rewritten.selectExpr("*", "posexplode(IF(header IS NULL, array(line), array(line, header)))")
     # A lone null must not become an empty line, which would mean nothing.
-    lines = rewritten.select("object_id", "record_no", "line").union(added_headers)
-    return lines.withColumn("line", F.expr("""IF(line = '', '""', line)"""))
+    return lines.selectExpr("object_id", "record_no - pos AS record_no", """IF(col = '', '""', col) AS line""", *block)

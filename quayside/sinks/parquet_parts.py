@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import ExitStack
 from itertools import chain, groupby, pairwise
@@ -19,6 +20,10 @@ from quayside.workers import TaskFolder
 ROWS_PER_GROUP = 100_000
 
 _BYTES_PER_GROUP = 64 * 1024 * 1024
+# In a part of fewer rows, dictionaries take time to build and save hardly any space.
+_MIN_DICTIONARY_ROWS = 256
+_BUFFER_BYTES = 64 * 1024
+_ZERO = pa.scalar(0, pa.int32())
 _ARROW_TYPES = {
     "boolean": pa.bool_(),
     "bigint": pa.int64(),
@@ -31,62 +36,102 @@ _SQL_TYPES = {arrow_type: sql_type for sql_type, arrow_type in _ARROW_TYPES.item
 
 
 def _typed(records: pa.Table, delimiter: str, schema: pa.Schema) -> pa.Table:
-    """The values of good records, each of which has a ``plain_line``, its ``quoted_fields`` or, if no data, neither."""
+    """The values of good records: first of those with a ``plain_line``, then of those with ``quoted_fields``."""
     plain, quoted = pc.split_pattern(records["plain_line"], delimiter), records["quoted_fields"]
-    cells = pa.chunked_array([*pc.list_flatten(plain).chunks, *pc.list_flatten(quoted).chunks], plain.type.value_type)
+    cells = pa.chunked_array([chunk.flatten() for chunk in (*plain.chunks, *quoted.chunks)], plain.type.value_type)
     cells = cells.combine_chunks()
-    is_empty = pc.binary_length(cells).fill_null(0).to_numpy() == 0
-    places = (np.arange(index, len(cells), len(schema)) for index in range(len(schema)))
-    texts = [cells.take(pa.array(column, mask=is_empty[column])) for column in places]
-    return pa.table(texts, names=schema.names).cast(schema)
+    # In a small file a call of Arrow costs more than its rows do, so a single one sorts all cells into their columns.
+    places = np.arange(len(cells)).reshape(-1, len(schema)).T.ravel()
+    texts = cells.take(pa.array(places, mask=pc.binary_length(cells).fill_null(_ZERO).to_numpy()[places] == 0))
+    n_rows = len(cells) // len(schema)
+    return pa.Table.from_arrays([texts.slice(index * n_rows, n_rows) for index in range(len(schema))], schema=schema)
 
 
 def _row_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Gather batches into tables of about one row group."""
     group, n_rows, n_bytes = [], 0, 0
     for batch in batches:
+        n_bytes += group[-1].nbytes if group else 0
         if group and (n_rows + len(batch) > ROWS_PER_GROUP or n_bytes > _BYTES_PER_GROUP):
             yield pa.Table.from_batches(group)
             group, n_rows, n_bytes = [], 0, 0
         group.append(batch)
-        n_rows, n_bytes = n_rows + len(batch), n_bytes + batch.nbytes
+        n_rows += len(batch)
     yield pa.Table.from_batches(group)
 
 
-def write_part(root: TaskFolder, target: dict, part_no: int, batches: Iterable[pa.RecordBatch]) -> None:
-    """Stream records into one Parquet file in each of the target's ``folders``.
+def _schema(target: dict) -> pa.Schema:
+    return pa.schema(zip(target["column_names"], map(_ARROW_TYPES.get, target["column_types"])))
 
-    A file gets its fixed name only when complete, so a task that runs twice leaves one copy of it.
-    """
-    schema = pa.schema(zip(target["column_names"], map(_ARROW_TYPES.get, target["column_types"])))
+
+def _store(root: TaskFolder, target: dict, part_no: int, first: pa.Table, more: Iterable[pa.Table] = ()) -> None:
+    """Write typed row groups as the part of :func:`write_part`."""
     file_system, base = root.connect()
     folders, unfinished = [f"{base}/{folder}" for folder in target["folders"]], f"_{unique_token()}"
+    # Parquet's own types say all that there is to say about these columns, so Arrow's schema is not stored again.
+    options = {"compression": "snappy", "store_schema": False, "use_dictionary": len(first) >= _MIN_DICTIONARY_ROWS}
     with ExitStack() as files:
         writers = []
         for folder in folders:
             file_system.create_dir(folder)
-            sink = files.enter_context(file_system.open_output_stream(f"{folder}/{unfinished}"))
-            writers.append(files.enter_context(pq.ParquetWriter(sink, schema, compression="snappy")))
-        for records in _row_groups(batches):
-            table = _typed(records, target["delimiter"], schema)
+            sink = files.enter_context(file_system.open_output_stream(f"{folder}/{unfinished}", None, _BUFFER_BYTES))
+            writers.append(files.enter_context(pq.ParquetWriter(sink, first.schema, **options)))
+        for table in chain([first], more):
             for writer in writers:
                 writer.write_table(table, ROWS_PER_GROUP)
     for folder in folders:
         file_system.move(f"{folder}/{unfinished}", f"{folder}/part-{part_no:05d}-{ord(target['delimiter'])}.parquet")
 
 
+def write_part(root: TaskFolder, target: dict, part_no: int, batches: Iterable[pa.RecordBatch]) -> None:
+    """Stream records into one Parquet file in each of the target's ``folders``.
+
+    A file gets its fixed name only when complete, so a task that runs twice leaves one copy of it.
+    """
+    schema = _schema(target)
+    tables = (_typed(records, target["delimiter"], schema) for records in _row_groups(batches))
+    _store(root, target, part_no, next(tables), tables)
+
+
+def _write_small_parts(root: TaskFolder, part_no: int, parts: Iterable[tuple[dict, pa.RecordBatch]]) -> None:
+    """Write parts that are given whole, each with its target. Those of the same layout are typed together."""
+    layouts = defaultdict(list)
+    for target, run in parts:
+        layouts[target["delimiter"], *target["column_types"]].append((target, run))
+    for alike in layouts.values():
+        targets, runs = zip(*alike)
+        records = pa.Table.from_batches(runs).combine_chunks()
+        table = _typed(records, targets[0]["delimiter"], _schema(targets[0]))
+        is_plain = records["plain_line"].is_valid().to_numpy()
+        is_quoted = pc.list_value_length(records["quoted_fields"]).to_numpy() > 0
+        owners = np.repeat(np.arange(len(runs)), list(map(len, runs)))
+        owners = np.concatenate([owners[is_plain], owners[is_quoted]])
+        table = table.take(np.argsort(owners, kind="stable"))
+        cuts = [0, *np.bincount(owners, minlength=len(runs)).cumsum()]
+        for target, (start, end) in zip(targets, pairwise(cuts)):
+            _store(root, target, part_no, table.slice(start, end - start).rename_columns(target["column_names"]))
+
+
 def write_parts(root: TaskFolder, targets: Mapping[int, str], part_no: int, batches: Iterator[pa.RecordBatch]) -> None:
     """Write a partition that is sorted by ``target_no``. A target's JSON is in ``targets`` or on its first row."""
 
-    def runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def target_no(run: pa.RecordBatch) -> int:
+        return run["target_no"][0].as_py()
+
+    def target(run: pa.RecordBatch) -> dict:
+        return json.loads(targets.get(target_no(run)) or run["target"][0].as_py())
+
+    def outer_runs(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+        """Write the targets that lie inside the batch, and return the records of those that may go on beyond it."""
         numbers = batch["target_no"].to_numpy()
         cuts = [0, *np.flatnonzero(numbers[1:] != numbers[:-1]) + 1, len(batch)]
-        return (batch.slice(start, end - start) for start, end in pairwise(cuts))
+        first, *others = (batch.slice(start, end - start) for start, end in pairwise(cuts))
+        _write_small_parts(root, part_no, ((target(run), run) for run in others[:-1]))
+        return [first, *others[-1:]]
 
-    for target_no, own in groupby(chain.from_iterable(map(runs, batches)), lambda run: run["target_no"][0].as_py()):
+    for _, own in groupby(chain.from_iterable(map(outer_runs, batches)), target_no):
         first = next(own)
-        target = json.loads(targets.get(target_no) or first["target"][0].as_py())
-        write_part(root, target, part_no, chain([first], own))
+        write_part(root, target(first), part_no, chain([first], own))
 
 
 def describe_folders(root: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

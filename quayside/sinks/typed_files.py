@@ -33,6 +33,8 @@ def write_typed_files(lake: Lake, records: DataFrame, files: DataFrame) -> Pinne
     that agree in folders, schema and delimiter may be given the same ``target_no``, and then share their parts.
     """
     if "target_no" not in files.columns:
+        # Small files of the same layout are typed together if their numbers are close.
+        files = files.sortWithinPartitions("delimiter", "column_types")
         files = files.withColumn("target_no", F.monotonically_increasing_id())
     target = F.to_json(F.struct("folders", "delimiter", "column_names", "column_types"))
     planned = pin(files.withColumn("target", target))
