bucket_backfill: stop scanning all records for every feed

Symptom: A back-fill read the whole record table again for each feed, and twice more to report the unsound files.
Evidence: With 2.0 million records in 14 feeds it made 18 full scans and read 39,370,819 rows in 113 stages.
Fix: One scan per 32 feeds deals the lines into scratch folders, without a shuffle or sort, and each table and the failure report read only their own.
Effect: at 1 GB of input CPU 1755 -> 1278 s, shuffle 2.18 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 9.41 -> 3.10 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4704 -> 4283 s, shuffle 13.41 -> 8.60 GB, spill 0.15 -> 0.15 GB, read 54.58 -> 18.64 GB, longest task 38 -> 30 s, peak JVM execution memory of a task 805 -> 738 MB; with hot keys, at 1 GB of input CPU 1744 -> 1173 s, shuffle 2.18 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 9.41 -> 3.10 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from quayside.functions import csv_text, names
 from quayside.operators import feeds
-from quayside.operators.csv_files import conversion_failures, read_headers, split_records
+from quayside.operators.blocks import join_files
+from quayside.operators.csv_files import DIALECT_COLUMNS, conversion_failures, read_headers, split_lines
 from quayside.operators.inference import infer_schemas, schema_columns
+from quayside.operators.joins import lookup
+from quayside.operators.parts import stored_in_parts
 from quayside.operators.pinning import Pinned, literal_rows, pin
 from quayside.sinks.lake import Lake, TableExistsError, refusal_reason
 from quayside.sinks.per_table import for_each_table
@@ -18,6 +21,9 @@ from quayside.sources.store import ObjectStore
 SOURCE_COLUMN = "_source_object_id"
 JOB = "backfill"
 
+# The table number of the files that go into no table.
+_UNSOUND = -1
+
 
 def backfill(lake: Lake, store: ObjectStore) -> DataFrame:
     """Publish one table per feed, named as the feed, and return each ``name`` with its ``status`` and ``failure``.
@@ -34,24 +40,40 @@ def backfill(lake: Lake, store: ObjectStore) -> DataFrame:
     sound = pin(sound.withColumn("column_names", names.lower_all(F.col("column_names"))))
 
     unsound = pin(deliveries.files.rows.join(sound.select("object_id").join_side, "object_id", "anti"))
-    failures = conversion_failures(unsound.rows, store.records(unsound))
-    failures.write.mode("append").parquet(lake.state_path(JOB, "unsound-files"))
 
     columns = feeds.merged_schemas(schema_columns(sound.rows, "feed"))
     listed = F.sort_array(F.collect_list(F.struct("column_name", "column_type")))
     tables = columns.groupBy("feed").agg(listed.alias("columns"))
+    tables = pin(tables.withColumn("table_no", F.monotonically_increasing_id()))
+
+    # Each table takes a job of its own. The lines are dealt out first, so that no job reads those of another feed.
+    routed = join_files(deliveries.records, _routes(sound, unsound, tables)).where("line <> ''")
+    table_nos = [_UNSOUND, *(table_no for (table_no,) in tables.rows.select("table_no").collect())]
     results = []
-    for_each_table(tables, lambda table: results.append({"name": table.feed} | _publish(lake, store, sound, table)))
+    with stored_in_parts(routed, "table_no", table_nos) as lines_of:
+        failures = conversion_failures(unsound.rows, lines_of(_UNSOUND).select("object_id", "record_no", "line"))
+        failures.write.mode("append").parquet(lake.state_path(JOB, "unsound-files"))
+
+        def load(table: Row) -> None:
+            results.append({"name": table.feed} | _publish(lake, lines_of(table.table_no), table))
+
+        for_each_table(tables.rows, load)
     outcomes = literal_rows(lake.spark, results, "name STRING, status STRING, failure STRING")
     outcomes.write.mode("append").parquet(lake.state_path(JOB, "outcomes"))
     return outcomes
 
 
-def _publish(lake: Lake, store: ObjectStore, sound: Pinned, table: Row) -> dict[str, str]:
-    files = sound.where(F.col("feed") == table.feed)
+def _routes(sound: Pinned, unsound: Pinned, tables: Pinned) -> DataFrame:
+    """Each file's ``table_no``; for a sound one also its dialect and the ``places`` of the table's columns in it."""
     # Names are matched once per file, and not once per record.
-    places = F.array(*(F.array_position("column_names", name).cast("int") - 1 for name, _ in table.columns))
-    rows = split_records(store.records(files), files.rows.withColumn("places", places), carry=["places"])
+    places = F.transform("columns.column_name", lambda name: F.array_position("column_names", name).cast("int") - 1)
+    loaded = lookup(sound.rows, tables, "feed").select("table_no", *DIALECT_COLUMNS, places.alias("places"))
+    left_out = unsound.rows.select("object_id").distinct().withColumn("table_no", F.lit(_UNSOUND))
+    return loaded.unionByName(left_out, allowMissingColumns=True)
+
+
+def _publish(lake: Lake, lines: DataFrame, table: Row) -> dict[str, str]:
+    rows = split_lines(lines.where("record_no > header_no"))
     typed = (
         csv_text.unquote(F.get("tokens", F.col("places")[index])).cast(sql_type).alias(name)
         for index, (name, sql_type) in enumerate(table.columns)

@@ -21,8 +21,8 @@ from quayside.sinks.lake import Lake
 from quayside.sources.file_store import FileStore
 from quayside.sources.store import records_of
 from quayside.sources.tables import read_table
-from quayside.storage import unique_token
 from tests.support.builders import frame, parquet_files, put_file, rows_of, store_of
+from tests.support.stages import stages_of
 
 
 def skewed_rows(spark, n_rows):
@@ -121,17 +121,7 @@ def test_a_few_wanted_objects_become_a_filter_of_the_scan(spark, sample_dir, cap
 
 def rows_shuffled(spark, run):
     """How many rows each stage of some work writes to a shuffle."""
-    context, group = spark.sparkContext, unique_token()
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        run()
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    # A busy application forgets skipped stages at once.
-    return [metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage)]
+    return [stage.shuffleWriteRecords() for stage in stages_of(spark, run)]
 
 
 @pytest.mark.parametrize(
