op8_substring_dedup: shuffle smaller rows for anchors and windows

Symptom: Removing repeated passages shuffled 6.74 times its input, half of it as rows of hashes.
Evidence: On 0.51 GB, anchors took 900 MB (22 bytes a row) and windows 861 MB (38 bytes a row); windows were sorted by hash before the shuffle, so their document columns did not compress.
Fix: Hash rows leave in document order with their changing columns side by side, repeated windows are dropped in each slice instead of by that sort, and anchors, which only pick candidates, keep 48 bits; windows keep all 96.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 669 -> 602 s, shuffle 4.02 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.21 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 268 -> 302 MB; at 6 GB of input CPU 4464 -> 3580 s, shuffle 43.92 -> 30.81 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 12.09 GB, longest task 27 -> 32 s, peak JVM execution memory of a task 705 -> 268 MB; with hot keys, at 0.6 GB of input CPU 350 -> 354 s, shuffle 1.40 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.36 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -33,6 +33,8 @@ COVERS = {
 
 # Shorter anchors would often repeat by chance, which is harmless but makes needless work.
 _MIN_ANCHOR_WORDS = 8
+# The same goes for their hashes. Among a trillion anchors, this width makes one in 280 seem to repeat.
+_ANCHOR_BITS = 48
 _DOCUMENT = ["id", "variant"]
 _RESULT = f"n_words bigint, n_removed bigint, kept_text string, removed_spans {SPANS}"
 
@@ -48,11 +50,21 @@ def _word_numbers(words: Words, positions: pa.ListArray) -> np.ndarray:
     return words.bounds[:-1].repeat(positions.value_lengths().fill_null(0)) + positions.flatten().to_numpy()
 
 
-def _places(batch: pa.RecordBatch, words: Words, numbers: np.ndarray) -> dict[str, np.ndarray]:
-    """The document and position of some words."""
+def _hashes(words: Words, starts: np.ndarray, n_words: int, seed: int, n_bits: int) -> np.ndarray:
+    """The leading bits of a hash of the words from each start. The others are zero, and take no room in a shuffle."""
+    return sequence_hashes(words.hashes(seed), starts, n_words).view(np.int64) & (-1 << (64 - n_bits))
+
+
+def _placed(content: str) -> str:
+    """The columns of :func:`_places`. Those that change from row to row stand together, which compresses best."""
+    return f"id bigint, variant int, {content}, position int"
+
+
+def _places(batch: pa.RecordBatch, words: Words, numbers: np.ndarray, **content: np.ndarray) -> dict[str, np.ndarray]:
+    """The document and position of some words, with the ``content`` that starts at each."""
     text_nos = words.text_nos[numbers]
     positions = (numbers - words.bounds[text_nos]).astype(np.int32)
-    return {name: batch[name].to_numpy()[text_nos] for name in _DOCUMENT} | {"position": positions}
+    return {name: batch[name].to_numpy()[text_nos] for name in _DOCUMENT} | content | {"position": positions}
 
 
 def _earliest(places: DataFrame, *content: str) -> DataFrame:
@@ -97,19 +109,19 @@ class SubstringDedup:
         """
         key = F.col(id_col).cast("bigint").alias("id"), F.hash(text_col).alias("variant")
         texts = docs.select(*key, text_of(text_col).alias("text")).where("id IS NOT NULL")
-        places = "id bigint, variant int, position int"
 
         # Where an anchor is sent depends on its slice, so a task that is run again must cut the same slices.
         ordered = texts.sortWithinPartitions(*_DOCUMENT)
-        anchors = map_slices(ordered, self._anchors, f"anchor bigint, known boolean, {places}")
+        anchors = map_slices(ordered, self._anchors, _placed("known boolean, anchor bigint"))
         is_shared = F.col("known") | (F.count("*").over(Window.partitionBy("anchor")) > 1)
         shared = _by_document(anchors.withColumn("shared", is_shared).where("shared"), "anchors")
 
         # Every occurrence of a repeated window lies in a passage, so there all but the first of each window must go.
-        passages = map_slices(texts.join(shared, _DOCUMENT), self._passages, f"text string, {places}")
+        passages = map_slices(texts.join(shared, _DOCUMENT), self._passages, _placed("text string"))
         passages = checkpoint_and_free(_earliest(passages, "text"))
-        windows = map_slices(passages, self._windows, f"high bigint, low int, {places}")
-        firsts = _by_document(_earliest(windows, "high", "low"), "firsts")
+        windows = map_slices(passages, self._windows, _placed("low bigint, high bigint"))
+        # Grouping before the shuffle would sort the rows by hash, and in the order of their documents they are smaller.
+        firsts = _by_document(_earliest(windows.repartition("high"), "high", "low"), "firsts")
 
         rows = docs.select(*key, F.struct("*").alias("row"))
         rows = rows.join(shared, _DOCUMENT, "left").join(firsts, _DOCUMENT, "left")
@@ -127,10 +139,10 @@ class SubstringDedup:
         before, left = _positions(words)
         on_cover = np.isin(before % self.period, COVERS[self.period])
         starts = np.flatnonzero(on_cover & (left >= self.anchor_words) & (before + left >= self.window_words))
-        anchors = sequence_hashes(words.hashes(), starts, self.anchor_words).view(np.int64)
+        anchors = _hashes(words, starts, self.anchor_words, seed=0, n_bits=_ANCHOR_BITS)
         _, first, groups, counts = np.unique(anchors, return_index=True, return_inverse=True, return_counts=True)
         salts = np.arange(len(anchors)) - first[groups]
-        return {"anchor": anchors ^ salts, "known": counts[groups] > 1, **_places(batch, words, starts)}
+        return _places(batch, words, starts, known=counts[groups] > 1, anchor=anchors ^ salts)
 
     def _extended(self, words: Words, anchors: pa.ListArray) -> np.ndarray:
         """Which words start a window that contains one of the anchors."""
@@ -145,15 +157,20 @@ class SubstringDedup:
         first, beyond = runs(self._extended(words, batch["anchors"]), words.bounds)
         ranges = zip(words.starts[first].tolist(), words.ends[beyond + self.window_words - 2].tolist())
         passages = pa.array([words.texts.data[start:end] for start, end in ranges], pa.string())
-        return {"text": passages, **_places(batch, words, first)}
+        return _places(batch, words, first, text=passages)
 
     def _windows(self, passages: pa.RecordBatch) -> dict[str, np.ndarray]:
+        """Hash the windows. Only the slice's earliest of each has to meet the other slices, so no window is hot."""
+        passages = passages.sort_by([(name, "ascending") for name in (*_DOCUMENT, "position")])
         words = Texts.of(passages["text"]).words()
         starts = np.flatnonzero(_positions(words)[1] >= self.window_words)
-        high, low = (sequence_hashes(words.hashes(seed), starts, self.window_words).view(np.int64) for seed in (1, 2))
-        places = _places(passages, words, starts)
-        places["position"] += passages["position"].to_numpy()[words.text_nos[starts]]
-        return {"high": high, "low": (low >> 32).astype(np.int32), **places}
+        high = _hashes(words, starts, self.window_words, seed=1, n_bits=64)
+        low = _hashes(words, starts, self.window_words, seed=2, n_bits=32)
+        windows = _places(passages, words, starts, low=low, high=high)
+        windows["position"] += passages["position"].to_numpy()[words.text_nos[starts]]
+        _, first, groups = np.unique(high, return_index=True, return_inverse=True)
+        is_repeat = (first[groups] < np.arange(len(high))) & (low == low[first[groups]])
+        return {name: values[~is_repeat] for name, values in windows.items()}
 
     def _cut(self, strings: pa.Array, anchors: pa.ListArray, firsts: pa.ListArray) -> pa.Array:
         texts = Texts.of(strings)

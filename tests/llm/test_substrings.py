@@ -7,6 +7,7 @@ import pytest
 from quayside.llm.substrings import COVERS, SubstringDedup
 from tests.llm.support import ODD_TEXTS, docs_of, in_order, prose, rows_as_docs
 from tests.support.builders import rows_of
+from tests.support.stages import stages_of
 
 
 def kept_words(texts, width):
@@ -55,3 +56,28 @@ def test_repeated_rows_are_one_document_and_rows_without_an_id_take_no_part(spar
     result = SubstringDedup(3).remove_repeats(rows_as_docs(spark, rows))
     expected = [(doc_id, "" if (doc_id, text) == (2, "a b c") else text) for doc_id, text in rows]
     assert rows_of(result, "doc_id", "kept_text") == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_null_and_empty_texts_stay_and_the_least_id_keeps_a_window_in_any_row_order(request, session):
+    odd = [(None, None), (None, "a b c"), (4, None), (4, ""), (4, " \n"), (-3, "a b")]
+    copies = [(doc_id, f"w{doc_id} a b c") for doc_id in (2**40, 9, 9, 0, -2, -2, 5)]
+    result = SubstringDedup(3).remove_repeats(rows_as_docs(request.getfixturevalue(session), odd + copies))
+    expected = [(doc_id, text or "") for doc_id, text in odd]
+    expected += [(doc_id, text if doc_id == -2 else f"w{doc_id} ") for doc_id, text in copies]
+    assert rows_of(result, "doc_id", "kept_text") == sorted(expected, key=repr)
+
+
+@pytest.fixture(scope="module")
+def near_copies(strained_spark, tmp_path_factory):
+    """400 stored texts of 300 words, in pairs that differ in their last word."""
+    folder = str(tmp_path_factory.mktemp("near") / "docs")
+    docs_of(strained_spark, [f"{prose(no // 2, 299)} end{no}" for no in range(400)]).write.parquet(folder)
+    return strained_spark.read.parquet(folder)
+
+
+def test_a_shuffled_anchor_or_window_takes_less_than_twice_the_bytes_of_a_full_hash(strained_spark, near_copies):
+    stages = stages_of(strained_spark, lambda: SubstringDedup().remove_repeats(near_copies).collect())
+    *_, anchors, windows = sorted(stages, key=lambda stage: stage.shuffleWriteRecords())
+    assert anchors.shuffleWriteBytes() < 2 * 8 * anchors.shuffleWriteRecords()
+    assert windows.shuffleWriteBytes() < 2 * 12 * windows.shuffleWriteRecords()
