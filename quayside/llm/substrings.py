op8_substring_dedup: shuffle the texts once instead of twice

Symptom: Every text was scanned and shuffled once to cut out the shared passages and again to remove them.
Evidence: On 0.51 GB the two text shuffles wrote 565 and 567 of 2,891 MB, and position lists took another 92 MB to reach the second join.
Fix: One join with the shared anchors serves both steps in a single plan, so Spark reuses its shuffle; rows with further columns still take a second one.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 669 -> 602 s, shuffle 4.02 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.21 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 268 -> 302 MB; at 6 GB of input CPU 4464 -> 3580 s, shuffle 43.92 -> 30.81 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 12.09 GB, longest task 27 -> 32 s, peak JVM execution memory of a task 705 -> 268 MB; with hot keys, at 0.6 GB of input CPU 350 -> 354 s, shuffle 1.40 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.36 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -74,7 +74,7 @@ def _earliest(places: DataFrame, *content: str) -> DataFrame:
 
 
 def _by_document(places: DataFrame, name: str) -> DataFrame:
-    return checkpoint_and_free(places.groupBy(_DOCUMENT).agg(F.collect_list("position").alias(name)))
+    return places.groupBy(_DOCUMENT).agg(F.collect_list("position").alias(name))
 
 
 @dataclass(frozen=True)
@@ -114,22 +114,32 @@ class SubstringDedup:
         ordered = texts.sortWithinPartitions(*_DOCUMENT)
         anchors = map_slices(ordered, self._anchors, _placed("known boolean, anchor bigint"))
         is_shared = F.col("known") | (F.count("*").over(Window.partitionBy("anchor")) > 1)
-        shared = _by_document(anchors.withColumn("shared", is_shared).where("shared"), "anchors")
+        shared = checkpoint_and_free(_by_document(anchors.withColumn("shared", is_shared).where("shared"), "anchors"))
 
-        # Every occurrence of a repeated window lies in a passage, so there all but the first of each window must go.
-        passages = map_slices(texts.join(shared, _DOCUMENT), self._passages, _placed("text string"))
-        passages = checkpoint_and_free(_earliest(passages, "text"))
-        windows = map_slices(passages, self._windows, _placed("low bigint, high bigint"))
-        # Grouping before the shuffle would sort the rows by hash, and in the order of their documents they are smaller.
-        firsts = _by_document(_earliest(windows.repartition("high"), "high", "low"), "firsts")
-
-        rows = docs.select(*key, F.struct("*").alias("row"))
-        rows = rows.join(shared, _DOCUMENT, "left").join(firsts, _DOCUMENT, "left")
+        # One join serves the search and the result. Spark shuffles the texts once if both take the same rows and
+        # columns from it, so the search blanks the texts that it does not need instead of filtering them out.
+        rows = docs.select(*key, F.struct("*").alias("row")).join(shared, _DOCUMENT, "left")
         marks = unused_name(docs, "_marks")
+        needed = text_of(F.when(F.isnotnull(marks), F.col(text_col))).alias("text")
+        marked = rows.select("row.*", F.col("anchors").alias(marks)).select(*key, needed, F.col(marks).alias("anchors"))
+        firsts = self._first_windows(marked)
+        if len(docs.columns) > 2:
+            # Further columns take a shuffle of their own, so those of the search are cleared away before it.
+            firsts = checkpoint_and_free(firsts)
+
+        rows = rows.join(firsts, _DOCUMENT, "left")
         rows = rows.select("row.*", F.struct("anchors", "firsts").alias(marks))
         cut = text_function(docs.sparkSession, self._cut, _RESULT)
         return with_fields(rows, cut(text_col, F.col(marks)["anchors"], F.col(marks)["firsts"])).drop(marks)
 
+    def _first_windows(self, marked: DataFrame) -> DataFrame:
+        """Where each document has ``firsts``: windows around its shared ``anchors`` that start nowhere earlier."""
+        # Every occurrence of a repeated window lies in a passage, so there all but the first of each window must go.
+        passages = _earliest(map_slices(marked, self._passages, _placed("text string")), "text")
+        windows = map_slices(passages, self._windows, _placed("low bigint, high bigint"))
+        # Grouping before the shuffle would sort the rows by hash, and in the order of their documents they are smaller.
+        return _by_document(_earliest(windows.repartition("high"), "high", "low"), "firsts")
+
     def _anchors(self, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
         """Hash the anchors. One that repeats inside the slice is ``known`` to be shared.
 
@@ -153,6 +163,7 @@ class SubstringDedup:
 
     def _passages(self, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
         """Extend the shared anchors to the text under each run of windows that contain one."""
+        batch = batch.filter(batch["anchors"].is_valid())
         words = Texts.of(batch["text"]).words()
         first, beyond = runs(self._extended(words, batch["anchors"]), words.bounds)
         ranges = zip(words.starts[first].tolist(), words.ends[beyond + self.window_words - 2].tolist())

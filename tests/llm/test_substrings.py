@@ -81,3 +81,22 @@ def test_a_shuffled_anchor_or_window_takes_less_than_twice_the_bytes_of_a_full_h
     *_, anchors, windows = sorted(stages, key=lambda stage: stage.shuffleWriteRecords())
     assert anchors.shuffleWriteBytes() < 2 * 8 * anchors.shuffleWriteRecords()
     assert windows.shuffleWriteBytes() < 2 * 12 * windows.shuffleWriteRecords()
+
+
+def test_the_texts_are_read_twice_and_shuffled_once(strained_spark, near_copies):
+    stages = stages_of(strained_spark, lambda: SubstringDedup().remove_repeats(near_copies).collect())
+    scans = [stage for stage in stages if stage.inputRecords()]
+    assert [stage.inputRecords() for stage in scans] == [400, 400]
+    assert [stage.shuffleWriteRecords() for stage in scans].count(400) == 1
+
+
+@pytest.mark.parametrize("texts", [[], [None], ["a b c", "d e f", ""]])
+def test_a_corpus_without_any_shared_anchor_stays_whole(strained_spark, texts):
+    result = SubstringDedup(3).remove_repeats(docs_of(strained_spark, texts))
+    assert in_order(result, "kept_text") == [text or "" for text in texts]
+
+
+def test_further_columns_stay_with_their_rows_whatever_their_names(strained_spark):
+    docs = docs_of(strained_spark, ["a b c", "a b c d"]).selectExpr("*", "-doc_id AS anchors", "text AS _marks")
+    result = SubstringDedup(3).remove_repeats(docs)
+    assert in_order(result, "anchors", "_marks", "kept_text") == [(0, "a b c", "a b c"), (-1, "a b c d", "d")]
